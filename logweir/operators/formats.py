@@ -42,7 +42,7 @@ def parse_rfc3164(lines: DataFrame, year: int, zone: str = "UTC") -> DataFrame:
 def parse_any_form(lines: DataFrame, year: int, zone: str = "UTC") -> DataFrame:
     """Every line as an entry, read by the first ``line_form`` that fits: plain, full or old.
 
-    A line that fits none is ``rejected``, and of its entry fields only ``message`` is set.
+    A line that fits none is ``rejected``; it keeps its ``message`` and has nothing else.
     """
     line = F.col("line_text")
     first_fit = F.coalesce(
@@ -76,7 +76,7 @@ def with_payload(entries: DataFrame) -> DataFrame:
 
 def list_structured_properties(lines: DataFrame) -> DataFrame:
     """The properties of each line with structured data; ``from_element`` tells their origin."""
-    parts = split_rfc5424_full(lines).filter(F.col("structured_data").isNotNull())
+    parts = split_rfc5424_full(lines).dropna(subset=["structured_data"]).fillna({"payload": ""})
     items = F.concat(
         _marked(structured_data_items(F.col("structured_data")), True),
         _marked(pair_items(F.col("payload")), False),
@@ -114,9 +114,9 @@ def _split(lines: DataFrame, parts: Column) -> DataFrame:
 
 
 def _entries(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    parameters = structured_data_items(F.coalesce("structured_data", F.lit("")))
-    properties = build_properties(F.concat(parameters, pair_items(F.col("payload"))))
-    return parts.select(*keep, *entry_columns(properties))
+    items = F.concat(structured_data_items(F.col("structured_data")), pair_items(F.col("payload")))
+    filled = parts.fillna("", ["structured_data", "payload"])
+    return filled.select(*keep, *entry_columns(build_properties(items)))
 
 
 def _add_items(entries: DataFrame, items: Column) -> DataFrame:
