@@ -23,7 +23,7 @@ from logweir.sources.search_cluster import read_accepted
 from logweir.sources.store import LogStore, Quarantine, route_daily, write_logs
 from logweir.streaming import ingest
 from logweir.streaming.monitor import TIMELY
-from logweir.streaming.replay import replay, sized_for
+from logweir.streaming.replay import REPLAY_INTERVAL, replay, sized_for
 from logweir.workspace import materialize, new_folder
 
 SUBMIT_TIME = datetime(2024, 3, 1, 12)
@@ -62,7 +62,9 @@ def ingest_late(spark: SparkSession, data_dir: str) -> DataFrame:
     store = LogStore(spark, f"{folder}/store")
     replay(
         read_syslog_records(spark, data_dir),
-        lambda inbox: ingest.ingest_stream(spark, inbox, store, f"{folder}/progress"),
+        lambda inbox: ingest.start_ingest(
+            FolderBroker(inbox), store, f"{folder}/progress", interval=REPLAY_INTERVAL
+        ),
         deliveries=3,
     )
     delay = F.unix_micros("broker_time") - F.unix_micros("event_time")
@@ -171,7 +173,7 @@ def publish_and_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run producer, broker and ingest in a chain, and tell what became of each connection record."""
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
     broker = _published(spark, data_dir)
-    entries = _ingested(spark, broker, quarantine=quarantine.path, headers=["flow_id"])
+    entries = _ingested(spark, broker, quarantine=quarantine, headers=["flow_id"])
     flow_id = F.col("flow_id").cast("bigint")
     stored = entries.select(
         flow_id,
@@ -197,7 +199,7 @@ def _ingested(spark: SparkSession, broker: FolderBroker, **options) -> DataFrame
     folder = new_folder(spark, "ingest")
     store = LogStore(spark, f"{folder}/store")
     with sized_for(broker.read(spark)):
-        ingest.ingest_stream(spark, broker, store, f"{folder}/progress", **options)
+        ingest.ingest_stream(spark, broker, store.path, f"{folder}/progress", **options)
     return store.read()
 
 

@@ -1,4 +1,4 @@
-"""The live monitors, run over the captured records in several deliveries with a restart for each."""
+"""The live monitors, run over the captured records in several batches."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from logweir.sources.broker import FolderBroker
 from logweir.sources.datasets import read_syslog_records, read_table
 from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts
 from logweir.streaming.monitor import FirstDeliveries, Monitor
-from logweir.streaming.replay import replay
+from logweir.streaming.replay import REPLAY_INTERVAL, replay
 from logweir.streaming.sessions import DeniedSessions
 from logweir.streaming.totals import HeavyDestinations, HourlyTotals, SenderStatus
 from logweir.workspace import new_folder
@@ -61,5 +61,10 @@ def approx_heavy_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replayed(kind: type[Monitor], capture: DataFrame, by_time: str | None = None) -> DataFrame:
     spark = capture.sparkSession
     monitor = kind(spark, new_folder(spark, "monitor"))
-    replay(capture, lambda inbox: monitor.run(FolderBroker(inbox).stream(spark, None)), DELIVERIES, by_time)
+    replay(
+        capture,
+        lambda inbox: monitor.start(FolderBroker(inbox).stream(spark, topic=None), REPLAY_INTERVAL),
+        DELIVERIES,
+        by_time,
+    )
     return monitor.read()

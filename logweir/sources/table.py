@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.sources.files import Files
-from logweir.workspace import cached
+from logweir.workspace import cached, settings
 
 log = logging.getLogger(__name__)
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class Batch(NamedTuple):
@@ -161,9 +162,11 @@ class ParquetTable:
         reader = self.spark.read.schema(schema)
         if not folders:
             return reader.parquet()
-        rows = reader.option("basePath", self._data).parquet(
-            *(f"{self._data}/{folder}" for folder in folders)
-        )
+        # By default Spark starts a task for every single folder that it has to list.
+        with settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+            rows = reader.option("basePath", self._data).parquet(
+                *(f"{self._data}/{folder}" for folder in folders)
+            )
         return rows.select(*schema.names).fillna({self.partition_by: ""})
 
     def _widened(self, listing: _Listing, schema: StructType) -> StructType:

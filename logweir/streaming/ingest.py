@@ -6,7 +6,7 @@ continuously; without one it loads what has arrived and returns.
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,54 +34,64 @@ from logweir.sources.store import LogStore, Quarantine, route_daily
 from logweir.sources.table import Batch, ParquetTable
 from logweir.streaming.runner import (
     FLUSH_INTERVAL,
-    MAX_RESTARTS,
+    Step,
+    append_stream,
     require,
     run_with_restarts,
     start_stream,
 )
-from logweir.workspace import cached
-
-Step = Callable[[DataFrame], DataFrame]
 
 
 def ingest_stream(
     spark: SparkSession,
     source: str | Broker,
-    store: str | LogStore,
+    store: str,
+    progress: str,
+    prefix: str = DEFAULT_PREFIX,
+    **options,
+) -> None:
+    """Run the ingest to its end, restarting it up to three times; see ``start_ingest``.
+
+    ``source`` is a comma-separated list of Kafka servers, or a folder that stands in for them.
+    """
+    require(source=source, store=store, progress=progress)
+    broker, target = open_broker(source), LogStore(spark, store)
+    run_with_restarts(lambda: start_ingest(broker, target, progress, prefix, **options))
+
+
+def start_ingest(
+    broker: Broker,
+    store: LogStore,
     progress: str,
     prefix: str = DEFAULT_PREFIX,
     *,
     topic: str = DEFAULT_TOPIC,
     submit_time: datetime | None = None,
-    quarantine: str | None = None,
+    quarantine: Quarantine | None = None,
     refine: Step | None = None,
     headers: Sequence[str] = (),
     interval: timedelta | None = None,
-    restarts: int = MAX_RESTARTS,
-) -> None:
-    """Append each record's entry to the index of the day on which the broker got it.
+) -> StreamingQuery:
+    """Start appending each record's entry to the index of the day on which the broker got it.
 
-    ``source`` is a list of Kafka servers or a folder. With ``submit_time``, a new job skips each
-    partition's backlog. ``refine`` changes the entries before they are stored, and the message
-    ``headers`` named are stored beside them. Invalid lines go to ``quarantine`` if there is one.
+    With ``submit_time``, a new job skips each partition's backlog. ``refine`` changes the entries
+    before they are stored, and the message ``headers`` named are stored beside them. Invalid
+    lines go to the ``quarantine`` if there is one.
     """
-    require(source=source, store=store, progress=progress, topic=topic)
     check_prefix(prefix)
-    broker = open_broker(source)
-    records = broker.stream(spark, topic, submit_time, progress)
+    records = broker.stream(store.spark, topic, submit_time, progress)
     records = records.withColumns({name: header_text(name) for name in headers}).drop("headers")
     if broker.redelivers:
         records = drop_redelivered(records)
 
-    def entries(batch_records: DataFrame) -> DataFrame:
-        routed = route_daily(parse_records(batch_records), prefix, "broker_time")
+    def entries(rows: DataFrame) -> DataFrame:
+        routed = route_daily(parse_records(rows), prefix, "broker_time")
         return refine(routed) if refine else routed
 
-    target = LogStore(spark, store) if isinstance(store, str) else store
-    outputs: dict[ParquetTable, Step] = {target: entries}
+    outputs: dict[ParquetTable, Step] = {store: entries}
     if quarantine:
-        outputs[Quarantine(spark, quarantine)] = lambda rows: reject_lines(decode_value(rows))
-    run_with_restarts(lambda: append_stream(records, outputs, progress, interval), restarts)
+        outputs[quarantine] = lambda rows: reject_lines(decode_value(rows))
+    return append_stream(records, outputs, progress, interval)
 
 
 def governed(senders: DataFrame, hidden_keys: Sequence[str] = ("user",)) -> Step:
@@ -184,21 +194,3 @@ def ingest_mixed_formats(
 
     outputs = {LogStore(spark, store): entries, Quarantine(spark, quarantine): misfits}
     run_with_restarts(lambda: append_stream(lines, outputs, progress, interval))
-
-
-def append_stream(
-    rows: DataFrame, outputs: dict[ParquetTable, Step], progress: str, interval: timedelta | None = None
-) -> StreamingQuery:
-    """Start appending what each step makes of every micro-batch to that step's table, exactly once."""
-    for table, step in outputs.items():
-        table.ensure_columns(step(rows).schema)
-
-    def append(batch_rows: DataFrame, batch: Batch) -> None:
-        for table, step in outputs.items():
-            table.append(step(batch_rows), batch)
-
-    def append_from_cache(batch_rows: DataFrame, batch: Batch) -> None:
-        with cached(batch_rows):
-            append(batch_rows, batch)
-
-    return start_stream(rows, append if len(outputs) == 1 else append_from_cache, progress, interval)

@@ -2,18 +2,26 @@
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from logweir.sources.files import Files
 from logweir.workspace import new_folder, settings
 
+# How often a job should look for the next delivery during a replay.
+REPLAY_INTERVAL = timedelta(milliseconds=20)
+
 
 def replay(
-    capture: DataFrame, run: Callable[[str], object], deliveries: int, by_time: str | None = None
+    capture: DataFrame,
+    start: Callable[[str], StreamingQuery],
+    deliveries: int,
+    by_time: str | None = None,
 ) -> None:
-    """Let the unchanged rows arrive in a new folder, and call ``run(folder)`` after each delivery.
+    """Start a job on a new folder and let the unchanged rows arrive there, one batch at a time.
 
     With ``by_time`` the deliveries follow each other in that column. Otherwise the rows are dealt
     out in turn, so that each delivery spans the whole capture and copies of a row come apart.
@@ -30,26 +38,34 @@ def replay(
     files = Files(spark, folder)
     files.make_folder(inbox)
     with sized_for(capture):
-        # An empty capture still runs the job once, on an empty folder.
-        for name in [name for name in files.names(waiting) if "=" in name] or [None]:
-            if name:
-                files.move(f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-            run(inbox)
+        query = start(inbox)
+    try:
+        for number in range(deliveries):
+            if files.exists(f"{waiting}/delivery={number}"):
+                files.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
+                _await_batch(query)
+    finally:
+        query.stop()
 
 
 def sized_for(capture: DataFrame) -> AbstractContextManager[None]:
-    """A block in which streams use no more shuffle partitions than a small capture can fill.
+    """A block in which streams start with no more shuffle partitions than a capture can fill.
 
     Stateful streams cannot merge empty partitions, and each one writes files in every batch.
     """
     spark, key = capture.sparkSession, "spark.sql.shuffle.partitions"
-    useful = max(spark.sparkContext.defaultParallelism, capture.rdd.getNumPartitions())
+    useful = 2 * max(capture.rdd.getNumPartitions(), 1)
     return settings(spark, {key: min(int(spark.conf.get(key)), useful)})
 
 
+def _await_batch(query: StreamingQuery) -> None:
+    # The first wait may be ended by a look at the folder that began just before the delivery.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
+
 def _time_slice(capture: DataFrame, column: str, slices: int) -> Column:
     time = F.unix_micros(column)
     shares = [step / slices for step in range(1, slices + 1)]
     ends = capture.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
-    number = sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))
-    return F.lpad(number.cast("string"), len(str(slices)), "0")
+    return sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))

@@ -3,7 +3,7 @@
 import json
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import timedelta
 
 from pyspark.errors import StreamingQueryException
@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import interval_text
 from logweir.sources.files import Files
-from logweir.sources.table import Batch
-from logweir.workspace import settings
+from logweir.sources.table import Batch, ParquetTable
+from logweir.workspace import cached, settings
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,8 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def start_stream(
     rows: DataFrame,
@@ -63,6 +65,28 @@ def start_stream(
         )
 
 
+def append_stream(
+    rows: DataFrame,
+    outputs: Mapping[ParquetTable, Step],
+    progress: str,
+    interval: timedelta | None = None,
+) -> StreamingQuery:
+    """Start appending what each step makes of the stream to that step's table, exactly once."""
+    results = {table: step(rows) for table, step in outputs.items()}
+    for table, result in results.items():
+        table.ensure_columns(result.schema)
+    if len(results) == 1:
+        table, result = results.popitem()
+        return start_stream(result, table.append, progress, interval)
+
+    def append_to_all(batch_rows: DataFrame, batch: Batch) -> None:
+        with cached(batch_rows):
+            for table, step in outputs.items():
+                table.append(step(batch_rows), batch)
+
+    return start_stream(rows, append_to_all, progress, interval)
+
+
 def run_with_restarts(
     start: Callable[[], StreamingQuery],
     restarts: int = MAX_RESTARTS,
