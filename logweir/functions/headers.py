@@ -30,6 +30,7 @@ SENDER = rf"^({DOTTED_QUAD})\|"
 _START = SENDER + r"<\d{1,3}>"
 _SECONDS = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _ZONED_TIME = _SECONDS + r"(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"
+_BOM = "\ufeff"
 _MONTH = "(?:Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)"
 
 PLAIN_HEADER = rf"{_START}1 {_SECONDS}Z(?: [\w-]++){{5}}"
@@ -100,12 +101,16 @@ def read_full_form(line: Column) -> Column:
     """The parts of an RFC 5424 line as a struct; null for any other line."""
 
     def parts(header: Column) -> Column:
-        time_text = F.nullif(time_text_of(header), F.lit(NIL))
-        event_time = parse_timestamp(time_text)
-        payload = F.regexp_replace(payload_after(line, header), r"^\uFEFF", "")
-        structured_data = F.nullif(F.get(F.split(header, " ", 7), 6), F.lit(NIL))
-        sound = (priority_of(header) <= MAX_PRIORITY) & (time_text.isNull() | event_time.isNotNull())
-        return F.when(sound, _parts("full", header_fields(header), event_time, payload, structured_data))
+        def with_time(event_time: Column) -> Column:
+            payload = payload_after(line, header)
+            payload = F.when(payload.startswith(_BOM), F.substr(payload, F.lit(2))).otherwise(payload)
+            structured_data = F.when(header.endswith("]"), F.split(header, " ", 7)[6])
+            found = _parts("full", header_fields(header), event_time, payload, structured_data)
+            real_time = event_time.isNotNull() | (time_text == NIL)
+            return F.when((priority_of(header) <= MAX_PRIORITY) & real_time, found)
+
+        time_text = time_text_of(header)
+        return let(parse_timestamp(F.when(time_text != NIL, time_text)), with_time)
 
     return let(F.regexp_extract(line, FULL_HEADER, 0), parts)
 

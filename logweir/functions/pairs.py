@@ -36,30 +36,27 @@ def item(key: Column, value: Column) -> Column:
 
 
 def extract_pairs(payload: Column) -> Column:
-    """Every key=value pair from left to right, as ``array<struct<key, text, quoted>>``."""
-    return F.transform(
-        _written_pairs(payload),
-        lambda pair: F.struct(
-            F.substring_index(pair, "=", 1).alias("key"),
-            _unquoted(F.substring_index(pair, "=", -1)).alias("text"),
-            pair.endswith('"').alias("quoted"),
-        ),
-    )
+    """Every ``key=value`` pair of a payload as written, from left to right."""
+    return F.regexp_extract_all(payload, F.lit(PAIR), 0)
+
+
+def pair_key(pair: Column) -> Column:
+    """The key of a pair."""
+    return F.substring_index(pair, "=", 1)
+
+
+def pair_value(pair: Column) -> Column:
+    """The value of a pair: a number if it is bare and reads as one, else a string."""
+    return _typed(F.substring_index(pair, "=", -1))
 
 
 def type_values(pairs: Column) -> Column:
-    """Pairs as items: a bare value that reads as a number is one, all others are strings."""
-    return F.transform(
-        pairs,
-        lambda pair: item(
-            pair["key"],
-            property_value(pair["text"], F.when(~pair["quoted"], _number(pair["text"]))),
-        ),
-    )
+    """Pairs as typed items."""
+    return F.transform(pairs, lambda pair: item(pair_key(pair), pair_value(pair)))
 
 
 def pair_items(payload: Column) -> Column:
-    """The typed items of a payload's key=value pairs."""
+    """The typed items of a payload's pairs."""
     return type_values(extract_pairs(payload))
 
 
@@ -68,7 +65,8 @@ def bracket_items(payload: Column) -> Column:
 
     def as_item(body: Column) -> Column:
         text = F.substr(body, F.instr(body, " ") + 1)
-        return item(F.substring_index(body, " ", 1), property_value(text, _number(text)))
+        number = F.when(text.rlike(NUMBER), text.cast("double"))
+        return item(F.substring_index(body, " ", 1), property_value(text, number))
 
     return F.transform(F.regexp_extract_all(payload, F.lit(BRACKET_ITEM), 1), as_item)
 
@@ -117,19 +115,21 @@ def build_properties(items: Column) -> Column:
     return F.map_from_entries(keep_last(items))
 
 
-def pick_properties(payload: Column, keys: Sequence[str]) -> Column:
-    """The property map of a payload for some keys only, at half the cost of the whole map.
+def pair_listing(payload: Column) -> Column:
+    """A payload's pairs as one text, each after a line feed, which no pair can hold."""
+    return F.concat(F.lit("\n"), F.array_join(extract_pairs(payload), "\n"))
+
 
-    The pairs are joined by a character that none can hold, so the last pair of a key is found by
-    plain substring search, inside generated code.
+def pick_properties(listing: Column, keys: Sequence[str]) -> Column:
+    """The property map of a ``pair_listing`` for some keys only.
+
+    The last pair of a key is found by plain substring search inside generated code, at a fraction
+    of the cost of the whole map.
     """
-    listing = F.concat(F.lit("\n"), F.array_join(_written_pairs(payload), "\n"))
     keys_and_values = []
     for key in keys:
-        start = f"\n{key}="
-        written = F.substring_index(F.substring_index(listing, start, -1), "\n", 1)
-        text = F.when(written != "", _unquoted(written))
-        keys_and_values += [F.lit(key), property_value(text, _number(written))]
+        written = F.substring_index(F.substring_index(listing, f"\n{key}=", -1), "\n", 1)
+        keys_and_values += [F.lit(key), _typed(F.when(written != "", written))]
     return F.create_map(*keys_and_values)
 
 
@@ -138,14 +138,16 @@ def strip_pairs(payload: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(payload, PAIR, ""), "  +", " "))
 
 
-def _written_pairs(payload: Column) -> Column:
-    return F.regexp_extract_all(payload, F.lit(PAIR), 0)
-
-
-def _unquoted(written: Column) -> Column:
-    return F.replace(written, F.lit('"'))
+def _typed(written: Column) -> Column:
+    """The property value of a quoted or bare value.
 
-
-def _number(text: Column) -> Column:
-    # Testing the shape first spares the exception that a failed cast throws for every address.
-    return F.when(text.rlike(NUMBER), text.try_cast("double"))
+    A bare value has only digits, dots and colons. Ruling out all that are no numbers first spares
+    the exception that a failed cast would throw for every address.
+    """
+    is_quoted = written.startswith('"')
+    inner = F.substring_index(F.substring_index(written, '"', -2), '"', 1)
+    one_dot_at_most = F.substring_index(written, ".", 2) == written
+    is_number = ~is_quoted & one_dot_at_most & ~written.contains(":") & (written != ".")
+    return property_value(
+        F.when(is_quoted, inner).otherwise(written), F.when(is_number, written.cast("double"))
+    )

@@ -9,7 +9,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.properties import is_finite, numeric_prop, prop
@@ -77,16 +77,17 @@ def traffic_features(entries: DataFrame) -> DataFrame:
     ).select("doc_id", "event_time", *_CATEGORIES, *_MEASURES)
 
 
-def train(features: DataFrame, labels: DataFrame, model_path: str) -> None:
-    """Fit a logistic regression to the entries that have a verdict, and save it in a new folder."""
+def train(features: DataFrame, labels: DataFrame, model_path: str) -> bool:
+    """Fit a logistic regression and save it in a new folder; false if no entry has a verdict."""
     examples = materialize(features.join(_verdicts(labels), "doc_id"))
     if examples.isEmpty():
-        raise ValueError("there are no verdicts to learn from")
+        return False
     stages = [
         FeatureHasher(inputCols=_CATEGORIES + _MEASURES, outputCol="features", numFeatures=1 << 12),
         LogisticRegression(regParam=0.002, standardization=False, maxIter=40),
     ]
     Pipeline(stages=stages).fit(examples).save(model_path)
+    return True
 
 
 def score(features: DataFrame, model_path: str) -> DataFrame:
@@ -95,8 +96,7 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
     Scores are rounded, so that the order in which tasks summed up does not show in them.
     """
     chance = F.round(vector_to_array(F.col("probability"))[1], _SCORE_DIGITS)
-    scored = PipelineModel.load(model_path).transform(features)
-    return scored.select("doc_id", "event_time", chance.alias("score"), (chance >= 0.5).alias("flagged"))
+    return _scores(PipelineModel.load(model_path).transform(features), chance)
 
 
 def evaluate(scores: DataFrame, labels: DataFrame) -> Quality:
@@ -112,15 +112,26 @@ def evaluate(scores: DataFrame, labels: DataFrame) -> Quality:
 def classify_hostile_traffic(
     entries: DataFrame, labels: DataFrame, split: datetime, model_path: str
 ) -> tuple[DataFrame, Quality]:
-    """Train on the traffic before ``split``, score the rest, and log how its verdicts agree."""
+    """Train on the traffic before ``split``, score the rest, and log how its verdicts agree.
+
+    Until there is a first verdict to learn from, nothing counts as hostile.
+    """
     features = materialize(traffic_features(entries))
     earlier = F.col("event_time") < instant(split)
-    train(features.filter(earlier), labels, model_path)
-    scores = score(features.filter(~earlier), model_path)
+    if train(features.filter(earlier), labels, model_path):
+        scores = score(features.filter(~earlier), model_path)
+    else:
+        log.warning("no entry before %s has a verdict, so no model was trained", split)
+        scores = _scores(features.filter(~earlier), F.lit(0.0))
     quality = evaluate(scores, labels)
     log.info("on the verdicts from %s on: %s", split, quality)
     return scores, quality
 
 
+def _scores(features: DataFrame, chance: Column) -> DataFrame:
+    flagged = (chance >= 0.5).alias("flagged")
+    return features.select("doc_id", "event_time", chance.alias("score"), flagged)
+
+
 def _verdicts(labels: DataFrame) -> DataFrame:
     return labels.select("doc_id", F.col("hostile").cast("double").alias("label")).dropna()

@@ -76,7 +76,8 @@ def with_payload(entries: DataFrame) -> DataFrame:
 
 def list_structured_properties(lines: DataFrame) -> DataFrame:
     """The properties of each line with structured data; ``from_element`` tells their origin."""
-    parts = split_rfc5424_full(lines).dropna(subset=["structured_data"]).fillna({"payload": ""})
+    bracketed = lines.filter(F.col("line_text").contains(" ["))
+    parts = split_rfc5424_full(bracketed).dropna(subset=["structured_data"]).fillna({"payload": ""})
     items = F.concat(
         _marked(structured_data_items(F.col("structured_data")), True),
         _marked(pair_items(F.col("payload")), False),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.properties import is_allowed, numeric_prop, prop
 from logweir.operators.firewall import requests
-from logweir.workspace import save_step
+from logweir.workspace import Steps, save_table
 
 # Secure shell and remote desktop.
 REMOTE_PORTS = (22, 3389)
@@ -38,13 +38,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     grows only with the logarithm of the group's size.
     """
     ends = ("src_ip", "dst_ip")
-    edges = save_step(
+    steps = Steps(links.sparkSession)
+    edges = steps.save(
         links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
         .distinct()
         .withColumn("bent", F.lit(True))
     )
     while not edges.filter("bent").isEmpty():
-        edges = save_step(_small_star(_large_star(edges)))
+        edges = steps.save(_small_star(_large_star(edges)))
     centres = edges.select("low", "low").distinct()
     return edges.select("high", "low").union(centres).toDF("address", "group_id")
 
@@ -56,8 +57,9 @@ def intrusion_spread(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS) ->
     Each step follows only the sessions of addresses whose time improved in the step before.
     """
     timed = entries.filter(F.isnotnull("event_time"))
-    sessions = save_step(remote_sessions(timed, ports))
-    exposed = save_step(
+    sessions = save_table(remote_sessions(timed, ports))
+    steps = Steps(entries.sparkSession)
+    exposed = steps.save(
         timed.filter((prop("type") == "intrusion") & prop("srcip").isNotNull())
         .groupBy(prop("srcip").alias("address"))
         .agg(F.min("event_time").alias("exposed_at"))
@@ -69,7 +71,7 @@ def intrusion_spread(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS) ->
             F.col("dst_ip").alias("address"), F.col("event_time").alias("reached_at")
         )
         earliest = F.least(F.min("exposed_at"), F.min("reached_at"))
-        exposed = save_step(
+        exposed = steps.save(
             exposed.unionByName(reached, allowMissingColumns=True)
             .groupBy("address")
             .agg(
@@ -88,21 +90,22 @@ def dependency_rank(entries: DataFrame, iterations: int = 20) -> DataFrame:
     A score is held as a base that all addresses share plus the inflow along edges. Whatever does
     not flow along an edge, be it damped or stuck at an address without edges, makes the next base.
     """
-    pairs = save_step(_allowed(entries).select("src_ip", "dst_ip").distinct())
+    pairs = save_table(_allowed(entries).select("src_ip", "dst_ip").distinct())
     ends = pairs.select(F.posexplode(F.array("src_ip", "dst_ip")).alias("side", "address"))
-    nodes = save_step(
+    nodes = save_table(
         ends.groupBy("address").agg(
             F.count_if(F.col("side") == 1).alias("n_in"), F.count_if(F.col("side") == 0).alias("n_out")
         )
     )
-    edges = save_step(
+    edges = save_table(
         pairs.withColumnRenamed("src_ip", "address").join(nodes.drop("n_in"), "address")
     )
     n_nodes = max(nodes.count(), 1)
     inflows = nodes.select("address", F.lit(0.0).alias("inflow"))
     score = F.lit(1 / n_nodes)
+    steps = Steps(entries.sparkSession)
     for _ in range(iterations):
-        inflows = save_step(
+        inflows = steps.save(
             edges.join(inflows, "address", "left")
             .groupBy(F.col("dst_ip").alias("address"))
             .agg((DAMPING * F.sum(score / F.col("n_out"))).alias("inflow"))

@@ -9,9 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logweir.functions import headers
+from logweir.functions import headers, pairs
 from logweir.functions.evaluation import once
-from logweir.functions.pairs import build_properties, extract_pairs, pair_items, pick_properties
 from logweir.functions.priority import decode_facility, decode_severity
 from logweir.functions.times import parse_timestamp
 from logweir.schema import NAME_FIELDS
@@ -82,9 +81,13 @@ def parse_logs(
 
     A job that needs only a few properties names them in ``keys`` and saves building the rest.
     """
-    payload = F.col("payload")
-    properties = pick_properties(payload, keys) if keys else build_properties(pair_items(payload))
-    return valid_lines(lines, on_error).select(*other_columns(lines), *entry_columns(properties))
+    valid = valid_lines(lines, on_error)
+    if keys:
+        valid = valid.withColumn("listing", once(pairs.pair_listing(F.col("payload"))))
+        properties = pairs.pick_properties(F.col("listing"), keys)
+    else:
+        properties = pairs.build_properties(pairs.pair_items(F.col("payload")))
+    return valid.select(*other_columns(lines), *entry_columns(properties))
 
 
 def parse_records(records: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
@@ -99,15 +102,18 @@ def reject_lines(lines: DataFrame) -> DataFrame:
 
 def list_pairs(lines: DataFrame) -> DataFrame:
     """One row for each key=value pair of each valid line, numbered from 1, repeats included."""
-    pairs = valid_lines(lines).select(
-        *other_columns(lines), F.posexplode(extract_pairs(F.col("payload"))).alias("at", "pair")
-    )
-    return pairs.select(
-        *other_columns(lines),
-        (F.col("at") + 1).alias("pair_no"),
-        F.col("pair.key").alias("prop_key"),
-        F.col("pair.text").alias("value_text"),
-        F.col("pair.quoted").alias("quoted"),
+    keep, pair = other_columns(lines), F.col("pair")
+    found = F.posexplode(pairs.extract_pairs(F.col("payload"))).alias("at", "pair")
+    return (
+        valid_lines(lines)
+        .select(*keep, found)
+        .select(
+            *keep,
+            (F.col("at") + 1).alias("pair_no"),
+            pairs.pair_key(pair).alias("prop_key"),
+            pairs.pair_value(pair)["text"].alias("value_text"),
+            pair.endswith('"').alias("quoted"),
+        )
     )
 
 

@@ -19,8 +19,6 @@ from logweir.operators.sequences import first_rows, with_position
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
 
-_INTEGER_BITS = {"int": 32, "bigint": 64}
-
 
 def equals(name: str, value: str | float) -> Column:
     """A field or ``properties.<key>`` has exactly this text, or this number."""
@@ -175,10 +173,11 @@ def _typed(key: str, kind: str) -> Column:
         return F.when(number.isNull(), prop(key))
     if kind == "double":
         return number
-    if kind not in _INTEGER_BITS:
+    if kind not in ("int", "bigint"):
         raise ValueError(f"a property is a string, int, bigint or double, not {kind!r}")
-    bound = 2.0 ** (_INTEGER_BITS[kind] - 1)
-    return F.when((number % 1 == 0) & (number >= -bound) & (number < bound), number.try_cast(kind))
+    # The cast cuts off fractions, and takes 2**63 for the greatest bigint.
+    whole = number.try_cast(kind)
+    return F.when((whole == number) & (number < 2.0**63), whole)
 
 
 def _lowered(terms: Sequence[str]) -> list[Column]:

@@ -118,12 +118,14 @@ def reindex_by_event_day(store: LogStore) -> DataFrame:
     The prefix stays. Entries without a time and indices without a day are left as they are.
     """
     name, time = F.col("index_name"), F.col("event_time")
-    misfiled = index_day(name) != utc_day(time)
-    right_index = F.when(misfiled, daily_index(index_prefix(name), time)).otherwise(name)
+    misfiled = F.coalesce(index_day(name) != utc_day(time), F.lit(False))
+
+    def refile(entries: DataFrame) -> DataFrame:
+        moved = entries.filter(misfiled).withColumn("index_name", daily_index(index_prefix(name), time))
+        return entries.filter(~misfiled).unionByName(by_index(moved))
+
     moving = materialize(store.read().filter(misfiled).select("doc_id", "index_name"))
-    store.rewrite(
-        store.partitions_of(moving), lambda old: by_index(old.withColumn("index_name", right_index))
-    )
+    store.rewrite(store.partitions_of(moving), refile)
     return moving.withColumnRenamed("index_name", "old_index")
 
 

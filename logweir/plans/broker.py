@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators import quality, records
 from logweir.sources.datasets import read_syslog_records, read_table
+from logweir.workspace import spread
 
 
 def sender_parse_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender, how many of its records are lost to the parser, and why."""
-    return quality.sender_parse_quality(read_syslog_records(spark, data_dir))
+    return quality.sender_parse_quality(spread(read_syslog_records(spark, data_dir)))
 
 
 def property_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +19,7 @@ def property_type_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender, how long lines take to reach the broker, and whether its clock seems wrong."""
-    return quality.delivery_delay(read_syslog_records(spark, data_dir))
+    return quality.delivery_delay(spread(read_syslog_records(spark, data_dir)))
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,13 +18,19 @@ from logweir.plans.calendar import TODAY
 from logweir.plans.parsing import LINE_ID, RECORD_ID, flat_entries
 from logweir.sources.broker import FolderBroker, header_text, publish_lines
 from logweir.sources.bulk import FolderCluster
-from logweir.sources.datasets import captured_broker, read_syslog_records, read_table, stream_table
+from logweir.sources.datasets import (
+    captured_broker,
+    read_archive,
+    read_syslog_records,
+    read_table,
+    stream_archive,
+)
 from logweir.sources.search_cluster import read_accepted
 from logweir.sources.store import LogStore, Quarantine, route_daily, write_logs
 from logweir.streaming import ingest
 from logweir.streaming.monitor import TIMELY
 from logweir.streaming.replay import REPLAY_INTERVAL, replay, sized_for
-from logweir.workspace import materialize, new_folder
+from logweir.workspace import materialize, new_folder, tasks_to_spread
 
 SUBMIT_TIME = datetime(2024, 3, 1, 12)
 BATCH_GROUP = "nightly"
@@ -85,7 +91,7 @@ def ingest_to_search_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     cluster = FolderCluster(f"{folder}/cluster")
     ingest.ingest_to_search_cluster(
         spark,
-        captured_broker(data_dir),
+        captured_broker(data_dir, tasks_to_spread(read_syslog_records(spark, data_dir))),
         hosts="http:stand-in.invalid:9200",
         user="stand-in",
         password="stand-in",
@@ -110,7 +116,7 @@ def ingest_mixed_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the archive in all three forms into one store; every line is stored or quarantined."""
     folder = new_folder(spark, "mixed")
     store, quarantine = LogStore(spark, f"{folder}/store"), Quarantine(spark, f"{folder}/quarantine")
-    lines = stream_table(spark, data_dir, "archive_lines")
+    lines = stream_archive(spark, data_dir)
     ingest.ingest_mixed_formats(lines, store.path, quarantine.path, f"{folder}/progress", TODAY.year)
     fields = ("source_ip", "facility", "severity", "event_time", "host_name", "app_name")
     stored = store.read().select(*LINE_ID, "line_form", "index_name", *fields)
@@ -143,7 +149,7 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     entries = parse_records(drop_redelivered(read_syslog_records(spark, data_dir)))
     store = write_logs(route_daily(entries, clock="broker_time"), new_folder(spark, "store"))
     before = store.read()
-    added = loading.merge_lines(read_table(spark, data_dir, "archive_lines"), store)
+    added = loading.merge_lines(read_archive(spark, data_dir), store)
     stages = {"n_before": before, "n_added": added, "n_after": store.read()}
     day = utc_day(F.col("event_time")).alias("event_day")
     marked = [rows.select(day, "source_ip", F.lit(name).alias("stage")) for name, rows in stages.items()]
@@ -157,7 +163,7 @@ def backfill_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the archive strictly, where one impossible line keeps its whole file out."""
     store = LogStore(spark, new_folder(spark, "store"))
-    verdicts = loading.load_strict(read_table(spark, data_dir, "archive_lines"), store)
+    verdicts = loading.load_strict(read_archive(spark, data_dir), store)
     stored = store.read().groupBy("file_name").agg(F.count("*").alias("n_stored"))
     return verdicts.join(stored, "file_name", "left").fillna({"n_stored": 0})
 

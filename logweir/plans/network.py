@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators import firewall, graph, threats, zones
 from logweir.sources.datasets import read_entries, read_syslog_records, read_table
+from logweir.workspace import spread
 
 
 def denied_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw records to the headline: blocked requests and their sources per day and severity."""
-    return firewall.denied_traffic_in_records(read_syslog_records(spark, data_dir))
+    return firewall.denied_traffic_in_records(spread(read_syslog_records(spark, data_dir)))
 
 
 def unreachable_servers(spark: SparkSession, data_dir: str) -> DataFrame:

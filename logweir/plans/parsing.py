@@ -9,9 +9,9 @@ from logweir.operators import formats, parse
 from logweir.operators.records import drop_redelivered
 from logweir.plans.calendar import TODAY
 from logweir.schema import NAME_FIELDS, RECORD_KEY
-from logweir.sources.datasets import read_syslog_records, read_table
+from logweir.sources.datasets import read_archive, read_syslog_records, read_table
 from logweir.sources.store import Quarantine
-from logweir.workspace import new_folder
+from logweir.workspace import new_folder, spread
 
 LINE_ID = ("file_name", "line_no")
 RECORD_ID = ("partition_no", "offset_no")
@@ -45,7 +45,7 @@ def decode_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw header fields and payload of each archived line with a header, values unchecked."""
-    lines = parse.filter_header(parse.drop_blank(_archive(spark, data_dir)))
+    lines = parse.filter_header(parse.drop_blank(read_archive(spark, data_dir)))
     return parse.extract_payload(parse.extract_header(lines)).select(
         *LINE_ID, "source_ip", "priority_no", "time_text", *NAME_FIELDS, "payload"
     )
@@ -53,20 +53,20 @@ def split_header(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry of each valid archived line, with the file and line that it came from."""
-    return flat_entries(parse.parse_logs(_archive(spark, data_dir)), *LINE_ID)
+    return flat_entries(parse.parse_logs(read_archive(spark, data_dir)), *LINE_ID)
 
 
 def reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each syslog record that is no valid line, with its bytes and the reason."""
     quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
-    lines = parse.decode_value(read_syslog_records(spark, data_dir))
+    lines = parse.decode_value(spread(read_syslog_records(spark, data_dir)))
     quarantine.append(drop_redelivered(parse.reject_lines(lines)))
     return quarantine.read().select(*RECORD_ID, "line_text", "reason")
 
 
 def extract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every key=value pair of every valid archived line, in order."""
-    return parse.list_pairs(_archive(spark, data_dir))
+    return parse.list_pairs(read_archive(spark, data_dir))
 
 
 def parse_properties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def parse_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_rfc5424_full(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parts of each archived line that follows RFC 5424."""
-    return formats.split_rfc5424_full(_archive(spark, data_dir)).select(
+    return formats.split_rfc5424_full(read_archive(spark, data_dir)).select(
         *LINE_ID,
         "source_ip",
         decode_facility(F.col("priority_no")).alias("facility"),
@@ -90,12 +90,12 @@ def parse_rfc5424_full(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_structured_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """The properties of each archived line with structured data, one per row."""
-    return formats.list_structured_properties(_archive(spark, data_dir))
+    return formats.list_structured_properties(read_archive(spark, data_dir))
 
 
 def parse_rfc3164(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry of each archived line in the old form, taken to be of this year and in UTC."""
-    return flat_entries(formats.parse_rfc3164(_archive(spark, data_dir), TODAY.year), *LINE_ID)
+    return flat_entries(formats.parse_rfc3164(read_archive(spark, data_dir), TODAY.year), *LINE_ID)
 
 
 def parse_bracket_payload(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +108,6 @@ def parse_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return formats.list_json_members(_syslog_lines(spark, data_dir, containing="{"))
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "archive_lines")
-
-
 def _syslog_lines(spark: SparkSession, data_dir: str, containing: str = "") -> DataFrame:
     records = parse.containing(read_syslog_records(spark, data_dir), containing)
     fetched = drop_redelivered(records.select(*RECORD_ID, "record_value"))

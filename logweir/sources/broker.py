@@ -88,9 +88,13 @@ class KafkaBroker:
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Records as Parquet files below a folder; files that appear there are new deliveries."""
+    """Records as Parquet files below a folder; files that appear there are new deliveries.
+
+    Where deliveries are too few files to keep the cores busy, ``n_tasks`` deals each one out.
+    """
 
     folder: str
+    n_tasks: int | None = None
 
     redelivers = True
 
@@ -112,6 +116,8 @@ class FolderBroker:
         folder, so a restart does not move them.
         """
         records = self._records(spark.readStream, topic)
+        if self.n_tasks:
+            records = records.repartition(self.n_tasks)
         if since is None:
             return records
         if not progress:

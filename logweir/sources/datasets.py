@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.schema import COMMIT_SCHEMA, DEFAULT_TOPIC, ENTRY_SCHEMA, RECORD_SCHEMA
 from logweir.sources.broker import FolderBroker
+from logweir.workspace import spread
 
 SCHEMAS = {
     "broker_records": RECORD_SCHEMA,
@@ -40,19 +41,26 @@ def read_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "log_entries")
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived lines, spread over the cores for parsing."""
+    return spread(read_table(spark, data_dir, "archive_lines"))
+
+
 def read_syslog_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The captured deliveries of the syslog topic, redeliveries included."""
     return read_table(spark, data_dir, "broker_records").filter(F.col("topic") == DEFAULT_TOPIC)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One input table as a stream of its files."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(_files_of(data_dir, name))
+def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived lines as a stream of the table's files, spread over the cores for parsing."""
+    name = "archive_lines"
+    lines = spark.readStream.schema(SCHEMAS[name]).parquet(_files_of(data_dir, name))
+    return spread(lines, like=read_table(spark, data_dir, name))
 
 
-def captured_broker(data_dir: str) -> FolderBroker:
+def captured_broker(data_dir: str, n_tasks: int | None = None) -> FolderBroker:
     """The captured records as a broker to stream from."""
-    return FolderBroker(_files_of(data_dir, "broker_records"))
+    return FolderBroker(_files_of(data_dir, "broker_records"), n_tasks)
 
 
 def _files_of(data_dir: str, name: str) -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from logweir.functions.indices import DEFAULT_PATTERN, DEFAULT_PREFIX, check_prefix, daily_index
 from logweir.schema import ENTRY_SCHEMA
 from logweir.sources.table import Batch, ParquetTable
-from logweir.workspace import cached
+from logweir.workspace import cached, fits_broadcast
 
 
 class LogStore(ParquetTable):
@@ -28,21 +28,17 @@ class LogStore(ParquetTable):
 
     def delete(self, doomed: DataFrame, key: str = "doc_id") -> None:
         """Delete the entries named by ``index_name`` and ``key``, rewriting only their indices."""
-        with cached(doomed.select("index_name", key)) as keys:
-            self.rewrite(
-                self.partitions_of(keys),
-                lambda old: by_index(old.join(keys.select(key), key, "left_anti")),
-            )
+        with cached(doomed.select("index_name", key)) as named:
+            self.rewrite(self.partitions_of(named), lambda old: _without(old, named.select(key)))
 
     def upsert(self, entries: DataFrame, key: str = "doc_id") -> None:
         """Add entries with distinct keys, replacing stored ones of the same key in any index."""
         self.ensure_columns(entries.schema)
-        with cached(entries):
-            keys = entries.select(key)
+        with cached(entries.select(key)) as keys:
             self.rewrite(
                 self.partitions_of(self.read().join(keys, key, "left_semi")),
-                lambda old: by_index(
-                    old.join(keys, key, "left_anti").unionByName(entries, allowMissingColumns=True)
+                lambda old: _without(old, keys).unionByName(
+                    by_index(entries), allowMissingColumns=True
                 ),
             )
 
@@ -86,3 +82,10 @@ def read_logs(spark: SparkSession, path: str, pattern: str = DEFAULT_PATTERN) ->
     """All indices of a store that match a pattern, as one table."""
     store = LogStore(spark, path)
     return store.read(store.indices(pattern))
+
+
+def _without(entries: DataFrame, keys: DataFrame) -> DataFrame:
+    """The entries less those with the given keys. If these are few, no entry is shuffled."""
+    if fits_broadcast(keys):
+        return entries.join(F.broadcast(keys), keys.columns, "left_anti")
+    return by_index(entries.join(keys, keys.columns, "left_anti"))

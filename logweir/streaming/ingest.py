@@ -17,13 +17,7 @@ from logweir.functions.indices import DEFAULT_PREFIX, check_prefix
 from logweir.operators.documents import to_documents
 from logweir.operators.formats import REJECTED, parse_any_form
 from logweir.operators.governance import drop_properties, filter_senders, minimize_message
-from logweir.operators.parse import (
-    decode_value,
-    other_columns,
-    parse_logs,
-    parse_records,
-    reject_lines,
-)
+from logweir.operators.parse import decode_value, parse_logs, parse_records, reject_lines
 from logweir.operators.records import drop_redelivered
 from logweir.schema import DEFAULT_TOPIC, RECORD_KEY
 from logweir.sources.broker import Broker, header_text, open_broker
@@ -185,12 +179,13 @@ def ingest_mixed_formats(
     spark = lines.sparkSession
     rejected = F.col("line_form") == REJECTED
 
-    def entries(batch_lines: DataFrame) -> DataFrame:
-        return route_daily(parse_any_form(batch_lines, year, zone).filter(~rejected), prefix)
-
-    def misfits(batch_lines: DataFrame) -> DataFrame:
-        unread = parse_any_form(reject_lines(batch_lines), year, zone).filter(rejected)
-        return unread.select(*other_columns(lines), F.col("message").alias("line_text"), "reason")
+    def misfits(rows: DataFrame) -> DataFrame:
+        unread = rows.filter(rejected).withColumnRenamed("message", "line_text")
+        return reject_lines(unread.select(*lines.columns))
 
-    outputs = {LogStore(spark, store): entries, Quarantine(spark, quarantine): misfits}
-    run_with_restarts(lambda: append_stream(lines, outputs, progress, interval))
+    outputs: dict[ParquetTable, Step] = {
+        LogStore(spark, store): lambda rows: route_daily(rows.filter(~rejected), prefix),
+        Quarantine(spark, quarantine): misfits,
+    }
+    entries = parse_any_form(lines, year, zone)
+    run_with_restarts(lambda: append_stream(entries, outputs, progress, interval))

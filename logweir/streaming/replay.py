@@ -4,7 +4,7 @@ from collections.abc import Callable
 from contextlib import AbstractContextManager
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,6 +14,8 @@ from logweir.workspace import new_folder, settings
 # How often a job should look for the next delivery during a replay.
 REPLAY_INTERVAL = timedelta(milliseconds=20)
 
+_ROWS_WORTH_A_TASK = 10_000
+
 
 def replay(
     capture: DataFrame,
@@ -33,11 +35,14 @@ def replay(
         delivery = _time_slice(capture, by_time, deliveries)
     else:
         delivery = F.monotonically_increasing_id() % deliveries
+    n_tasks = _useful_tasks(capture)
+    if n_tasks > capture.rdd.getNumPartitions():
+        capture = capture.repartition(n_tasks)
     capture.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting)
 
     files = Files(spark, folder)
     files.make_folder(inbox)
-    with sized_for(capture):
+    with _at_most(spark, n_tasks):
         query = start(inbox)
     try:
         for number in range(deliveries):
@@ -53,9 +58,20 @@ def sized_for(capture: DataFrame) -> AbstractContextManager[None]:
 
     Stateful streams cannot merge empty partitions, and each one writes files in every batch.
     """
-    spark, key = capture.sparkSession, "spark.sql.shuffle.partitions"
-    useful = 2 * max(capture.rdd.getNumPartitions(), 1)
-    return settings(spark, {key: min(int(spark.conf.get(key)), useful)})
+    return _at_most(capture.sparkSession, _useful_tasks(capture))
+
+
+def _useful_tasks(capture: DataFrame) -> int:
+    n_cores = capture.sparkSession.sparkContext.defaultParallelism
+    n_splits = capture.rdd.getNumPartitions()
+    if n_splits >= n_cores:
+        return n_splits
+    return min(n_cores, 1 + capture.count() // _ROWS_WORTH_A_TASK)
+
+
+def _at_most(spark: SparkSession, n_partitions: int) -> AbstractContextManager[None]:
+    key = "spark.sql.shuffle.partitions"
+    return settings(spark, {key: min(int(spark.conf.get(key)), n_partitions)})
 
 
 def _await_batch(query: StreamingQuery) -> None:

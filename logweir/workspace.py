@@ -8,6 +8,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.sources.files import Files
+
 BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 
 
@@ -38,27 +40,62 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def save_step(rows: DataFrame) -> DataFrame:
-    """``materialize`` for loops, as a written table.
+class Steps:
+    """Saves the successive results of a loop as tables, and removes each once the next is written.
 
-    A checkpoint keeps the size estimate of its plan, which every join multiplies until planning
-    itself stalls. A table has its true size, so Spark also knows when it may broadcast it.
+    A checkpoint would keep the size estimate of its plan, which every join multiplies until
+    planning itself stalls. A table has its true size, so Spark also knows when to broadcast it.
     """
-    folder = new_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+    def __init__(self, spark: SparkSession):
+        self._stem = f"{new_folder(spark, 'steps')}/"
+        self._files = Files(spark, self._stem)
+        self._latest = ""
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` and read them back. The result of the call before is gone afterwards."""
+        folder = self._files.new_folder(self._stem)
+        rows.write.parquet(folder)
+        self._files.remove_if_own(self._latest)
+        self._latest = folder
+        return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def save_table(rows: DataFrame) -> DataFrame:
+    """``materialize`` as a written table, for rows that a loop reads in each of its steps."""
+    return Steps(rows.sparkSession).save(rows)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether materialized rows are small enough to send to every executor, by measuring them."""
+    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return size <= BROADCAST_LIMIT_BYTES
 
 
-def broadcast_if_small(rows: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
-    """Measure a derived table and mark it for broadcast only if it is within the limit.
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Materialize a derived table, and mark it for broadcast only if it is within the limit.
 
     Spark cannot estimate the size of an aggregate, so it would shuffle the large side of the join
     before finding out. A table beyond the limit is joined by shuffle, where adaptive execution
     splits hot keys.
     """
     rows = materialize(rows)
-    size = rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(rows) if size <= limit_bytes else rows
+    return F.broadcast(rows) if fits_broadcast(rows) else rows
+
+
+def tasks_to_spread(scan: DataFrame) -> int | None:
+    """The number of cores, if a scan has too few splits to keep half of them busy.
+
+    Logs compress so well that a single split can hold minutes of parsing.
+    """
+    n_cores = scan.sparkSession.sparkContext.defaultParallelism
+    return n_cores if 2 * scan.rdd.getNumPartitions() <= n_cores else None
+
+
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal a small scan, or a stream that is ``like`` one, out to all cores; large ones stay."""
+    n_tasks = tasks_to_spread(rows if like is None else like)
+    return rows.repartition(n_tasks) if n_tasks else rows
 
 
 @contextmanager
