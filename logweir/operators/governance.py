@@ -57,6 +57,21 @@ def minimize_message(entries: DataFrame, mode: str = "residue") -> DataFrame:
     return entries.withColumn("message", F.coalesce(strip_pairs(valid_payload(message)), message))
 
 
+def storage_savings(entries: DataFrame) -> DataFrame:
+    """Per index, the bytes that raw lines take and what ``minimize_message`` would leave of them."""
+    n_bytes = F.zeroifnull(F.octet_length("message"))
+    return (
+        minimize_message(entries.withColumn("n_raw", n_bytes))
+        .groupBy("index_name")
+        .agg(
+            F.count("*").alias("n_entries"),
+            F.sum("n_raw").alias("message_bytes"),
+            F.sum(n_bytes).alias("residue_bytes"),
+        )
+        .withColumn("share_saved", 1 - F.try_divide("residue_bytes", "message_bytes"))
+    )
+
+
 def sample_routine_entries(entries: DataFrame, one_in: int = 10) -> DataFrame:
     """All serious entries and one in ``one_in`` routine ones, with the ``weight`` each stands for.
 

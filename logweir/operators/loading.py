@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from logweir.functions.headers import FATAL_REASONS
 from logweir.functions.indices import DEFAULT_PREFIX
 from logweir.operators.documents import from_documents
+from logweir.operators.formats import REJECTED, parse_any_form
 from logweir.operators.parse import inspect_lines, parse_logs, parse_records, valid_lines
 from logweir.operators.records import PARTITION, drop_redelivered, from_offsets
 from logweir.schema import COMMIT_SCHEMA, ENTRY_FIELDS, RECORD_KEY
@@ -121,6 +122,25 @@ def load_strict(lines: DataFrame, store: LogStore, prefix: str = DEFAULT_PREFIX)
     return verdicts
 
 
+def recover_quarantined(
+    quarantine: Quarantine, store: LogStore, year: int, prefix: str = DEFAULT_PREFIX
+) -> None:
+    """Move the quarantined records that are in the full or the old form into the store.
+
+    They are stored first and released second; after a stop in between, none is stored again.
+    """
+    held = quarantine.read().select(*RECORD_KEY, "broker_time", "line_text", "reason")
+    readable = parse_any_form(held, year).filter(F.col("line_form") != REJECTED)
+    recovered = materialize(route_daily(readable, prefix, "broker_time"))
+    keys = recovered.select(*RECORD_KEY)
+    store.ensure_columns(keys.schema)
+    known = store.read(store.partitions_of(recovered)).join(keys, keys.columns, "left_semi")
+    store.load(recovered.drop("reason").join(known, keys.columns, "left_anti"))
+    quarantine.rewrite(
+        quarantine.partitions_of(recovered), lambda old: old.join(keys, keys.columns, "left_anti")
+    )
+
+
 def import_documents(dump: DataFrame, store: LogStore, quarantine: Quarantine) -> None:
     """Upsert the valid ``doc_json`` of a dump by ``doc_key``; quarantine the others unchanged."""
     checked = materialize(from_documents(dump.distinct(), "doc_json"))

@@ -55,6 +55,19 @@ def start_from(records: DataFrame, since: datetime) -> DataFrame:
     return from_offsets(records, broadcast_if_small(start_offsets(records, since)), "start_offset")
 
 
+def skipped_backlog(records: DataFrame, since: datetime) -> DataFrame:
+    """Per partition, how many records a job that starts at ``since`` would take and would skip."""
+    fetched = drop_redelivered(records.select(*RECORD_KEY, "broker_time"))
+    taken = start_from(fetched, since).groupBy(*PARTITION, "start_offset").agg(F.count("*").alias("n_taken"))
+    n_taken = F.zeroifnull("n_taken")
+    return (
+        fetched.groupBy(*PARTITION)
+        .count()
+        .join(taken, PARTITION, "left")
+        .select(*PARTITION, "start_offset", n_taken.alias("n_taken"), (F.col("count") - n_taken).alias("n_skipped"))
+    )
+
+
 def latest_positions(commits: DataFrame) -> DataFrame:
     """Each group's latest commit per partition, so a position that was wound back counts."""
     latest = F.max(F.struct("commit_time", "next_offset")).alias("latest")

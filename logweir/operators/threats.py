@@ -1,4 +1,4 @@
-"""Signs of attack in stored entries: port scans and guessed passwords."""
+"""Signs of attack: bursts, port scans and guessed passwords."""
 
 from datetime import timedelta
 
@@ -6,12 +6,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.properties import numeric_prop, prop
-from logweir.functions.times import HOUR, MINUTE, floor_time, micros
+from logweir.functions.times import HOUR, MINUTE, floor_time, interval_text, micros
 from logweir.operators.firewall import requests
 from logweir.operators.sequences import running_sum, with_running
 from logweir.workspace import materialize
 
 
+def detect_bursts(
+    rows: DataFrame, key: str, size: timedelta, threshold: int, slide: timedelta | None = None
+) -> DataFrame:
+    """The windows in which one value of ``key`` has at least ``threshold`` requests.
+
+    ``rows`` come from ``firewall.requests``, as a batch or as a stream with a watermark.
+    """
+    window = F.window("event_time", interval_text(size), interval_text(slide or size))
+    return (
+        rows.dropna(subset=[key])
+        .groupBy(window, key)
+        .agg(F.count("*").alias("n_lines"), F.count_if("denied").alias("n_denied"))
+        .filter(F.col("n_lines") >= threshold)
+        .select(
+            F.col("window.start").alias("window_start"),
+            key,
+            F.col("window.end").alias("window_end"),
+            "n_lines",
+            "n_denied",
+        )
+    )
+
+
 def port_scans(entries: DataFrame, min_ports: int = 10) -> DataFrame:
     """Sources that try at least ``min_ports`` ports of one server within a clock hour."""
     return (

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.operators import quality, records
+from logweir.plans.calendar import SUBMIT_TIME
 from logweir.sources.datasets import read_syslog_records, read_table
 from logweir.workspace import spread
 
@@ -29,6 +30,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def skipped_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What an ingest submitted at noon on 1 March would never read, per partition."""
+    return records.skipped_backlog(read_table(spark, data_dir, "broker_records"), SUBMIT_TIME)
+
+
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The offsets that were never fetched."""
     return records.offset_gaps(read_table(spark, data_dir, "broker_records"))

@@ -58,6 +58,17 @@ LEFT JOIN records USING (topic, partition_no)
 GROUP BY ALL
 """
 
+SKIPPED_BACKLOG = f"""
+SELECT topic, partition_no, start_offset, count(*) FILTER (offset_no >= start_offset) AS n_taken,
+    count(*) - n_taken AS n_skipped
+FROM (
+    SELECT *, min(offset_no) FILTER (broker_time >= '2024-03-01 12:00:00')
+        OVER (PARTITION BY topic, partition_no) AS start_offset
+    FROM {sql.RECORDS}
+)
+GROUP BY topic, partition_no, start_offset
+"""
+
 OFFSET_GAPS = f"""
 SELECT topic, partition_no, offset_no + 1 AS first_missing, lead(offset_no) OVER in_order - 1 AS last_missing,
     last_missing - offset_no AS n_missing, broker_time AS time_before,

@@ -146,36 +146,42 @@ def parsed(lines: str) -> str:
     return with_properties(f"(FROM {inspected(lines)} WHERE reason IS NULL)")
 
 
-FULL_FORM_LINES = with_properties(f"""(
-    SELECT * EXCLUDE (h), h.source_ip, try_cast(h.priority AS INTEGER) AS priority_no,
-        coalesce(try_cast(h.hours AS INTEGER) * 60 + try_cast(h.minutes AS INTEGER), 0) AS zone_minutes,
-        try_strptime(h.seconds, '%Y-%m-%dT%H:%M:%S')
-            + to_microseconds(rpad(coalesce(h.fraction, ''), 6, '0')::BIGINT)
-            - to_minutes(if(h.sign = '-', -1, 1) * zone_minutes) AS event_time,
-        h.host_name, h.app_name, h.proc_id, h.msg_id, nullif(h.data, '-') AS structured_data,
-        if(h.rest <> '', regexp_replace(h.rest[2:], '^' || chr(65279), ''), NULL) AS payload
-    FROM (
-        SELECT *, regexp_extract(line_text, '{_FULL}', [
-            'source_ip', 'priority', 'seconds', 'fraction', 'sign', 'hours', 'minutes',
-            'host_name', 'app_name', 'proc_id', 'msg_id', 'data', 'rest'
-        ]) AS h FROM archive_lines
-    )
-    WHERE priority_no <= 191 AND zone_minutes <= 18 * 60
-        AND (coalesce(h.seconds, '') = '' OR event_time IS NOT NULL)
-)""")
-
-OLD_FORM_LINES = with_properties(f"""(
-    SELECT * EXCLUDE (h), h.source_ip, try_cast(h.priority AS INTEGER) AS priority_no,
-        try_strptime('2024 ' || replace(h.time, '  ', ' 0'), '%Y %b %d %H:%M:%S') AS event_time,
-        h.host_name, coalesce(nullif(h.tag, ''), '-') AS app_name,
-        coalesce(nullif(h.pid, ''), '-') AS proc_id, '-' AS msg_id, h.payload
-    FROM (
-        SELECT *, regexp_extract(line_text, '{_OLD}', [
-            'source_ip', 'priority', 'time', 'host_name', 'tag', 'pid', 'payload'
-        ]) AS h FROM archive_lines
-    )
-    WHERE priority_no <= 191 AND event_time IS NOT NULL
-)""")
+def in_full_form(lines: str) -> str:
+    """The entries of the lines that follow RFC 5424."""
+    return with_properties(f"""(
+        SELECT * EXCLUDE (h), h.source_ip, try_cast(h.priority AS INTEGER) AS priority_no,
+            coalesce(try_cast(h.hours AS INTEGER) * 60 + try_cast(h.minutes AS INTEGER), 0) AS zone_minutes,
+            try_strptime(h.seconds, '%Y-%m-%dT%H:%M:%S')
+                + to_microseconds(rpad(coalesce(h.fraction, ''), 6, '0')::BIGINT)
+                - to_minutes(if(h.sign = '-', -1, 1) * zone_minutes) AS event_time,
+            h.host_name, h.app_name, h.proc_id, h.msg_id, nullif(h.data, '-') AS structured_data,
+            if(h.rest <> '', regexp_replace(h.rest[2:], '^' || chr(65279), ''), NULL) AS payload
+        FROM (
+            SELECT *, regexp_extract(line_text, '{_FULL}', [
+                'source_ip', 'priority', 'seconds', 'fraction', 'sign', 'hours', 'minutes',
+                'host_name', 'app_name', 'proc_id', 'msg_id', 'data', 'rest'
+            ]) AS h FROM {lines}
+        )
+        WHERE priority_no <= 191 AND zone_minutes <= 18 * 60
+            AND (coalesce(h.seconds, '') = '' OR event_time IS NOT NULL)
+    )""")
+
+
+def in_old_form(lines: str) -> str:
+    """The entries of the lines that follow RFC 3164."""
+    return with_properties(f"""(
+        SELECT * EXCLUDE (h), h.source_ip, try_cast(h.priority AS INTEGER) AS priority_no,
+            try_strptime('2024 ' || replace(h.time, '  ', ' 0'), '%Y %b %d %H:%M:%S') AS event_time,
+            h.host_name, coalesce(nullif(h.tag, ''), '-') AS app_name,
+            coalesce(nullif(h.pid, ''), '-') AS proc_id, '-' AS msg_id, h.payload
+        FROM (
+            SELECT *, regexp_extract(line_text, '{_OLD}', [
+                'source_ip', 'priority', 'time', 'host_name', 'tag', 'pid', 'payload'
+            ]) AS h FROM {lines}
+        )
+        WHERE priority_no <= 191 AND event_time IS NOT NULL
+    )""")
+
 
 RECORDS = f"""(
     SELECT *, coalesce(try(decode(record_value)), decode(unhex(array_to_string(list_transform(

@@ -55,6 +55,11 @@ def minimize_message(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def storage_savings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each index's raw lines could go without losing any text that was not parsed."""
+    return governance.storage_savings(read_entries(spark, data_dir))
+
+
 def sample_routine_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a long-term store with all serious entries and a weighted tenth of the routine ones."""
     kept = governance.sample_routine_entries(read_entries(spark, data_dir))

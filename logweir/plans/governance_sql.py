@@ -46,6 +46,13 @@ SELECT doc_id,
 FROM log_entries LEFT JOIN {VALID_PAYLOADS} USING (doc_id)
 """
 
+STORAGE_SAVINGS = f"""
+SELECT index_name, count(*) AS n_entries, coalesce(sum(strlen(message)), 0)::BIGINT AS message_bytes,
+    coalesce(sum(strlen(residue)), 0)::BIGINT AS residue_bytes,
+    sum(bytes_saved) / nullif(message_bytes, 0) AS share_saved
+FROM log_entries JOIN ({MINIMIZE_MESSAGE}) USING (doc_id) GROUP BY index_name
+"""
+
 SUBJECT_REPORT = f"""
 SELECT request_id, count(doc_id) AS n_entries, count(DISTINCT source_ip) AS n_senders,
     count(DISTINCT index_name) AS n_indices, min(event_time) AS first_event, max(event_time) AS last_event

@@ -1,6 +1,5 @@
 """Jobs that move lines into a store or a search cluster. Folders stand in for both services."""
 
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +13,7 @@ from logweir.operators.formats import REJECTED
 from logweir.operators.parse import decode_value, parse_records
 from logweir.operators.records import PARTITION, drop_redelivered, latest_positions
 from logweir.operators.render import format_flows
-from logweir.plans.calendar import TODAY
+from logweir.plans.calendar import SUBMIT_TIME, TODAY
 from logweir.plans.parsing import LINE_ID, RECORD_ID, flat_entries
 from logweir.sources.broker import FolderBroker, header_text, publish_lines
 from logweir.sources.bulk import FolderCluster
@@ -32,7 +31,6 @@ from logweir.streaming.monitor import TIMELY
 from logweir.streaming.replay import REPLAY_INTERVAL, replay, sized_for
 from logweir.workspace import materialize, new_folder, tasks_to_spread
 
-SUBMIT_TIME = datetime(2024, 3, 1, 12)
 BATCH_GROUP = "nightly"
 
 

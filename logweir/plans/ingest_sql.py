@@ -35,8 +35,8 @@ FROM {sql.SYSLOG_ENTRIES} GROUP BY ALL
 INGEST_MIXED_FORMATS = f"""
 WITH readings AS (
     SELECT file_name, line_no, 1 AS choice, 'plain' AS form, {sql.ENTRY_COLUMNS} FROM {sql.ARCHIVE_ENTRIES}
-    UNION ALL SELECT file_name, line_no, 2, 'full', {sql.ENTRY_COLUMNS} FROM {sql.FULL_FORM_LINES}
-    UNION ALL SELECT file_name, line_no, 3, 'old', {sql.ENTRY_COLUMNS} FROM {sql.OLD_FORM_LINES}
+    UNION ALL SELECT file_name, line_no, 2, 'full', {sql.ENTRY_COLUMNS} FROM {sql.in_full_form("archive_lines")}
+    UNION ALL SELECT file_name, line_no, 3, 'old', {sql.ENTRY_COLUMNS} FROM {sql.in_old_form("archive_lines")}
 )
 SELECT file_name, line_no, coalesce(form, 'rejected') AS line_form,
     if(form IS NULL, NULL, {sql.index_name("event_time")}) AS index_name,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from logweir.functions.times import MINUTE
 from logweir.operators import firewall, graph, threats, zones
 from logweir.sources.datasets import read_entries, read_syslog_records, read_table
 from logweir.workspace import spread
@@ -38,6 +39,12 @@ def zone_traffic_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return zones.zone_traffic_matrix(read_entries(spark, data_dir), plan)
 
 
+def detect_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Looking back over the store: sources with 20 or more requests in a sliding half hour."""
+    requests = firewall.requests(read_entries(spark, data_dir)).dropna(subset=["dst_ip"])
+    return threats.detect_bursts(requests, "src_ip", 30 * MINUTE, threshold=20, slide=10 * MINUTE)
+
+
 def port_scans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sources that try ten or more ports of one server within an hour."""
     return threats.port_scans(read_entries(spark, data_dir))

@@ -96,6 +96,17 @@ FROM traffic LEFT JOIN placed src ON src.address = src_ip LEFT JOIN placed dst O
 GROUP BY ALL
 """
 
+DETECT_BURSTS = f"""
+SELECT window_start, src_ip, window_start + INTERVAL 30 MINUTE AS window_end, count(*) AS n_lines,
+    count(*) FILTER (verdict = 'Denied') AS n_denied
+FROM (
+    SELECT src_ip, verdict,
+        time_bucket(INTERVAL 10 MINUTE, event_time) - to_minutes(unnest([0, 10, 20])) AS window_start
+    FROM {_TIMED} WHERE src_ip IS NOT NULL AND dst_ip IS NOT NULL
+)
+GROUP BY window_start, src_ip HAVING n_lines >= 20
+"""
+
 PORT_SCANS = f"""
 SELECT date_trunc('hour', event_time) AS hour_start, src_ip, dst_ip,
     count(DISTINCT {sql.num("dstPort")}) AS n_ports, count(*) AS n_entries,

@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from logweir.functions.priority import decode_facility, decode_severity
 from logweir.functions.properties import properties_text
-from logweir.operators import formats, parse
+from logweir.operators import formats, loading, parse
 from logweir.operators.records import drop_redelivered
 from logweir.plans.calendar import TODAY
 from logweir.schema import NAME_FIELDS, RECORD_KEY
 from logweir.sources.datasets import read_archive, read_syslog_records, read_table
-from logweir.sources.store import Quarantine
+from logweir.sources.store import LogStore, Quarantine
 from logweir.workspace import new_folder, spread
 
 LINE_ID = ("file_name", "line_no")
@@ -58,10 +58,16 @@ def parse_logs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine each syslog record that is no valid line, with its bytes and the reason."""
-    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
-    lines = parse.decode_value(spread(read_syslog_records(spark, data_dir)))
-    quarantine.append(drop_redelivered(parse.reject_lines(lines)))
-    return quarantine.read().select(*RECORD_ID, "line_text", "reason")
+    return _quarantined(spark, data_dir).read().select(*RECORD_ID, "line_text", "reason")
+
+
+def recover_quarantined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give quarantined records a second reading in the other forms, and tell where each ends up."""
+    quarantine, store = _quarantined(spark, data_dir), LogStore(spark, new_folder(spark, "store"))
+    loading.recover_quarantined(quarantine, store, TODAY.year)
+    stored = store.read().select(*RECORD_ID, "line_form", "index_name", "source_ip", "event_time")
+    still_held = quarantine.read().select(*RECORD_ID, F.lit(formats.REJECTED).alias("line_form"), "reason")
+    return stored.unionByName(still_held, allowMissingColumns=True)
 
 
 def extract_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,6 +114,13 @@ def parse_json_payload(spark: SparkSession, data_dir: str) -> DataFrame:
     return formats.list_json_members(_syslog_lines(spark, data_dir, containing="{"))
 
 
+def _quarantined(spark: SparkSession, data_dir: str) -> Quarantine:
+    quarantine = Quarantine(spark, new_folder(spark, "quarantine"))
+    lines = parse.decode_value(spread(read_syslog_records(spark, data_dir)))
+    quarantine.append(drop_redelivered(parse.reject_lines(lines)))
+    return quarantine
+
+
 def _syslog_lines(spark: SparkSession, data_dir: str, containing: str = "") -> DataFrame:
     records = parse.containing(read_syslog_records(spark, data_dir), containing)
     fetched = drop_redelivered(records.select(*RECORD_ID, "record_value"))

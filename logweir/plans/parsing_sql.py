@@ -23,6 +23,21 @@ SELECT partition_no, offset_no, line_text, reason
 FROM {sql.inspected(sql.SYSLOG_RECORDS)} WHERE reason IS NOT NULL
 """
 
+RECOVER_QUARANTINED = f"""
+WITH held AS (
+    SELECT partition_no, offset_no, broker_time, line_text, reason
+    FROM {sql.inspected(sql.SYSLOG_RECORDS)} WHERE reason IS NOT NULL
+),
+readings AS (
+    SELECT partition_no, offset_no, 'full' AS form, source_ip, event_time FROM {sql.in_full_form("held")}
+    UNION ALL SELECT partition_no, offset_no, 'old', source_ip, event_time FROM {sql.in_old_form("held")}
+)
+SELECT partition_no, offset_no, coalesce(form, 'rejected') AS line_form,
+    if(form IS NULL, NULL, {sql.index_name("broker_time")}) AS index_name, source_ip, event_time,
+    if(form IS NULL, reason, NULL) AS reason
+FROM held LEFT JOIN readings USING (partition_no, offset_no)
+"""
+
 EXTRACT_PAIRS = f"""
 SELECT file_name, line_no, pair_no::INTEGER AS pair_no, pair.key AS prop_key,
     trim(pair.written, '"') AS value_text, starts_with(pair.written, '"') AS quoted
@@ -38,11 +53,11 @@ FROM (SELECT partition_no, offset_no, unnest(map_entries(properties)) AS p FROM
 """
 
 PARSE_RFC5424_FULL = f"""
-SELECT file_name, line_no, {sql.ENTRY_COLUMNS}, structured_data, payload FROM {sql.FULL_FORM_LINES}
+SELECT file_name, line_no, {sql.ENTRY_COLUMNS}, structured_data, payload FROM {sql.in_full_form("archive_lines")}
 """
 
 PARSE_STRUCTURED_DATA = rf"""
-WITH lines AS (FROM {sql.FULL_FORM_LINES} WHERE structured_data IS NOT NULL),
+WITH lines AS (FROM {sql.in_full_form("archive_lines")} WHERE structured_data IS NOT NULL),
 listed AS (
     SELECT file_name, line_no, flatten(list_transform(
         regexp_extract_all(structured_data, '(?s){sql.SD_ELEMENT}'),
@@ -65,7 +80,7 @@ FROM (SELECT file_name, line_no, unnest(map_entries(properties)) AS p FROM lines
 
 PARSE_RFC3164 = f"""
 SELECT file_name, line_no, {sql.ENTRY_COLUMNS}, message, {sql.properties_text()} AS properties_text
-FROM {sql.OLD_FORM_LINES}
+FROM {sql.in_old_form("archive_lines")}
 """
 
 PARSE_BRACKET_PAYLOAD = f"""

@@ -15,6 +15,7 @@ from logweir.functions.properties import is_denied, prop
 from logweir.functions.times import MINUTE, WEEK, floor_time, interval_text
 from logweir.operators.firewall import requests
 from logweir.operators.parse import containing
+from logweir.operators.threats import detect_bursts
 from logweir.schema import RECORD_KEY
 from logweir.sources.table import Batch
 from logweir.streaming.monitor import Monitor, day_part, timely_entries
@@ -24,29 +25,6 @@ from logweir.streaming.monitor import Monitor, day_part, timely_entries
 LATENESS = WEEK
 
 
-def detect_bursts(
-    rows: DataFrame, key: str, size: timedelta, threshold: int, slide: timedelta | None = None
-) -> DataFrame:
-    """The windows in which one value of ``key`` has at least ``threshold`` requests.
-
-    ``rows`` come from ``firewall.requests``, as a batch or as a stream with a watermark.
-    """
-    window = F.window("event_time", interval_text(size), interval_text(slide or size))
-    return (
-        rows.dropna(subset=[key])
-        .groupBy(window, key)
-        .agg(F.count("*").alias("n_lines"), F.count_if("denied").alias("n_denied"))
-        .filter(F.col("n_lines") >= threshold)
-        .select(
-            F.col("window.start").alias("window_start"),
-            key,
-            F.col("window.end").alias("window_end"),
-            "n_lines",
-            "n_denied",
-        )
-    )
-
-
 @dataclass
 class _WindowAlerts(Monitor):
     """Alerts per window and destination whose counts only grow, so the greatest is the latest."""

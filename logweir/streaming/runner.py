@@ -2,9 +2,9 @@
 
 import json
 import logging
-import time
 from collections.abc import Callable, Mapping
 from datetime import timedelta
+from time import sleep
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -96,14 +96,14 @@ def run_with_restarts(
     while True:
         query = start()
         try:
-            query.awaitTermination()
+            _watch(query)
             return query
         except StreamingQueryException as error:
             if restarts <= 0:
                 raise
             log.warning("the stream failed and restarts in %s (%d left): %s", pause, restarts, error)
         restarts -= 1
-        time.sleep(pause.total_seconds())
+        sleep(pause.total_seconds())
 
 
 def require(**arguments: object) -> None:
@@ -111,3 +111,15 @@ def require(**arguments: object) -> None:
     missing = [name for name, value in arguments.items() if not value]
     if missing:
         raise ValueError(f"missing: {', '.join(missing)}")
+
+
+def _watch(query: StreamingQuery) -> None:
+    """Wait for a query's end, and say so whenever a watermark has made it ignore rows."""
+    reported, ended = -1, False
+    while not ended:
+        ended = query.awaitTermination(int(FLUSH_INTERVAL.total_seconds()))
+        for progress in query.recentProgress:
+            n_late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if n_late and progress.batchId > reported:
+                log.warning("batch %d had %d rows beyond the allowed lateness", progress.batchId, n_late)
+                reported = progress.batchId

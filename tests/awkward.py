@@ -8,13 +8,11 @@ import random
 from datetime import datetime, timedelta
 from pathlib import Path
 
-import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from logweir.functions.priority import SEVERITIES
 from logweir.sources.datasets import SCHEMAS
+from tests.builders import arrow_table
 
 HEAD = "10.0.0.1|<13>1 2024-03-01T03:04:05Z h app - - -"
 SENDERS = ["10.0.0.1", "10.0.0.1", "10.0.0.2", "10.0.0.3", "999.0.0.4"]
@@ -156,9 +154,7 @@ ILL_FORMED = [b"\xff\xfe", b"\xe2\x82", b"\xed\xa0\x80", b"\xf0\x9f\x98", b"\xc0
 def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
     """Write rows as the input tables of the jobs; tables that are not given are empty."""
     for name, columns in SCHEMAS.items():
-        schema = to_arrow_schema(StructType.fromDDL(columns))
-        rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, [])]
-        pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(tables.get(name, []), columns), folder / f"{name}.parquet")
     return str(folder)
 
 
@@ -340,6 +336,9 @@ def _entries(draw: random.Random) -> list[tuple]:
         session = {"action": "Allowed", "dstPort": 22, "srcip": f"c{hop * 7 % 41}", "dstIp": f"c{(hop + 1) * 7 % 41}"}
         session |= {"type": "intrusion"} if hop == 30 else {}
         contents.append((MOMENTS[2] + timedelta(seconds=hop // 2), None, {k: value(v) for k, v in session.items()}))
+    for port in [*range(9), "9", 8, *range(100, 110)]:
+        probe = {"srcip": "10.3.0.1", "dstIp": f"10.3.1.{len(str(port))}", "dstPort": port}
+        contents.append((MOMENTS[3], None, {key: value(one) for key, one in probe.items()}))
     draw.shuffle(contents)
 
     def sometimes_odd(time: datetime) -> datetime | None:

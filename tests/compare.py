@@ -23,12 +23,31 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def rows_of(result: DataFrame | pa.Table) -> list[dict]:
     """A result as dictionaries, with times as plain UTC datetimes."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return _plain(table).to_pylist()
+    return _without_zones(table).to_pylist()
+
+
+def values_of(result: DataFrame, column: str) -> list:
+    """One column's values, sorted."""
+    return sorted(row[column] for row in rows_of(result.select(column)))
+
+
+def plain(properties: list[tuple]) -> dict:
+    """A property map with numbers as floats and strings as text."""
+    return {
+        key: value["text"] if value["num"] is None else value["num"]
+        for key, value in properties
+        if value["text"] is not None
+    }
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The formatted plan that ``explain`` prints."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")
 
 
 def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows, in any order. Doubles may differ by rounding."""
-    got, wanted = (_plain(one if isinstance(one, pa.Table) else one.toArrow()) for one in (actual, expected))
+    got, wanted = (_without_zones(one if isinstance(one, pa.Table) else one.toArrow()) for one in (actual, expected))
     assert got.schema == wanted.schema, f"{got.schema}\nis not\n{wanted.schema}"
     got_rows, wanted_rows = (
         sorted((tuple(row.values()) for row in table.to_pylist()), key=_order) for table in (got, wanted)
@@ -38,11 +57,11 @@ def assert_same(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) ->
     assert len(got_rows) == len(wanted_rows), f"{len(got_rows)} rows are not {len(wanted_rows)}"
 
 
-def _plain(table: pa.Table) -> pa.Table:
-    def plain(kind: pa.DataType) -> pa.DataType:
+def _without_zones(table: pa.Table) -> pa.Table:
+    def without_zone(kind: pa.DataType) -> pa.DataType:
         return pa.timestamp("us") if pa.types.is_timestamp(kind) else kind
 
-    return table.cast(pa.schema([(field.name, plain(field.type)) for field in table.schema]))
+    return table.cast(pa.schema([(field.name, without_zone(field.type)) for field in table.schema]))
 
 
 def _order(row: tuple) -> tuple:
