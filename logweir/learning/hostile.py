@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from logweir.functions.properties import is_finite, numeric_prop, prop
 from logweir.functions.times import DAY, HOUR, MINUTE, floor_time, instant
 from logweir.operators.firewall import requests
+from logweir.operators.skew import join_per_key
 from logweir.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -66,7 +67,7 @@ def traffic_features(entries: DataFrame) -> DataFrame:
             F.log1p(F.count_distinct(varying)).alias(f"{name}_variety"),
             (F.count_if("denied") / F.count("*")).alias(f"{name}_denied"),
         )
-        features = features.withColumn("period", period).join(around, [*keys, "period"])
+        features = join_per_key(features.withColumn("period", period), around, [*keys, "period"], "doc_id")
     source_net = F.substring_index("src_ip", ".", 2)
     return features.withColumns(
         {
@@ -79,7 +80,8 @@ def traffic_features(entries: DataFrame) -> DataFrame:
 
 def train(features: DataFrame, labels: DataFrame, model_path: str) -> bool:
     """Fit a logistic regression and save it in a new folder; false if no entry has a verdict."""
-    examples = materialize(features.join(_verdicts(labels), "doc_id"))
+    examples = features.join(_verdicts(labels), "doc_id")
+    examples = materialize(examples.repartition("doc_id").sortWithinPartitions("doc_id"))
     if examples.isEmpty():
         return False
     stages = [
@@ -101,11 +103,11 @@ def score(features: DataFrame, model_path: str) -> DataFrame:
 
 def evaluate(scores: DataFrame, labels: DataFrame) -> Quality:
     """Compare scores with the verdicts on the same entries."""
-    judged = materialize(scores.join(_verdicts(labels), "doc_id").select("score", "label"))
+    labelled = materialize(scores.join(_verdicts(labels), "doc_id").select("score", "label"))
     hostile = F.col("label") == 1
-    n_hostile, n_harmless = judged.agg(F.count_if(hostile), F.count_if(~hostile)).first()
+    n_hostile, n_harmless = labelled.agg(F.count_if(hostile), F.count_if(~hostile)).first()
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="score")
-    area = evaluator.evaluate(judged) if n_hostile and n_harmless else None
+    area = evaluator.evaluate(labelled) if n_hostile and n_harmless else None
     return Quality(n_hostile, n_harmless, area)
 
 

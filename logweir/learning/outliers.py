@@ -1,4 +1,4 @@
-"""Ranking the hours in which a source address behaves unlike the others, without any labels."""
+"""Ranking the hours in which a source address departs from normal behaviour, without any labels."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ MEASURES = (
 
 # Values are compared by level, two to each doubling, so a double has at most 2,048 levels.
 _LEVELS_PER_DOUBLING = 2
+# Every source is taken to have had this many idle hours.
+_PRIOR_HOURS = 3
 
 
 def source_hours(entries: DataFrame) -> DataFrame:
@@ -51,33 +53,49 @@ def source_hours(entries: DataFrame) -> DataFrame:
     )
 
 
+def with_excess(hours: DataFrame) -> DataFrame:
+    """Add ``excess``: for each measure, by how many levels the hour is above the source's habit.
+
+    The habit is the mean level of the source's other hours, drawn towards zero while there are few
+    of them. So a gateway that is always busy does not stand out, and a busy newcomer does.
+    """
+    # A source has at most one row for each hour.
+    own = Window.partitionBy("src_ip")
+
+    def excess(measure: str) -> Column:
+        level = F.floor(F.log2(F.col(measure) + 1) * _LEVELS_PER_DOUBLING)
+        habit = (F.sum(level).over(own) - level) / (F.count("*").over(own) - 1 + _PRIOR_HOURS)
+        return F.greatest(F.floor(level - habit), F.lit(0))
+
+    return hours.withColumn("excess", F.array(*map(excess, MEASURES)))
+
+
 def learn_surprise(hours: DataFrame) -> DataFrame:
-    """The model: for each ``measure`` and ``level``, the ``surprise`` of reaching it, in bits."""
-    levels = F.create_map(*(part for name in MEASURES for part in (F.lit(name), _level(name))))
-    of_measure = Window.partitionBy("measure")
+    """The model: for each ``measure_no`` and ``level`` of excess, the ``surprise`` of reaching it, in bits."""
+    of_measure = Window.partitionBy("measure_no")
     n_reaching = F.sum("count").over(of_measure.orderBy(F.desc("level")))
     return (
-        hours.select(F.explode(levels).alias("measure", "level"))
-        .groupBy("measure", "level")
+        hours.select(F.posexplode("excess").alias("measure_no", "level"))
+        .groupBy("measure_no", "level")
         .count()
-        .select("measure", "level", F.log2(F.sum("count").over(of_measure) / n_reaching).alias("surprise"))
+        .select("measure_no", "level", F.log2(F.sum("count").over(of_measure) / n_reaching).alias("surprise"))
     )
 
 
 def score_unusual_sources(entries: DataFrame) -> DataFrame:
     """Every source-hour with its measures, ranked by ``score``; ``reason`` is its rarest measure.
 
-    The score sums how improbable each measure is in the upper tail of all source-hours, as in
-    ECOD (Li et al., 2022). It assumes no distribution and has nothing to tune.
+    The score sums how improbable each measure's excess is among all source-hours, by empirical
+    tails as in ECOD (Li et al., 2022). It assumes no distribution.
     """
-    hours = materialize(source_hours(entries))
+    hours = materialize(with_excess(source_hours(entries)))
     # The model has one row per measure and level, whatever the size of the data.
     model = F.broadcast(materialize(learn_surprise(hours)))
     scored = hours
-    for name in MEASURES:
+    for number, name in enumerate(MEASURES):
         scored = (
-            scored.withColumns({"measure": F.lit(name), "level": _level(name)})
-            .join(model, ["measure", "level"])
+            scored.withColumns({"measure_no": F.lit(number), "level": F.col("excess")[number]})
+            .join(model, ["measure_no", "level"])
             .withColumnRenamed("surprise", f"{name}_surprise")
         )
     surprises = {name: F.col(f"{name}_surprise") for name in MEASURES}
@@ -93,7 +111,3 @@ def score_unusual_sources(entries: DataFrame) -> DataFrame:
     )
     ranked = with_position(scored, [F.desc("score"), "src_ip", "hour_start"], "rank_no")
     return ranked.select("rank_no", *scored.columns)
-
-
-def _level(measure: str) -> Column:
-    return F.floor(F.log2(F.col(measure) + 1) * _LEVELS_PER_DOUBLING)

@@ -1,9 +1,9 @@
 """Finding the recurring wordings of free-text payloads.
 
 A word is a slot if it looks like a value, or if it is too rare at its place among the payloads of
-the same application, length and first word; frequent-word mining goes back to Vaarandi (2003).
-Everything is counting, so the result does not depend on the order of the entries, and payloads
-are never compared pair by pair.
+the same length and first word; frequent-word mining goes back to Vaarandi (2003). Everything is
+counting, so the result does not depend on the order of the entries, and payloads are never
+compared pair by pair.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import once
 from logweir.operators.formats import with_payload
+from logweir.operators.skew import join_per_key
 from logweir.workspace import materialize
 
 SLOT = "<*>"
@@ -40,61 +41,54 @@ def with_wording(entries: DataFrame) -> DataFrame:
     )
 
 
-def learn_templates(wordings: DataFrame, min_share: float = 0.05, min_entries: int = 2) -> DataFrame:
-    """Add the ``template`` to rows of distinct ``app_name`` and ``wording`` with ``n_entries``.
+def learn_templates(worded: DataFrame, min_share: float = 0.05, min_entries: int = 2) -> DataFrame:
+    """The ``template`` of each distinct ``wording``.
 
     A word stays if all comparable payloads have it at its place, or at least ``min_share`` of them
     and ``min_entries``. So a choice among a few words gives a template each, and a name a slot.
     """
     words = F.split("wording", " ")
-    identified = wordings.withColumn("wording_id", F.md5(F.to_json(F.struct("app_name", "wording"))))
-    placed = identified.select(
-        "wording_id",
-        "n_entries",
-        F.struct("app_name", F.size(words).alias("length"), words[0].alias("first")).alias("family"),
-        F.posexplode(words).alias("place", "word"),
+    wordings = materialize(worded.groupBy("wording").count().withColumn("digest", F.unhex(F.md5("wording"))))
+    placed = wordings.withColumn("family", F.concat_ws(" ", F.size(words), words[0])).select(
+        "digest", "count", "family", F.posexplode(words).alias("place", "word")
     )
-    support = placed.groupBy("family", "place", "word").agg(F.sum("n_entries").alias("n_word"))
+    support = placed.groupBy("family", "place", "word").agg(F.sum("count").alias("n_word"))
     families = support.filter(F.col("place") == 0).select("family", F.col("n_word").alias("n_family"))
     needed = F.least("n_family", F.greatest(F.col("n_family") * min_share, F.lit(min_entries)))
-    constants = support.join(families, "family").filter(F.col("n_word") >= needed)
+    constants = join_per_key(support, families, ["family"], "word").filter(F.col("n_word") >= needed)
     # A wording's rare places are at most as many as its words.
     slots = (
-        placed.join(constants, ["family", "place", "word"], "left_anti")
-        .groupBy("wording_id")
+        join_per_key(placed, constants, ["family", "place", "word"], "digest", "left_anti")
+        .groupBy("digest")
         .agg(F.collect_set("place").alias("rare"))
     )
     general = F.transform(words, lambda word, at: F.when(F.array_contains("rare", at), SLOT).otherwise(word))
-    return identified.join(slots, "wording_id", "left").select(
-        *wordings.columns, _tidied(F.array_join(general, " ")).alias("template")
+    return wordings.join(slots, "digest", "left").select(
+        "wording", _tidied(F.array_join(general, " ")).alias("template")
     )
 
 
+def with_templates(entries: DataFrame) -> DataFrame:
+    """The entries with free text, each with the ``template`` by which it can be filtered and grouped."""
+    worded = materialize(with_wording(entries))
+    return join_per_key(worded, learn_templates(worded), ["wording"], "doc_id").drop("wording")
+
+
 def mine_message_templates(entries: DataFrame) -> DataFrame:
-    """Each application's templates with their number of slots, their use and an example."""
-    per_sender = materialize(
-        with_wording(entries)
-        .groupBy("app_name", "wording", "source_ip")
-        .agg(
-            F.count("*").alias("n"),
-            F.min("event_time").alias("first_seen"),
-            F.max("event_time").alias("last_seen"),
-            F.min("doc_id").alias("example_id"),
-        )
-        .withColumn("key", F.struct("app_name", "wording"))
-    )
-    wordings = per_sender.groupBy("key", "app_name", "wording").agg(F.sum("n").alias("n_entries"))
-    templates = learn_templates(materialize(wordings)).select("key", "template")
+    """Each template with its number of slots, who uses it and when, and its first example."""
+    needed = entries.select("doc_id", "source_ip", "app_name", "event_time", "message")
     return (
-        per_sender.join(templates, "key")
-        .groupBy("app_name", "template")
+        with_templates(needed)
+        .groupBy("template")
         .agg(
             F.regexp_count("template", F.lit(r"<\*>")).alias("n_slots"),
-            F.sum("n").alias("n_entries"),
+            F.count("*").alias("n_entries"),
             F.count_distinct("source_ip").alias("n_senders"),
-            F.min("first_seen").alias("first_seen"),
-            F.max("last_seen").alias("last_seen"),
-            F.min("example_id").alias("example_id"),
+            F.min("event_time").alias("first_seen"),
+            F.max("event_time").alias("last_seen"),
+            F.min("doc_id").alias("example_id"),
+            F.min_by("app_name", "doc_id").alias("example_app"),
+            F.min_by("payload", "doc_id").alias("example"),
         )
     )
 

@@ -6,12 +6,13 @@ only ever aggregated and joined, never gathered into a list of neighbours.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.properties import is_allowed, numeric_prop, prop
+from logweir.operators import skew
 from logweir.operators.firewall import requests
-from logweir.workspace import Steps, save_table
+from logweir.workspace import Steps, cached, save_table
 
 # Secure shell and remote desktop.
 REMOTE_PORTS = (22, 3389)
@@ -27,7 +28,7 @@ def remote_access_groups(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS
     """The groups of addresses that remote sessions connect, named by their smallest address."""
     members = connected_components(remote_sessions(entries, ports))
     sizes = members.groupBy("group_id").agg(F.count("*").alias("n_members"))
-    return members.join(sizes, "group_id").select("address", "group_id", "n_members")
+    return skew.join_per_key(members, sizes, ["group_id"], "address").select("address", "group_id", "n_members")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -97,24 +98,43 @@ def dependency_rank(entries: DataFrame, iterations: int = 20) -> DataFrame:
             F.count_if(F.col("side") == 1).alias("n_in"), F.count_if(F.col("side") == 0).alias("n_out")
         )
     )
-    edges = save_table(
-        pairs.withColumnRenamed("src_ip", "address").join(nodes.drop("n_in"), "address")
-    )
     n_nodes = max(nodes.count(), 1)
-    inflows = nodes.select("address", F.lit(0.0).alias("inflow"))
+    inflows = nodes.select("address", _n_salts().alias("n_salts"), F.lit(0.0).alias("inflow"))
     score = F.lit(1 / n_nodes)
     steps = Steps(entries.sparkSession)
-    for _ in range(iterations):
-        inflows = steps.save(
-            edges.join(inflows, "address", "left")
-            .groupBy(F.col("dst_ip").alias("address"))
-            .agg((DAMPING * F.sum(score / F.col("n_out"))).alias("inflow"))
-        )
-        flowed = inflows.agg(F.sum("inflow")).first()[0] or 0.0
-        score = F.zeroifnull("inflow") + (1 - flowed) / n_nodes
+    with cached(_placed_edges(pairs, nodes)) as edges:
+        for _ in range(iterations):
+            salted = inflows.select("address", "inflow", F.explode(F.sequence(F.lit(1), "n_salts")).alias("salt"))
+            inflows = steps.save(
+                edges.join(salted, ["address", "salt"], "left")
+                .groupBy(F.col("dst_ip").alias("address"), "n_salts")
+                .agg((DAMPING * F.sum(score / F.col("n_out"))).alias("inflow"))
+            )
+            flowed = inflows.agg(F.sum("inflow")).first()[0] or 0.0
+            score = F.zeroifnull("inflow") + (1 - flowed) / n_nodes
     return nodes.join(inflows, "address", "left").select(*nodes.columns, score.alias("score"))
 
 
+def _placed_edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The edges, partitioned once by their source so that the iterations shuffle only scores.
+
+    The edges of a busy source are split by ``salt``; ``n_salts`` tells how those of the target are.
+    """
+    sources = nodes.select("address", "n_out")
+    targets = nodes.select(F.col("address").alias("dst_ip"), _n_salts().alias("n_salts"))
+    return (
+        pairs.withColumnRenamed("src_ip", "address")
+        .join(sources, "address")
+        .join(targets, "dst_ip")
+        .withColumn("salt", F.pmod(F.xxhash64("dst_ip"), _n_salts()) + 1)
+        .repartition(max(pairs.rdd.getNumPartitions(), 1), "address", "salt")
+    )
+
+
+def _n_salts() -> Column:
+    return F.floor(F.col("n_out") / skew.ROWS_PER_SALT) + 1
+
+
 def _allowed(entries: DataFrame) -> DataFrame:
     return (
         requests(entries.filter(is_allowed()))
@@ -130,7 +150,7 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge on to its own smallest neighbour."""
     below = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(below, "low", "left").select(
+    return skew.join_per_key(edges, below, ["low"], "high", "left").select(
         "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("bent")
     )
 
@@ -139,7 +159,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Hang the other smaller neighbours of each address on its smallest one."""
     other = F.col("low") != F.col("smallest")
     return (
-        edges.join(_smallest_neighbours(edges), "high")
+        skew.join_per_key(edges, _smallest_neighbours(edges), ["high"], "low")
         .select(
             F.when(other, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("smallest").alias("low"),

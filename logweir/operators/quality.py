@@ -11,6 +11,7 @@ from logweir.functions.times import MINUTE, elapsed
 from logweir.operators.parse import decode_value, inspect_lines, list_properties, parse_records
 from logweir.operators.records import drop_redelivered
 from logweir.operators.sequences import running_sum, with_running
+from logweir.operators.skew import join_per_key
 from logweir.schema import RECORD_KEY
 from logweir.sources.store import route_daily
 from logweir.workspace import materialize
@@ -85,9 +86,9 @@ def delivery_delay(records: DataFrame, clock_tolerance: timedelta = MINUTE) -> D
     delays = drop_redelivered(parse_records(records).select(*RECORD_KEY, "source_ip", delay))
     histogram = materialize(delays.groupBy("source_ip", "delay_ms").agg(F.count("*").alias("n")))
     totals = histogram.groupBy("source_ip").agg(F.sum("n").alias("n_lines"))
+    ranked = with_running(histogram, ["source_ip"], ["delay_ms"], n_up_to=running_sum("n"))
     return (
-        with_running(histogram, ["source_ip"], ["delay_ms"], n_up_to=running_sum("n"))
-        .join(totals, "source_ip")
+        join_per_key(ranked, totals, ["source_ip"], "delay_ms")
         .groupBy("source_ip", "n_lines")
         .agg(
             F.min("delay_ms").alias("min_ms"),

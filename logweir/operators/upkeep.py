@@ -23,8 +23,9 @@ from logweir.functions.properties import present
 from logweir.functions.times import utc_day
 from logweir.operators.formats import json_items, with_payload
 from logweir.operators.governance import entries_about, matching_rules
+from logweir.operators.skew import join_per_key
 from logweir.sources.store import LogStore, by_index
-from logweir.workspace import broadcast_if_small, materialize
+from logweir.workspace import materialize
 
 RETENTION_DAYS = 7
 TARGET_FILE_BYTES = 128 * 1024 * 1024
@@ -138,12 +139,13 @@ def remove_duplicates(store: LogStore) -> DataFrame:
     digests = materialize(
         store.read().filter(F.isnotnull("message")).select("doc_id", "index_name", digest)
     )
-    originals = broadcast_if_small(
+    originals = materialize(
         digests.groupBy("digest")
         .agg(F.min("doc_id").alias("original_id"), F.count("*").alias("n_copies"))
         .filter(F.col("n_copies") > 1)
     )
-    store.delete(digests.join(originals, "digest").filter(F.col("doc_id") != F.col("original_id")))
+    copies = join_per_key(digests, originals, ["digest"], "doc_id")
+    store.delete(copies.filter(F.col("doc_id") != F.col("original_id")))
     return originals.select(F.col("original_id").alias("doc_id"), "n_copies")
 
 

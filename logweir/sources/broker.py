@@ -9,13 +9,15 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from logweir.functions.times import epoch_micros
 from logweir.operators.records import from_offsets, start_offsets
 from logweir.schema import DEFAULT_TOPIC, RECORD_SCHEMA
 from logweir.sources.files import Files
+from logweir.sources.logfiles import file_stream
 from logweir.sources.table import Batch, ParquetTable
 
 DEFAULT_CLIENT_ID = "logweir"
@@ -115,7 +117,7 @@ class FolderBroker:
         ``start_offset``. The offsets are fixed on the first call and kept in the ``progress``
         folder, so a restart does not move them.
         """
-        records = self._records(spark.readStream, topic)
+        records = self._records(file_stream(spark), topic)
         if self.n_tasks:
             records = records.repartition(self.n_tasks)
         if since is None:
@@ -146,7 +148,7 @@ class FolderBroker:
             F.lit(client_id).alias("client_id"),
         ).write.mode("append").parquet(self.folder)
 
-    def _records(self, reader, topic: str | None) -> DataFrame:
+    def _records(self, reader: DataFrameReader | DataStreamReader, topic: str | None) -> DataFrame:
         reader = reader.schema(_FOLDER_SCHEMA).option("recursiveFileLookup", "true")
         records = reader.parquet(self.folder)
         return records if topic is None else records.filter(F.col("topic") == topic)

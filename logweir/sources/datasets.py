@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from logweir.schema import COMMIT_SCHEMA, DEFAULT_TOPIC, ENTRY_SCHEMA, RECORD_SCHEMA
 from logweir.sources.broker import FolderBroker
+from logweir.sources.logfiles import file_stream
 from logweir.workspace import spread
 
 SCHEMAS = {
@@ -54,7 +55,7 @@ def read_syslog_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived lines as a stream of the table's files, spread over the cores for parsing."""
     name = "archive_lines"
-    lines = spark.readStream.schema(SCHEMAS[name]).parquet(_files_of(data_dir, name))
+    lines = file_stream(spark).schema(SCHEMAS[name]).parquet(_files_of(data_dir, name))
     return spread(lines, like=read_table(spark, data_dir, name))
 
 

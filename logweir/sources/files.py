@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_own_folders: set[str] = set()
+_own_paths: set[str] = set()
 
 
 class Files:
@@ -39,36 +39,41 @@ class Files:
         finally:
             stream.close()
 
-    def publish_text(self, path: str, text: str) -> None:
-        """Create a file that appears whole or not at all. An existing file is never replaced."""
-        draft = f"{path.rpartition('/')[0]}/draft-{uuid.uuid4().hex}"
+    def publish_text(self, path: str, text: str) -> bool:
+        """Create a file that appears whole or not at all; false if it already exists."""
+        draft = self.new_path(f"{path.rpartition('/')[0]}/draft-")
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        self.move(draft, path)
+        try:
+            self.move(draft, path)
+        except FileExistsError:
+            self.remove_if_own(draft)
+            return False
+        _own_paths.add(path)
+        return True
 
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that is still free."""
-        if self.exists(target):
-            raise FileExistsError(target)
-        if not self._system.rename(self._path(source), self._path(target)):
-            raise OSError(f"could not move {source} to {target}")
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
+            error = FileExistsError if self.exists(target) else OSError
+            raise error(f"could not move {source} to {target}")
 
-    def new_folder(self, stem: str) -> str:
-        """Name a folder that cannot exist yet; this process may later remove what it puts there."""
-        folder = f"{stem}{uuid.uuid4().hex}"
-        _own_folders.add(folder)
-        return folder
+    def new_path(self, stem: str) -> str:
+        """A path that cannot exist yet; this process may later remove what it puts there."""
+        path = f"{stem}{uuid.uuid4().hex}"
+        _own_paths.add(path)
+        return path
 
     def remove_if_own(self, path: str) -> bool:
-        """Remove a folder from ``new_folder``, or a child of one. Any other path is left alone.
+        """Remove a path that this process made, or a child of one. Any other is left alone.
 
         This is the only place where the library deletes, so no mistaken argument, setting or
         index name can make it destroy something that it did not write in this very run.
         """
         parent, _, name = path.rpartition("/")
-        if path not in _own_folders and (parent not in _own_folders or name in ("", ".", "..")):
+        if path not in _own_paths and (parent not in _own_paths or name in ("", ".", "..")):
             return False
         return self._system.delete(self._path(path), True)

@@ -2,6 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+
+_BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes a backlog of files in batches of bounded size, saving progress after each."""
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    # By default, files a week older than the newest one seen would be passed over.
+    return spark.readStream.option("maxBytesPerTrigger", limit).option("maxFileAge", "36500d")
 
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:
@@ -9,7 +19,7 @@ def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> Dat
 
     As a stream it follows the folder and gives each file once. Ill-formed UTF-8 is repaired.
     """
-    reader = spark.readStream if streaming else spark.read
+    reader = file_stream(spark) if streaming else spark.read
     return (
         reader.option("recursiveFileLookup", "true")
         .text(folder)

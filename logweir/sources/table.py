@@ -7,12 +7,13 @@ last, says which folders make up the table::
     <table>/data/write=<id>/<column>=<value>/part-....parquet
     <table>/_listings/0000000007.json
 
-A table has one writer at a time; a change that started from an outdated listing is refused.
+Appends and rewrites may run side by side, so upkeep need not stop the ingest. Of two rewrites of
+the same rows the later one is refused.
 """
 
 import json
 import logging
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 from urllib.parse import unquote
@@ -27,7 +28,12 @@ from logweir.workspace import cached, settings
 log = logging.getLogger(__name__)
 
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_KEPT_LISTINGS = 20
+_DISCOVERY_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+
+class ConflictError(RuntimeError):
+    """Another writer has meanwhile replaced the same rows or written the same batch."""
 
 
 class Batch(NamedTuple):
@@ -80,10 +86,8 @@ class ParquetTable:
     def ensure_columns(self, schema: StructType) -> None:
         """Add the columns that the table lacks; they are null in the rows it already has."""
         listing = self._listing()
-        fields = self._widened(listing, schema).jsonValue()["fields"]
-        if fields != listing.fields:
-            listing.fields = fields
-            self._commit(listing, (), [])
+        if len(self._widened(listing, schema)) > len(listing.fields):
+            self._commit(schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without shuffling them. A batch that the table already has is skipped."""
@@ -102,14 +106,11 @@ class ParquetTable:
             # Stateful operators upstream save their state only when the batch is consumed.
             rows.write.format("noop").mode("append").save()
             return
-        target = self._files.new_folder(f"{self._data}/write=")
+        target = self._files.new_path(f"{self._data}/write=")
         rows.write.partitionBy(self.partition_by).parquet(target)
         written = target.removeprefix(f"{self._data}/")
-        names = [name for name in self._files.names(target) if "=" in name]
-        listing.fields = self._widened(listing, rows.schema).jsonValue()["fields"]
-        if batch is not None:
-            listing.last_batches[batch.writer] = batch.number
-        self._commit(listing, partitions, [f"{written}/{name}" for name in names])
+        added = [f"{written}/{name}" for name in self._files.names(target) if "=" in name]
+        self._commit(rows.schema, _in(listing.folders, partitions), added, batch)
 
     def merge(
         self,
@@ -126,7 +127,7 @@ class ParquetTable:
     def drop(self, partitions: Collection[str]) -> None:
         """Take whole partitions out of the table, without reading them."""
         if partitions:
-            self._commit(self._listing(), partitions, [])
+            self._commit(self._schema, _in(self._listing().folders, partitions))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that occur in some rows."""
@@ -163,7 +164,7 @@ class ParquetTable:
         if not folders:
             return reader.parquet()
         # By default Spark starts a task for every single folder that it has to list.
-        with settings(self.spark, {_LISTING_TASKS: self.spark.sparkContext.defaultParallelism}):
+        with settings(self.spark, {_DISCOVERY_TASKS: self.spark.sparkContext.defaultParallelism}):
             rows = reader.option("basePath", self._data).parquet(
                 *(f"{self._data}/{folder}" for folder in folders)
             )
@@ -178,19 +179,31 @@ class ParquetTable:
                 raise ValueError(f"{self.path} holds {column.name} with another type")
         return widened
 
-    def _commit(self, listing: _Listing, replaced: Collection[str], added: list[str]) -> None:
-        gone = _in(listing.folders, replaced)
-        listing.version += 1
-        listing.folders = sorted(set(listing.folders).difference(gone).union(added))
-        if gone:
-            listing.retired = self._existing(listing.retired) + gone
-        self._files.publish_text(
-            f"{self.path}/_listings/{listing.version:010d}.json", json.dumps(asdict(listing))
-        )
+    def _commit(
+        self, schema: StructType, gone: Sequence[str] = (), added: Sequence[str] = (), batch: Batch | None = None
+    ) -> None:
+        """Apply a change to the latest listing, again if another writer publishes first."""
+        published = False
+        while not published:
+            listing = self._listing()
+            if listing.has(batch) or not set(gone) <= set(listing.folders):
+                raise ConflictError(self.path)
+            listing.version += 1
+            listing.fields = self._widened(listing, schema).jsonValue()["fields"]
+            listing.folders = sorted(set(listing.folders).difference(gone).union(added))
+            if gone:
+                listing.retired = [*self._existing(listing.retired), *gone]
+            if batch:
+                listing.last_batches[batch.writer] = batch.number
+            published = self._files.publish_text(self._listing_path(listing.version), json.dumps(asdict(listing)))
+        self._files.remove_if_own(self._listing_path(listing.version - _KEPT_LISTINGS))
         n_left = sum(not self._files.remove_if_own(f"{self._data}/{folder}") for folder in gone)
         if n_left:
             log.warning("%s: %d retired folders of earlier runs await deletion", self.path, n_left)
 
+    def _listing_path(self, version: int) -> str:
+        return f"{self.path}/_listings/{version:010d}.json"
+
     def _existing(self, folders: list[str]) -> list[str]:
         return [folder for folder in folders if self._files.exists(f"{self._data}/{folder}")]
 

@@ -2,7 +2,8 @@
 
 All of them report as soon as a line arrives and correct the report as more do; none waits for a
 window to close. ``lateness`` is only how long their state is kept, and so how far a timely line
-may trail the newest one. In the order of broker time, twice ``TIMELY`` would be enough.
+may trail the newest one. In the order of broker time, twice ``TIMELY`` would be enough; with
+``None``, state is kept for good and no order of arrival can lose a line.
 """
 
 from dataclasses import dataclass
@@ -29,7 +30,7 @@ LATENESS = WEEK
 class _WindowAlerts(Monitor):
     """Alerts per window and destination whose counts only grow, so the greatest is the latest."""
 
-    lateness: timedelta = LATENESS
+    lateness: timedelta | None = LATENESS
 
     output_mode = "update"
 
@@ -77,7 +78,7 @@ class FloodAlerts(_WindowAlerts):
         window = F.window("event_time", interval_text(self.size), interval_text(self.slide))
         all_lines = _each_once(lines, self.lateness).select(window, "dst_ip")
         first_lines = (
-            lines.withWatermark("event_time", interval_text(self.lateness))
+            _watermarked(lines, self.lateness, "event_time")
             .select(window, "dst_ip", "src_ip")
             .dropDuplicates()
         )
@@ -100,7 +101,7 @@ class ExplainedFailures(Monitor):
     """
 
     within: timedelta = MINUTE
-    lateness: timedelta = LATENESS
+    lateness: timedelta | None = LATENESS
 
     columns = (
         "partition_no bigint, offset_no bigint, block_partition bigint, block_offset bigint,"
@@ -156,6 +157,10 @@ class ExplainedFailures(Monitor):
         )
 
 
-def _each_once(lines: DataFrame, lateness: timedelta, time: str = "event_time") -> DataFrame:
+def _each_once(lines: DataFrame, lateness: timedelta | None, time: str = "event_time") -> DataFrame:
     """Set the watermark and drop redeliveries, which have the same time as their original."""
-    return lines.withWatermark(time, interval_text(lateness)).dropDuplicates([*RECORD_KEY, time])
+    return _watermarked(lines, lateness, time).dropDuplicates([*RECORD_KEY, time])
+
+
+def _watermarked(lines: DataFrame, lateness: timedelta | None, time: str) -> DataFrame:
+    return lines if lateness is None else lines.withWatermark(time, interval_text(lateness))

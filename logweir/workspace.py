@@ -54,7 +54,7 @@ class Steps:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The result of the call before is gone afterwards."""
-        folder = self._files.new_folder(self._stem)
+        folder = self._files.new_path(self._stem)
         rows.write.parquet(folder)
         self._files.remove_if_own(self._latest)
         self._latest = folder

@@ -1,6 +1,7 @@
 """The streaming ingest: its arguments, restarts, replays and starting points."""
 
 import gzip
+import os
 from datetime import timedelta
 
 import pytest
@@ -83,13 +84,14 @@ def test_starting_offsets_stay_fixed_across_restarts(spark, tmp_path):
     assert values_of(run(spark, tmp_path, submit_time=later), "offset_no") == [1, 2, 11, 20]
 
 
-def test_a_repeated_backfill_loads_only_new_files(spark, tmp_path):
+def test_a_repeated_backfill_loads_only_new_files_however_old(spark, tmp_path):
     logs, store = tmp_path / "logs", str(tmp_path / "store")
     (logs / "relay").mkdir(parents=True)
     # The ill-formed byte in the last line is made up for the test.
     (logs / "relay" / "a.log").write_bytes(f"{line('a')}\r\n{line('a')}\r\njunk\n{line('b')}".encode() + b"\xff")
     ingest.backfill_files(spark, str(logs), store)
     (logs / "b.log.gz").write_bytes(gzip.compress(f"{line('c')}\n\n".encode()))
+    os.utime(logs / "b.log.gz", (10**9, 10**9))
     for _ in range(2):
         ingest.backfill_files(spark, str(logs), store)
     assert values_of(LogStore(spark, store).read(), "message") == [line(text) for text in ("a", "a", "b�", "c")]

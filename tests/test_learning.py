@@ -106,7 +106,7 @@ def test_planted_wordings_become_one_template_each(spark):
     entries = [entry(number, message=line(payload)) for number, payload in enumerate(payloads)]
     entries += [entry(-1), entry(-2, message="junk"), entry(-3, message=line("Gerät 7 öffnen"), app_name=None)]
     rows = rows_of(templates.mine_message_templates(entries_of(spark, entries)))
-    assert {(row["app_name"], row["template"], row["n_slots"], row["n_entries"]) for row in rows} == {
+    assert {(row["example_app"], row["template"], row["n_slots"], row["n_entries"]) for row in rows} == {
         ("app", "basket opened by <*> from <*>", 2, 30),
         ("app", "port <*> went up", 1, 5),
         ("app", "port <*> went down", 1, 5),
@@ -143,6 +143,10 @@ def test_scores_are_the_summed_surprise_of_every_source_hour(spark, awkward_dir)
     assert_same(result.select("src_ip", "hour_start", "n_entries", "n_servers"), run_sql(hours, awkward_dir))
     rows = rows_of(result.orderBy("rank_no"))
     levels = np.floor(2 * np.log2(np.array([[row[name] + 1 for name in outliers.MEASURES] for row in rows])))
-    surprise = [-np.log2((levels >= own).mean(axis=0)).sum() for own in levels]
+    sources = np.array([row["src_ip"] for row in rows])
+    other_hours = (sources[:, None] == sources) & ~np.eye(len(rows), dtype=bool)
+    habits = other_hours @ levels / (other_hours.sum(axis=1, keepdims=True) + 3)
+    excess = np.floor(levels - habits).clip(0)
+    surprise = [-np.log2((excess >= own).mean(axis=0)).sum() for own in excess]
     assert [row["score"] for row in rows] == pytest.approx(surprise) == sorted(surprise, reverse=True)
     assert [row["rank_no"] for row in rows] == list(range(1, len(rows) + 1))

@@ -73,6 +73,15 @@ def test_a_burst_is_reported_while_open_and_corrected_later(spark, feed, folder)
     assert feed(monitor, [denial(1, 599), denial(4, 1), denial(5, 601)], *columns) == [(NOON, 3), (at(600), 2)]
 
 
+@pytest.mark.parametrize(("lateness", "n_alerts"), [(None, 2), (timedelta(hours=1), 1)])
+def test_a_very_late_line_is_counted_or_reported_as_lost(spark, feed, folder, caplog, lateness, n_alerts):
+    monitor = BurstAlerts(spark, folder, lateness, min_lines=1)
+    for offset, seconds in enumerate([0, 1, -(10**7)]):
+        alerts = feed(monitor, [denial(offset, seconds)], "window_start")
+    assert len(alerts) == n_alerts
+    assert ("beyond the allowed lateness" in caplog.text) == (lateness is not None)
+
+
 def test_a_flood_counts_each_source_once_per_window(spark, feed, folder):
     monitor, columns = FloodAlerts(spark, folder, min_sources=2), ("window_start", "n_sources", "n_lines")
     assert feed(monitor, [denial(0, 480), denial(1, 481)], *columns) == []

@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweir import workspace
-from logweir.operators import graph, sequences
+from logweir.operators import graph, sequences, skew
 from logweir.operators.records import offset_gaps
 from logweir.plans import broker_sql, dashboards, network, search
 from logweir.sources.datasets import read_table
@@ -19,7 +19,8 @@ from tests.stated_jobs import JOBS
 
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
-    """Nothing is small enough to broadcast, and no two partitions are merged."""
+    """Nothing is small enough to broadcast, few rows make a key hot, and no partitions are merged."""
+    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
     monkeypatch.setattr(workspace, "BROADCAST_LIMIT_BYTES", -1)
     large = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, large):
@@ -50,6 +51,9 @@ def skewed(spark):
         "role_views",
         "consumer_lag",
         "subject_report",
+        "remove_restart_duplicates",
+        "remote_access_groups",
+        "server_dependency_rank",
     ],
 )
 def test_results_hold_across_slices_and_without_broadcasts(spark, as_if_large, awkward_dir, name):
@@ -80,6 +84,15 @@ def test_positions_are_right_and_a_hot_key_is_split(as_if_large, skewed):
     assert max(values_of(numbered.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_equals_a_plain_one_and_splits_the_hot_key(as_if_large, monkeypatch, skewed, how):
+    monkeypatch.setattr(skew, "MAX_SALTED_KEYS", 3)
+    per_key = skewed.filter("key > 4").groupBy("key").count()
+    joined = skew.join_per_key(skewed, per_key, ["key"], "id", how)
+    assert_same(joined, skewed.join(per_key, "key", how))
+    assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 4
+
+
 def test_top_rows_are_cut_down_before_a_group_meets(spark, skewed, small_dir):
     assert "Partial" in physical_plan(network.top_talkers(spark, small_dir)).partition(") WindowGroupLimit")[2]
     expected = sequences.first_rows_per_group(skewed, ["key"], ["id"], 3, "place").toArrow()

@@ -13,7 +13,7 @@ from logweir.operators.search import filter_time
 from logweir.schema import ENTRY_FIELDS
 from logweir.sources.files import Files
 from logweir.sources.store import LogStore, read_logs, route_daily, write_logs
-from logweir.sources.table import Batch
+from logweir.sources.table import Batch, ConflictError
 from tests.builders import entries_of, entry
 from tests.compare import physical_plan, rows_of, values_of
 
@@ -67,14 +67,43 @@ def test_a_failed_rewrite_leaves_the_store_as_it_was(store):
     assert values_of(store.read(), "doc_id") == [0, 1, 2, 3]
 
 
-def test_a_change_that_another_has_overtaken_is_refused(spark, store):
-    def overtaken(old):
+def test_an_append_during_a_rewrite_is_kept(spark, store):
+    def without_first(old):
         store.append(entries_of(spark, [entry(9)]))
-        return old
+        return old.filter("doc_id > 0")
 
-    with pytest.raises(FileExistsError):
+    store.rewrite(INDICES, without_first)
+    assert values_of(store.read(), "doc_id") == [1, 2, 3, 9]
+
+
+def test_a_rewrite_of_rows_that_another_has_replaced_is_refused(spark, store):
+    def overtaken(_):
+        store.drop(INDICES[:1])
+        return entries_of(spark, [entry(9)])
+
+    with pytest.raises(ConflictError):
         store.rewrite(INDICES, overtaken)
-    assert values_of(store.read(), "doc_id") == [0, 1, 2, 3, 9]
+    assert values_of(store.read(), "doc_id") == [1, 2, 3]
+
+
+def test_a_writer_that_loses_the_race_to_publish_tries_again(store, monkeypatch):
+    publish = Files.publish_text
+
+    def after_a_rival(files, path, text):
+        monkeypatch.setattr(Files, "publish_text", publish)
+        store.drop(INDICES[:1])
+        return publish(files, path, text)
+
+    monkeypatch.setattr(Files, "publish_text", after_a_rival)
+    store.drop(INDICES[1:2])
+    assert values_of(store.read(), "doc_id") == [2, 3]
+
+
+def test_old_listings_do_not_pile_up(store):
+    for _ in range(30):
+        store.drop(["no such index"])
+    assert len(list(Path(store.path).rglob("*.json"))) == 20
+    assert store.indices() == sorted(INDICES)
 
 
 def test_columns_can_be_added_but_not_retyped(spark, store):
@@ -112,7 +141,7 @@ def test_files_of_an_earlier_run_are_only_retired(spark, store, tmp_path):
 
 def test_nothing_outside_an_own_folder_can_be_removed(spark, tmp_path):
     files = Files(spark, str(tmp_path))
-    own = files.new_folder(f"{tmp_path}/")
+    own = files.new_path(f"{tmp_path}/")
     files.make_folder(own)
     for path in (str(tmp_path), f"{own}/..", f"{own}/../..", f"{own}x", ""):
         assert not files.remove_if_own(path)
