@@ -3,13 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DOTTED_QUAD = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
+_GROUP = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
+ADDRESS = rf"^{_GROUP}\.{_GROUP}\.{_GROUP}\.{_GROUP}\z"
 
 
 def ipv4_number(text: Column) -> Column:
     """The 32-bit number of a dotted address; null for any other text or a group above 255."""
-    groups = F.split(F.when(text.rlike(rf"^{DOTTED_QUAD}\z"), text), r"\.").cast("array<bigint>")
     number = F.lit(0)
-    for position in range(4):
-        number = number * 256 + F.get(groups, position)
-    return F.when(F.array_max(groups) <= 255, number)
+    for position in range(1, 5):
+        group = F.substring_index(F.substring_index(text, ".", position), ".", -1)
+        number = number * 256 + group.cast("bigint")
+    return F.when(text.rlike(ADDRESS), number)

@@ -14,7 +14,6 @@ One anchored pattern per form finds the header; its fields are then cut out of t
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from logweir.functions.addresses import DOTTED_QUAD
 from logweir.functions.evaluation import let
 from logweir.functions.pairs import SD_ELEMENT
 from logweir.functions.priority import MAX_PRIORITY
@@ -26,7 +25,8 @@ REASONS = ("blank", "bad_header", "bad_priority", "no_payload", "bad_timestamp")
 # These have a sound header but impossible content, which points to a faulty sender.
 FATAL_REASONS = ("bad_priority", "no_payload", "bad_timestamp")
 
-SENDER = rf"^({DOTTED_QUAD})\|"
+# The parts that headers are made of. A sender's groups of digits are not checked against 255.
+SENDER = r"^(\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3})\|"
 _START = SENDER + r"<\d{1,3}>"
 _SECONDS = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _ZONED_TIME = _SECONDS + r"(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)"

@@ -71,23 +71,12 @@ def top_values(entries: DataFrame, k: int, fields: Sequence[str] | None = None)
 
     Ties go to the smaller value. ``share`` is of the entries that have any value in the field.
     """
-
-    def named(name: Column, value: Column) -> Column:
-        return F.struct(name.alias("field_name"), value.alias("value_text"))
-
-    values = F.array(*(named(F.lit(name), field(name)) for name in fields or LABEL_FIELDS))
+    named = F.create_map(*(part for name in fields or LABEL_FIELDS for part in (F.lit(name), field(name))))
+    counts = _counted(entries.select(F.explode(named).alias("field_name", "value_text")).dropna())
     if not fields:
-        properties = F.transform(
-            F.map_entries("properties"),
-            lambda one: named(F.concat(F.lit(PROPERTY_PREFIX), one["key"]), one["value"]["text"]),
-        )
-        values = F.concat(values, properties)
-    counts = (
-        entries.select(F.inline(values))
-        .dropna()
-        .groupBy("field_name", "value_text")
-        .agg(F.count("*").alias("n_entries"))
-    )
+        of_properties = _counted(list_properties(entries, []).select("prop_key", "value_text"))
+        name = F.concat(F.lit(PROPERTY_PREFIX), "prop_key")
+        counts = counts.union(of_properties.select(name, "value_text", "n_entries"))
     totals = counts.groupBy("field_name").agg(F.sum("n_entries").alias("n_with_value"))
     most_frequent = [F.desc("n_entries"), "value_text"]
     return (
@@ -134,3 +123,7 @@ def field_drift(entries: DataFrame, before: Period, after: Period) -> DataFrame:
         .filter(F.col("type_before") != F.col("type_after"))
         .join(active, "app_name", "left_semi")
     )
+
+
+def _counted(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("n_entries"))

@@ -86,17 +86,13 @@ def from_documents(documents: DataFrame, column: str = "document") -> DataFrame:
 
 def describe_documents(documents: DataFrame) -> DataFrame:
     """Add what each written ``document`` says: its message, its time and its properties by type."""
-
-    def count_where(is_string: bool) -> Column:
-        values = F.map_values("parsed.properties")
-        chosen = F.filter(values, lambda one: (F.schema_of_variant(one) == "STRING") == is_string)
-        return F.size(chosen).cast("bigint")
-
+    values = F.map_values("parsed.properties")
+    n_strings = F.size(F.filter(values, lambda one: F.schema_of_variant(one) == "STRING")).cast("bigint")
     shape = "message string, timestamp string, properties map<string,variant>"
     return documents.withColumn("parsed", once(F.from_json("document", shape))).select(
         *documents.columns,
         F.col("parsed.timestamp").alias("doc_timestamp"),
         F.col("parsed.message").alias("doc_message"),
-        count_where(is_string=False).alias("n_numbers"),
-        count_where(is_string=True).alias("n_strings"),
+        (F.size(values) - n_strings).alias("n_numbers"),
+        n_strings.alias("n_strings"),
     )

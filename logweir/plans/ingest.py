@@ -66,9 +66,7 @@ def ingest_late(spark: SparkSession, data_dir: str) -> DataFrame:
     store = LogStore(spark, f"{folder}/store")
     replay(
         read_syslog_records(spark, data_dir),
-        lambda inbox: ingest.start_ingest(
-            FolderBroker(inbox), store, f"{folder}/progress", interval=REPLAY_INTERVAL
-        ),
+        lambda broker: ingest.start_ingest(broker, store, f"{folder}/progress", interval=REPLAY_INTERVAL),
         deliveries=3,
     )
     delay = F.unix_micros("broker_time") - F.unix_micros("event_time")

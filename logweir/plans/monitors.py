@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logweir.schema import RECORD_KEY
-from logweir.sources.broker import FolderBroker
 from logweir.sources.datasets import read_syslog_records, read_table
 from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts
 from logweir.streaming.monitor import FirstDeliveries, Monitor
@@ -63,7 +62,7 @@ def _replayed(kind: type[Monitor], capture: DataFrame, by_time: str | None = Non
     monitor = kind(spark, new_folder(spark, "monitor"))
     replay(
         capture,
-        lambda inbox: monitor.start(FolderBroker(inbox).stream(spark, topic=None), REPLAY_INTERVAL),
+        lambda broker: monitor.start(broker.stream(spark, topic=None), REPLAY_INTERVAL),
         DELIVERIES,
         by_time,
     )

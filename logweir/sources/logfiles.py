@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamReader
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A stream reader that takes a backlog of files in batches of bounded size, saving progress after each."""
-    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def file_stream(spark: SparkSession, bounded_batches: bool = True) -> DataStreamReader:
+    """A stream reader that takes every file however old, and a backlog in batches of bounded size."""
     # By default, files a week older than the newest one seen would be passed over.
-    return spark.readStream.option("maxBytesPerTrigger", limit).option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return reader.option("maxBytesPerTrigger", limit) if bounded_batches else reader
 
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:

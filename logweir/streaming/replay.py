@@ -1,4 +1,4 @@
-"""Playing a captured table back to a streaming job, for backtests and trial runs."""
+"""Playing captured records back to a streaming job, for backtests and trial runs."""
 
 from collections.abc import Callable
 from contextlib import AbstractContextManager
@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from logweir.sources.broker import FolderBroker
 from logweir.sources.files import Files
+from logweir.streaming.runner import late_rows
 from logweir.workspace import new_folder, settings
 
 # How often a job should look for the next delivery during a replay.
@@ -19,11 +21,11 @@ _ROWS_WORTH_A_TASK = 10_000
 
 def replay(
     capture: DataFrame,
-    start: Callable[[str], StreamingQuery],
+    start: Callable[[FolderBroker], StreamingQuery],
     deliveries: int,
     by_time: str | None = None,
 ) -> None:
-    """Start a job on a new folder and let the unchanged rows arrive there, one batch at a time.
+    """Start a job on a new broker and let the unchanged records arrive there, one batch at a time.
 
     With ``by_time`` the deliveries follow each other in that column. Otherwise the rows are dealt
     out in turn, so that each delivery spans the whole capture and copies of a row come apart.
@@ -43,7 +45,7 @@ def replay(
     files = Files(spark, folder)
     files.make_folder(inbox)
     with _at_most(spark, n_tasks):
-        query = start(inbox)
+        query = start(FolderBroker(inbox, bounded_batches=False))
     try:
         for number in range(deliveries):
             if files.exists(f"{waiting}/delivery={number}"):
@@ -78,6 +80,8 @@ def _await_batch(query: StreamingQuery) -> None:
     # The first wait may be ended by a look at the folder that began just before the delivery.
     query.processAllAvailable()
     query.processAllAvailable()
+    if any(map(late_rows, query.recentProgress)):
+        raise RuntimeError("the deliveries are further out of order than the job's lateness allows")
 
 
 def _time_slice(capture: DataFrame, column: str, slices: int) -> Column:

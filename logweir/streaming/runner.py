@@ -9,6 +9,7 @@ from time import sleep
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from logweir.functions.times import interval_text
 from logweir.sources.files import Files
@@ -113,13 +114,18 @@ def require(**arguments: object) -> None:
         raise ValueError(f"missing: {', '.join(missing)}")
 
 
+def late_rows(progress: StreamingQueryProgress) -> int:
+    """How many rows of a batch were ignored because they lay behind a watermark."""
+    return sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+
+
 def _watch(query: StreamingQuery) -> None:
     """Wait for a query's end, and say so whenever a watermark has made it ignore rows."""
     reported, ended = -1, False
     while not ended:
         ended = query.awaitTermination(int(FLUSH_INTERVAL.total_seconds()))
         for progress in query.recentProgress:
-            n_late = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            n_late = late_rows(progress)
             if n_late and progress.batchId > reported:
                 log.warning("batch %d had %d rows beyond the allowed lateness", progress.batchId, n_late)
                 reported = progress.batchId
