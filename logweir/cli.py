@@ -9,7 +9,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.indices import DEFAULT_PATTERN, DEFAULT_PREFIX
-from logweir.operators import upkeep
+from logweir.operators import loading, upkeep
 from logweir.operators.render import format_flows
 from logweir.schema import DEFAULT_TOPIC
 from logweir.session import session_builder
@@ -78,10 +78,18 @@ def _ingest_to_search(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _ingest_batch(spark: SparkSession, args: Arguments) -> None:
+    """Store the records from a consumer group's positions on, and move the positions."""
+    records = open_broker(args.source).read(spark, args.topic)
+    store, positions = LogStore(spark, args.store), loading.Positions(spark, args.positions)
+    loading.ingest_batch(records, store, positions, args.group, args.prefix).show(_REPORT_ROWS)
+
+
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of alerts or totals current."""
-    records = open_broker(args.source).stream(spark, args.topic)
-    MONITORS[args.kind](spark, args.folder).run(records, _interval(args))
+    broker = open_broker(args.source)
+    monitor = MONITORS[args.kind](spark, args.folder, redelivers=broker.redelivers)
+    monitor.run(broker.stream(spark, args.topic), _interval(args))
 
 
 def _backfill(spark: SparkSession, args: Arguments) -> None:
@@ -136,9 +144,11 @@ def _parser() -> argparse.ArgumentParser:
         "target": {"required": True, "help": broker_help},
         "store": {"required": True, "help": "folder of the store"},
         "progress": {"required": True, "help": "folder from which a restart resumes"},
+        "positions": {"required": True, "help": "folder of the consumer groups' positions"},
+        "group": {"required": True, "help": "name of the consumer group"},
         "folder": {"required": True},
-        "flows": {"required": True},
-        "requests": {"required": True},
+        "flows": {"required": True, "help": "Parquet table of connection records"},
+        "requests": {"required": True, "help": "Parquet table with user_name and request_kind"},
         "kind": {"required": True, "choices": MONITORS},
         "hosts": {"required": True, "help": "scheme:host:port,scheme:host:port"},
         "user": {"required": True, "help": f"the password is read from {PASSWORD_VARIABLE}"},
@@ -165,6 +175,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command("ingest", _ingest, "source store progress prefix topic since quarantine senders once")
     command("ingest-to-search", _ingest_to_search, "source hosts user progress prefix topic since once")
+    command("ingest-batch", _ingest_batch, "source store positions group prefix topic")
     command("monitor", _monitor, "kind source folder topic once")
     command("backfill", _backfill, "folder store prefix")
     command("publish", _publish, "flows target topic client-id")

@@ -14,12 +14,16 @@ from logweir.schema import NAME_FIELDS
 
 LABEL_FIELDS = ("source_ip", "facility", "severity", *NAME_FIELDS)
 
-_TEXT_METRICS = {"count": F.count, "distinct": F.count_distinct}
 _NUMBER_METRICS = {"sum": F.sum, "min": F.min, "max": F.max, "mean": F.avg}
 
 Period = tuple[datetime, datetime]
 
 
+def distinct_count(rows: DataFrame, column: Column | str) -> Column:
+    """The number of distinct values: exact in a batch, estimated on a stream, where Spark allows no more."""
+    return F.approx_count_distinct(column) if rows.isStreaming else F.count_distinct(column)
+
+
 def aggregate_by(
     entries: DataFrame, keys: Mapping[str, str], metrics: Mapping[str, tuple[str, str]]
 ) -> DataFrame:
@@ -30,8 +34,10 @@ def aggregate_by(
     """
 
     def measure(metric: str, name: str) -> Column:
-        if metric in _TEXT_METRICS:
-            return _TEXT_METRICS[metric](field(name))
+        if metric == "count":
+            return F.count(field(name))
+        if metric == "distinct":
+            return distinct_count(entries, field(name))
         if metric in _NUMBER_METRICS:
             return _NUMBER_METRICS[metric](field(name, numeric=True))
         raise ValueError(f"unknown metric {metric!r}")

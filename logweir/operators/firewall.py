@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.properties import is_allowed, is_denied, is_finite, numeric_prop, prop
 from logweir.functions.times import HOUR, micros, utc_day
+from logweir.operators.aggregate import distinct_count
 from logweir.operators.parse import containing, parse_records
 from logweir.operators.records import drop_redelivered
 from logweir.operators.sequences import first_rows_per_group, running_max, running_min, with_running
@@ -175,5 +176,5 @@ def _denials(entries: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _count_denials(denials: DataFrame, by: Sequence[str]) -> DataFrame:
     return denials.groupBy(*by).agg(
-        F.count("*").alias("n_denied"), F.count_distinct("src_ip").alias("n_sources")
+        F.count("*").alias("n_denied"), distinct_count(denials, "src_ip").alias("n_sources")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.times import WEEK, instant, interval_text
+from logweir.operators.skew import thin_repeats
 from logweir.schema import RECORD_KEY
 from logweir.workspace import broadcast_if_small
 
@@ -27,7 +28,8 @@ def drop_redelivered(records: DataFrame, horizon: timedelta = REDELIVERY_HORIZON
     if not records.isStreaming:
         return records.distinct()
     return (
-        records.withColumn("arrived_at", F.current_timestamp())
+        thin_repeats(records, RECORD_KEY)
+        .withColumn("arrived_at", F.current_timestamp())
         .withWatermark("arrived_at", interval_text(horizon))
         .dropDuplicatesWithinWatermark(list(RECORD_KEY))
         .drop("arrived_at")

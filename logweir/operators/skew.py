@@ -1,7 +1,9 @@
-"""Joining rows to one value per key when a single key may hold a large share of the rows."""
+"""Joining and deduplicating when a single key may hold a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,3 +42,20 @@ def join_per_key(
         for side, salt in ((rows, one_salt), (per_key, every_salt))
     )
     return left.join(right, [*keys, "salt"], how).drop("salt")
+
+
+def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keep one row per key within each Arrow batch, ahead of an exact deduplication of a stream.
+
+    A batch ``distinct`` does this by itself before its shuffle. A stream's ``dropDuplicates`` does
+    not, and would send every copy of a hot key to one task.
+    """
+    keys = list(keys)
+
+    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
+            yield batch.take(firsts["row_min"].combine_chunks())
+
+    return rows.mapInArrow(first_of_each_key, rows.schema)

@@ -8,6 +8,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Logs compress well and cost much to parse, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "1m",
+    # A streaming job needs more generated classes than the default of 100 keeps between batches.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -1,4 +1,4 @@
-"""Bulk requests to a search cluster. This is the only Python that runs inside Spark's tasks."""
+"""Bulk requests to a search cluster, as Spark's tasks send them."""
 
 import base64
 import json

@@ -8,14 +8,17 @@ may trail the newest one. In the order of broker time, twice ``TIMELY`` would be
 
 from dataclasses import dataclass
 from datetime import timedelta
+from math import gcd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from logweir.functions.properties import is_denied, prop
-from logweir.functions.times import MINUTE, WEEK, floor_time, interval_text
+from logweir.functions.times import MINUTE, WEEK, floor_time, interval_text, micros
 from logweir.operators.firewall import requests
 from logweir.operators.parse import containing
+from logweir.operators.skew import thin_repeats
 from logweir.operators.threats import detect_bursts
 from logweir.schema import RECORD_KEY
 from logweir.sources.table import Batch
@@ -27,11 +30,26 @@ LATENESS = WEEK
 
 
 @dataclass
-class _WindowAlerts(Monitor):
-    """Alerts per window and destination whose counts only grow, so the greatest is the latest."""
+class _EventTimeMonitor(Monitor):
+    """A monitor whose state is bounded by a watermark on the lines' own time."""
 
     lateness: timedelta | None = LATENESS
 
+    def watermarked(self, rows: DataFrame) -> DataFrame:
+        """The rows under the watermark."""
+        return rows if self.lateness is None else rows.withWatermark("event_time", interval_text(self.lateness))
+
+    def each_once(self, rows: DataFrame) -> DataFrame:
+        """The rows under the watermark, each record once. A redelivery has the time of its original."""
+        if not self.redelivers:
+            return self.watermarked(rows)
+        return self.watermarked(thin_repeats(rows, RECORD_KEY)).dropDuplicates([*RECORD_KEY, "event_time"])
+
+
+@dataclass
+class _WindowAlerts(_EventTimeMonitor):
+    """Alerts per window and destination whose counts only grow, so the greatest is the latest."""
+
     output_mode = "update"
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
@@ -55,7 +73,7 @@ class BurstAlerts(_WindowAlerts):
     def observe(self, records: DataFrame) -> DataFrame:
         lines = requests(timely_entries(records, ("dstIp", "action")), *RECORD_KEY)
         lines = lines.select(*RECORD_KEY, "event_time", "dst_ip", "denied").dropna()
-        return detect_bursts(_each_once(lines, self.lateness), "dst_ip", self.size, self.min_lines)
+        return detect_bursts(self.each_once(lines), "dst_ip", self.size, self.min_lines)
 
 
 @dataclass
@@ -76,9 +94,12 @@ class FloodAlerts(_WindowAlerts):
         lines = requests(timely_entries(records, ("srcip", "dstIp")), *RECORD_KEY)
         lines = lines.select(*RECORD_KEY, "event_time", "src_ip", "dst_ip").dropna()
         window = F.window("event_time", interval_text(self.size), interval_text(self.slide))
-        all_lines = _each_once(lines, self.lateness).select(window, "dst_ip")
+        all_lines = self.each_once(lines).select(window, "dst_ip")
+        # Lines of one slot lie in the same windows, so a source's repeats in it can go early.
+        slot = floor_time(F.col("event_time"), timedelta(microseconds=gcd(micros(self.size), micros(self.slide))))
+        sightings = lines.select(slot.alias("event_time"), "dst_ip", "src_ip")
         first_lines = (
-            _watermarked(lines, self.lateness, "event_time")
+            self.watermarked(thin_repeats(sightings, sightings.columns))
             .select(window, "dst_ip", "src_ip")
             .dropDuplicates()
         )
@@ -92,7 +113,7 @@ class FloodAlerts(_WindowAlerts):
 
 
 @dataclass
-class ExplainedFailures(Monitor):
+class ExplainedFailures(_EventTimeMonitor):
     """Connection errors of applications, each with the firewall blocks that explain it.
 
     A block explains a failure if it stopped the same sender on its way to the same server and
@@ -101,7 +122,6 @@ class ExplainedFailures(Monitor):
     """
 
     within: timedelta = MINUTE
-    lateness: timedelta | None = LATENESS
 
     columns = (
         "partition_no bigint, offset_no bigint, block_partition bigint, block_offset bigint,"
@@ -110,17 +130,19 @@ class ExplainedFailures(Monitor):
 
     def observe(self, records: DataFrame) -> DataFrame:
         failures = self._failures(records)
-        blocked_at, failed_at = F.col("blocked_at"), F.col("failed_at")
+        blocked_at, failed_at = F.col("blocked_at"), F.col("event_time")
         # The slot spreads a busy link over time; a block may lie in its failure's or the one before.
         slots = F.array(floor_time(failed_at, self.within), floor_time(failed_at - self.within, self.within))
         explained = (
-            _each_once(failures, self.lateness, "failed_at")
+            self.each_once(failures)
             .withColumn("slot", F.explode(slots))
             .join(self._blocks(records), ["source_ip", "dst_ip", "dst_port", "slot"])
             .filter(blocked_at.between(failed_at - self.within, failed_at))
         )
-        return explained.unionByName(failures, allowMissingColumns=True).select(
-            day_part("failed_at"), *self.table.read([]).drop("part").columns
+        return (
+            explained.unionByName(failures, allowMissingColumns=True)
+            .withColumnRenamed("event_time", "failed_at")
+            .select(day_part("failed_at"), *StructType.fromDDL(self.columns).names)
         )
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
@@ -137,15 +159,14 @@ class ExplainedFailures(Monitor):
 
     def _failures(self, records: DataFrame) -> DataFrame:
         entries = timely_entries(containing(records, '"connect"'), ("type", "dstIp", "dstPort"))
-        return requests(entries.filter(prop("type") == "connect"), *RECORD_KEY, "source_ip").select(
-            *RECORD_KEY, "source_ip", F.col("event_time").alias("failed_at"), "dst_ip", "dst_port"
-        )
+        failures = requests(entries.filter(prop("type") == "connect"), *RECORD_KEY, "source_ip")
+        return failures.select(*RECORD_KEY, "source_ip", "event_time", "dst_ip", "dst_port")
 
     def _blocks(self, records: DataFrame) -> DataFrame:
         keys = ("action", "srcip", "dstIp", "dstPort")
         entries = timely_entries(containing(records, '"Denied"'), keys).filter(is_denied())
         blocks = requests(entries, *RECORD_KEY, F.col("source_ip").alias("firewall_ip")).dropna()
-        return _each_once(blocks, self.lateness).select(
+        return self.each_once(blocks).select(
             F.col("partition_no").alias("block_partition"),
             F.col("offset_no").alias("block_offset"),
             F.col("event_time").alias("blocked_at"),
@@ -155,12 +176,3 @@ class ExplainedFailures(Monitor):
             "dst_port",
             "firewall_ip",
         )
-
-
-def _each_once(lines: DataFrame, lateness: timedelta | None, time: str = "event_time") -> DataFrame:
-    """Set the watermark and drop redeliveries, which have the same time as their original."""
-    return _watermarked(lines, lateness, time).dropDuplicates([*RECORD_KEY, time])
-
-
-def _watermarked(lines: DataFrame, lateness: timedelta | None, time: str) -> DataFrame:
-    return lines if lateness is None else lines.withWatermark(time, interval_text(lateness))

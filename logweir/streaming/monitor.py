@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import timedelta
 from typing import ClassVar
 
@@ -26,11 +26,13 @@ class Monitor(ABC):
     """A streaming job that keeps one table current. ``folder`` holds the table and the progress.
 
     The table is partitioned by the column ``part``, usually a day, so that a micro-batch rewrites
-    only what it touches. A replayed micro-batch changes nothing.
+    only what it touches. A replayed micro-batch changes nothing. For a broker that never
+    ``redelivers``, the job saves the state and the shuffle that finding redeliveries takes.
     """
 
     spark: SparkSession
     folder: str
+    redelivers: bool = field(default=True, kw_only=True)
 
     columns: ClassVar[str]
     output_mode: ClassVar[str] = "append"
@@ -52,6 +54,10 @@ class Monitor(ABC):
         """The result so far. It can be read while the job runs."""
         return self.table.read().drop("part")
 
+    def each_once(self, rows: DataFrame) -> DataFrame:
+        """The rows without those of redelivered records."""
+        return drop_redelivered(rows) if self.redelivers else rows
+
     @abstractmethod
     def observe(self, records: DataFrame) -> DataFrame:
         """The stream of rows that ``update`` gets."""
@@ -68,7 +74,7 @@ class FirstDeliveries(Monitor):
     columns = RECORD_SCHEMA
 
     def observe(self, records: DataFrame) -> DataFrame:
-        return drop_redelivered(records).withColumn("part", F.col("topic"))
+        return self.each_once(records).withColumn("part", F.col("topic"))
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         self.table.append(rows, batch)

@@ -10,7 +10,6 @@ from logweir.functions.properties import is_denied
 from logweir.functions.times import MINUTE, floor_time, micros, utc_day
 from logweir.operators.firewall import requests
 from logweir.operators.parse import containing
-from logweir.operators.records import drop_redelivered
 from logweir.schema import RECORD_KEY
 from logweir.sources.table import Batch
 from logweir.streaming.monitor import Monitor, day_part, timely_entries
@@ -35,7 +34,7 @@ class DeniedSessions(Monitor):
     def observe(self, records: DataFrame) -> DataFrame:
         entries = timely_entries(containing(records, '"Denied"'), ("action", "srcip", "dstIp"))
         denials = requests(entries.filter(is_denied()), *RECORD_KEY).dropna(subset=["src_ip"])
-        return drop_redelivered(denials.select(*RECORD_KEY, "src_ip", "event_time", "dst_ip")).select(
+        return self.each_once(denials.select(*RECORD_KEY, "src_ip", "event_time", "dst_ip")).select(
             "src_ip",
             F.col("event_time").alias("first_denied"),
             F.col("event_time").alias("last_denied"),

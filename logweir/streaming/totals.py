@@ -9,7 +9,6 @@ from logweir.functions.priority import SERIOUS
 from logweir.functions.properties import is_denied, numeric_prop, prop
 from logweir.functions.times import HOUR, floor_time
 from logweir.operators.parse import containing, parse_records
-from logweir.operators.records import drop_redelivered
 from logweir.operators.sequences import first_rows
 from logweir.schema import RECORD_KEY
 from logweir.sources.table import Batch
@@ -36,7 +35,7 @@ class HourlyTotals(Monitor):
             is_denied().cast("bigint").alias("n_denied"),
             F.zeroifnull(numeric_prop("sentbyte")).alias("sent_bytes"),
         )
-        return drop_redelivered(lines).select(day_part("hour_start"), F.lit(1).alias("n_lines"), "*")
+        return self.each_once(lines).select(day_part("hour_start"), F.lit(1).alias("n_lines"), "*")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         self.table.merge(self._summed(rows), self._summed, batch)
@@ -59,7 +58,7 @@ class SenderStatus(Monitor):
     )
 
     def observe(self, records: DataFrame) -> DataFrame:
-        fetched = drop_redelivered(records.select(*RECORD_KEY, "broker_time", "record_value"))
+        fetched = self.each_once(records.select(*RECORD_KEY, "broker_time", "record_value"))
         line = F.struct("broker_time", "partition_no", "offset_no", "host_name", "severity", "message")
         return parse_records(fetched).select(
             F.lit(_ONLY_PART).alias("part"),
@@ -113,7 +112,7 @@ class HeavyDestinations(Monitor):
         entries = parse_records(containing(records, "dstIp="), ("dstIp",))
         lines = entries.select(*RECORD_KEY, prop("dstIp").alias("dst_ip")).dropna()
         address_and_total = F.explode(F.array("dst_ip", F.lit(None)))
-        return drop_redelivered(lines).select(address_and_total.alias("dst_ip"), F.lit(1).alias("n_lines"))
+        return self.each_once(lines).select(address_and_total.alias("dst_ip"), F.lit(1).alias("n_lines"))
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         self.table.rewrite(

@@ -5,8 +5,10 @@ from datetime import datetime
 import pytest
 
 from logweir.sources.broker import FolderBroker, KafkaBroker, from_kafka, open_broker, publish_lines
+from logweir.sources.logfiles import read_lines
+from logweir.streaming.relay import relay_lines
 from tests.builders import NOON, frame, lines_of
-from tests.compare import rows_of
+from tests.compare import rows_of, values_of
 
 
 def test_a_list_of_servers_is_kafka_and_anything_else_a_folder():
@@ -55,3 +57,12 @@ def test_publishing_again_uses_new_offsets(spark, tmp_path):
     assert len({(row["partition_no"], row["offset_no"]) for row in records}) == 6
     assert {(row["record_key"], row["record_value"]) for row in records} == {(None, b"\xc3\xa4"), (None, b"b")}
     assert broker.read(spark).isEmpty()
+
+
+def test_a_relay_publishes_each_new_file_once(spark, tmp_path):
+    logs, broker = tmp_path / "logs", FolderBroker(str(tmp_path / "broker"))
+    logs.mkdir()
+    for name in ("first", "second"):
+        (logs / name).write_text(name)
+        relay_lines(read_lines(spark, str(logs), streaming=True), broker, str(tmp_path / "progress"))
+    assert values_of(broker.read(spark), "record_value") == [b"first", b"second"]

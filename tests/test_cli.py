@@ -15,12 +15,13 @@ def test_publish_ingest_monitor_compact_and_expire(spark, tmp_path, awkward_dir,
     broker, store = tmp_path / "broker", LogStore(spark, str(tmp_path / "store"))
     run(f"publish --flows {awkward_dir}/traffic_flows.parquet --target {broker}")
     run(f"ingest --source {broker} --store {store.path} --progress {tmp_path}/progress --prefix syslog_lab --once")
+    run(f"ingest-batch --source {broker} --store {tmp_path}/nightly --positions {tmp_path}/positions --group g")
     run(f"monitor --kind senders --source {broker} --folder {tmp_path}/senders --once")
     run(f"compact --store {store.path} --today 9999-01-01")
     n_lines = sum(values_of(SenderStatus(spark, f"{tmp_path}/senders").read(), "n_lines"))
     run(f"expire --store {store.path} --today 9999-01-01")
     assert "syslog_lab-" in capsys.readouterr().out
-    assert store.read().count() == n_lines > 0
+    assert store.read().count() == LogStore(spark, f"{tmp_path}/nightly").read().count() == n_lines > 0
     run(f"expire --store {store.path} --today 9999-01-01 --delete")
     assert store.indices() == []
 

@@ -75,7 +75,7 @@ def test_a_burst_is_reported_while_open_and_corrected_later(spark, feed, folder)
 
 @pytest.mark.parametrize(("lateness", "n_alerts"), [(None, 2), (timedelta(hours=1), 1)])
 def test_a_very_late_line_is_counted_or_reported_as_lost(spark, feed, folder, caplog, lateness, n_alerts):
-    monitor = BurstAlerts(spark, folder, lateness, min_lines=1)
+    monitor = BurstAlerts(spark, folder, lateness, min_lines=1, redelivers=False)
     for offset, seconds in enumerate([0, 1, -(10**7)]):
         alerts = feed(monitor, [denial(offset, seconds)], "window_start")
     assert len(alerts) == n_alerts

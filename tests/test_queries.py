@@ -3,7 +3,9 @@
 import pytest
 
 from logweir.operators import aggregate, firewall, governance, search
-from tests.builders import entries_of, entry
+from logweir.sources.broker import FolderBroker
+from logweir.streaming.runner import start_stream
+from tests.builders import deliver, entries_of, entry, line, record
 from tests.compare import rows_of, values_of
 
 
@@ -44,6 +46,18 @@ def test_denied_traffic_by_server(entries):
     ]
 
 
+def test_the_headline_report_also_runs_on_a_stream(spark, tmp_path):
+    sources = {0: "10.0.0.2", 1: "10.0.0.2", 2: "10.0.0.3"}
+    records = [record(offset, line(f'action="Denied" srcip={source}')) for offset, source in sources.items()]
+    deliver(tmp_path / "broker", records * 2)
+    report = firewall.denied_traffic_in_records(FolderBroker(str(tmp_path / "broker")).stream(spark), ["severity"])
+    seen = []
+    start_stream(
+        report, lambda rows, _: seen.extend(rows_of(rows)), str(tmp_path / "progress"), output_mode="complete"
+    ).awaitTermination()
+    assert seen == [{"severity": "Notice", "n_denied": 3, "n_sources": 2}]
+
+
 @pytest.mark.parametrize(
     "call",
     [

@@ -93,6 +93,13 @@ def test_a_salted_join_equals_a_plain_one_and_splits_the_hot_key(as_if_large, mo
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 4
 
 
+def test_thinning_keeps_every_key_and_few_copies(skewed):
+    thinned = skew.thin_repeats(skewed.coalesce(2), ["key"])
+    assert_same(thinned.select("key").distinct(), skewed.select("key").distinct())
+    assert max(values_of(thinned.groupBy("key").count(), "count")) <= 2
+    assert thinned.subtract(skewed).isEmpty()
+
+
 def test_top_rows_are_cut_down_before_a_group_meets(spark, skewed, small_dir):
     assert "Partial" in physical_plan(network.top_talkers(spark, small_dir)).partition(") WindowGroupLimit")[2]
     expected = sequences.first_rows_per_group(skewed, ["key"], ["id"], 3, "place").toArrow()
