@@ -127,6 +127,8 @@ def _print_outcome(report: DataFrame, store: LogStore) -> None:
     report.orderBy("index_name").show(_REPORT_ROWS, truncate=False)
     for folder in store.retired_folders():
         print(f"retired, safe to delete: {folder}")
+    for folder in store.unfinished_folders():
+        print(f"unfinished, safe to delete unless a job is writing it: {folder}")
 
 
 def _interval(args: Arguments) -> timedelta | None:

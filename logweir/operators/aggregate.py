@@ -101,7 +101,7 @@ def top_values(entries: DataFrame, k: int, fields: Sequence[str] | None = None)
 def field_drift(entries: DataFrame, before: Period, after: Period) -> DataFrame:
     """Properties that an application began to send, stopped sending or sends with another type.
 
-    Only applications with entries in both periods are judged.
+    Only applications with entries in both periods are compared.
     """
     time = F.col("event_time")
     compared = entries.filter(

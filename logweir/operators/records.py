@@ -14,8 +14,8 @@ PARTITION = ["topic", "partition_no"]
 # A broker keeps records for a week by default, and cannot deliver one again after that.
 REDELIVERY_HORIZON = WEEK
 
-# Gaps are searched in blocks of about a million offsets, so no task gets a whole partition.
-_BLOCK_BITS = 20
+# Gaps are searched in blocks of 16,384 offsets, so no task gets a whole partition.
+_BLOCK_BITS = 14
 
 
 def drop_redelivered(records: DataFrame, horizon: timedelta = REDELIVERY_HORIZON) -> DataFrame:

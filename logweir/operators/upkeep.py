@@ -178,7 +178,7 @@ def erase_subjects(store: LogStore, requests: DataFrame) -> DataFrame:
     """Delete every entry about a requesting person; gives ``n_erased`` per affected index.
 
     The affected indices are written anew without those entries. The erasure is complete once
-    ``store.retired_folders()`` is empty.
+    the store has neither ``retired_folders()`` nor ``unfinished_folders()``.
     """
     doomed = materialize(
         entries_about(store.read(), requests).select("doc_id", "index_name").distinct()

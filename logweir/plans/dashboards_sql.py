@@ -89,14 +89,14 @@ WITH hourly AS (
     SELECT source_ip, date_trunc('hour', event_time) AS hour_start, count(*) AS n_entries
     FROM {sql.ENTRIES} GROUP BY ALL
 ),
-judged AS (
+busy AS (
     SELECT *, hour_start - to_hours(unnest(range(1, 169))) AS earlier FROM hourly
     WHERE hour_start >= '2024-02-26' AND hour_start < '2024-03-11' AND n_entries >= 5
 )
-SELECT judged.source_ip, judged.hour_start, judged.n_entries,
+SELECT busy.source_ip, busy.hour_start, busy.n_entries,
     avg(coalesce(hourly.n_entries, 0)) AS baseline_mean, stddev_pop(coalesce(hourly.n_entries, 0)) AS baseline_sd
-FROM judged LEFT JOIN hourly ON hourly.source_ip = judged.source_ip AND hourly.hour_start = earlier
-GROUP BY ALL HAVING judged.n_entries > baseline_mean + 4 * baseline_sd
+FROM busy LEFT JOIN hourly ON hourly.source_ip = busy.source_ip AND hourly.hour_start = earlier
+GROUP BY ALL HAVING busy.n_entries > baseline_mean + 4 * baseline_sd
 """
 
 SENDER_SILENCES = f"""

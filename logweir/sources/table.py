@@ -13,13 +13,14 @@ the same rows the later one is refused.
 
 import json
 import logging
+import time
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
+from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.sources.files import Files
@@ -48,25 +49,35 @@ class _Listing:
     version: int = 0
     fields: list[dict] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    retired: list[str] = field(default_factory=list)
+    retired_at: dict[str, float] = field(default_factory=dict)
     last_batches: dict[str, int] = field(default_factory=dict)
 
     def has(self, batch: Batch | None) -> bool:
         return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
 
+    def retire(self, gone: Sequence[str]) -> None:
+        """Note replaced folders; where nothing of a write is left in use, its whole folder."""
+        in_use = set(map(_write_of, self.folders))
+        for folder in gone:
+            self.retired_at[folder if _write_of(folder) in in_use else _write_of(folder)] = time.time()
+
 
 class ParquetTable:
     """The table at ``path``, partitioned by a string column with few values, such as a day.
 
     ``schema`` holds the columns that it has even before the first write. Writes may add more.
+    Replaced files stay for ``grace``, so that readers who have just listed them can finish.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str, schema: str):
+    def __init__(
+        self, spark: SparkSession, path: str, partition_by: str, schema: str, grace: timedelta = timedelta(0)
+    ):
         if not path:
             raise ValueError("the table's path is missing")
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self._grace = grace
         self._schema = StructType.fromDDL(schema)
         self._data = f"{self.path}/data"
         self._files = Files(spark, self.path)
@@ -111,6 +122,8 @@ class ParquetTable:
         written = target.removeprefix(f"{self._data}/")
         added = [f"{written}/{name}" for name in self._files.names(target) if "=" in name]
         self._commit(rows.schema, _in(listing.folders, partitions), added, batch)
+        if not added:
+            self._files.remove_if_own(target)
 
     def merge(
         self,
@@ -148,7 +161,13 @@ class ParquetTable:
         A change removes the replaced folders that this process wrote. Those of earlier runs are
         only unlisted, and wait here for the owner of the storage to delete them.
         """
-        return [f"{self._data}/{folder}" for folder in self._existing(self._listing().retired)]
+        return [f"{self._data}/{folder}" for folder in self._still_on_disk(self._listing().retired_at)]
+
+    def unfinished_folders(self) -> list[str]:
+        """Folders that never became part of the table: left by stopped jobs, or being written now."""
+        listing = self._listing()
+        known = set(map(_write_of, [*listing.folders, *listing.retired_at]))
+        return [f"{self._data}/{name}" for name in self._files.names(self._data) if name not in known]
 
     def _listing(self) -> _Listing:
         folder = f"{self.path}/_listings"
@@ -192,20 +211,31 @@ class ParquetTable:
             listing.fields = self._widened(listing, schema).jsonValue()["fields"]
             listing.folders = sorted(set(listing.folders).difference(gone).union(added))
             if gone:
-                listing.retired = [*self._existing(listing.retired), *gone]
+                listing.retired_at = self._still_on_disk(listing.retired_at)
+                listing.retire(gone)
             if batch:
                 listing.last_batches[batch.writer] = batch.number
             published = self._files.publish_text(self._listing_path(listing.version), json.dumps(asdict(listing)))
         self._files.remove_if_own(self._listing_path(listing.version - _KEPT_LISTINGS))
-        n_left = sum(not self._files.remove_if_own(f"{self._data}/{folder}") for folder in gone)
+        if gone:
+            self._purge(listing)
+
+    def _purge(self, listing: _Listing) -> None:
+        deadline = time.time() - self._grace.total_seconds()
+        due = [folder for folder, since in listing.retired_at.items() if since <= deadline]
+        n_left = sum(not self._files.remove_if_own(f"{self._data}/{folder}") for folder in due)
         if n_left:
             log.warning("%s: %d retired folders of earlier runs await deletion", self.path, n_left)
 
     def _listing_path(self, version: int) -> str:
         return f"{self.path}/_listings/{version:010d}.json"
 
-    def _existing(self, folders: list[str]) -> list[str]:
-        return [folder for folder in folders if self._files.exists(f"{self._data}/{folder}")]
+    def _still_on_disk(self, retired_at: dict[str, float]) -> dict[str, float]:
+        return {folder: since for folder, since in retired_at.items() if self._files.exists(f"{self._data}/{folder}")}
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
 
 
 def _partition_of(folder: str) -> str:

@@ -118,10 +118,12 @@ class ExplainedFailures(_EventTimeMonitor):
 
     A block explains a failure if it stopped the same sender on its way to the same server and
     port, at most ``within`` earlier. A failure shows at once as unexplained, until a block for it
-    arrives; an outer join would hold it back for the whole ``lateness``.
+    arrives; an outer join would hold it back for the whole ``lateness``. The blocks of a link
+    under attack are split over ``salts`` keys, and each failure is looked up under all of them.
     """
 
     within: timedelta = MINUTE
+    salts: int = 8
 
     columns = (
         "partition_no bigint, offset_no bigint, block_partition bigint, block_offset bigint,"
@@ -136,7 +138,8 @@ class ExplainedFailures(_EventTimeMonitor):
         explained = (
             self.each_once(failures)
             .withColumn("slot", F.explode(slots))
-            .join(self._blocks(records), ["source_ip", "dst_ip", "dst_port", "slot"])
+            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
+            .join(self._blocks(records), ["source_ip", "dst_ip", "dst_port", "slot", "salt"])
             .filter(blocked_at.between(failed_at - self.within, failed_at))
         )
         return (
@@ -171,6 +174,7 @@ class ExplainedFailures(_EventTimeMonitor):
             F.col("offset_no").alias("block_offset"),
             F.col("event_time").alias("blocked_at"),
             floor_time(F.col("event_time"), self.within).alias("slot"),
+            F.pmod(F.hash(*RECORD_KEY), F.lit(self.salts)).alias("salt"),
             F.col("src_ip").alias("source_ip"),
             "dst_ip",
             "dst_port",

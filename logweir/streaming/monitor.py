@@ -19,6 +19,8 @@ from logweir.streaming.runner import run_with_restarts, start_stream
 
 # A line whose own time is further than this from the broker's is old news or from a wrong clock.
 TIMELY = 10 * MINUTE
+# How long a reader of a live table may take before the files that it listed can be gone.
+READ_GRACE = 10 * MINUTE
 
 
 @dataclass
@@ -39,7 +41,7 @@ class Monitor(ABC):
 
     @property
     def table(self) -> ParquetTable:
-        return ParquetTable(self.spark, f"{self.folder}/table", "part", f"part string, {self.columns}")
+        return ParquetTable(self.spark, f"{self.folder}/table", "part", f"part string, {self.columns}", READ_GRACE)
 
     def start(self, records: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of broker records; without an interval, only as far as it has got."""

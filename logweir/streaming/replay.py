@@ -50,11 +50,20 @@ def replay(
         for number in range(deliveries):
             if files.exists(f"{waiting}/delivery={number}"):
                 files.move(f"{waiting}/delivery={number}", f"{inbox}/{number}")
-                _await_batch(query)
+                await_delivery(query)
     finally:
         query.stop()
 
 
+def await_delivery(query: StreamingQuery) -> None:
+    """Wait until a running query has taken in all that has arrived; raise if it ignored late rows."""
+    # The first wait may be ended by a look at the folder that began just before the delivery.
+    query.processAllAvailable()
+    query.processAllAvailable()
+    if any(map(late_rows, query.recentProgress)):
+        raise RuntimeError("the deliveries are further out of order than the job's lateness allows")
+
+
 def sized_for(capture: DataFrame) -> AbstractContextManager[None]:
     """A block in which streams start with no more shuffle partitions than a capture can fill.
 
@@ -76,14 +85,6 @@ def _at_most(spark: SparkSession, n_partitions: int) -> AbstractContextManager[N
     return settings(spark, {key: min(int(spark.conf.get(key)), n_partitions)})
 
 
-def _await_batch(query: StreamingQuery) -> None:
-    # The first wait may be ended by a look at the folder that began just before the delivery.
-    query.processAllAvailable()
-    query.processAllAvailable()
-    if any(map(late_rows, query.recentProgress)):
-        raise RuntimeError("the deliveries are further out of order than the job's lateness allows")
-
-
 def _time_slice(capture: DataFrame, column: str, slices: int) -> Column:
     time = F.unix_micros(column)
     shares = [step / slices for step in range(1, slices + 1)]

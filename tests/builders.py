@@ -44,7 +44,8 @@ def record(offset: int, text: str, time: datetime = NOON, partition: int = 0) ->
 def deliver(folder: Path, records: Sequence[tuple]) -> None:
     """Let records arrive in a folder that stands in for the broker."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(records, RECORD_SCHEMA), folder / f"{uuid.uuid4().hex}.parquet")
+    pq.write_table(arrow_table(records, RECORD_SCHEMA), folder / ".arriving")
+    (folder / ".arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def entry(doc_id: int, properties: dict[str, str | float] | None = None, **fields) -> dict:

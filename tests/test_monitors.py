@@ -12,6 +12,7 @@ from logweir.sources.broker import FolderBroker
 from logweir.streaming import runner
 from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts
 from logweir.streaming.monitor import FirstDeliveries
+from logweir.streaming.replay import REPLAY_INTERVAL, await_delivery
 from logweir.streaming.sessions import DeniedSessions
 from logweir.streaming.totals import HeavyDestinations, HourlyTotals, SenderStatus
 from logweir.workspace import settings
@@ -82,6 +83,25 @@ def test_a_very_late_line_is_counted_or_reported_as_lost(spark, feed, folder, ca
     assert ("beyond the allowed lateness" in caplog.text) == (lateness is not None)
 
 
+@pytest.mark.parametrize("kind", [BurstAlerts, FloodAlerts, ExplainedFailures])
+def test_every_operator_lets_go_of_state_behind_the_watermark(spark, tmp_path, folder, kind):
+    broker = tmp_path / "broker"
+    broker.mkdir()
+    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
+        query = kind(spark, folder).start(FolderBroker(str(broker)).stream(spark), REPLAY_INTERVAL)
+    try:
+        for step in range(2):
+            deliver(broker, [denial(2 * step, step * 10**7), failure(2 * step + 1, step * 10**7)])
+            await_delivery(query)
+        before = [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
+        deliver(broker, [record(9, "junk")])
+        await_delivery(query)
+        assert [operator.numRowsTotal * 2 for operator in query.lastProgress.stateOperators] == before
+        assert all(before)
+    finally:
+        query.stop()
+
+
 def test_a_flood_counts_each_source_once_per_window(spark, feed, folder):
     monitor, columns = FloodAlerts(spark, folder, min_sources=2), ("window_start", "n_sources", "n_lines")
     assert feed(monitor, [denial(0, 480), denial(1, 481)], *columns) == []

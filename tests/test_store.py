@@ -1,7 +1,7 @@
 """The store: all-or-nothing changes, replays, pruning, and what may be deleted."""
 
 import shutil
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -13,7 +13,7 @@ from logweir.operators.search import filter_time
 from logweir.schema import ENTRY_FIELDS
 from logweir.sources.files import Files
 from logweir.sources.store import LogStore, read_logs, route_daily, write_logs
-from logweir.sources.table import Batch, ConflictError
+from logweir.sources.table import Batch, ConflictError, ParquetTable
 from tests.builders import entries_of, entry
 from tests.compare import physical_plan, rows_of, values_of
 
@@ -65,6 +65,7 @@ def test_a_failed_rewrite_leaves_the_store_as_it_was(store):
     with pytest.raises(SparkRuntimeException):
         store.rewrite(INDICES, fail_midway)
     assert values_of(store.read(), "doc_id") == [0, 1, 2, 3]
+    assert len(store.unfinished_folders()) == 1
 
 
 def test_an_append_during_a_rewrite_is_kept(spark, store):
@@ -128,6 +129,19 @@ def test_upsert_and_delete_rewrite_only_affected_indices(spark, store, monkeypat
 def test_dropping_removes_the_files_that_this_run_wrote(store):
     store.drop(INDICES[:1])
     assert not list(Path(store.path).rglob(f"*={INDICES[0]}"))
+    store.drop(INDICES[1:])
+    assert not list(Path(store.path, "data").iterdir())
+    assert store.retired_folders() == store.unfinished_folders() == []
+
+
+def test_replaced_files_outlast_a_reader_within_the_grace(spark, store):
+    def table(grace):
+        return ParquetTable(spark, store.path, "index_name", "index_name string", grace)
+
+    snapshot = store.read()
+    table(timedelta(hours=1)).drop(INDICES[:1])
+    assert values_of(snapshot, "doc_id") == [0, 1, 2, 3]
+    table(timedelta(0)).drop(INDICES[1:2])
     assert store.retired_folders() == []
 
 
