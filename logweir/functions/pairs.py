@@ -47,7 +47,8 @@ def pair_key(pair: Column) -> Column:
 
 def pair_value(pair: Column) -> Column:
     """The value of a pair: a number if it is bare and reads as one, else a string."""
-    return _typed(F.substring_index(pair, "=", -1))
+    written = F.substring_index(pair, "=", -1)
+    return property_value(_unquoted(written), _bare_number(written))
 
 
 def type_values(pairs: Column) -> Column:
@@ -116,8 +117,8 @@ def build_properties(items: Column) -> Column:
 
 
 def pair_listing(payload: Column) -> Column:
-    """A payload's pairs as one text, each after a line feed, which no pair can hold."""
-    return F.concat(F.lit("\n"), F.array_join(extract_pairs(payload), "\n"))
+    """A payload's pairs as one text, each after a semicolon, which no pair can hold."""
+    return F.concat(F.lit(";"), F.array_join(extract_pairs(payload), ";"))
 
 
 def pick_properties(listing: Column, keys: Sequence[str]) -> Column:
@@ -128,8 +129,9 @@ def pick_properties(listing: Column, keys: Sequence[str]) -> Column:
     """
     keys_and_values = []
     for key in keys:
-        written = F.substring_index(F.substring_index(listing, f"\n{key}=", -1), "\n", 1)
-        keys_and_values += [F.lit(key), _typed(F.when(written != "", written))]
+        written = F.substring_index(F.substring_index(listing, f";{key}=", -1), ";", 1)
+        text = F.when(written != "", _unquoted(written))
+        keys_and_values += [F.lit(key), property_value(text, _bare_number(written))]
     return F.create_map(*keys_and_values)
 
 
@@ -138,16 +140,15 @@ def strip_pairs(payload: Column) -> Column:
     return F.trim(F.regexp_replace(F.regexp_replace(payload, PAIR, ""), "  +", " "))
 
 
-def _typed(written: Column) -> Column:
-    """The property value of a quoted or bare value.
+def _unquoted(written: Column) -> Column:
+    return F.substring_index(F.substring_index(written, '"', -2), '"', 1)
 
-    A bare value has only digits, dots and colons. Ruling out all that are no numbers first spares
-    the exception that a failed cast would throw for every address.
+
+def _bare_number(written: Column) -> Column:
+    """The number of a value as written, which is quoted or has only digits, dots and colons.
+
+    Ruling out all that is no number spares the exception that a failed cast throws for each address.
     """
-    is_quoted = written.startswith('"')
-    inner = F.substring_index(F.substring_index(written, '"', -2), '"', 1)
     one_dot_at_most = F.substring_index(written, ".", 2) == written
-    is_number = ~is_quoted & one_dot_at_most & ~written.contains(":") & (written != ".")
-    return property_value(
-        F.when(is_quoted, inner).otherwise(written), F.when(is_number, written.cast("double"))
-    )
+    is_number = ~written.startswith('"') & one_dot_at_most & ~written.contains(":") & ~written.isin("", ".")
+    return F.when(is_number, written.cast("double"))

@@ -59,7 +59,7 @@ def traffic_features(entries: DataFrame) -> DataFrame:
         port.try_cast("int").cast("string").alias("service"),
     ).fillna("", ["src_ip", "dst_ip"])
     rows = materialize(rows)
-    features = rows
+    features, n_rows = rows, rows.count()
     for name, (keys, span, varying) in _SURROUNDINGS.items():
         period = floor_time(F.col("event_time"), span)
         around = rows.groupBy(*keys, period.alias("period")).agg(
@@ -67,7 +67,8 @@ def traffic_features(entries: DataFrame) -> DataFrame:
             F.log1p(F.count_distinct(varying)).alias(f"{name}_variety"),
             (F.count_if("denied") / F.count("*")).alias(f"{name}_denied"),
         )
-        features = join_per_key(features.withColumn("period", period), around, [*keys, "period"], "doc_id")
+        features = features.withColumn("period", period)
+        features = join_per_key(features, around, [*keys, "period"], "doc_id", n_rows=n_rows)
     source_net = F.substring_index("src_ip", ".", 2)
     return features.withColumns(
         {

@@ -13,6 +13,7 @@ from logweir.operators.parse import containing, parse_records
 from logweir.operators.records import drop_redelivered
 from logweir.operators.sequences import first_rows_per_group, running_max, running_min, with_running
 from logweir.schema import RECORD_KEY
+from logweir.workspace import cached, materialize
 
 _LINK = ["src_ip", "dst_ip", "dst_port"]
 
@@ -107,9 +108,10 @@ def blocked_episodes(entries: DataFrame, min_denied: int = 3) -> DataFrame:
         .withColumn("success", F.when(F.col("allowed"), moment))
     )
     backwards = [F.desc("event_time"), F.desc("doc_id")]
+    with cached(attempts):
+        followed = with_running(attempts, _LINK, backwards, next_success=running_min("success"))
     return (
-        with_running(attempts, _LINK, backwards, next_success=running_min("success"))
-        .filter("denied")
+        followed.filter("denied")
         .groupBy(*_LINK, "next_success")
         .agg(
             F.min(moment).alias("first"),
@@ -134,23 +136,23 @@ def denials_after_change(entries: DataFrame, within: timedelta = HOUR) -> DataFr
     A denial belongs to the latest change at or before it, if that is no older than ``within``.
     Changes and denials are walked in one timeline, so they are never joined pair by pair.
     """
-    timed = entries.filter(F.isnotnull("event_time"))
-    changes = timed.filter(prop("type") == "config").select(
-        F.col("doc_id").alias("change_id"),
-        "source_ip",
-        F.col("event_time").alias("changed_at"),
-        prop("user").alias("changed_by"),
+    is_change = prop("type") == "config"
+    relevant = entries.filter(F.isnotnull("event_time") & (is_change | is_denied()))
+    events = materialize(
+        relevant.select(
+            "source_ip",
+            "event_time",
+            "doc_id",
+            is_change.alias("changed"),
+            is_denied().alias("denied"),
+            prop("user").alias("changed_by"),
+            prop("dstIp").alias("dst_ip"),
+        )
     )
-    timeline = changes.select(
-        "source_ip",
-        F.col("changed_at").alias("event_time"),
-        F.col("change_id").alias("doc_id"),
-        F.struct("changed_at", "change_id").alias("change"),
-    ).unionByName(
-        timed.filter(is_denied()).select(
-            "source_ip", "event_time", "doc_id", prop("dstIp").alias("dst_ip")
-        ),
-        allowMissingColumns=True,
+    changes = events.filter("changed").withColumns({"change_id": F.col("doc_id"), "changed_at": F.col("event_time")})
+    place = ["source_ip", "event_time", "doc_id"]
+    timeline = changes.select(*place, F.struct("changed_at", "change_id").alias("change")).unionByName(
+        events.filter("denied").select(*place, "dst_ip"), allowMissingColumns=True
     )
     is_denial = F.isnull("change")
     changes_first = ["event_time", is_denial, "doc_id"]
@@ -161,7 +163,11 @@ def denials_after_change(entries: DataFrame, within: timedelta = HOUR) -> DataFr
         .groupBy(F.col("latest.change_id").alias("change_id"))
         .agg(F.count("*").alias("n_denied"), F.count_distinct("dst_ip").alias("n_servers"))
     )
-    return changes.join(effects, "change_id", "left").fillna(0, ["n_denied", "n_servers"])
+    return (
+        changes.select("change_id", "source_ip", "changed_at", "changed_by")
+        .join(effects, "change_id", "left")
+        .fillna(0, ["n_denied", "n_servers"])
+    )
 
 
 def _denials(entries: DataFrame, keep: Sequence[str]) -> DataFrame:

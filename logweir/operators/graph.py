@@ -18,6 +18,9 @@ from logweir.workspace import Steps, cached, save_table
 REMOTE_PORTS = (22, 3389)
 DAMPING = 0.85
 
+_BASE = "base"
+_PRODUCTS_PER_SAVE = 5
+
 
 def remote_sessions(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS) -> DataFrame:
     """``src_ip``, ``dst_ip`` and ``event_time`` of the allowed logins to other machines."""
@@ -45,8 +48,10 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
         .withColumn("bent", F.lit(True))
     )
+    # Neither kind of step adds edges.
+    n_edges = edges.count()
     while not edges.filter("bent").isEmpty():
-        edges = steps.save(_small_star(_large_star(edges)))
+        edges = steps.save(_small_star(_large_star(edges, n_edges), n_edges))
     centres = edges.select("low", "low").distinct()
     return edges.select("high", "low").union(centres).toDF("address", "group_id")
 
@@ -88,51 +93,75 @@ def intrusion_spread(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS) ->
 def dependency_rank(entries: DataFrame, iterations: int = 20) -> DataFrame:
     """The PageRank ``score`` of each address over the distinct allowed pairs, with its degrees.
 
-    A score is held as a base that all addresses share plus the inflow along edges. Whatever does
-    not flow along an edge, be it damped or stuck at an address without edges, makes the next base.
+    A score is a base that all addresses share plus the inflow along edges. With the base as one
+    more node, an iteration is a plain product with a fixed sparse matrix, in which the many
+    addresses that only send do not even occur.
     """
-    pairs = save_table(_allowed(entries).select("src_ip", "dst_ip").distinct())
-    ends = pairs.select(F.posexplode(F.array("src_ip", "dst_ip")).alias("side", "address"))
+    pairs = save_table(_allowed(entries).select(F.col("src_ip").alias("address"), "dst_ip").distinct())
+    ends = pairs.select(F.posexplode(F.array("address", "dst_ip")).alias("side", "address"))
     nodes = save_table(
         ends.groupBy("address").agg(
             F.count_if(F.col("side") == 1).alias("n_in"), F.count_if(F.col("side") == 0).alias("n_out")
         )
     )
     n_nodes = max(nodes.count(), 1)
-    inflows = nodes.select("address", _n_salts().alias("n_salts"), F.lit(0.0).alias("inflow"))
-    score = F.lit(1 / n_nodes)
-    steps = Steps(entries.sparkSession)
-    with cached(_placed_edges(pairs, nodes)) as edges:
-        for _ in range(iterations):
-            salted = inflows.select("address", "inflow", F.explode(F.sequence(F.lit(1), "n_salts")).alias("salt"))
-            inflows = steps.save(
-                edges.join(salted, ["address", "salt"], "left")
-                .groupBy(F.col("dst_ip").alias("address"), "n_salts")
-                .agg((DAMPING * F.sum(score / F.col("n_out"))).alias("inflow"))
-            )
-            flowed = inflows.agg(F.sum("inflow")).first()[0] or 0.0
-            score = F.zeroifnull("inflow") + (1 - flowed) / n_nodes
-    return nodes.join(inflows, "address", "left").select(*nodes.columns, score.alias("score"))
+    start = entries.sparkSession.range(0, 1, 1, 1).select(F.lit(_BASE).alias("node"), F.lit(1 / n_nodes).alias("value"))
+    values = _multiplied(save_table(_flow_matrix(pairs, nodes, n_nodes)), start, iterations)
+    base = values.filter(F.col("node") == _BASE).agg(F.sum("value")).scalar()
+    return nodes.join(values, F.col("node") == _node("address"), "left").select(
+        *nodes.columns, (base + F.zeroifnull("value")).alias("score")
+    )
 
 
-def _placed_edges(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The edges, partitioned once by their source so that the iterations shuffle only scores.
+def _flow_matrix(pairs: DataFrame, nodes: DataFrame, n_nodes: int) -> DataFrame:
+    """The ``weight`` with which the value of each ``node`` goes into the next one of ``target``.
 
-    The edges of a busy source are split by ``salt``; ``n_salts`` tells how those of the target are.
+    What does not flow along an edge, be it damped or stuck at an address without edges, makes the
+    next base. Whatever an address passes on comes from the base and from its own inflow.
     """
-    sources = nodes.select("address", "n_out")
-    targets = nodes.select(F.col("address").alias("dst_ip"), _n_salts().alias("n_salts"))
+    along_edges = pairs.join(nodes, "address").select(
+        "address", "n_in", _node("dst_ip").alias("target"), (DAMPING / F.col("n_out")).alias("weight")
+    )
+    kept = F.when(F.col("n_out") > 0, 1 - DAMPING).otherwise(1.0)
+    into_base = nodes.select("address", "n_in", F.lit(_BASE), kept / n_nodes)
+    origins = F.array(F.lit(_BASE), F.when(F.col("n_in") > 0, _node("address")))
     return (
-        pairs.withColumnRenamed("src_ip", "address")
-        .join(sources, "address")
-        .join(targets, "dst_ip")
-        .withColumn("salt", F.pmod(F.xxhash64("dst_ip"), _n_salts()) + 1)
-        .repartition(max(pairs.rdd.getNumPartitions(), 1), "address", "salt")
+        along_edges.union(into_base)
+        .withColumn("node", F.explode(origins))
+        .dropna(subset=["node"])
+        .groupBy("node", "target")
+        .agg(F.sum("weight").alias("weight"))
     )
 
 
-def _n_salts() -> Column:
-    return F.floor(F.col("n_out") / skew.ROWS_PER_SALT) + 1
+def _multiplied(matrix: DataFrame, vector: DataFrame, times: int) -> DataFrame:
+    """A vector of ``node`` and ``value`` after being multiplied with the matrix so many times.
+
+    The matrix is partitioned once, so that only the vector is shuffled. The weights of a busy node
+    are split by a salt, and its value is sent to each part.
+    """
+    sizes = save_table(matrix.groupBy("node").agg(F.ceil(F.count("*") / skew.ROWS_PER_SALT).alias("n_salts")))
+    salted = (
+        matrix.join(sizes, "node")
+        .select(*matrix.columns, (F.pmod(F.xxhash64("target"), "n_salts") + 1).alias("salt"))
+        .join(sizes.withColumnRenamed("node", "target"), "target")
+    )
+    vector, steps = vector.join(sizes, "node"), Steps(matrix.sparkSession)
+    with cached(salted.repartition(max(matrix.rdd.getNumPartitions(), 1), "node", "salt")) as placed:
+        for done in range(1, times + 1):
+            sent = vector.select("node", "value", F.explode(F.sequence(F.lit(1), "n_salts")).alias("salt"))
+            vector = (
+                placed.join(sent, ["node", "salt"])
+                .groupBy(F.col("target").alias("node"), "n_salts")
+                .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
+            )
+            if done % _PRODUCTS_PER_SAVE == 0 or done == times:
+                vector = steps.save(vector)
+    return vector
+
+
+def _node(address: str) -> Column:
+    return F.concat(F.lit("address "), address)
 
 
 def _allowed(entries: DataFrame) -> DataFrame:
@@ -147,19 +176,19 @@ def _smallest_neighbours(edges: DataFrame) -> DataFrame:
     return edges.groupBy("high").agg(F.min("low").alias("smallest"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Move the low end of each edge on to its own smallest neighbour."""
     below = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return skew.join_per_key(edges, below, ["low"], "high", "left").select(
+    return skew.join_per_key(edges, below, ["low"], "high", "left", n_edges).select(
         "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("bent")
     )
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
     """Hang the other smaller neighbours of each address on its smallest one."""
     other = F.col("low") != F.col("smallest")
     return (
-        skew.join_per_key(edges, _smallest_neighbours(edges), ["high"], "low")
+        skew.join_per_key(edges, _smallest_neighbours(edges), ["high"], "low", n_rows=n_edges)
         .select(
             F.when(other, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("smallest").alias("low"),

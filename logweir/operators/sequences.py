@@ -44,12 +44,16 @@ def with_running(
     """Add each total over the rows of the same key up to and including the current row.
 
     Keys must not be null. Rows that tie in ``order`` stay in one slice and count in any order.
+    ``rows`` are read twice, once to find the bounds of the slices, before this call returns.
     """
     sliced = materialize(_slices(rows, [*keys, *order]))
     earlier = Window.partitionBy(*keys).orderBy("slice_no").rowsBetween(Window.unboundedPreceding, -1)
-    # Only the key that a slice starts with can have earlier rows: at most one row per slice.
+    # Only the key that a slice starts with can have earlier rows, so both broadcasts have at most
+    # one row per slice.
+    first_keys = sliced.groupBy("slice_no").agg(F.min(F.struct(*keys)).alias("key")).select("key.*")
     carried = (
-        sliced.groupBy(*keys, "slice_no")
+        sliced.join(F.broadcast(first_keys), list(keys), "left_semi")
+        .groupBy(*keys, "slice_no")
         .agg(*(total.aggregate(total.column).alias(name) for name, total in totals.items()))
         .select(
             *keys,

@@ -9,22 +9,31 @@ from pyspark.sql import functions as F
 
 from logweir.workspace import fits_broadcast, materialize
 
-ROWS_PER_SALT = 500_000
+ROWS_PER_SALT = 100_000
 # Only this many keys are salted, which bounds their broadcast. Any other key then has less than
 # one part in this many of the rows, and is joined as it is.
 MAX_SALTED_KEYS = 10_000
 
 
 def join_per_key(
-    rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: str, how: str = "inner"
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a table with one row per key, typically an aggregate of those same rows.
 
     A table of measured small size is broadcast. Otherwise the most frequent keys are salted by
     ``spread_by``, a column that varies within a key. Adaptive execution would not split them here,
-    as it leaves joins alone that directly follow an aggregate.
+    as it leaves joins alone that directly follow an aggregate. A caller that knows an upper bound
+    ``n_rows`` saves the measuring where there are too few rows for any key to be hot.
     """
-    keys, per_key = list(keys), materialize(per_key)
+    keys = list(keys)
+    if n_rows is not None and n_rows <= ROWS_PER_SALT:
+        return rows.join(per_key, keys, how)
+    per_key = materialize(per_key)
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), keys, how)
     hot = materialize(
