@@ -29,7 +29,7 @@ from logweir.sources.store import LogStore, Quarantine, route_daily, write_logs
 from logweir.streaming import ingest
 from logweir.streaming.monitor import TIMELY
 from logweir.streaming.replay import REPLAY_INTERVAL, replay, sized_for
-from logweir.workspace import materialize, new_folder, tasks_to_spread
+from logweir.workspace import materialize, new_folder
 
 BATCH_GROUP = "nightly"
 
@@ -85,15 +85,11 @@ def ingest_to_search_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the syslog topic to a stand-in search cluster, and list the documents it accepted."""
     folder = new_folder(spark, "search")
     cluster = FolderCluster(f"{folder}/cluster")
-    ingest.ingest_to_search_cluster(
-        spark,
-        captured_broker(data_dir, tasks_to_spread(read_syslog_records(spark, data_dir))),
-        hosts="http:stand-in.invalid:9200",
-        user="stand-in",
-        password="stand-in",
-        progress=f"{folder}/progress",
-        post=cluster,
-    )
+    # The stand-in opens no connection, so the host and the credentials are placeholders.
+    access = {"hosts": "http:stand-in.invalid:9200", "user": "stand-in", "password": "stand-in"}
+    broker = captured_broker(data_dir)
+    with sized_for(broker.read(spark)):
+        ingest.ingest_to_search_cluster(spark, broker, **access, progress=f"{folder}/progress", post=cluster)
     record = F.split("document_id", ":")
     return describe_documents(read_accepted(spark, cluster)).select(
         record[1].cast("bigint").alias("partition_no"),

@@ -1,8 +1,12 @@
 """The live monitors, run over the captured records in several batches."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.times import DAY
 from logweir.schema import RECORD_KEY
 from logweir.sources.datasets import read_syslog_records, read_table
 from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts
@@ -39,7 +43,9 @@ def stream_failures_with_blocks(spark: SparkSession, data_dir: str) -> DataFrame
 
 def stream_denied_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's blocked requests in sessions that end after five quiet minutes."""
-    return _replayed(DeniedSessions, read_syslog_records(spark, data_dir), by_time="broker_time")
+    # A delivery covers days, not seconds as in live operation, so the table is filed by day.
+    monitor = partial(DeniedSessions, span=DAY)
+    return _replayed(monitor, read_syslog_records(spark, data_dir), by_time="broker_time")
 
 
 def stream_sender_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +63,9 @@ def approx_heavy_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(HeavyDestinations, read_syslog_records(spark, data_dir))
 
 
-def _replayed(kind: type[Monitor], capture: DataFrame, by_time: str | None = None) -> DataFrame:
+def _replayed(
+    kind: Callable[[SparkSession, str], Monitor], capture: DataFrame, by_time: str | None = None
+) -> DataFrame:
     spark = capture.sparkSession
     monitor = kind(spark, new_folder(spark, "monitor"))
     replay(

@@ -92,12 +92,10 @@ class KafkaBroker:
 class FolderBroker:
     """Records as Parquet files below a folder; files that appear there are new deliveries.
 
-    Where deliveries are too few files to keep the cores busy, ``n_tasks`` deals each one out.
     Without ``bounded_batches``, a stream takes all that has arrived in one batch.
     """
 
     folder: str
-    n_tasks: int | None = None
     bounded_batches: bool = True
 
     redelivers = True
@@ -120,8 +118,6 @@ class FolderBroker:
         folder, so a restart does not move them.
         """
         records = self._records(file_stream(spark, self.bounded_batches), topic)
-        if self.n_tasks:
-            records = records.repartition(self.n_tasks)
         if since is None:
             return records
         if not progress:

@@ -114,15 +114,18 @@ def ingest_to_search_cluster(
 ) -> None:
     """Deliver each record's entry to a search cluster at ``scheme:host:port,...`` as a document.
 
-    The document's id is ``topic:partition:offset``. A redelivery, retry or replay therefore only
-    overwrites the same document, and the job needs neither state nor a shuffle.
+    The document's id is ``topic:partition:offset``. A retried request or a replayed batch therefore
+    only overwrites the same documents.
     """
     require(source=source, hosts=hosts, user=user, password=password, progress=progress)
     check_prefix(prefix)
     if interval and interval > FLUSH_INTERVAL:
         raise ValueError(f"documents are sent at least every {FLUSH_INTERVAL}")
     client = BulkClient(parse_hosts(hosts), user, password, post)
-    records = open_broker(source).stream(spark, topic, submit_time, progress)
+    broker = open_broker(source)
+    records = broker.stream(spark, topic, submit_time, progress)
+    if broker.redelivers:
+        records = drop_redelivered(records)
     entries = route_daily(parse_records(records), prefix, "broker_time")
     documents = to_documents(entries).select(
         "index_name", F.concat_ws(":", *RECORD_KEY).alias("document_id"), "document"

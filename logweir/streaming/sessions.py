@@ -3,16 +3,16 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.properties import is_denied
-from logweir.functions.times import MINUTE, floor_time, micros, utc_day
+from logweir.functions.times import HOUR, MINUTE, floor_time, format_utc, micros
 from logweir.operators.firewall import requests
 from logweir.operators.parse import containing
 from logweir.schema import RECORD_KEY
 from logweir.sources.table import Batch
-from logweir.streaming.monitor import Monitor, day_part, timely_entries
+from logweir.streaming.monitor import Monitor, timely_entries
 from logweir.workspace import cached
 
 _SESSION = ["src_ip", "first_denied", "last_denied"]
@@ -22,12 +22,13 @@ _SESSION = ["src_ip", "first_denied", "last_denied"]
 class DeniedSessions(Monitor):
     """Each source's blocked requests in sessions, which end at a pause of more than ``gap``.
 
-    The table has a row per session and server, filed under the day on which the session ends.
-    Spark's own session windows would hide a session until it has closed, and would need all the
-    servers of a scanning source in one value to count them.
+    The table has a row per session and server, filed under the ``span`` in which the session ends,
+    and a batch rewrites only the spans that it affects. Spark's own session windows would hide a
+    session until it has closed, and would need all the servers of a scanning source in one value.
     """
 
     gap: timedelta = 5 * MINUTE
+    span: timedelta = HOUR
 
     columns = "src_ip string, first_denied timestamp, last_denied timestamp, dst_ip string, n_lines bigint"
 
@@ -44,11 +45,8 @@ class DeniedSessions(Monitor):
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            reach = utc_day(F.min("first_denied") - self.gap).cast("string")
-            first_day = rows.agg(reach).first()[0]
-            open_days = [day for day in self.table.partitions() if first_day and day >= first_day]
             self.table.rewrite(
-                open_days, lambda old: self._joined(old.drop("part").unionByName(rows)), batch
+                self._touched_parts(rows), lambda old: self._joined(old.drop("part").unionByName(rows)), batch
             )
 
     def read(self) -> DataFrame:
@@ -57,6 +55,22 @@ class DeniedSessions(Monitor):
             F.sum("n_lines").alias("n_lines"), F.count("dst_ip").alias("n_servers")
         )
 
+    def _part(self, time: Column) -> Column:
+        """The start of the span that holds a time, as text that sorts by time."""
+        return F.translate(format_utc(floor_time(time, self.span)), ":", "").alias("part")
+
+    def _touched_parts(self, lines: DataFrame) -> list[str]:
+        """The parts that new lines fall in, and those with a session that they may continue."""
+        own = lines.select(self._part(F.col("last_denied")))
+        earliest = lines.agg(self._part(F.min("first_denied") - self.gap)).first()[0]
+        stored = self.table.read([part for part in self.table.partitions() if earliest and part >= earliest])
+        reach = lines.groupBy("src_ip").agg(
+            (F.min("first_denied") - self.gap).alias("since"), (F.max("last_denied") + self.gap).alias("until")
+        )
+        near = (F.col("last_denied") >= F.col("since")) & (F.col("first_denied") <= F.col("until"))
+        continued = stored.select("part", *_SESSION).distinct().join(reach, "src_ip").filter(near)
+        return self.table.partitions_of(continued.select("part").union(own))
+
     def _joined(self, pieces: DataFrame) -> DataFrame:
         """Join the pieces of sessions that are at most one gap apart.
 
@@ -84,6 +98,6 @@ class DeniedSessions(Monitor):
             pieces.groupBy("src_ip", "slot", "dst_ip")
             .agg(F.sum("n_lines").alias("n_lines"))
             .join(bounds, ["src_ip", "slot"])
-            .groupBy(day_part("last_denied"), *_SESSION, "dst_ip")
+            .groupBy(self._part(F.col("last_denied")), *_SESSION, "dst_ip")
             .agg(F.sum("n_lines").alias("n_lines"))
         )

@@ -83,19 +83,15 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
-def tasks_to_spread(scan: DataFrame) -> int | None:
-    """The number of cores, if a scan has too few splits to keep half of them busy.
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal a scan out to all cores if it has too few splits for half of them; large ones stay.
 
-    Logs compress so well that a single split can hold minutes of parsing.
+    Logs compress so well that a single split can hold minutes of parsing. A stream is measured by
+    the batch scan that it is ``like``.
     """
-    n_cores = scan.sparkSession.sparkContext.defaultParallelism
-    return n_cores if 2 * scan.rdd.getNumPartitions() <= n_cores else None
-
-
-def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
-    """Deal a small scan, or a stream that is ``like`` one, out to all cores; large ones stay."""
-    n_tasks = tasks_to_spread(rows if like is None else like)
-    return rows.repartition(n_tasks) if n_tasks else rows
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_splits = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(n_cores) if 2 * n_splits <= n_cores else rows
 
 
 @contextmanager

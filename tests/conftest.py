@@ -14,6 +14,8 @@ def spark():
         session_builder("logweir tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        # Hundreds of tiny jobs never earn back what the optimizing compiler spends on them.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
         .config("spark.ui.showConsoleProgress", "false")

@@ -3,21 +3,24 @@
 import random
 from collections import Counter
 from datetime import timedelta
+from functools import partial
 
 import pytest
 
+from logweir.plans import monitors_sql
 from logweir.plans.common_sql import SYSLOG_ENTRIES, text
 from logweir.plans.monitors import approx_heavy_destinations
 from logweir.sources.broker import FolderBroker
+from logweir.sources.datasets import read_syslog_records
 from logweir.streaming import runner
 from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts
 from logweir.streaming.monitor import FirstDeliveries
-from logweir.streaming.replay import REPLAY_INTERVAL, await_delivery
+from logweir.streaming.replay import REPLAY_INTERVAL, await_delivery, replay
 from logweir.streaming.sessions import DeniedSessions
 from logweir.streaming.totals import HeavyDestinations, HourlyTotals, SenderStatus
 from logweir.workspace import settings
 from tests.builders import NOON, deliver, line, record
-from tests.compare import rows_of, run_sql
+from tests.compare import assert_same, rows_of, run_sql
 
 
 def at(seconds):
@@ -62,6 +65,22 @@ def folder(tmp_path):
     return str(tmp_path / "monitor")
 
 
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [
+        (partial(BurstAlerts, lateness=None), monitors_sql.STREAM_DETECT_BURSTS),
+        (partial(FloodAlerts, lateness=None), monitors_sql.STREAM_FLOOD_SOURCES),
+        (partial(ExplainedFailures, lateness=None), monitors_sql.STREAM_FAILURES_WITH_BLOCKS),
+        (DeniedSessions, monitors_sql.STREAM_DENIED_SESSIONS),
+    ],
+    ids=["bursts", "floods", "failures", "sessions"],
+)
+def test_scattered_deliveries_give_the_same_result(spark, folder, awkward_dir, kind, statement):
+    monitor = kind(spark, folder)
+    replay(read_syslog_records(spark, awkward_dir), lambda one: monitor.start(one.stream(spark), REPLAY_INTERVAL), 3)
+    assert_same(monitor.read(), run_sql(statement, awkward_dir))
+
+
 def test_redeliveries_are_recognised_after_a_restart(spark, feed, folder):
     monitor = FirstDeliveries(spark, folder)
     assert feed(monitor, [denial(5, 0), denial(5, 0), denial(6, 0)], "offset_no") == [(5,), (6,)]
@@ -125,6 +144,16 @@ def test_a_late_line_joins_two_sessions_across_midnight(spark, feed, folder):
     assert joined == [(at(midnight - 300), 3, 2), (at(midnight + 601), 1, 1)]
 
 
+def test_only_the_hours_of_affected_sessions_are_rewritten(spark, feed, folder):
+    monitor = DeniedSessions(spark, folder)
+    feed(monitor, [*(denial(step, step * 300) for step in range(1, 40)), denial(40, 86_400)], "n_lines")
+    long_session, next_day = monitor.table.partitions()
+    files = monitor.table.read([next_day]).inputFiles()
+    assert feed(monitor, [denial(0, 0)], "first_denied", "n_lines") == [(NOON, 40), (at(86_400), 1)]
+    assert monitor.table.partitions() == [long_session, next_day]
+    assert monitor.table.read([next_day]).inputFiles() == files
+
+
 def test_late_lines_correct_past_hours(spark, feed, folder):
     monitor, columns = HourlyTotals(spark, folder), ("hour_start", "n_lines", "sent_bytes")
     next_year = 366 * 86_400
