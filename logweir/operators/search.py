@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import once
 from logweir.functions.indices import index_day
-from logweir.functions.properties import field, numeric_prop, prop
+from logweir.functions.properties import field
 from logweir.functions.times import in_period, instant, utc_day
 from logweir.functions.tokens import phrase_positions, term_count, tokens
 from logweir.operators.sequences import first_rows, with_position
@@ -164,13 +164,15 @@ def flatten_properties(entries: DataFrame, columns: Mapping[str, tuple[str, str]
     clashes = sorted(name for name in columns if names.count(name.lower()) > 1)
     if clashes:
         raise ValueError(f"column names must differ in more than case: {', '.join(clashes)}")
-    return entries.withColumns({name: _typed(key, kind) for name, (key, kind) in columns.items()})
+    values = F.array(*(F.col("properties")[key] for key, _ in columns.values()))
+    typed = (_typed(F.col("looked_up")[at], kind).alias(name) for at, (name, (_, kind)) in enumerate(columns.items()))
+    return entries.withColumn("looked_up", once(values)).select(*entries.columns, *typed)
 
 
-def _typed(key: str, kind: str) -> Column:
-    number = numeric_prop(key)
+def _typed(value: Column, kind: str) -> Column:
+    number = F.when(value["text"].isNotNull(), value["num"])
     if kind == "string":
-        return F.when(number.isNull(), prop(key))
+        return F.when(number.isNull(), value["text"])
     if kind == "double":
         return number
     if kind not in ("int", "bigint"):

@@ -6,6 +6,8 @@ import pytest
 from logweir.session import session_builder
 from tests.awkward import awkward_tables, write_tables
 
+PLAIN_FILE_MANAGER = "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +20,9 @@ def spark():
         .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
+        # On a local disk these spare streams a forked process for every file that they save.
+        .config("spark.sql.streaming.checkpointFileManagerClass", PLAIN_FILE_MANAGER)
+        .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
