@@ -13,7 +13,7 @@ from logweir.functions.evaluation import let
 
 # A pair is key="quoted value" or key=bare value. A key starts where a word does or where the last
 # pair ended, which keeps the search linear on a line that is one very long word.
-PAIR = r'(?:(?<!\w)|\G)\w++=(?:"[\w .:-]++"|[\d.:]++)'
+PAIR = r'(?:(?<!\w)|\G)\w+=(?:"[\w .:-]+"|[\d.:]+)'
 # A number is digits with at most one dot.
 NUMBER = r"^(?:\d++\.?\d*+|\.\d++)\z"
 BRACKET_ITEM = r"\[(\w++ [^\[\]]++)\]"

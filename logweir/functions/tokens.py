@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Dots belong to a token so that addresses and dotted user names stay whole.
-TOKEN = r"[\p{L}\p{Nd}_.]++"
+TOKEN = r"[\p{L}\p{Nd}_.]+"
 
 
 def tokens(text: Column) -> Column:

@@ -179,14 +179,12 @@ class ParquetTable:
     def _read(self, listing: _Listing, partitions: Collection[str] | None) -> DataFrame:
         folders = listing.folders if partitions is None else _in(listing.folders, partitions)
         schema = self._widened(listing, self._schema)
-        reader = self.spark.read.schema(schema)
         if not folders:
-            return reader.parquet()
+            return self.spark.createDataFrame([], schema).limit(0)
+        reader = self.spark.read.schema(schema).option("basePath", self._data)
         # By default Spark starts a task for every single folder that it has to list.
         with settings(self.spark, {_DISCOVERY_TASKS: self.spark.sparkContext.defaultParallelism}):
-            rows = reader.option("basePath", self._data).parquet(
-                *(f"{self._data}/{folder}" for folder in folders)
-            )
+            rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
         return rows.select(*schema.names).fillna({self.partition_by: ""})
 
     def _widened(self, listing: _Listing, schema: StructType) -> StructType:
