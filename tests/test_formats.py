@@ -47,6 +47,25 @@ def test_payload_syntaxes_extend_the_properties(spark):
     ]
 
 
+def test_very_long_hostile_lines_are_read_whole(spark):
+    # Made up to drive a backtracking pattern into quadratic time or a stack overflow.
+    n = 200_000
+    n_properties = {
+        "w" * n + " end=1": 1,
+        'a="' + "x " * n: 0,
+        "a=1 " * n + "end=2": 2,
+        "[k " * n: 0,
+        '{"a": "' + '\\"' * n + '", "b": ' + "9" * n + "}": 2,
+        '{"a": "' + '\\"' * n: 0,
+        '{"a": ' + "[" * n: 0,
+    }
+    texts = [*map(line, n_properties), FULL + '[e p="\\]"]' * (n // 10)]
+    entries = formats.parse_any_form(lines_of(spark, texts), 2024)
+    rows = rows_of(formats.parse_json_payload(formats.parse_bracket_payload(entries)).orderBy("line_no"))
+    assert [len(row["properties"]) for row in rows] == [*n_properties.values(), 2]
+    assert [row["message"] for row in rows] == texts
+
+
 def test_json_members_agree_with_the_standard_parser(spark):
     draw = random.Random(3)
 

@@ -1,5 +1,6 @@
 """The paths that only large or skewed data would take, forced on small data."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -138,6 +139,14 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "StringStartsWith(index_name,syslog)" in page and "TakeOrderedAndProject" in page
 
 
+def test_a_local_session_gets_a_folder_only_if_it_names_none():
+    chosen = []
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
+    named = shared_folder(SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared"}))
+    own = shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+    assert chosen == [named, own] and named == "hdfs:///shared" and Path(own).is_dir()
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://made-up:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
