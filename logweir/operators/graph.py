@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.properties import is_allowed, numeric_prop, prop
 from logweir.operators import skew
+from logweir.operators.components import connected_components
 from logweir.operators.firewall import requests
 from logweir.workspace import Steps, cached, save_table
 
@@ -29,33 +30,11 @@ def remote_sessions(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS) ->
 
 def remote_access_groups(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS) -> DataFrame:
     """The groups of addresses that remote sessions connect, named by their smallest address."""
-    members = connected_components(remote_sessions(entries, ports))
+    members = connected_components(remote_sessions(entries, ports)).toDF("address", "group_id")
     sizes = members.groupBy("group_id").agg(F.count("*").alias("n_members"))
     return skew.join_per_key(members, sizes, ["group_id"], "address").select("address", "group_id", "n_members")
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``address`` of the links between two addresses, with the smallest that it is joined to.
-
-    This is the alternating large-star and small-star method of Kiveris et al. (2014). Links are
-    bent towards smaller addresses until each group is a star, which takes a number of steps that
-    grows only with the logarithm of the group's size.
-    """
-    ends = ("src_ip", "dst_ip")
-    steps = Steps(links.sparkSession)
-    edges = steps.save(
-        links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-        .distinct()
-        .withColumn("bent", F.lit(True))
-    )
-    # Neither kind of step adds edges.
-    n_edges = edges.count()
-    while not edges.filter("bent").isEmpty():
-        edges = steps.save(_small_star(_large_star(edges, n_edges), n_edges))
-    centres = edges.select("low", "low").distinct()
-    return edges.select("high", "low").union(centres).toDF("address", "group_id")
-
-
 def intrusion_spread(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS) -> DataFrame:
     """The earliest time at which an intruder could have been on each address.
 
@@ -170,30 +149,3 @@ def _allowed(entries: DataFrame) -> DataFrame:
         .filter(F.col("src_ip") != F.col("dst_ip"))
         .select("src_ip", "dst_ip", "event_time")
     )
-
-
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("smallest"))
-
-
-def _large_star(edges: DataFrame, n_edges: int) -> DataFrame:
-    """Move the low end of each edge on to its own smallest neighbour."""
-    below = _smallest_neighbours(edges).withColumnRenamed("high", "low")
-    return skew.join_per_key(edges, below, ["low"], "high", "left", n_edges).select(
-        "high", F.coalesce("smallest", "low").alias("low"), F.isnotnull("smallest").alias("bent")
-    )
-
-
-def _small_star(edges: DataFrame, n_edges: int) -> DataFrame:
-    """Hang the other smaller neighbours of each address on its smallest one."""
-    other = F.col("low") != F.col("smallest")
-    return (
-        skew.join_per_key(edges, _smallest_neighbours(edges), ["high"], "low", n_rows=n_edges)
-        .select(
-            F.when(other, F.col("low")).otherwise(F.col("high")).alias("high"),
-            F.col("smallest").alias("low"),
-            (F.col("bent") | other).alias("bent"),
-        )
-        .groupBy("high", "low")
-        .agg(F.bool_or("bent").alias("bent"))
-    )

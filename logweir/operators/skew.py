@@ -23,7 +23,7 @@ def join_per_key(
     how: str = "inner",
     n_rows: int | None = None,
 ) -> DataFrame:
-    """Join ``rows`` to a table with one row per key, typically an aggregate of those same rows.
+    """Hash-join ``rows`` to a table with one row per key, typically an aggregate of those same rows.
 
     A table of measured small size is broadcast. Otherwise the most frequent keys are salted by
     ``spread_by``, a column that varies within a key. Adaptive execution would not split them here,
@@ -50,7 +50,7 @@ def join_per_key(
         side.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("n_salts")
         for side, salt in ((rows, one_salt), (per_key, every_salt))
     )
-    return left.join(right, [*keys, "salt"], how).drop("salt")
+    return left.join(right.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
 
 
 def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweir import workspace
-from logweir.operators import graph, sequences, skew
+from logweir.operators import sequences, skew
+from logweir.operators.components import connected_components
 from logweir.operators.records import offset_gaps
 from logweir.plans import broker_sql, dashboards, network, search
 from logweir.sources.datasets import read_table
@@ -117,7 +118,7 @@ def test_a_long_chain_is_joined_in_few_steps(spark, monkeypatch):
     save, saved = workspace.Steps.save, []
     monkeypatch.setattr(workspace.Steps, "save", lambda steps, rows: saved.append(1) or save(steps, rows))
     links = frame(spark, [(f"{hop:03}", f"{hop + 1:03}") for hop in range(500)], "src_ip string, dst_ip string")
-    assert values_of(graph.connected_components(links), "group_id") == ["000"] * 501
+    assert values_of(connected_components(links), "component") == ["000"] * 501
     assert len(saved) <= 12
 
 
