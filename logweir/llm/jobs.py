@@ -1,9 +1,9 @@
 """Ready-made jobs over the corpus tables in a folder. Each takes ``(spark, data_dir)``."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.llm import bpe, language, packing, quality, simhash
+from logweir.llm import bpe, language, masked_lm, neighbours, packing, quality, secret_scan, simhash
 from logweir.llm.corpus import read_corpus_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
@@ -50,3 +50,33 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = packing.pack_by_retrieval(read_corpus_table(spark, data_dir), codec, END_OF_DOCUMENT, window=2048)
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "seed_id")
+
+
+def report_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its secrets as ``kind:start:end``, with counts and a digest of those that patterns found."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    return secret_scan.find_secrets(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def find_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings, among all, to each whose id is divisible by 100."""
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet")
+    return neighbours.search(neighbours.build_index(vectors, k=10), vectors.filter(F.col("vec_id") % 100 == 0), k=10)
+
+
+def score_fluency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's pseudo-likelihood under a masked language model trained on all documents."""
+    docs = read_corpus_table(spark, data_dir)
+    scored = masked_lm.score_pseudo_likelihood(docs, masked_lm.fit_masked_model(docs))
+    return scored.select("doc_id", "n_words", "pseudo_log_likelihood", "pseudo_perplexity")
