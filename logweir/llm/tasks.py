@@ -1,4 +1,8 @@
-"""Running numpy code over a text column in Spark tasks, a bounded slice of rows at a time."""
+"""Running numpy code over a text column in Spark tasks, a bounded slice of rows at a time.
+
+Spark's default Arrow batches suit short rows; of documents they take gigabytes per executor. So
+these helpers lower the session's limit on a batch's bytes, unless the session has set one itself.
+"""
 
 import pickle
 from collections.abc import Callable, Iterator, Sequence
@@ -16,6 +20,7 @@ from pyspark.sql.types import StructType
 # Small enough for the arrays made from a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+_BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
 _BYTES_PER_ROW = 64
 _SUM_BLOCK = 4096
 
@@ -59,6 +64,7 @@ def with_computed(
 
     Only ``source``, by default the text, goes to Python. Columns of the same names are replaced.
     """
+    _bound_batches(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = to_arrow_schema(result_type)
 
@@ -84,11 +90,17 @@ def summed(docs: DataFrame, tally: Callable[[Iterator[list[str]]], np.ndarray],
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _to_blocks(_from_blocks(batches, size))
 
+    _bound_batches(docs.sparkSession)
     schema = "start bigint, block binary"
     blocks = docs.select(whole_text()).mapInArrow(tallied, schema).repartition("start").mapInArrow(added, schema)
     return _from_blocks(blocks.toArrow().to_batches(), size)
 
 
+def _bound_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, _BATCH_BYTES)
+
+
 def _to_blocks(vector: np.ndarray) -> pa.RecordBatch:
     starts = [start for start in range(0, len(vector), _SUM_BLOCK) if vector[start : start + _SUM_BLOCK].any()]
     blocks = [vector[start : start + _SUM_BLOCK].tobytes() for start in starts]
