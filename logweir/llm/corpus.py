@@ -1,24 +1,31 @@
 """The tables of a training corpus: ``<name>.parquet`` in one folder."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+_ROW_GROUP_BYTES = 128 * 1024 * 1024
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """One table, spread over the cores."""
-    return spread_files(spark.read.parquet(f"{data_dir}/{name}.parquet"))
+
+def whole_text(column: Column | str = "text") -> Column:
+    """A text as all operators see it: null is empty, and ill-formed bytes are U+FFFD."""
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
-def spread_files(rows: DataFrame) -> DataFrame:
-    """Deal a scan of a few small files out to all cores; anything else stays as it is.
+def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
+    """One table, dealt out to all cores if it is just a few small files.
 
     Such a file is usually a single row group, which one task reads however it is split.
     """
-    n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_narrow = 0 < 2 * len(rows.inputFiles()) <= n_cores and rows.rdd.getNumPartitions() <= n_cores
-    return rows.repartition(n_cores) if is_narrow else rows
+    rows, n_cores = spark.read.parquet(f"{data_dir}/{name}.parquet"), spark.sparkContext.defaultParallelism
+    n_row_groups = max(len(rows.inputFiles()), file_bytes(rows) // _ROW_GROUP_BYTES)
+    return rows.repartition(n_cores) if 2 * n_row_groups <= n_cores else rows
+
+
+def file_bytes(scan: DataFrame) -> int:
+    """The size of the files that a plain scan reads, from Spark's own listing."""
+    return int(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:

@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import SparseRows, code_points, count_features, reduce_each, translate
+from logweir.llm.corpus import whole_text
 from logweir.llm.sampling import collect_features, stratified_keys, text_key
-from logweir.llm.tasks import share, summed, whole_text, with_computed
+from logweir.llm.tasks import share, summed, with_computed
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 256

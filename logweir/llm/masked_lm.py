@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import code_points, owners, reduce_each, translate, words_of
-from logweir.llm.tasks import share, summed, whole_text, with_computed
+from logweir.llm.corpus import whole_text
+from logweir.llm.tasks import share, summed, with_computed
 from logweir.llm.window_network import N_PARAMETERS, N_TOKENS, PADDING, REACH, WindowNetwork
 
 _SLOT_BITS = 21

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import let
-from logweir.llm.tasks import whole_text
+from logweir.llm.corpus import whole_text
 
 LINE_BREAK = "\n"
 LANE_BITS = 16

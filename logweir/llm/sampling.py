@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import SparseRows, bounds_of
-from logweir.llm.tasks import whole_text, with_computed
+from logweir.llm.corpus import whole_text
+from logweir.llm.tasks import with_computed
 
 _LOTS = 1 << 52
 

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import let
+from logweir.llm.corpus import whole_text
 from logweir.llm.randomness import discovery_threshold, evidence
-from logweir.llm.tasks import whole_text
 
 PATTERN_KINDS = ("assign", "access", "hex")
 KINDS = (*PATTERN_KINDS, "random")

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from logweir.llm.corpus import whole_text
+
 # Small enough for the arrays made from a slice to stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
@@ -40,11 +42,6 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_ByValue(model))
 
 
-def whole_text(column: Column | str = "text") -> Column:
-    """A text as all operators see it: null is empty, and ill-formed bytes are U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
-
-
 def slices(values: pa.Array | pa.ChunkedArray, n_bytes: int = SLICE_BYTES) -> Iterator[list]:
     """Consecutive lists of whole texts or byte strings that hold about ``n_bytes`` each."""
     ends = np.cumsum(pc.binary_length(values).to_numpy().astype(np.int64) + _BYTES_PER_ROW)
