@@ -1,28 +1,35 @@
 """The command line for the jobs that are run continuously or on a schedule."""
 
 import argparse
+import csv
+import json
 import logging
 import os
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from logweir.functions.indices import DEFAULT_PATTERN, DEFAULT_PREFIX
-from logweir.operators import loading, upkeep
+from logweir.operators import governance, loading, upkeep
+from logweir.operators.records import REDELIVERY_HORIZON
 from logweir.operators.render import format_flows
 from logweir.schema import DEFAULT_TOPIC
 from logweir.session import session_builder
-from logweir.sources.broker import DEFAULT_CLIENT_ID, open_broker, publish_lines
-from logweir.sources.store import LogStore, Quarantine
-from logweir.streaming import ingest
+from logweir.sources.broker import DEFAULT_CLIENT_ID, Broker, open_broker, publish_lines
+from logweir.sources.positions import Positions
+from logweir.sources.store import LogStore, Quarantine, write_logs
+from logweir.streaming import group, ingest, relay
 from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts
 from logweir.streaming.runner import FLUSH_INTERVAL
 from logweir.streaming.sessions import DeniedSessions
 from logweir.streaming.totals import HeavyDestinations, HourlyTotals, SenderStatus
 
-# Arguments show in process lists and job histories, so the password is not one of them.
+# Arguments show in process lists and job histories, so no secret is one of them.
 PASSWORD_VARIABLE = "LOGWEIR_SEARCH_PASSWORD"
+SECRET_VARIABLE = "LOGWEIR_PSEUDONYM_SECRET"
 MONITORS = {
     "bursts": BurstAlerts,
     "floods": FloodAlerts,
@@ -33,8 +40,6 @@ MONITORS = {
     "destinations": HeavyDestinations,
 }
 
-_REPORT_ROWS = 1000
-
 Arguments = argparse.Namespace
 
 
@@ -43,14 +48,18 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("logweir").setLevel(logging.INFO)
-    arguments.run(spark or session_builder(f"logweir {arguments.command}").getOrCreate(), arguments)
+    try:
+        arguments.run(spark or session_builder(f"logweir {arguments.command}").getOrCreate(), arguments)
+    except upkeep.DataRemainsError as error:
+        print(*(f"still on disk: {folder}" for folder in error.folders), sep="\n")
+        raise SystemExit(f"incomplete: {error}") from error
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Parse lines from a broker and append them to a store of daily indices."""
     ingest.ingest_stream(
         spark,
-        args.source,
+        _source(args),
         args.store,
         args.progress,
         args.prefix,
@@ -58,6 +67,9 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
         submit_time=args.since,
         quarantine=Quarantine(spark, args.quarantine) if args.quarantine else None,
         refine=ingest.governed(spark.read.parquet(args.senders)) if args.senders else None,
+        all_formats=args.all_formats,
+        year=args.year,
+        horizon=args.horizon_days,
         interval=_interval(args),
     )
 
@@ -66,7 +78,7 @@ def _ingest_to_search(spark: SparkSession, args: Arguments) -> None:
     """Parse lines from a broker and deliver them to a search cluster."""
     ingest.ingest_to_search_cluster(
         spark,
-        args.source,
+        _source(args),
         args.hosts,
         args.user,
         os.environ.get(PASSWORD_VARIABLE, ""),
@@ -74,21 +86,35 @@ def _ingest_to_search(spark: SparkSession, args: Arguments) -> None:
         args.prefix,
         topic=args.topic,
         submit_time=args.since,
+        quarantine=Quarantine(spark, args.quarantine) if args.quarantine else None,
+        horizon=args.horizon_days,
         interval=_interval(args),
     )
 
 
 def _ingest_batch(spark: SparkSession, args: Arguments) -> None:
     """Store the records from a consumer group's positions on, and move the positions."""
-    records = open_broker(args.source).read(spark, args.topic)
-    store, positions = LogStore(spark, args.store), loading.Positions(spark, args.positions)
-    loading.ingest_batch(records, store, positions, args.group, args.prefix).show(_REPORT_ROWS)
+    store, positions = LogStore(spark, args.store), Positions(spark, args.positions)
+    _print_rows(loading.ingest_batch(_source(args), store, positions, args.group, args.prefix, args.topic))
+
+
+def _ingest_in_group(spark: SparkSession, args: Arguments) -> None:
+    """Ingest some partitions as one job of a consumer group, or take them over from another."""
+    group.ingest_in_group(
+        spark,
+        *(args.source, args.store, args.positions, args.progress, args.group, args.job, args.partitions),
+        options=args.connector_options,
+        batch_records=args.batch_records,
+        prefix=args.prefix,
+        topic=args.topic,
+        interval=_interval(args),
+    )
 
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of alerts or totals current."""
-    broker = open_broker(args.source)
-    monitor = MONITORS[args.kind](spark, args.folder, redelivers=broker.redelivers)
+    broker = _source(args)
+    monitor = MONITORS[args.kind](spark, args.folder, redelivers=broker.redelivers, horizon=args.horizon_days)
     monitor.run(broker.stream(spark, args.topic), _interval(args))
 
 
@@ -100,13 +126,30 @@ def _backfill(spark: SparkSession, args: Arguments) -> None:
 def _publish(spark: SparkSession, args: Arguments) -> None:
     """Publish a Parquet table of connection records as syslog lines."""
     lines = format_flows(spark.read.parquet(args.flows))
-    publish_lines(lines, args.target, args.topic, args.client_id, headers=["flow_id"])
+    publish_lines(lines, open_broker(args.target, args.connector_options), args.topic, args.client_id, ["flow_id"])
+
+
+def _publish_stream(spark: SparkSession, args: Arguments) -> None:
+    """Publish connection records as syslog lines while their files arrive in a folder."""
+    target = open_broker(args.target, args.connector_options)
+    relay.publish_continuously(
+        spark, args.flows, target, args.progress, args.topic, args.client_id, interval=_interval(args)
+    )
+
+
+def _pseudonymize(spark: SparkSession, args: Arguments) -> None:
+    """Write a copy of a store with pseudonyms for people and addresses."""
+    secret = os.environ.get(SECRET_VARIABLE, "").encode()
+    write_logs(governance.pseudonymize(LogStore(spark, args.store).read(), secret, args.keys), args.copy)
 
 
 def _expire(spark: SparkSession, args: Arguments) -> None:
     """Report the indices that are past their retention; with --delete, expire them."""
     store = LogStore(spark, args.store)
-    report = upkeep.apply_retention(store, args.today, args.days, args.pattern, not args.delete)
+    if args.policies:
+        report = upkeep.apply_policies(store, spark.read.parquet(args.policies), args.today, not args.delete)
+    else:
+        report = upkeep.apply_retention(store, args.today, args.days, args.pattern, not args.delete)
     _print_outcome(report.filter("expired"), store)
 
 
@@ -123,14 +166,25 @@ def _erase(spark: SparkSession, args: Arguments) -> None:
     _print_outcome(upkeep.erase_subjects(store, requests), store)
 
 
+def _print_rows(report: DataFrame) -> None:
+    """Every row of a report, separated by tabs."""
+    writer = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    writer.writerow(report.columns)
+    writer.writerows(report.orderBy(*report.columns).toLocalIterator())
+
+
 def _print_outcome(report: DataFrame, store: LogStore) -> None:
-    report.orderBy("index_name").show(_REPORT_ROWS, truncate=False)
+    _print_rows(report)
     for folder in store.retired_folders():
         print(f"retired, safe to delete: {folder}")
     for folder in store.unfinished_folders():
         print(f"unfinished, safe to delete unless a job is writing it: {folder}")
 
 
+def _source(args: Arguments) -> Broker:
+    return open_broker(args.source, args.connector_options, args.group, args.partitions, args.batch_records)
+
+
 def _interval(args: Arguments) -> timedelta | None:
     return None if args.once else FLUSH_INTERVAL
 
@@ -139,6 +193,14 @@ def _moment(text: str) -> datetime:
     return datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
 
 
+def _horizon(days: str) -> timedelta | None:
+    return None if days == "forever" else timedelta(days=float(days))
+
+
+def _json_file(path: str) -> dict:
+    return json.loads(Path(path).read_text())
+
+
 def _parser() -> argparse.ArgumentParser:
     broker_help = "Kafka servers as host:port,host:port or a folder of records"
     options = {
@@ -147,7 +209,21 @@ def _parser() -> argparse.ArgumentParser:
         "store": {"required": True, "help": "folder of the store"},
         "progress": {"required": True, "help": "folder from which a restart resumes"},
         "positions": {"required": True, "help": "folder of the consumer groups' positions"},
-        "group": {"required": True, "help": "name of the consumer group"},
+        "group": {"default": DEFAULT_CLIENT_ID, "help": "name of the consumer group"},
+        "job": {"required": True, "help": "name of this job within its group"},
+        "partitions": {"type": int, "nargs": "+", "help": "read only these partitions"},
+        "batch-records": {"type": int, "help": "records per batch; the rest wait for the next"},
+        "connector-options": {"type": _json_file, "help": "JSON file of Kafka options, such as security settings"},
+        "horizon-days": {
+            "type": _horizon,
+            "default": REDELIVERY_HORIZON,
+            "help": "how long redeliveries are recognised, or 'forever'",
+        },
+        "all-formats": {"action": "store_true", "help": "also read RFC 5424 and 3164 lines, JSON and bracket items"},
+        "year": {"type": int, "help": "of RFC 3164 lines; by default that of their arrival"},
+        "copy": {"required": True, "help": f"folder of the new store; the secret is read from {SECRET_VARIABLE}"},
+        "keys": {"nargs": "+", "default": governance.PERSONAL_KEYS, "help": "the personal properties"},
+        "policies": {"help": "Parquet table of lifecycle policies, in place of --days and --pattern"},
         "folder": {"required": True},
         "flows": {"required": True, "help": "Parquet table of connection records"},
         "requests": {"required": True, "help": "Parquet table with user_name and request_kind"},
@@ -159,7 +235,7 @@ def _parser() -> argparse.ArgumentParser:
         "topic": {"default": DEFAULT_TOPIC},
         "client-id": {"default": DEFAULT_CLIENT_ID},
         "since": {"type": _moment, "help": "'now' or an ISO time: a new job skips what is older"},
-        "quarantine": {"help": "folder for invalid lines"},
+        "quarantine": {"help": "folder for invalid lines or refused documents"},
         "senders": {"help": "device register: store needed senders only, without personal text"},
         "once": {"action": "store_true", "help": "take what has arrived and stop"},
         "today": {"type": date.fromisoformat, "default": datetime.now(timezone.utc).date()},
@@ -171,17 +247,23 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, run: Callable[[SparkSession, Arguments], None], takes: str) -> None:
         one = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        one.set_defaults(run=run)
+        one.set_defaults(run=run, batch_records=None)
         for option in takes.split():
             one.add_argument(f"--{option}", **options[option])
 
-    command("ingest", _ingest, "source store progress prefix topic since quarantine senders once")
-    command("ingest-to-search", _ingest_to_search, "source hosts user progress prefix topic since once")
-    command("ingest-batch", _ingest_batch, "source store positions group prefix topic")
-    command("monitor", _monitor, "kind source folder topic once")
+    reading = "source topic group partitions connector-options"
+    following = f"{reading} batch-records once"
+    ingesting = f"{following} progress prefix since quarantine horizon-days"
+    command("ingest", _ingest, f"{ingesting} store senders all-formats year")
+    command("ingest-to-search", _ingest_to_search, f"{ingesting} hosts user")
+    command("ingest-batch", _ingest_batch, f"{reading} store positions prefix")
+    command("ingest-in-group", _ingest_in_group, f"{following} job store positions progress prefix")
+    command("monitor", _monitor, f"{following} kind folder horizon-days")
     command("backfill", _backfill, "folder store prefix")
-    command("publish", _publish, "flows target topic client-id")
-    command("expire", _expire, "store today days pattern delete")
+    command("publish", _publish, "flows target topic client-id connector-options")
+    command("publish-stream", _publish_stream, "flows target progress topic client-id connector-options once")
+    command("pseudonymize", _pseudonymize, "store copy keys")
+    command("expire", _expire, "store today days pattern policies delete")
     command("compact", _compact, "store today")
     command("erase", _erase, "store requests")
     return parser

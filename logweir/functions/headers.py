@@ -2,7 +2,7 @@
 
 plain
     ``10.0.0.1|<13>1 2024-01-02T03:04:05Z host app proc msgid - payload``: the subset of RFC 5424
-    with simple names, whole UTC seconds and no structured data. The main ingest takes only this.
+    with simple names, whole UTC seconds and no structured data. The ingest takes this by default.
 full
     All of RFC 5424.
 old
@@ -115,7 +115,7 @@ def read_full_form(line: Column) -> Column:
     return let(F.regexp_extract(line, FULL_HEADER, 0), parts)
 
 
-def read_old_form(line: Column, year: int, zone: str = "UTC") -> Column:
+def read_old_form(line: Column, year: int | Column, zone: str = "UTC") -> Column:
     """The parts of an RFC 3164 line, which names neither year nor zone; null for any other line."""
 
     def parts(header: Column) -> Column:
@@ -124,7 +124,7 @@ def read_old_form(line: Column, year: int, zone: str = "UTC") -> Column:
 
         zero_padded = F.replace(group(2), F.lit("  "), F.lit(" 0"))
         event_time = F.try_to_timestamp(
-            F.concat(F.lit(f"{year:04d} "), zero_padded, F.lit(f" {zone}")),
+            F.concat(F.lpad(F.lit(year).cast("string"), 4, "0"), F.lit(" "), zero_padded, F.lit(f" {zone}")),
             F.lit("yyyy MMM dd HH:mm:ss VV"),
         )
         fields = {
@@ -141,6 +141,11 @@ def read_old_form(line: Column, year: int, zone: str = "UTC") -> Column:
     return let(F.regexp_extract(line, OLD_HEADER, 0), parts)
 
 
+def read_any_form(line: Column, year: int | Column, zone: str = "UTC") -> Column:
+    """The parts of a line by the first form that fits: plain, full or old; null if none does."""
+    return F.coalesce(read_plain_form(line), read_full_form(line), read_old_form(line, year, zone))
+
+
 def valid_payload(line: Column) -> Column:
     """The payload of a valid plain line; null for any other line."""
 

@@ -1,5 +1,6 @@
 """Learning from analysts' verdicts which firewall entries belong to attacks."""
 
+import json
 import logging
 from datetime import datetime
 from typing import NamedTuple
@@ -16,6 +17,7 @@ from logweir.functions.properties import is_finite, numeric_prop, prop
 from logweir.functions.times import DAY, HOUR, MINUTE, floor_time, instant
 from logweir.operators.firewall import requests
 from logweir.operators.skew import join_per_key
+from logweir.sources.files import Files
 from logweir.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -115,9 +117,10 @@ def evaluate(scores: DataFrame, labels: DataFrame) -> Quality:
 def classify_hostile_traffic(
     entries: DataFrame, labels: DataFrame, split: datetime, model_path: str
 ) -> tuple[DataFrame, Quality]:
-    """Train on the traffic before ``split``, score the rest, and log how its verdicts agree.
+    """Train on the traffic before ``split``, score the rest, and measure how its verdicts agree.
 
-    Until there is a first verdict to learn from, nothing counts as hostile.
+    That quality is returned, and saved with the model as ``quality.json``. Until there is a first
+    verdict to learn from, nothing counts as hostile.
     """
     features = materialize(traffic_features(entries))
     earlier = F.col("event_time") < instant(split)
@@ -128,6 +131,8 @@ def classify_hostile_traffic(
         scores = _scores(features.filter(~earlier), F.lit(0.0))
     quality = evaluate(scores, labels)
     log.info("on the verdicts from %s on: %s", split, quality)
+    report = json.dumps({"since": split.isoformat(), **quality._asdict()})
+    Files(entries.sparkSession, model_path).publish_text(f"{model_path}/quality.json", report)
     return scores, quality
 
 

@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import once
+from logweir.functions.json_members import json_members
+from logweir.functions.pairs import BRACKET_ITEM
 from logweir.operators.formats import with_payload
 from logweir.operators.skew import join_per_key
 from logweir.workspace import materialize
 
 SLOT = "<*>"
 
-# Payloads that are JSON or start with a bracket item are structured already.
-_STRUCTURED = r"^\s*+[\[{]"
 # Anything of the shape key=value, also with values that do not become properties.
 _ASSIGNMENT = r'(?<!\S)[^\s=]++=(?:"[^"]*+"|\S)*+'
 # A word with a digit, an @ or a slash, without the punctuation at its end.
@@ -29,13 +29,16 @@ _SLOT_RUN = r"<\*>(?:[^\p{L}*]++\*>)++"
 def with_wording(entries: DataFrame) -> DataFrame:
     """The entries with free text, with their ``payload`` and its ``wording``.
 
-    The wording is the payload without its pairs, and with values replaced by slots.
+    Messages may be in any line form. A payload that is a JSON object or array has no free text. Of
+    any other, the wording is what its pairs and bracket items leave, with values replaced by slots.
     """
-    text = F.regexp_replace("payload", _ASSIGNMENT, "")
+    text = F.regexp_replace(F.regexp_replace("payload", BRACKET_ITEM, ""), _ASSIGNMENT, "")
     wording = _tidied(F.regexp_replace(text, _VALUE, SLOT))
+    as_member = F.get(json_members(F.concat(F.lit('{"payload":'), "payload", F.lit("}"))), 0)
+    is_json = F.col("payload").rlike(r"^\s*+[\[{]") & as_member["kind"].eqNullSafe("nested")
     return (
         with_payload(entries)
-        .filter(~F.col("payload").rlike(_STRUCTURED))
+        .filter(~is_json)
         .withColumn("wording", once(wording))
         .filter(F.col("wording").rlike(r"\p{L}"))
     )

@@ -15,11 +15,14 @@ from logweir.functions.pairs import (
     pair_items,
     structured_data_items,
 )
-from logweir.operators.parse import entry_columns, other_columns, valid_lines
+from logweir.functions.times import utc_day
+from logweir.operators.parse import decode_value, entry_columns, other_columns, record_lines, reject_lines, valid_lines
 
 REJECTED = "rejected"
 
 _JSON_VALUE_KINDS = ("string", "number", "boolean", "nested")
+# Where only the payload of an old line is wanted, any year will do that has a 29 February.
+_LEAP_YEAR = 2000
 
 
 def split_rfc5424_full(lines: DataFrame) -> DataFrame:
@@ -44,16 +47,26 @@ def parse_any_form(lines: DataFrame, year: int, zone: str = "UTC") -> DataFrame:
 
     A line that fits none is ``rejected``; it keeps its ``message`` and has nothing else.
     """
-    line = F.col("line_text")
-    first_fit = F.coalesce(
-        headers.read_plain_form(line),
-        headers.read_full_form(line),
-        headers.read_old_form(line, year, zone),
-    )
-    parts = _split(lines, first_fit).fillna({"line_form": REJECTED})
+    parts = _split(lines, headers.read_any_form(F.col("line_text"), year, zone)).fillna({"line_form": REJECTED})
     return _entries(parts, [*other_columns(lines), "line_form"])
 
 
+def parse_all_formats(records: DataFrame, year: int | None = None, zone: str = "UTC") -> DataFrame:
+    """An entry with its ``line_form`` for each broker record in any form, with properties of every syntax.
+
+    Later ones win: structured data, pairs, then the members of a JSON payload or else its bracket
+    items. Unless a ``year`` is given, an old line is from the year in which the broker got it.
+    """
+    lines = record_lines(records)
+    parts = _split(lines, _read_record(year, zone)).filter(F.isnotnull("line_form"))
+    return _entries(parts, [*other_columns(lines), "line_form"], payload_items(F.col("payload")))
+
+
+def reject_all_formats(records: DataFrame, year: int | None = None, zone: str = "UTC") -> DataFrame:
+    """Exactly the records that ``parse_all_formats`` drops, with their bytes and why they are no plain line."""
+    return reject_lines(decode_value(records).filter(_read_record(year, zone).isNull()))
+
+
 def parse_bracket_payload(entries: DataFrame) -> DataFrame:
     """Add the ``[key Value]`` items of each entry's payload; they win over pairs of the same key."""
     return _add_items(entries, bracket_items(F.col("payload")))
@@ -69,9 +82,16 @@ def json_items(payload: Column) -> Column:
     return member_items(json_members(payload), _JSON_VALUE_KINDS)
 
 
-def with_payload(entries: DataFrame) -> DataFrame:
-    """Add the ``payload`` of each entry's message; null where that is no valid plain line."""
-    return entries.withColumn("payload", once(headers.valid_payload(F.col("message"))))
+def payload_items(payload: Column) -> Column:
+    """The members of a payload that is a JSON object, else its bracket items; each key once."""
+    return F.coalesce(json_items(payload), keep_last(bracket_items(payload)))
+
+
+def with_payload(entries: DataFrame, any_form: bool = True) -> DataFrame:
+    """Add the ``payload`` of each entry's message; null where that fits no form, or is to be plain and is not."""
+    message = F.col("message")
+    payload = headers.read_any_form(message, _LEAP_YEAR)["payload"] if any_form else headers.valid_payload(message)
+    return entries.withColumn("payload", once(payload))
 
 
 def list_structured_properties(lines: DataFrame) -> DataFrame:
@@ -114,8 +134,14 @@ def _split(lines: DataFrame, parts: Column) -> DataFrame:
     return lines.withColumn("parts", once(parts)).select(*lines.columns, "parts.*")
 
 
-def _entries(parts: DataFrame, keep: Sequence[str]) -> DataFrame:
-    items = F.concat(structured_data_items(F.col("structured_data")), pair_items(F.col("payload")))
+def _read_record(year: int | None, zone: str) -> Column:
+    line, day = F.col("line_text"), utc_day(F.col("broker_time"))
+    is_from_last_year = (F.month(day) == 1) & F.substring_index(line, " ", 1).endswith(">Dec")
+    return headers.read_any_form(line, year or F.year(day) - is_from_last_year.cast("int"), zone)
+
+
+def _entries(parts: DataFrame, keep: Sequence[str], *more_items: Column) -> DataFrame:
+    items = F.concat(structured_data_items(F.col("structured_data")), pair_items(F.col("payload")), *more_items)
     filled = parts.fillna("", ["structured_data", "payload"])
     return filled.select(*keep, *entry_columns(build_properties(items)))
 

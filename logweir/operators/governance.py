@@ -2,21 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.headers import valid_payload
 from logweir.functions.indices import matches_pattern
-from logweir.functions.pairs import strip_pairs
+from logweir.functions.pairs import property_value, strip_pairs
 from logweir.functions.priority import ROUTINE
 from logweir.functions.properties import present, prop
+from logweir.functions.pseudonyms import pseudonym
 from logweir.functions.tokens import tokens
-from logweir.workspace import broadcast_if_small
+from logweir.operators.skew import join_per_key
+from logweir.workspace import broadcast_if_small, fits_broadcast, materialize
 
 # The message is personal too, since it repeats everything else.
 PERSONAL_FIELDS = ("source_ip", "host_name", "message")
 PERSONAL_KEYS = ("user", "srcip", "dstip", "ip")
 
+# The Bloom filter of requested names has at most this many 64-bit words, which bounds its broadcast.
+_FILTER_WORDS = 1 << 20
+
 
 def filter_senders(entries: DataFrame, senders: DataFrame, keep: bool = True) -> DataFrame:
     """Keep only the senders that the register marks as needed, or remove those marked as not.
@@ -43,6 +48,23 @@ def restricted_view(
     return view.withColumn("n_hidden", F.col("n_hidden") - n_properties).drop(*fields)
 
 
+def pseudonymize(entries: DataFrame, secret: bytes, keys: Sequence[str] = PERSONAL_KEYS) -> DataFrame:
+    """Replace sender, host and the properties with these keys, in any case, by pseudonyms; null the message.
+
+    Equal values get equal pseudonyms in every field and run, whatever their case, so they can still
+    be counted and followed. Replaced properties keep their keys and become strings.
+    """
+    personal = [key.lower() for key in keys]
+
+    def disguised(key: Column, value: Column) -> Column:
+        return F.when(F.lower(key).isin(personal), property_value(pseudonym(value["text"], secret))).otherwise(value)
+
+    fields = {name: pseudonym(F.col(name), secret) for name in ("source_ip", "host_name")}
+    return minimize_message(entries, "drop").withColumns(
+        {**fields, "properties": F.transform_values("properties", disguised)}
+    )
+
+
 def minimize_message(entries: DataFrame, mode: str = "residue") -> DataFrame:
     """Shrink the raw line, which doubles an entry's size.
 
@@ -128,12 +150,29 @@ def entries_about(entries: DataFrame, requests: DataFrame) -> DataFrame:
 
     An entry concerns a name that is its ``user`` property or a whole token of its message, in any
     case. The words are looked up among the names, so the cost does not grow with the requests.
+    Where the names are too many to broadcast, a Bloom filter keeps other words out of the shuffle.
     """
-    subjects = _with_subject(requests).select("subject").filter(F.col("subject") != "").distinct()
-    words = tokens(F.coalesce("message", F.lit("")))
-    mentions = F.array_distinct(F.array_append(words, F.lower(prop("user"))))
-    return entries.withColumn("subject", F.explode(mentions)).join(
-        broadcast_if_small(subjects), "subject", "left_semi"
+    subjects = materialize(_with_subject(requests).select("subject").filter(F.col("subject") != "").distinct())
+    words = F.array_append(tokens(F.coalesce("message", F.lit(""))), F.lower(prop("user")))
+    mentions = entries.withColumn("subject", F.explode(F.array_distinct(words)))
+    if fits_broadcast(subjects):
+        return mentions.join(F.broadcast(subjects), "subject", "left_semi")
+    return join_per_key(possibly_among(mentions, subjects), subjects, ["subject"], "doc_id", "left_semi")
+
+
+def possibly_among(mentions: DataFrame, subjects: DataFrame) -> DataFrame:
+    """All rows whose ``subject`` is listed, and few others: a name sets three bits in one word of a Bloom filter."""
+    digest = F.xxhash64("subject")
+    word_no = F.pmod(digest, F.lit(_FILTER_WORDS))
+    places = (F.shiftright(digest, skipped).bitwiseAND(63).cast("int") for skipped in (32, 40, 48))
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    bloom = subjects.groupBy(word_no.alias("word_no")).agg(F.bit_or(bits).alias("word"))
+    return (
+        mentions.withColumn("word_no", word_no)
+        .join(F.broadcast(bloom), "word_no")
+        .filter(F.col("word").bitwiseAND(bits) == bits)
+        .select(*mentions.columns)
     )
 
 

@@ -13,7 +13,7 @@ from logweir.functions.properties import is_allowed, numeric_prop, prop
 from logweir.operators import skew
 from logweir.operators.components import connected_components
 from logweir.operators.firewall import requests
-from logweir.workspace import Steps, cached, save_table
+from logweir.workspace import Steps, cached, new_folder, save_table
 
 # Secure shell and remote desktop.
 REMOTE_PORTS = (22, 3389)
@@ -39,34 +39,30 @@ def intrusion_spread(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS) ->
     """The earliest time at which an intruder could have been on each address.
 
     An alarm exposes its address, and a remote session from an exposed address exposes its target.
-    Each step follows only the sessions of addresses whose time improved in the step before.
+    The sessions are salted and partitioned once. Each hop follows only those of the *frontier*, the
+    addresses whose time improved in the hop before, and writes nothing but the next frontier.
     """
-    timed = entries.filter(F.isnotnull("event_time"))
-    sessions = save_table(remote_sessions(timed, ports))
-    steps = Steps(entries.sparkSession)
-    exposed = steps.save(
-        timed.filter((prop("type") == "intrusion") & prop("srcip").isNotNull())
-        .groupBy(prop("srcip").alias("address"))
-        .agg(F.min("event_time").alias("exposed_at"))
-        .withColumns({"has_alarm": F.lit(True), "improved": F.lit(True)})
-    )
-    while not (frontier := exposed.filter("improved")).isEmpty():
-        onward = (F.col("src_ip") == F.col("address")) & (F.col("event_time") >= F.col("exposed_at"))
-        reached = sessions.join(frontier, onward).select(
-            F.col("dst_ip").alias("address"), F.col("event_time").alias("reached_at")
-        )
-        earliest = F.least(F.min("exposed_at"), F.min("reached_at"))
-        exposed = steps.save(
-            exposed.unionByName(reached, allowMissingColumns=True)
-            .groupBy("address")
-            .agg(
-                earliest.alias("earliest"),
-                (F.count_if("has_alarm") > 0).alias("has_alarm"),
-                (~earliest.eqNullSafe(F.min("exposed_at"))).alias("improved"),
-            )
-            .withColumnRenamed("earliest", "exposed_at")
-        )
-    return exposed.drop("improved")
+    spark, timed = entries.sparkSession, entries.filter(F.isnotnull("event_time"))
+    sessions = save_table(remote_sessions(timed, ports).distinct().withColumnRenamed("src_ip", "address"))
+    salts, folder = skew.Salts(sessions, ["address"]), new_folder(spark, "exposures")
+
+    def saved(exposures: DataFrame, hop: int) -> DataFrame:
+        rows = exposures.withColumn("hop", F.lit(hop))
+        rows.write.mode("append").parquet(folder)
+        return spark.read.schema(rows.schema).parquet(folder)
+
+    earliest = F.min("event_time").alias("exposed_at")
+    alarms = timed.filter((prop("type") == "intrusion") & prop("srcip").isNotNull())
+    exposed, hop = saved(alarms.groupBy(prop("srcip").alias("address")).agg(earliest), 0), 0
+    with cached(_partitioned(salts.one(sessions, "dst_ip", "event_time"), sessions, "address")) as placed:
+        while not (frontier := exposed.filter(F.col("hop") == hop)).isEmpty():
+            onward = placed.join(salts.every(frontier), ["address", "salt"]).filter("event_time >= exposed_at")
+            reached = onward.groupBy(F.col("dst_ip").alias("address")).agg(earliest)
+            known = exposed.toDF("known", "known_since", "hop")
+            is_no_news = (F.col("known") == F.col("address")) & (F.col("known_since") <= F.col("exposed_at"))
+            hop += 1
+            exposed = saved(reached.join(known, is_no_news, "left_anti"), hop)
+    return exposed.groupBy("address").agg(F.min("exposed_at").alias("exposed_at"), (F.min("hop") == 0).alias("has_alarm"))
 
 
 def dependency_rank(entries: DataFrame, iterations: int = 20) -> DataFrame:
@@ -119,19 +115,12 @@ def _multiplied(matrix: DataFrame, vector: DataFrame, times: int) -> DataFrame:
     The matrix is partitioned once, so that only the vector is shuffled. The weights of a busy node
     are split by a salt, and its value is sent to each part.
     """
-    sizes = save_table(matrix.groupBy("node").agg(F.ceil(F.count("*") / skew.ROWS_PER_SALT).alias("n_salts")))
-    salted = (
-        matrix.join(sizes, "node")
-        .select(*matrix.columns, (F.pmod(F.xxhash64("target"), "n_salts") + 1).alias("salt"))
-        .join(sizes.withColumnRenamed("node", "target"), "target")
-    )
-    vector, steps = vector.join(sizes, "node"), Steps(matrix.sparkSession)
-    with cached(salted.repartition(max(matrix.rdd.getNumPartitions(), 1), "node", "salt")) as placed:
+    salts, steps = skew.Salts(matrix, ["node"]), Steps(matrix.sparkSession)
+    with cached(_partitioned(salts.one(matrix, "target"), matrix, "node")) as placed:
         for done in range(1, times + 1):
-            sent = vector.select("node", "value", F.explode(F.sequence(F.lit(1), "n_salts")).alias("salt"))
             vector = (
-                placed.join(sent, ["node", "salt"])
-                .groupBy(F.col("target").alias("node"), "n_salts")
+                placed.join(salts.every(vector), ["node", "salt"])
+                .groupBy(F.col("target").alias("node"))
                 .agg(F.sum(F.col("weight") * F.col("value")).alias("value"))
             )
             if done % _PRODUCTS_PER_SAVE == 0 or done == times:
@@ -139,6 +128,11 @@ def _multiplied(matrix: DataFrame, vector: DataFrame, times: int) -> DataFrame:
     return vector
 
 
+def _partitioned(salted: DataFrame, like: DataFrame, key: str) -> DataFrame:
+    """Salted rows by key and salt, in as many partitions as the table that they come from."""
+    return salted.repartition(max(like.rdd.getNumPartitions(), 1), key, "salt")
+
+
 def _node(address: str) -> Column:
     return F.concat(F.lit("address "), address)
 

@@ -8,50 +8,44 @@ from logweir.functions.indices import DEFAULT_PREFIX
 from logweir.operators.documents import from_documents
 from logweir.operators.formats import REJECTED, parse_any_form
 from logweir.operators.parse import inspect_lines, parse_logs, parse_records, valid_lines
-from logweir.operators.records import PARTITION, drop_redelivered, from_offsets
-from logweir.schema import COMMIT_SCHEMA, ENTRY_FIELDS, RECORD_KEY
+from logweir.operators.records import PARTITION, at_or_after, drop_redelivered
+from logweir.schema import DEFAULT_TOPIC, ENTRY_FIELDS, RECORD_KEY
+from logweir.sources.broker import Broker
+from logweir.sources.positions import Positions
 from logweir.sources.store import LogStore, Quarantine, route_daily
-from logweir.sources.table import ParquetTable
 from logweir.workspace import broadcast_if_small, materialize
 
 # A line that is missing very often is multiplied in pieces of this size, by several tasks.
 _COPIES_PER_PIECE = 10_000
 
 
-class Positions(ParquetTable):
-    """The current position of each consumer group in each partition."""
-
-    def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, "group_name", COMMIT_SCHEMA)
-
-    def commit(self, group: str, reached: DataFrame) -> None:
-        """Set the group's ``next_offset`` in the given partitions; all other positions stay."""
-        commits = reached.select(
-            F.lit(group).alias("group_name"),
-            *PARTITION,
-            "next_offset",
-            F.current_timestamp().alias("commit_time"),
-        )
-        self.rewrite([group], lambda old: old.join(commits, PARTITION, "left_anti").unionByName(commits))
-
-
 def ingest_batch(
-    records: DataFrame,
+    broker: Broker,
     store: LogStore,
     positions: Positions,
     group: str,
     prefix: str = DEFAULT_PREFIX,
+    topic: str = DEFAULT_TOPIC,
 ) -> DataFrame:
-    """Store the records from a group's positions on, then move the positions past them.
+    """Seek to a group's positions, store the records from there on, then move the positions past them.
 
-    If the job stops between the two steps, the next run reads the same records again and skips
+    If the job stops between the last two steps, the next run reads the same records again and skips
     those that are already stored. The result gives ``n_read`` for each partition that had any.
     """
-    columns = [*RECORD_KEY, "broker_time", "record_value"]
-    unread = from_offsets(records, positions.read([group]), "next_offset").select(*columns)
-    # Records keep arriving; both steps have to see the same ones.
-    fetched = materialize(route_daily(drop_redelivered(unread), prefix, "broker_time"))
-    progress = broadcast_if_small(
+    reached = store_unseen(broker.read(store.spark, topic, positions.offsets(group, topic)), store, prefix, group)
+    positions.commit(group, reached, f"{group} batch")
+    return reached.select(*PARTITION, "n_read")
+
+
+def store_unseen(records: DataFrame, store: LogStore, prefix: str, stored_by: str) -> DataFrame:
+    """Add the entries that the store lacks of one topic's records; gives ``n_read`` and ``next_offset`` per partition.
+
+    Of the store, only the keys from each partition's first offset on are read, in the affected indices.
+    """
+    # Records keep arriving; storing and committing have to see the same ones.
+    fetched = drop_redelivered(records.select(*RECORD_KEY, "broker_time", "record_value"))
+    fetched = materialize(route_daily(fetched, prefix, "broker_time"))
+    reached = materialize(
         fetched.groupBy(*PARTITION).agg(
             F.count("*").alias("n_read"),
             F.min("offset_no").alias("first_offset"),
@@ -59,10 +53,11 @@ def ingest_batch(
         )
     )
     store.ensure_columns(fetched.select(*RECORD_KEY).schema)
-    stored = from_offsets(store.read(store.partitions_of(fetched)), progress, "first_offset")
-    store.load(parse_records(fetched.join(stored, list(RECORD_KEY), "left_anti")))
-    positions.commit(group, progress)
-    return progress.select(*PARTITION, "n_read")
+    firsts = dict(reached.select("partition_no", "first_offset").collect())
+    stored = store.read(store.partitions_of(fetched)).filter(F.col("partition_no").isin(*firsts) & at_or_after(firsts))
+    unseen = fetched.join(stored, list(RECORD_KEY), "left_anti")
+    store.load(parse_records(unseen).withColumn("stored_by", F.lit(stored_by)))
+    return reached
 
 
 def merge_lines(lines: DataFrame, store: LogStore, prefix: str = DEFAULT_PREFIX) -> DataFrame:

@@ -4,7 +4,9 @@ Every operator takes a batch or streaming DataFrame with a ``line_text`` column
 other columns through. None of them shuffles or leaves the JVM.
 """
 
+import operator
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,9 +25,14 @@ def decode_value(records: DataFrame) -> DataFrame:
     return records.withColumn("line_text", F.make_valid_utf8(F.col("record_value").cast("string")))
 
 
-def containing(records: DataFrame, text: str) -> DataFrame:
-    """The records whose raw bytes hold a text: a cheap way to parse only lines that can matter."""
-    return records.filter(F.col("record_value").cast("string").contains(text))
+def record_lines(records: DataFrame) -> DataFrame:
+    """The records with their ``line_text`` in place of their raw bytes."""
+    return decode_value(records).drop(*_TRANSPORT_COLUMNS)
+
+
+def containing(records: DataFrame, *texts: str) -> DataFrame:
+    """The records whose raw bytes hold one of the texts: a cheap way to parse only lines that can matter."""
+    return records.filter(reduce(operator.or_, map(F.col("record_value").cast("string").contains, texts)))
 
 
 def drop_blank(lines: DataFrame) -> DataFrame:
@@ -92,7 +99,7 @@ def parse_logs(
 
 def parse_records(records: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
     """One entry for each delivery of a valid line, without the record's raw bytes."""
-    return parse_logs(decode_value(records).drop(*_TRANSPORT_COLUMNS), keys=keys)
+    return parse_logs(record_lines(records), keys=keys)
 
 
 def reject_lines(lines: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
 """Broker records by their offsets: redeliveries, starting points, consumer lag and gaps."""
 
+from collections.abc import Mapping, Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.functions.times import WEEK, instant, interval_text
-from logweir.operators.skew import thin_repeats
 from logweir.schema import RECORD_KEY
 from logweir.workspace import broadcast_if_small
 
@@ -18,24 +18,36 @@ REDELIVERY_HORIZON = WEEK
 _BLOCK_BITS = 14
 
 
-def drop_redelivered(records: DataFrame, horizon: timedelta = REDELIVERY_HORIZON) -> DataFrame:
+def drop_redelivered(records: DataFrame, horizon: timedelta | None = REDELIVERY_HORIZON) -> DataFrame:
     """Each record once. Equal lines at different offsets all stay.
 
     The rows need the record's key and may be anything derived from the record; the fewer columns
-    they have, the less is shuffled. A stream remembers a key for ``horizon`` after it *arrived*.
-    Going by arrival bounds the state without ever dropping a record for being old.
+    they have, the less is shuffled. ``horizon`` matters only to a stream; see ``drop_repeats``.
     """
-    if not records.isStreaming:
-        return records.distinct()
+    return drop_repeats(records, RECORD_KEY, horizon) if records.isStreaming else records.distinct()
+
+
+def drop_repeats(stream: DataFrame, keys: Sequence[str], horizon: timedelta | None) -> DataFrame:
+    """The first row of each key, which is remembered for ``horizon`` after it *arrived*, or else for good.
+
+    Going by arrival bounds the state without ever dropping a row for being old.
+    """
+    if horizon is None:
+        return stream.dropDuplicates(list(keys))
     return (
-        thin_repeats(records, RECORD_KEY)
-        .withColumn("arrived_at", F.current_timestamp())
+        stream.withColumn("arrived_at", F.current_timestamp())
         .withWatermark("arrived_at", interval_text(horizon))
-        .dropDuplicatesWithinWatermark(list(RECORD_KEY))
+        .dropDuplicatesWithinWatermark(list(keys))
         .drop("arrived_at")
     )
 
 
+def at_or_after(starts: Mapping[int, int]) -> Column:
+    """Whether a record is at or above its partition's start, if that has one; a filter that reaches the scan."""
+    tests = (f"(partition_no <> {partition:d} OR offset_no >= {offset:d})" for partition, offset in starts.items())
+    return F.expr(" AND ".join(tests) or "true")
+
+
 def start_offsets(records: DataFrame, since: datetime) -> DataFrame:
     """Per partition, the smallest offset from ``since`` on, or else the next one to be written."""
     first_since = F.min(F.when(F.col("broker_time") >= instant(since), F.col("offset_no")))

@@ -39,6 +39,11 @@ def format_lines(rows: DataFrame, properties: Mapping[str, Column]) -> DataFrame
 
 def format_flows(flows: DataFrame) -> DataFrame:
     """Each distinct connection record as the line that a firewall would send for it."""
+    return flow_lines(flows.distinct())
+
+
+def flow_lines(flows: DataFrame) -> DataFrame:
+    """``flow_id`` and ``line_text`` of each row of a batch or a stream of connection records."""
     properties = {
         "eventtime": F.unix_millis("event_time"),
         "logid": quoted(F.col("log_id")),
@@ -51,4 +56,4 @@ def format_flows(flows: DataFrame) -> DataFrame:
         "dstPort": F.col("dst_port"),
         "action": quoted(F.col("verdict")),
     }
-    return format_lines(flows.distinct(), properties).select("flow_id", "line_text")
+    return format_lines(flows, properties).select("flow_id", "line_text")

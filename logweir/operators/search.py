@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import once
 from logweir.functions.indices import index_day
+from logweir.functions.pairs import NUMBER
 from logweir.functions.properties import field
 from logweir.functions.times import in_period, instant, utc_day
 from logweir.functions.tokens import phrase_positions, term_count, tokens
@@ -158,7 +159,8 @@ def flatten_properties(entries: DataFrame, columns: Mapping[str, tuple[str, str]
     """Add properties as typed columns, given as ``{column: (key, type)}``.
 
     The types are string, int, bigint and double. A column is null where its property is absent, of
-    the other kind, or no whole number that fits.
+    the other kind, or no whole number that fits. A bigint that is written in plain digits is read
+    from them, and so keeps those that a double would lose.
     """
     names = [name.lower() for name in (*entries.columns, *columns)]
     clashes = sorted(name for name in columns if names.count(name.lower()) > 1)
@@ -179,7 +181,12 @@ def _typed(value: Column, kind: str) -> Column:
         raise ValueError(f"a property is a string, int, bigint or double, not {kind!r}")
     # The cast cuts off fractions, and takes 2**63 for the greatest bigint.
     whole = number.try_cast(kind)
-    return F.when((whole == number) & (number < 2.0**63), whole)
+    whole = F.when((whole == number) & (number < 2.0**63), whole)
+    if kind == "int":
+        return whole
+    digits = F.concat(F.lit("0"), F.substring_index(value["text"], ".", 1))
+    exact = F.when(~value["text"].rlike(r"\.0*+[1-9]"), digits.try_cast(kind))
+    return F.when(number.isNotNull() & value["text"].rlike(NUMBER), exact).otherwise(whole)
 
 
 def _lowered(terms: Sequence[str]) -> list[Column]:

@@ -1,10 +1,8 @@
-"""Joining and deduplicating when a single key may hold a large share of the rows."""
+"""Joining when a single key may hold a large share of the rows."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.workspace import fits_broadcast, materialize
@@ -15,6 +13,35 @@ ROWS_PER_SALT = 100_000
 MAX_SALTED_KEYS = 10_000
 
 
+class Salts:
+    """The hot keys of some rows, each with as many values of ``salt`` as it needs. Other keys have one."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._keys = list(keys)
+        self._n_salts = F.coalesce("n_salts", F.lit(1))
+        self._hot = materialize(
+            rows.groupBy(*keys)
+            .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts"))
+            .filter(F.col("n_salts") > 1)
+            .orderBy(F.desc("n_salts"))
+            .limit(MAX_SALTED_KEYS)
+        )
+        self._has_hot_keys = not self._hot.isEmpty()
+
+    def one(self, rows: DataFrame, *spread_by: str) -> DataFrame:
+        """Give each row one of its key's salts, by columns that vary within a key."""
+        return self._salted(rows, F.pmod(F.xxhash64(*spread_by), self._n_salts))
+
+    def every(self, rows: DataFrame) -> DataFrame:
+        """Repeat each row for every salt of its key."""
+        return self._salted(rows, F.explode(F.sequence(F.lit(0), self._n_salts - 1)))
+
+    def _salted(self, rows: DataFrame, salt: Column) -> DataFrame:
+        if not self._has_hot_keys:
+            return rows.withColumn("salt", F.lit(0))
+        return rows.join(F.broadcast(self._hot), self._keys, "left").withColumn("salt", salt).drop("n_salts")
+
+
 def join_per_key(
     rows: DataFrame,
     per_key: DataFrame,
@@ -36,35 +63,5 @@ def join_per_key(
     per_key = materialize(per_key)
     if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), keys, how)
-    hot = materialize(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("n_salts"))
-        .filter(F.col("n_salts") > 1)
-        .orderBy(F.desc("n_salts"))
-        .limit(MAX_SALTED_KEYS)
-    )
-    n_salts = F.coalesce("n_salts", F.lit(1))
-    one_salt = F.pmod(F.xxhash64(spread_by), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    left, right = (
-        side.join(F.broadcast(hot), keys, "left").withColumn("salt", salt).drop("n_salts")
-        for side, salt in ((rows, one_salt), (per_key, every_salt))
-    )
-    return left.join(right.hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")
-
-
-def thin_repeats(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key within each Arrow batch, ahead of an exact deduplication of a stream.
-
-    A batch ``distinct`` does this by itself before its shuffle. A stream's ``dropDuplicates`` does
-    not, and would send every copy of a hot key to one task.
-    """
-    keys = list(keys)
-
-    def first_of_each_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
-
-    return rows.mapInArrow(first_of_each_key, rows.schema)
+    salts = Salts(rows, keys)
+    return salts.one(rows, spread_by).join(salts.every(per_key).hint("shuffle_hash"), [*keys, "salt"], how).drop("salt")

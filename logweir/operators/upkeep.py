@@ -2,6 +2,10 @@
 
 Each rewrites only the indices that it affects, and takes effect in one step at its end. A job
 that is stopped leaves the store as it was, and one that is repeated finds nothing to do.
+
+The library deletes only what the same process wrote. Replaced folders of earlier runs leave the
+store at once but stay on disk, so retention and erasure, whose point is that data be gone, then end
+in a ``DataRemainsError`` that names them.
 """
 
 from datetime import date
@@ -18,10 +22,9 @@ from logweir.functions.indices import (
     index_prefix,
     matches_pattern,
 )
-from logweir.functions.pairs import bracket_items, keep_last
 from logweir.functions.properties import present
 from logweir.functions.times import utc_day
-from logweir.operators.formats import json_items, with_payload
+from logweir.operators.formats import payload_items, with_payload
 from logweir.operators.governance import entries_about, matching_rules
 from logweir.operators.skew import join_per_key
 from logweir.sources.store import LogStore, by_index
@@ -31,6 +34,14 @@ RETENTION_DAYS = 7
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
+class DataRemainsError(RuntimeError):
+    """Entries have left the store, but ``folders`` that may hold them are still on disk."""
+
+    def __init__(self, folders: list[str]):
+        super().__init__(f"{len(folders)} folders must still be deleted, such as {folders[0]}")
+        self.folders = folders
+
+
 def apply_retention(
     store: LogStore,
     as_of: date,
@@ -156,11 +167,10 @@ def upgrade_properties(store: LogStore) -> DataFrame:
     that it had before and the sorted ``added_keys``.
     """
     stored = store.read()
-    message, payload = F.col("message"), F.col("payload")
-    offered = F.coalesce(json_items(payload), keep_last(bracket_items(payload)))
+    message, offered = F.col("message"), payload_items(F.col("payload"))
     lacking = F.filter(offered, lambda one: F.col("properties")[one["key"]]["text"].isNull())
     gaining = materialize(
-        with_payload(stored.filter(message.contains("{") | message.contains("[")))
+        with_payload(stored.filter(message.contains("{") | message.contains("[")), any_form=False)
         .withColumn("added", once(lacking))
         .filter(F.size("added") > 0)
         .drop("payload")
@@ -177,13 +187,15 @@ def upgrade_properties(store: LogStore) -> DataFrame:
 def erase_subjects(store: LogStore, requests: DataFrame) -> DataFrame:
     """Delete every entry about a requesting person; gives ``n_erased`` per affected index.
 
-    The affected indices are written anew without those entries. The erasure is complete once
-    the store has neither ``retired_folders()`` nor ``unfinished_folders()``.
+    The affected indices are written anew without those entries. It is a ``DataRemainsError``, also in
+    a repeated run, as long as the store has ``retired_folders()`` or ``unfinished_folders()``.
     """
     doomed = materialize(
         entries_about(store.read(), requests).select("doc_id", "index_name").distinct()
     )
     store.delete(doomed)
+    if folders := store.retired_folders() + store.unfinished_folders():
+        raise DataRemainsError(folders)
     return doomed.groupBy("index_name").agg(F.count("*").alias("n_erased"))
 
 
@@ -192,4 +204,6 @@ def _expire(store: LogStore, report: DataFrame, dry_run: bool) -> DataFrame:
         return report
     report = materialize(report)
     store.drop(store.partitions_of(report.filter("expired")))
+    if folders := store.retired_folders():
+        raise DataRemainsError(folders)
     return report

@@ -12,6 +12,16 @@ ITEM = r"\[(\w+) ([^\[\]]+)\]"
 SD_NAME = r"[!#-<>-\\^-~]+"
 SD_VALUE = r'(?:[^"\\]|\\.)*'
 SD_ELEMENT = rf'\[{SD_NAME}(?: {SD_NAME}="{SD_VALUE}")*\]'
+SD_PARAMETERS = rf"""flatten(list_transform(
+    regexp_extract_all(structured_data, '(?s){SD_ELEMENT}'),
+    lambda element: list_transform(
+        regexp_extract_all(element, '(?s) ({SD_NAME})="({SD_VALUE})"', ['name', 'escaped']),
+        lambda p: {{
+            'key': regexp_extract(element[2:], '{SD_NAME}') || '.' || p.name,
+            'text': regexp_replace(coalesce(p.escaped, ''), '\\(["\\\]])', '\1', 'g')
+        }}
+    )
+))"""
 
 _SECONDS = r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d"
 _PLAIN = rf"(?s)^({SENDER})\|<(\d{{1,3}})>1 ({_SECONDS}Z) ([\w-]+) ([\w-]+) ([\w-]+) ([\w-]+) [\w-]+(.*)"

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.properties import properties_text
+from logweir.functions.properties import present, properties_text
 from logweir.operators import governance, upkeep
 from logweir.plans.upkeep import own_store, with_counts_after
 from logweir.sources.datasets import read_entries, read_table
 from logweir.sources.store import write_logs
 from logweir.workspace import materialize, new_folder
 
+# For the example job only; real pseudonyms need a long random secret.
+EXAMPLE_SECRET = b"example-secret"
+
 
 def filter_senders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries that pass when needed senders are kept, and when unneeded ones are removed."""
@@ -37,6 +40,22 @@ def restricted_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymize_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a copy of the store with keyed pseudonyms for people and addresses, and read it back."""
+    disguised = governance.pseudonymize(read_entries(spark, data_dir), EXAMPLE_SECRET)
+    replaced = F.map_filter(present(), lambda key, _: F.lower(key).isin(*governance.PERSONAL_KEYS))
+    copy = write_logs(disguised, new_folder(spark, "store"))
+    return copy.read().select(
+        "doc_id",
+        "index_name",
+        "event_time",
+        F.col("source_ip").alias("sender_alias"),
+        F.col("host_name").alias("host_alias"),
+        properties_text().alias("properties_text"),
+        F.size(replaced).cast("bigint").alias("n_replaced"),
+    )
+
+
 def role_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which entries each role may read, and whether with personal data."""
     grants = read_table(spark, data_dir, "access_grants")

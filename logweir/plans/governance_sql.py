@@ -11,6 +11,23 @@ _MENTIONS = f"""(
     FROM {sql.ENTRIES}
 )"""
 
+
+def _pseudonym(text: str) -> str:
+    inner, outer = (bytes(byte ^ mask for byte in b"example-secret".ljust(64, b"\0")).hex() for mask in (0x36, 0x5C))
+    return f"sha256(unhex('{outer}') || unhex(sha256(unhex('{inner}') || encode(lower({text})))))"
+
+
+PSEUDONYMIZE_STORE = f"""
+SELECT doc_id, index_name, event_time, {_pseudonym("source_ip")} AS sender_alias,
+    {_pseudonym("host_name")} AS host_alias, {sql.properties_text()} AS properties_text,
+    len(list_filter(map_entries(properties), lambda p: {_PERSONAL})) AS n_replaced
+FROM (
+    SELECT * REPLACE (map_from_entries(list_transform(map_entries(properties), lambda p: {{
+        'key': p.key, 'value': if({_PERSONAL}, {{'text': {_pseudonym("p.value.text")}, 'num': NULL::DOUBLE}}, p.value)
+    }})) AS properties) FROM {sql.ENTRIES}
+)
+"""
+
 FILTER_SENDERS = """
 SELECT 'keep' AS filter_mode, doc_id, source_ip, index_name FROM log_entries
 WHERE source_ip IN (SELECT source_ip FROM senders WHERE needed)

@@ -5,18 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logweir.functions.evaluation import once
+from logweir.functions.json_members import json_members, member_items
 from logweir.functions.properties import prop, properties_text
 from logweir.functions.times import micros, parse_timestamp, utc_day
 from logweir.operators import loading
 from logweir.operators.documents import describe_documents
-from logweir.operators.formats import REJECTED
+from logweir.operators.formats import REJECTED, with_payload
 from logweir.operators.parse import decode_value, parse_records
-from logweir.operators.records import PARTITION, drop_redelivered, latest_positions
+from logweir.operators.records import PARTITION, drop_redelivered
 from logweir.operators.render import format_flows
 from logweir.plans.calendar import SUBMIT_TIME, TODAY
 from logweir.plans.parsing import LINE_ID, RECORD_ID, flat_entries
+from logweir.schema import NAME_FIELDS
 from logweir.sources.broker import FolderBroker, header_text, publish_lines
-from logweir.sources.bulk import FolderCluster
 from logweir.sources.datasets import (
     captured_broker,
     read_archive,
@@ -24,7 +26,8 @@ from logweir.sources.datasets import (
     read_table,
     stream_archive,
 )
-from logweir.sources.search_cluster import read_accepted
+from logweir.sources.positions import Positions
+from logweir.sources.search_cluster import folder_cluster, read_accepted
 from logweir.sources.store import LogStore, Quarantine, route_daily, write_logs
 from logweir.streaming import ingest
 from logweir.streaming.monitor import TIMELY
@@ -81,10 +84,39 @@ def ingest_late(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def ingest_all_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream three deliveries into one store, reading every line form and payload syntax.
+
+    ``properties_text`` leaves out JSON numbers and nested values, which have more than one spelling.
+    """
+    folder = new_folder(spark, "ingest")
+    store, quarantine = LogStore(spark, f"{folder}/store"), Quarantine(spark, f"{folder}/quarantine")
+    options = {"quarantine": quarantine, "all_formats": True, "year": TODAY.year, "interval": REPLAY_INTERVAL}
+    replay(
+        read_syslog_records(spark, data_dir),
+        lambda broker: ingest.start_ingest(broker, store, f"{folder}/progress", **options),
+        deliveries=3,
+    )
+    unspelled = member_items(json_members(F.col("payload")), ("number", "nested"))["key"]
+    spelled = F.map_filter("properties", lambda key, _: ~F.array_contains("unspelled", key).eqNullSafe(True))
+    numbers = F.array_compact(F.map_values("properties")["num"])
+    return (
+        with_payload(store.read())
+        .withColumn("unspelled", once(unspelled))
+        .select(
+            *RECORD_ID,
+            *("line_form", "index_name", "source_ip", "facility", "severity", "event_time", *NAME_FIELDS, "message"),
+            F.size("properties").cast("bigint").alias("n_properties"),
+            F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number).alias("number_sum"),
+            properties_text(spelled).alias("properties_text"),
+        )
+    )
+
+
 def ingest_to_search_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the syslog topic to a stand-in search cluster, and list the documents it accepted."""
     folder = new_folder(spark, "search")
-    cluster = FolderCluster(f"{folder}/cluster")
+    cluster = folder_cluster(spark, f"{folder}/cluster")
     # The stand-in opens no connection, so the host and the credentials are placeholders.
     access = {"hosts": "http:stand-in.invalid:9200", "user": "stand-in", "password": "stand-in"}
     broker = captured_broker(data_dir)
@@ -120,15 +152,16 @@ def ingest_scheduled_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the nightly group's batch ingest once, and tell how far each partition got."""
     folder = new_folder(spark, "batch")
     store = LogStore(spark, f"{folder}/store")
-    positions = loading.Positions(spark, f"{folder}/positions")
-    positions.append(latest_positions(read_table(spark, data_dir, "group_commits")))
+    positions = Positions(spark, f"{folder}/positions")
+    positions.append(read_table(spark, data_dir, "group_commits"))
 
     def position(name: str) -> DataFrame:
-        return positions.read([BATCH_GROUP]).select(*PARTITION, F.col("next_offset").alias(name))
+        own = positions.read().filter(F.col("group_name") == BATCH_GROUP)
+        return own.select(*PARTITION, F.col("next_offset").alias(name))
 
     records = read_syslog_records(spark, data_dir)
     before = materialize(position("from_offset"))
-    read = loading.ingest_batch(records, store, positions, BATCH_GROUP)
+    read = loading.ingest_batch(captured_broker(data_dir), store, positions, BATCH_GROUP)
     stored = store.read().groupBy(*PARTITION).agg(F.count("*").alias("n_stored"))
     report = records.select(*PARTITION).distinct()
     for part in (before, read, stored, position("new_offset")):

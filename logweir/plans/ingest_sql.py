@@ -45,6 +45,48 @@ FROM archive_lines LEFT JOIN readings USING (file_name, line_no)
 QUALIFY row_number() OVER (PARTITION BY file_name, line_no ORDER BY choice) = 1
 """
 
+_READING = f"partition_no, offset_no, broker_time, {sql.ENTRY_COLUMNS}, message, payload, properties"
+
+INGEST_ALL_FORMATS = f"""
+WITH records AS MATERIALIZED {sql.SYSLOG_RECORDS},
+entries AS MATERIALIZED (
+    FROM (
+        SELECT {_READING}, 1 AS choice, 'plain' AS line_form, NULL AS structured_data FROM {sql.parsed("records")}
+        UNION ALL SELECT {_READING}, 2, 'full', structured_data FROM {sql.in_full_form("records")}
+        UNION ALL SELECT {_READING}, 3, 'old', NULL FROM {sql.in_old_form("records")}
+    )
+    QUALIFY row_number() OVER (PARTITION BY partition_no, offset_no ORDER BY choice) = 1
+),
+listed AS (
+    SELECT *, {sql.SD_PARAMETERS} AS parameters, regexp_extract_all(
+        if({sql.is_json_object("payload")}, '', coalesce(payload, '')), '{sql.ITEM}', ['key', 'text']
+    ) AS items FROM entries
+),
+found AS (
+    SELECT partition_no, offset_no, 1 AS turn, p.key, p.text, NULL::DOUBLE AS num, true AS spelled
+    FROM (SELECT partition_no, offset_no, unnest({sql.last_of_each_key("parameters")}) AS p FROM listed)
+    UNION ALL
+    SELECT partition_no, offset_no, 2, p.key, p.value.text, p.value.num, true
+    FROM (SELECT partition_no, offset_no, unnest(map_entries(properties)) AS p FROM entries)
+    UNION ALL
+    SELECT partition_no, offset_no, 3, p.key, p.text, {sql.number("p.text")}, true
+    FROM (SELECT partition_no, offset_no, unnest({sql.last_of_each_key("items")}) AS p FROM listed)
+    UNION ALL
+    SELECT partition_no, offset_no, 3, prop_key, member_text, if(json_kind = 'number', member_text::DOUBLE, NULL),
+        json_kind IN ('string', 'boolean')
+    FROM {sql.json_members("entries", "payload", "partition_no, offset_no")} WHERE json_kind <> 'null'
+),
+summed AS (
+    SELECT partition_no, offset_no, count(*) AS n, sum(num) AS total,
+        string_agg(key || '=' || if(num IS NULL, '"' || text || '"', text), ' ' ORDER BY key) FILTER (spelled) AS pairs
+    FROM (FROM found QUALIFY row_number() OVER (PARTITION BY partition_no, offset_no, key ORDER BY turn DESC) = 1)
+    GROUP BY ALL
+)
+SELECT partition_no, offset_no, line_form, {_BY_ARRIVAL}, {sql.ENTRY_COLUMNS}, message,
+    coalesce(n, 0) AS n_properties, coalesce(total, 0) AS number_sum, coalesce(pairs, '') AS properties_text
+FROM entries LEFT JOIN summed USING (partition_no, offset_no)
+"""
+
 INGEST_SCHEDULED_BATCH = f"""
 SELECT partition_no, from_offset, count(*) FILTER (unread) AS n_read,
     count(*) FILTER (unread AND reason IS NULL) AS n_stored,

@@ -9,7 +9,10 @@ from logweir.workspace import new_folder
 
 
 def classify_hostile_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the verdicts before the third week, and score all traffic from then on."""
+    """Learn from the verdicts before the third week, and score all traffic from then on.
+
+    The model and its ``quality.json`` stay in a new folder ``model-...`` in the shared folder.
+    """
     scores, _ = hostile.classify_hostile_traffic(
         read_entries(spark, data_dir),
         read_table(spark, data_dir, "entry_labels"),

@@ -1,12 +1,9 @@
-"""The live monitors, run over the captured records in several batches."""
-
-from collections.abc import Callable
-from functools import partial
+"""The live monitors, run over the captured records in several batches that are in no order of time."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.functions.times import DAY
+from logweir.functions.times import WEEK
 from logweir.schema import RECORD_KEY
 from logweir.sources.datasets import read_syslog_records, read_table
 from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts
@@ -17,6 +14,8 @@ from logweir.streaming.totals import HeavyDestinations, HourlyTotals, SenderStat
 from logweir.workspace import new_folder
 
 DELIVERIES = 3
+# A delivery covers weeks, not seconds as in live operation, so tables are filed in longer spans.
+_SPAN = WEEK
 
 
 def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,24 +27,22 @@ def stream_drop_redelivered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_detect_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for destinations with 20 or more requests in ten minutes."""
-    return _replayed(BurstAlerts, read_syslog_records(spark, data_dir), by_time="broker_time")
+    return _replayed(BurstAlerts, read_syslog_records(spark, data_dir), span=_SPAN)
 
 
 def stream_flood_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for destinations with 15 or more sources in a sliding window of ten minutes."""
-    return _replayed(FloodAlerts, read_syslog_records(spark, data_dir), by_time="broker_time")
+    return _replayed(FloodAlerts, read_syslog_records(spark, data_dir), span=_SPAN)
 
 
 def stream_failures_with_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Connection errors with the firewall blocks of the minute before that explain them."""
-    return _replayed(ExplainedFailures, read_syslog_records(spark, data_dir), by_time="broker_time")
+    return _replayed(ExplainedFailures, read_syslog_records(spark, data_dir), span=_SPAN)
 
 
 def stream_denied_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's blocked requests in sessions that end after five quiet minutes."""
-    # A delivery covers days, not seconds as in live operation, so the table is filed by day.
-    monitor = partial(DeniedSessions, span=DAY)
-    return _replayed(monitor, read_syslog_records(spark, data_dir), by_time="broker_time")
+    return _replayed(DeniedSessions, read_syslog_records(spark, data_dir), span=_SPAN)
 
 
 def stream_sender_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,15 +60,8 @@ def approx_heavy_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replayed(HeavyDestinations, read_syslog_records(spark, data_dir))
 
 
-def _replayed(
-    kind: Callable[[SparkSession, str], Monitor], capture: DataFrame, by_time: str | None = None
-) -> DataFrame:
+def _replayed(kind: type[Monitor], capture: DataFrame, **settings: object) -> DataFrame:
     spark = capture.sparkSession
-    monitor = kind(spark, new_folder(spark, "monitor"))
-    replay(
-        capture,
-        lambda broker: monitor.start(broker.stream(spark, topic=None), REPLAY_INTERVAL),
-        DELIVERIES,
-        by_time,
-    )
+    monitor = kind(spark, new_folder(spark, "monitor"), **settings)
+    replay(capture, lambda broker: monitor.start(broker.stream(spark, topic=None), REPLAY_INTERVAL), DELIVERIES)
     return monitor.read()

@@ -56,20 +56,9 @@ PARSE_RFC5424_FULL = f"""
 SELECT file_name, line_no, {sql.ENTRY_COLUMNS}, structured_data, payload FROM {sql.in_full_form("archive_lines")}
 """
 
-PARSE_STRUCTURED_DATA = rf"""
+PARSE_STRUCTURED_DATA = f"""
 WITH lines AS (FROM {sql.in_full_form("archive_lines")} WHERE structured_data IS NOT NULL),
-listed AS (
-    SELECT file_name, line_no, flatten(list_transform(
-        regexp_extract_all(structured_data, '(?s){sql.SD_ELEMENT}'),
-        lambda element: list_transform(
-            regexp_extract_all(element, '(?s) ({sql.SD_NAME})="({sql.SD_VALUE})"', ['name', 'escaped']),
-            lambda p: {{
-                'key': regexp_extract(element[2:], '{sql.SD_NAME}') || '.' || p.name,
-                'text': regexp_replace(coalesce(p.escaped, ''), '\\(["\\\]])', '\1', 'g')
-            }}
-        )
-    )) AS parameters FROM lines
-)
+listed AS (SELECT file_name, line_no, {sql.SD_PARAMETERS} AS parameters FROM lines)
 SELECT file_name, line_no, p.key AS prop_key, p.text AS value_text, NULL::DOUBLE AS value_num,
     true AS from_element
 FROM (SELECT file_name, line_no, unnest({sql.last_of_each_key("parameters")}) AS p FROM listed)

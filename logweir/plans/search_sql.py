@@ -13,6 +13,14 @@ def _whole(key: str, kind: str) -> str:
     return f"if({sql.num(key)} = floor({sql.num(key)}), try_cast({sql.num(key)} AS {kind}), NULL)"
 
 
+def _exact(key: str) -> str:
+    return rf"""CASE
+        WHEN {sql.num(key)} IS NULL OR {sql.number(sql.text(key))} IS NULL THEN {_whole(key, "BIGINT")}
+        WHEN regexp_full_match({sql.text(key)}, '\d*(\.0*)?')
+            THEN try_cast('0' || split_part({sql.text(key)}, '.', 1) AS BIGINT)
+    END"""
+
+
 FILTER_FIELDS = f"""
 SELECT doc_id, event_time, source_ip, severity, src_ip, {sql.num("dstPort")} AS dst_port
 FROM {sql.ENTRIES}
@@ -93,7 +101,7 @@ WHERE anchor.severity IN ('Emergency', 'Alert') AND abs(near.place - anchor.plac
 FLATTEN_PROPERTIES = f"""
 SELECT doc_id, {_string("logid")} AS log_id, {_string("srcip")} AS src_ip, {_string("dstIp")} AS dst_ip,
     {_string("action")} AS verdict, {_whole("srcport", "INTEGER")} AS src_port,
-    {_whole("dstPort", "INTEGER")} AS dst_port, {_whole("eventtime", "BIGINT")} AS event_millis,
+    {_whole("dstPort", "INTEGER")} AS dst_port, {_exact("eventtime")} AS event_millis,
     {sql.num("duration")} AS duration_s
 FROM {sql.ENTRIES}
 """

@@ -15,6 +15,13 @@ COMMIT_SCHEMA = (
     " commit_time timestamp"
 )
 
+# A firewall's record of one connection, before it becomes a line.
+FLOW_SCHEMA = (
+    "flow_id bigint, source_ip string, facility_code int, severity_code int,"
+    " event_time timestamp, host_name string, app_name string, log_id string, src_ip string,"
+    " src_port int, dst_ip string, dst_port int, verdict string"
+)
+
 # ``text`` is a value as it was written; ``num`` is set as well where the value is a number.
 PROPERTY_VALUE_TYPE = "struct<text:string,num:double>"
 PROPERTIES_TYPE = f"map<string,{PROPERTY_VALUE_TYPE}>"

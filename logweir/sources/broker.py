@@ -4,6 +4,7 @@ Both give records of the same schema, so every job runs on either. Kafka needs t
 ``spark-sql-kafka-0-10`` package on the class path.
 """
 
+import json
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from logweir.functions.times import epoch_micros
-from logweir.operators.records import from_offsets, start_offsets
+from logweir.operators.records import at_or_after, from_offsets, start_offsets
 from logweir.schema import DEFAULT_TOPIC, RECORD_SCHEMA
 from logweir.sources.files import Files
 from logweir.sources.logfiles import file_stream
@@ -23,27 +24,43 @@ from logweir.sources.table import Batch, ParquetTable
 DEFAULT_CLIENT_ID = "logweir"
 # Producer settings: acknowledgement by the leader alone, 100 ms of batching, Snappy compression.
 PRODUCER_OPTIONS = {"kafka.acks": "1", "kafka.linger.ms": "100", "kafka.compression.type": "snappy"}
+BATCH_RECORDS_PER_CORE = 500_000
 
 _HEADERS_TYPE = "array<struct<key:string,value:binary>>"
 _FOLDER_SCHEMA = f"{RECORD_SCHEMA}, headers {_HEADERS_TYPE}"
 _SERVER = r"[\w.-]+:\d{1,5}"
 # ``monotonically_increasing_id`` counts a task's rows in its lower 33 bits.
 _ROW_NUMBER_MASK = (1 << 33) - 1
+# About what a compressed record takes in a folder, whose batches are measured in bytes.
+_BYTES_PER_RECORD = 50
 
 
 @dataclass(frozen=True)
 class KafkaBroker:
-    """A Kafka cluster. ``options`` go to the connector, for security settings or rate limits."""
+    """A Kafka cluster, with the settings that ``open_broker`` describes."""
 
     servers: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    group: str | None = None
+    partitions: Sequence[int] | None = None
+    batch_records: int | None = None
 
     # Spark keeps Kafka offsets in its own progress log and so never fetches a record twice.
     redelivers = False
 
-    def source_options(self, topic: str, since: datetime | None = None) -> dict[str, str]:
-        """Connector options that read a topic from its start, or from a moment on."""
-        if since is None:
+    def source_options(
+        self, spark: SparkSession, topic: str, since: datetime | None = None, starts: Mapping[int, int] | None = None
+    ) -> dict[str, str]:
+        """Connector options that read a topic from its start, from a moment, or from ``starts`` by partition.
+
+        A backlog comes in batches of bounded size, each split over all cores.
+        """
+        partitions, n_cores = self.partitions, spark.sparkContext.defaultParallelism
+        if starts:
+            # The connector wants an offset for every partition, with -2 for its earliest.
+            partitions = self.list_partitions(spark, topic) if partitions is None else partitions
+            start = {"startingOffsets": json.dumps({topic: {number: starts.get(number, -2) for number in partitions}})}
+        elif since is None:
             start = {"startingOffsets": "earliest"}
         else:
             start = {
@@ -52,13 +69,25 @@ class KafkaBroker:
             }
         return {
             "kafka.bootstrap.servers": self.servers,
-            "subscribe": topic,
-            "groupIdPrefix": DEFAULT_CLIENT_ID,
+            **({"subscribe": topic} if partitions is None else {"assign": json.dumps({topic: list(partitions)})}),
+            **({"kafka.group.id": self.group} if self.group else {"groupIdPrefix": DEFAULT_CLIENT_ID}),
             "includeHeaders": "true",
+            "maxOffsetsPerTrigger": str(self.batch_records or BATCH_RECORDS_PER_CORE * n_cores),
+            "maxRecordsPerPartition": str(BATCH_RECORDS_PER_CORE),
+            "minPartitions": str(n_cores),
             **start,
             **self.options,
         }
 
+    def list_partitions(self, spark: SparkSession, topic: str) -> Sequence[int]:
+        """Ask the cluster for a topic's partitions, through the Kafka client that the connector brings."""
+        own = {key.removeprefix("kafka."): value for key, value in self.options.items() if key.startswith("kafka.")}
+        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create({"bootstrap.servers": self.servers, **own})
+        try:
+            return range(admin.describeTopics([topic]).allTopicNames().get()[topic].partitions().size())
+        finally:
+            admin.close()
+
     def sink_options(self, client_id: str) -> dict[str, str]:
         """Connector options for publishing."""
         return {
@@ -68,9 +97,12 @@ class KafkaBroker:
             **self.options,
         }
 
-    def read(self, spark: SparkSession, topic: str = DEFAULT_TOPIC) -> DataFrame:
-        """All records that the topic holds now."""
-        return from_kafka(spark.read.format("kafka").options(**self.source_options(topic)).load())
+    def read(
+        self, spark: SparkSession, topic: str = DEFAULT_TOPIC, starts: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        """The records that the topic holds now, in each partition from its start if it has one."""
+        options = self.source_options(spark, topic, starts=starts)
+        return from_kafka(spark.read.format("kafka").options(**options).load())
 
     def stream(
         self,
@@ -78,9 +110,10 @@ class KafkaBroker:
         topic: str = DEFAULT_TOPIC,
         since: datetime | None = None,
         progress: str | None = None,
+        starts: Mapping[int, int] | None = None,
     ) -> DataFrame:
-        """The topic as a stream. The connector itself saves where ``since`` made it start."""
-        options = self.source_options(topic, since)
+        """The topic as a stream. The connector itself saves where ``since`` or ``starts`` made it begin."""
+        options = self.source_options(spark, topic, since, starts)
         return from_kafka(spark.readStream.format("kafka").options(**options).load())
 
     def publish(self, messages: DataFrame, client_id: str = DEFAULT_CLIENT_ID) -> None:
@@ -92,17 +125,20 @@ class KafkaBroker:
 class FolderBroker:
     """Records as Parquet files below a folder; files that appear there are new deliveries.
 
-    Without ``bounded_batches``, a stream takes all that has arrived in one batch.
+    Batches are whole files, so they keep to ``batch_records`` only roughly.
     """
 
     folder: str
-    bounded_batches: bool = True
+    partitions: Sequence[int] | None = None
+    batch_records: int | None = None
 
     redelivers = True
 
-    def read(self, spark: SparkSession, topic: str | None = DEFAULT_TOPIC) -> DataFrame:
-        """All records of a topic, or of every topic."""
-        return self._records(spark.read, topic)
+    def read(
+        self, spark: SparkSession, topic: str | None = DEFAULT_TOPIC, starts: Mapping[int, int] | None = None
+    ) -> DataFrame:
+        """The records of a topic, or of every topic, in each partition from its start if it has one."""
+        return self._records(spark.read, topic, starts)
 
     def stream(
         self,
@@ -110,6 +146,7 @@ class FolderBroker:
         topic: str | None = DEFAULT_TOPIC,
         since: datetime | None = None,
         progress: str | None = None,
+        starts: Mapping[int, int] | None = None,
     ) -> DataFrame:
         """A topic as a stream.
 
@@ -117,16 +154,17 @@ class FolderBroker:
         ``start_offset``. The offsets are fixed on the first call and kept in the ``progress``
         folder, so a restart does not move them.
         """
-        records = self._records(file_stream(spark, self.bounded_batches), topic)
+        reader = file_stream(spark, self.batch_records and self.batch_records * _BYTES_PER_RECORD)
+        records = self._records(reader, topic, starts)
         if since is None:
             return records
         if not progress:
             raise ValueError("starting from a moment needs a progress folder")
-        starts = ParquetTable(spark, f"{progress}/start_offsets", "topic", "topic string")
+        fixed = ParquetTable(spark, f"{progress}/start_offsets", "topic", "topic string")
         fixing = Batch("start_offsets", 0)
-        if not starts.has(fixing):
-            starts.append(start_offsets(self.read(spark, topic), since), fixing)
-        return from_offsets(records, starts.read(), "start_offset")
+        if not fixed.has(fixing):
+            fixed.append(start_offsets(self.read(spark, topic), since), fixing)
+        return from_offsets(records, fixed.read(), "start_offset")
 
     def publish(self, messages: DataFrame, client_id: str = DEFAULT_CLIENT_ID) -> None:
         """Append the rows of ``to_messages``; one producer may publish at a time.
@@ -146,9 +184,13 @@ class FolderBroker:
             F.lit(client_id).alias("client_id"),
         ).write.mode("append").parquet(self.folder)
 
-    def _records(self, reader: DataFrameReader | DataStreamReader, topic: str | None) -> DataFrame:
+    def _records(
+        self, reader: DataFrameReader | DataStreamReader, topic: str | None, starts: Mapping[int, int] | None
+    ) -> DataFrame:
         reader = reader.schema(_FOLDER_SCHEMA).option("recursiveFileLookup", "true")
-        records = reader.parquet(self.folder)
+        records = reader.parquet(self.folder).filter(at_or_after(starts or {}))
+        if self.partitions is not None:
+            records = records.filter(F.col("partition_no").isin(*self.partitions))
         return records if topic is None else records.filter(F.col("topic") == topic)
 
     def _next_offset(self, spark: SparkSession) -> int:
@@ -160,14 +202,26 @@ class FolderBroker:
 Broker = KafkaBroker | FolderBroker
 
 
-def open_broker(address: str | Broker) -> Broker:
-    """Kafka for a comma-separated list of ``host:port``; any other address is a folder."""
+def open_broker(
+    address: str | Broker,
+    options: Mapping[str, str] | None = None,
+    group: str | None = None,
+    partitions: Sequence[int] | None = None,
+    batch_records: int | None = None,
+) -> Broker:
+    """Kafka for a comma-separated list of ``host:port``; any other address is a folder, and a broker is itself.
+
+    ``options`` go to the Kafka connector, for instance its security settings, and ``group`` is the
+    consumer group under which it reads. Only the given ``partitions`` are read. A stream takes
+    ``batch_records`` at a time and defers the rest; by default that limit grows with the cores.
+    """
     if not address:
         raise ValueError("the broker's address is missing")
     if not isinstance(address, str):
         return address
-    is_server_list = re.fullmatch(rf"{_SERVER}(,{_SERVER})*", address)
-    return KafkaBroker(address) if is_server_list else FolderBroker(address)
+    if re.fullmatch(rf"{_SERVER}(,{_SERVER})*", address):
+        return KafkaBroker(address, options or {}, group, partitions, batch_records)
+    return FolderBroker(address, partitions, batch_records)
 
 
 def from_kafka(rows: DataFrame) -> DataFrame:

@@ -1,14 +1,17 @@
 """Bulk requests to a search cluster, as Spark's tasks send them."""
 
 import base64
+import http.client
 import json
 import re
 import time
-import urllib.error
-import urllib.request
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import batched
+from typing import NamedTuple
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 import pyarrow.fs
@@ -17,6 +20,15 @@ import pyarrow.fs
 MAX_ACTIONS = 100
 MAX_RETRIES = 5
 FIRST_PAUSE_SECONDS = 1.0
+REQUESTS_IN_FLIGHT = 4
+REPORT_SCHEMA = pa.schema(
+    {
+        "request_id": pa.string(),
+        "n_documents": pa.int64(),
+        "n_attempts": pa.int64(),
+        "refused": pa.list_(pa.struct({"action": pa.string(), "error": pa.string()})),
+    }
+)
 
 _TIMEOUT_SECONDS = 60
 
@@ -28,6 +40,15 @@ class DeliveryError(RuntimeError):
     """The cluster did not take a request, and trying again is used up or pointless."""
 
 
+class Report(NamedTuple):
+    """What became of a request. ``refused`` has the action and the error of each document found faulty."""
+
+    request_id: str
+    n_documents: int
+    n_attempts: int
+    refused: list[tuple[str, str]]
+
+
 def parse_hosts(hosts: str) -> list[str]:
     """The URLs of comma-separated ``scheme:host:port`` addresses."""
     urls = []
@@ -39,14 +60,28 @@ def parse_hosts(hosts: str) -> list[str]:
     return urls
 
 
-def http_post(url: str, headers: Mapping[str, str], body: bytes) -> tuple[int, bytes]:
-    """Post over the network."""
-    request = urllib.request.Request(url, body, dict(headers), method="POST")
-    try:
-        with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
-            return response.status, response.read()
-    except urllib.error.HTTPError as error:
-        return error.code, error.read()
+class HttpPost:
+    """Posts over the network, and keeps each connection open for the next request to its host."""
+
+    def __init__(self) -> None:
+        self._idle: dict[str, list[http.client.HTTPConnection]] = {}
+
+    def __call__(self, url: str, headers: Mapping[str, str], body: bytes) -> tuple[int, bytes]:
+        parts, idle = urlsplit(url), self._idle.setdefault(url, [])
+        try:
+            connection = idle.pop()
+        except IndexError:
+            connect = http.client.HTTPSConnection if parts.scheme == "https" else http.client.HTTPConnection
+            connection = connect(parts.netloc, timeout=_TIMEOUT_SECONDS)
+        try:
+            connection.request("POST", parts.path, body, dict(headers))
+            response = connection.getresponse()
+            answer = response.status, response.read()
+        except (OSError, http.client.HTTPException) as error:
+            connection.close()
+            raise ConnectionError(error) from error
+        idle.append(connection)
+        return answer
 
 
 @dataclass(frozen=True)
@@ -56,17 +91,18 @@ class BulkClient:
     urls: Sequence[str]
     user: str
     password: str = field(repr=False)
-    post: Post = http_post
+    post: Post = field(default_factory=HttpPost)
     sleep: Callable[[float], None] = time.sleep
 
     def __post_init__(self) -> None:
         if not (self.urls and self.user and self.password):
             raise ValueError("a search cluster needs hosts, a user and a password")
 
-    def send(self, actions: Sequence[str]) -> tuple[str, int]:
-        """Deliver one request; gives its id and the number of attempts.
+    def send(self, actions: Sequence[str]) -> Report:
+        """Deliver one request, sending again only the documents that the cluster was too busy for.
 
-        Documents carry their ids, so sending a partly accepted request again doubles nothing.
+        A document that it finds faulty, as on a type conflict, is reported and stops nothing.
+        Documents carry their ids, so sending one again after a lost answer doubles nothing.
         """
         request_id = uuid.uuid4()
         credentials = base64.b64encode(f"{self.user}:{self.password}".encode()).decode()
@@ -75,57 +111,62 @@ class BulkClient:
             "Content-Type": "application/x-ndjson",
             "X-Opaque-Id": request_id.hex,
         }
-        body = "".join(actions).encode()
+        waiting, refused = list(actions), []
         for attempt in range(MAX_RETRIES + 1):
             if attempt:
                 self.sleep(FIRST_PAUSE_SECONDS * 2 ** (attempt - 1))
             url = self.urls[(request_id.int + attempt) % len(self.urls)]
             try:
-                failures = _failed_statuses(*self.post(f"{url}/_bulk", headers, body))
+                status, answer = self.post(f"{url}/_bulk", headers, "".join(waiting).encode())
             except OSError as error:
                 problem = f"{url} is unreachable: {error}"
                 continue
-            if not failures:
-                return request_id.hex, attempt + 1
-            problem = f"{url} answered with status {sorted(failures)}"
-            if not all(status == 429 or status >= 500 for status in failures):
+            statuses = {status}
+            if status < 300:
+                failed = _failed_items(waiting, answer)
+                refused += [(action, json.dumps(item.get("error"))) for action, item in failed if item["status"] == 400]
+                waiting = [action for action, item in failed if item["status"] != 400]
+                statuses = {item["status"] for _, item in failed} - {400}
+            if not statuses:
+                return Report(request_id.hex, len(actions), attempt + 1, refused)
+            problem = f"{url} answered with status {sorted(statuses)}"
+            if not all(one == 429 or one >= 500 for one in statuses):
                 raise DeliveryError(problem)
         raise DeliveryError(f"gave up after {MAX_RETRIES} retries: {problem}")
 
     def send_all(self, batches: Iterator[pa.RecordBatch], max_actions: int) -> Iterator[pa.RecordBatch]:
-        """Deliver a task's actions; gives one report row per request."""
-        for batch in batches:
-            for start in range(0, batch.num_rows, max_actions):
-                actions = batch.column(0).slice(start, max_actions).to_pylist()
-                request_id, n_attempts = self.send(actions)
-                yield pa.RecordBatch.from_pylist(
-                    [{"request_id": request_id, "n_documents": len(actions), "n_attempts": n_attempts}]
-                )
+        """Deliver a task's actions with a few requests in flight; gives one report row per request."""
+        with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
+            for batch in batches:
+                reports = pool.map(self.send, batched(batch.column(0).to_pylist(), max_actions))
+                yield pa.RecordBatch.from_pylist([report._asdict() for report in reports], REPORT_SCHEMA)
 
 
 @dataclass(frozen=True)
 class FolderCluster:
-    """Stands in for ``http_post`` in trial runs: it saves each request as a file in a shared folder."""
+    """Stands in for ``HttpPost`` in trial runs: it saves each request as a file in a shared folder."""
 
     folder: str
 
+    def __post_init__(self) -> None:
+        if not urlsplit(self.folder).scheme:
+            raise ValueError("without a scheme, each task would take the folder for one on its own disk")
+
     def __call__(self, url: str, headers: Mapping[str, str], body: bytes) -> tuple[int, bytes]:
         system, folder = pyarrow.fs.FileSystem.from_uri(self.folder)
-        system.create_dir(folder)
-        request_id = headers["X-Opaque-Id"]
-        lines = body.decode().split("\n")
-        with system.open_output_stream(f"{folder}/.{request_id}") as file:
-            for action, document in zip(lines[::2], lines[1::2]):
-                hit = json.loads(action)["index"] | {"_source": document, "request_id": request_id}
-                file.write(f"{json.dumps(hit)}\n".encode())
-        system.move(f"{folder}/.{request_id}", f"{folder}/{request_id}.json")
+        name, lines = uuid.uuid4().hex, body.decode().split("\n")
+        hits = (
+            json.loads(action)["index"] | {"_source": document, "request_id": headers["X-Opaque-Id"]}
+            for action, document in zip(lines[::2], lines[1::2])
+        )
+        with system.open_output_stream(f"{folder}/.{name}") as file:
+            file.write("".join(f"{json.dumps(hit)}\n" for hit in hits).encode())
+        system.move(f"{folder}/.{name}", f"{folder}/{name}.json")
         return 200, b'{"errors": false}'
 
 
-def _failed_statuses(status: int, body: bytes) -> set[int]:
-    """The status of a refused request, or those of its refused documents."""
-    if status >= 300:
-        return {status}
+def _failed_items(actions: list[str], body: bytes) -> list[tuple[str, dict]]:
+    """Each action that the cluster did not carry out, with its answer to it."""
     answer = json.loads(body)
-    items = answer["items"] if answer.get("errors") else []
-    return {item["index"]["status"] for item in items if item["index"]["status"] >= 300}
+    answered = zip(actions, answer["items"], strict=True) if answer.get("errors") else ()
+    return [(action, item["index"]) for action, item in answered if item["index"]["status"] >= 300]

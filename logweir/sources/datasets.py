@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logweir.schema import COMMIT_SCHEMA, DEFAULT_TOPIC, ENTRY_SCHEMA, RECORD_SCHEMA
+from logweir.schema import COMMIT_SCHEMA, DEFAULT_TOPIC, ENTRY_SCHEMA, FLOW_SCHEMA, RECORD_SCHEMA
 from logweir.sources.broker import FolderBroker
 from logweir.sources.logfiles import file_stream
 from logweir.workspace import spread
@@ -12,11 +12,7 @@ SCHEMAS = {
     "broker_records": RECORD_SCHEMA,
     "group_commits": COMMIT_SCHEMA,
     "archive_lines": "file_name string, line_no bigint, line_text string",
-    "traffic_flows": (
-        "flow_id bigint, source_ip string, facility_code int, severity_code int,"
-        " event_time timestamp, host_name string, app_name string, log_id string, src_ip string,"
-        " src_port int, dst_ip string, dst_port int, verdict string"
-    ),
+    "traffic_flows": FLOW_SCHEMA,
     "log_entries": f"doc_id bigint, index_name string, {ENTRY_SCHEMA}",
     "dumped_documents": "doc_key string, index_name string, doc_json string",
     "entry_labels": "doc_id bigint, hostile boolean",

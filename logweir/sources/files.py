@@ -1,33 +1,41 @@
 """The few file operations that Spark has no DataFrame call for, on any Hadoop file system."""
 
-import uuid
+import hmac
+import re
+import secrets
 
 from pyspark.sql import SparkSession
 
-_own_paths: set[str] = set()
+# Signs the names that this process makes up, so that it knows its own files without listing them.
+_RUN_KEY = secrets.token_bytes(32)
+_NAME_HALF = 16
 
 
 class Files:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = root.rstrip("/")
+        self._java = spark._jvm
+        self._path = getattr(self._java, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and host, so that other libraries resolve it as Spark does."""
+        return self._system.makeQualified(self._path(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def names(self, folder: str) -> list[str]:
-        """The sorted names in a folder; none if it does not exist."""
-        if not self.exists(folder):
+    def find(self, pattern: str) -> list[str]:
+        """The sorted paths that match a glob pattern, both relative to the root, in a single call."""
+        found = self._system.globStatus(self._path(f"{self._root}/{pattern}"))
+        if not found:
             return []
-        listing = self._system.listStatus(self._path(folder))
-        return sorted(status.getPath().getName() for status in listing)
-
-    def usage(self, folder: str) -> tuple[int, int]:
-        """The number of files and of bytes below a folder."""
-        summary = self._system.getContentSummary(self._path(folder))
-        return summary.getFileCount(), summary.getLength()
+        # Joined on the Java side, since fetching the paths one by one costs a round trip each.
+        paths = getattr(self._java, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listed = getattr(self._java, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0")
+        return sorted("/".join(path.split("/")[-1 - pattern.count("/") :]) for path in listed)
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
@@ -41,7 +49,7 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> bool:
         """Create a file that appears whole or not at all; false if it already exists."""
-        draft = self.new_path(f"{path.rpartition('/')[0]}/draft-")
+        draft = f"{path.rpartition('/')[0]}/draft.{self.new_name()}"
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(bytearray(text.encode()))
@@ -52,7 +60,6 @@ class Files:
         except FileExistsError:
             self.remove_if_own(draft)
             return False
-        _own_paths.add(path)
         return True
 
     def move(self, source: str, target: str) -> None:
@@ -61,19 +68,23 @@ class Files:
             error = FileExistsError if self.exists(target) else OSError
             raise error(f"could not move {source} to {target}")
 
-    def new_path(self, stem: str) -> str:
-        """A path that cannot exist yet; this process may later remove what it puts there."""
-        path = f"{stem}{uuid.uuid4().hex}"
-        _own_paths.add(path)
-        return path
+    def new_name(self) -> str:
+        """A name that nothing has yet. This process may later remove what it gives that name below the root."""
+        return self._signed(secrets.token_hex(_NAME_HALF // 2))
+
+    def is_own(self, path: str) -> bool:
+        """Whether a path below the root ends in a ``new_name`` of this process, alone or after a dot or ``=``."""
+        name = re.split("[/.=]", path)[-1]
+        is_below = path.startswith(f"{self._root}/") and ".." not in path.removeprefix(self._root).split("/")
+        return is_below and name == self._signed(name[:_NAME_HALF])
 
     def remove_if_own(self, path: str) -> bool:
-        """Remove a path that this process made, or a child of one. Any other is left alone.
+        """Remove a path that this process made. Any other is left alone.
 
         This is the only place where the library deletes, so no mistaken argument, setting or
         index name can make it destroy something that it did not write in this very run.
         """
-        parent, _, name = path.rpartition("/")
-        if path not in _own_paths and (parent not in _own_paths or name in ("", ".", "..")):
-            return False
-        return self._system.delete(self._path(path), True)
+        return self.is_own(path) and self._system.delete(self._path(path), True)
+
+    def _signed(self, stem: str) -> str:
+        return stem + hmac.digest(_RUN_KEY, f"{self._root}/{stem}".encode(), "sha256").hex()[:_NAME_HALF]

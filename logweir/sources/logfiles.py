@@ -7,12 +7,11 @@ from pyspark.sql.streaming import DataStreamReader
 _BATCH_BYTES_PER_CORE = 256 * 1024 * 1024
 
 
-def file_stream(spark: SparkSession, bounded_batches: bool = True) -> DataStreamReader:
+def file_stream(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
     """A stream reader that takes every file however old, and a backlog in batches of bounded size."""
+    limit = batch_bytes or _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # By default, files a week older than the newest one seen would be passed over.
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return reader.option("maxBytesPerTrigger", limit) if bounded_batches else reader
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=limit)
 
 
 def read_lines(spark: SparkSession, folder: str, streaming: bool = False) -> DataFrame:

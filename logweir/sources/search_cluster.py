@@ -4,10 +4,12 @@ Documents are rows of ``index_name``, ``document_id`` and ``document``.
 """
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from logweir.sources import bulk
 from logweir.sources.files import Files
@@ -23,19 +25,34 @@ def export_bulk(
     """One report row per bulk request. The tasks send the documents when it is evaluated."""
     action = F.to_json(F.struct(_address().alias("index")))
     actions = documents.select(F.concat(action, F.lit("\n"), "document", F.lit("\n")))
-    return actions.mapInArrow(
-        partial(client.send_all, max_actions=max_actions),
-        "request_id string, n_documents bigint, n_attempts bigint",
+    return actions.mapInArrow(partial(client.send_all, max_actions=max_actions), from_arrow_schema(bulk.REPORT_SCHEMA))
+
+
+def refused_documents(reports: DataFrame) -> DataFrame:
+    """The documents that the reports of ``export_bulk`` name as faulty, with the cluster's ``error``."""
+    address, document = (F.split("action", "\n")[line] for line in range(2))
+    return reports.select(F.inline("refused")).select(
+        F.get_json_object(address, "$.index._index").alias("index_name"),
+        F.get_json_object(address, "$.index._id").alias("document_id"),
+        document.alias("document"),
+        "error",
+        F.lit("refused_document").alias("reason"),
     )
 
 
+def folder_cluster(spark: SparkSession, folder: str) -> bulk.FolderCluster:
+    """A stand-in for a search cluster, in the folder that Spark means by that path."""
+    files = Files(spark, folder)
+    files.make_folder(folder)
+    return bulk.FolderCluster(files.qualified(folder))
+
+
 def read_accepted(spark: SparkSession, cluster: bulk.FolderCluster) -> DataFrame:
     """What a stand-in holds, with ``request_id``. As in a cluster, an id exists once per index."""
-    Files(spark, cluster.folder).make_folder(cluster.folder)
     schema = "_index string, _id string, _source string, request_id string"
     return (
         spark.read.schema(schema)
-        .json(cluster.folder)
+        .json(unquote(cluster.folder))
         .groupBy("_index", "_id")
         .agg(F.max(F.struct("request_id", "_source")).alias("kept"))
         .select("_index", "_id", "kept._source", "kept.request_id")

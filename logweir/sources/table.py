@@ -1,40 +1,43 @@
-"""A partitioned Parquet table whose changes take effect all at once or not at all.
+"""Plain partitioned Parquet, with a commit marker so that a change takes effect whole and only once.
 
-Overwriting partitions in place loses data if a job stops halfway, and a plain append doubles a
-replayed micro-batch. So Spark writes each change to a new folder, and a small listing, published
-last, says which folders make up the table::
+::
 
-    <table>/data/write=<id>/<column>=<value>/part-....parquet
-    <table>/_listings/0000000007.json
+    <table>/<column>=<value>/write=<id>/part-....parquet
+    <table>/_markers/<state>.<writer>.<batch number>.<id>/
 
-Appends and rewrites may run side by side, so upkeep need not stop the ingest. Of two rewrites of
-the same rows the later one is refused.
+A write is hidden while its marker is ``open``. One rename of the marker commits it, and hides the
+folders that it replaces. A marker goes when these are gone and its writer has moved on, so a run
+leaves hardly any behind, and an append lists no data folder at all. Appends may run beside each
+other and beside one rewrite of each partition.
 """
 
 import json
-import logging
+import re
 import time
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection
+from contextlib import suppress
 from datetime import timedelta
 from typing import NamedTuple
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logweir.sources.files import Files
 from logweir.workspace import cached, settings
 
-log = logging.getLogger(__name__)
+# How long a reader of a live table may take before the files that it listed can be gone.
+READ_GRACE = timedelta(minutes=10)
 
+_OPEN, _REPLACING, _DONE = "open", "replacing", "done"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-_KEPT_LISTINGS = 20
 _DISCOVERY_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class ConflictError(RuntimeError):
-    """Another writer has meanwhile replaced the same rows or written the same batch."""
+    """Another job has meanwhile replaced the same rows."""
 
 
 class Batch(NamedTuple):
@@ -44,22 +47,11 @@ class Batch(NamedTuple):
     number: int
 
 
-@dataclass
-class _Listing:
-    version: int = 0
-    fields: list[dict] = field(default_factory=list)
-    folders: list[str] = field(default_factory=list)
-    retired_at: dict[str, float] = field(default_factory=dict)
-    last_batches: dict[str, int] = field(default_factory=dict)
-
-    def has(self, batch: Batch | None) -> bool:
-        return batch is not None and self.last_batches.get(batch.writer, -1) >= batch.number
-
-    def retire(self, gone: Sequence[str]) -> None:
-        """Note replaced folders; where nothing of a write is left in use, its whole folder."""
-        in_use = set(map(_write_of, self.folders))
-        for folder in gone:
-            self.retired_at[folder if _write_of(folder) in in_use else _write_of(folder)] = time.time()
+class _Marker(NamedTuple):
+    state: str
+    writer: str
+    number: int
+    write: str
 
 
 class ParquetTable:
@@ -79,168 +71,175 @@ class ParquetTable:
         self.partition_by = partition_by
         self._grace = grace
         self._schema = StructType.fromDDL(schema)
-        self._data = f"{self.path}/data"
         self._files = Files(spark, self.path)
 
     def partitions(self) -> list[str]:
         """The partition values that hold rows."""
-        return sorted({_partition_of(folder) for folder in self._listing().folders})
+        return sorted(set(map(_partition_of, self._folders())))
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The rows of the given partitions, or of all. Other partitions are not even listed."""
-        return self._read(self._listing(), partitions)
+        return self._read(self._folders(partitions))
 
     def has(self, batch: Batch) -> bool:
         """Whether a batch has been written."""
-        return self._listing().has(batch)
+        return _last_batches(self._markers()).get(batch.writer, -1) >= batch.number
 
     def ensure_columns(self, schema: StructType) -> None:
         """Add the columns that the table lacks; they are null in the rows it already has."""
-        listing = self._listing()
-        if len(self._widened(listing, schema)) > len(listing.fields):
-            self._commit(schema)
+        known = self._columns()
+        for column in schema:
+            if column.name in known.names and known[column.name].simpleString() != column.simpleString():
+                raise ValueError(f"{self.path} holds {column.name} with another type")
+        wider = StructType([*known, *(column for column in schema.toNullable() if column.name not in known.names)])
+        if wider != known and not self._files.publish_text(f"{self.path}/_columns/{len(wider):05}.json", wider.json()):
+            self.ensure_columns(schema)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows without shuffling them. A batch that the table already has is skipped."""
-        self.rewrite((), lambda _: rows, batch)
+        self._commit(rows, [], batch)
 
     def rewrite(
-        self,
-        partitions: Collection[str],
-        change: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
+        self, partitions: Collection[str], change: Callable[[DataFrame], DataFrame], batch: Batch | None = None
     ) -> None:
         """Replace some partitions by ``change(their rows)``, which may also add rows to others."""
-        listing = self._listing()
-        rows = change(self._read(listing, partitions))
-        if listing.has(batch):
-            # Stateful operators upstream save their state only when the batch is consumed.
-            rows.write.format("noop").mode("append").save()
-            return
-        target = self._files.new_path(f"{self._data}/write=")
-        rows.write.partitionBy(self.partition_by).parquet(target)
-        written = target.removeprefix(f"{self._data}/")
-        added = [f"{written}/{name}" for name in self._files.names(target) if "=" in name]
-        self._commit(rows.schema, _in(listing.folders, partitions), added, batch)
-        if not added:
-            self._files.remove_if_own(target)
-
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        batch: Batch | None = None,
-    ) -> None:
+        folders = self._folders(partitions)
+        self._commit(change(self._read(folders)), folders, batch)
+
+    def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], batch: Batch | None = None) -> None:
         """Fold rows into the partitions they fall in; ``combine`` gets old and new rows together."""
         with cached(rows):
-            self.rewrite(
-                self.partitions_of(rows), lambda old: combine(old.unionByName(rows)), batch
-            )
+            self.rewrite(self.partitions_of(rows), lambda old: combine(old.unionByName(rows)), batch)
 
     def drop(self, partitions: Collection[str]) -> None:
         """Take whole partitions out of the table, without reading them."""
-        if partitions:
-            self._commit(self._schema, _in(self._listing().folders, partitions))
+        self._commit(None, self._folders(partitions), None)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partition values that occur in some rows."""
         return [value for (value,) in rows.select(self.partition_by).distinct().collect()]
 
     def usage(self) -> dict[str, tuple[int, int]]:
-        """The number of data files and of bytes in each partition."""
-        totals: dict[str, tuple[int, int]] = {}
-        for folder in self._listing().folders:
-            n_files, n_bytes = self._files.usage(f"{self._data}/{folder}")
-            so_far = totals.get(_partition_of(folder), (0, 0))
-            totals[_partition_of(folder)] = (so_far[0] + n_files, so_far[1] + n_bytes)
-        return totals
+        """The number of data files and of bytes in each partition. No file is opened."""
+        if not (folders := self._folders()):
+            return {}
+        files = self._load(folders, format="binaryFile", recursiveFileLookup=True)
+        totals = files.groupBy(F.element_at(F.split("path", "/"), -3)).agg(F.count("*"), F.sum("length"))
+        return {_partition_of(directory): (n_files, n_bytes) for directory, n_files, n_bytes in totals.collect()}
 
     def retired_folders(self) -> list[str]:
         """Folders that are no longer part of the table but still exist.
 
         A change removes the replaced folders that this process wrote. Those of earlier runs are
-        only unlisted, and wait here for the owner of the storage to delete them.
+        only hidden, and wait here for the owner of the storage to delete them.
         """
-        return [f"{self._data}/{folder}" for folder in self._still_on_disk(self._listing().retired_at)]
+        replaced = self._replaced(self._markers())
+        on_disk = self._on_disk(set(map(_partition_of, replaced)))
+        return [f"{self.path}/{folder}" for folder in on_disk if folder in replaced]
 
     def unfinished_folders(self) -> list[str]:
-        """Folders that never became part of the table: left by stopped jobs, or being written now."""
-        listing = self._listing()
-        known = set(map(_write_of, [*listing.folders, *listing.retired_at]))
-        return [f"{self._data}/{name}" for name in self._files.names(self._data) if name not in known]
-
-    def _listing(self) -> _Listing:
-        folder = f"{self.path}/_listings"
-        names = [name for name in self._files.names(folder) if name.endswith(".json")]
-        if not names:
-            return _Listing()
-        return _Listing(**json.loads(self._files.read_text(f"{folder}/{names[-1]}")))
-
-    def _read(self, listing: _Listing, partitions: Collection[str] | None) -> DataFrame:
-        folders = listing.folders if partitions is None else _in(listing.folders, partitions)
-        schema = self._widened(listing, self._schema)
+        """Folders left by stopped jobs, or being written now. To clear them, delete them in this order."""
+        markers = [marker for marker in self._markers() if marker.state == _OPEN]
+        placed = [folder for one in markers for folder in self._files.find(f"{self.partition_by}=*/write={one.write}")]
+        return [*(f"{self.path}/{folder}" for folder in placed), *map(self._marker_path, markers)]
+
+    def _commit(self, rows: DataFrame | None, replaced: list[str], batch: Batch | None) -> None:
+        if batch and self.has(batch):
+            # Stateful operators upstream save their state only when the batch is consumed.
+            rows.write.format("noop").mode("append").save()
+            return
+        marker = _Marker(_OPEN, *(batch or Batch("", 0)), self._files.new_name())
+        draft = self._marker_path(marker)
+        self._files.make_folder(draft)
+        if rows is not None:
+            self.ensure_columns(rows.schema)
+            rows.write.partitionBy(self.partition_by).parquet(f"{draft}/rows")
+            for directory in Files(self.spark, f"{draft}/rows").find("*=*"):
+                self._files.make_folder(f"{self.path}/{directory}")
+                self._files.move(f"{draft}/rows/{directory}", f"{self.path}/{directory}/write={marker.write}")
+        if replaced:
+            if not set(replaced) <= set(self._folders(set(map(_partition_of, replaced)))):
+                raise ConflictError(self.path)
+            self._files.publish_text(f"{draft}/replaced.json", json.dumps({"at": time.time(), "folders": replaced}))
+        self._files.move(draft, self._marker_path(marker._replace(state=_REPLACING if replaced else _DONE)))
+        self._tidy()
+
+    def _tidy(self) -> None:
+        """Remove this run's replaced folders once they are due, and put away markers that no longer hide any."""
+        markers = [marker for marker in self._markers() if marker.state != _OPEN]
+        last_batches = _last_batches(markers)
+        for marker in markers:
+            path, note = self._marker_path(marker), self._note(marker)
+            if note["at"] > time.time() - self._grace.total_seconds():
+                continue
+            folders = [f"{self.path}/{folder}" for folder in note["folders"]]
+            if any(map(self._files.exists, [folder for folder in folders if not self._files.remove_if_own(folder)])):
+                continue
+            is_removed = last_batches.get(marker.writer) != marker.number and self._files.remove_if_own(path)
+            if marker.state == _REPLACING and not is_removed:
+                # Another job may be doing the same.
+                with suppress(OSError, Py4JJavaError):
+                    self._files.move(path, self._marker_path(marker._replace(state=_DONE)))
+
+    def _folders(self, partitions: Collection[str] | None = None) -> list[str]:
+        """The data folders of the writes that were committed when this call began, less the replaced ones."""
+        markers = self._markers()
+        replaced, on_disk = self._replaced(markers), self._on_disk(partitions)
+        committed = {marker.write for marker in markers if marker.state != _OPEN}
+        hidden = {marker.write for marker in markers + self._markers()} - committed
+        return [folder for folder in on_disk if folder not in replaced and folder.rpartition("=")[2] not in hidden]
+
+    def _on_disk(self, partitions: Collection[str] | None) -> list[str]:
+        pattern = f"{self.partition_by}=*"
+        if partitions is not None:
+            wanted = [name for name in self._files.find(pattern) if _partition_of(name) in partitions]
+            pattern = "{" + ",".join(re.sub("[,}]", r"\\\g<0>", name) for name in wanted) + "}"
+        return self._files.find(f"{pattern}/write=*")
+
+    def _read(self, folders: list[str]) -> DataFrame:
+        schema = self._columns()
         if not folders:
             return self.spark.createDataFrame([], schema).limit(0)
-        reader = self.spark.read.schema(schema).option("basePath", self._data)
+        rows = self._load(folders, format="parquet", schema=schema, basePath=self.path)
+        return rows.select(*schema.names).fillna({self.partition_by: ""})
+
+    def _load(self, folders: list[str], **options: object) -> DataFrame:
         # By default Spark starts a task for every single folder that it has to list.
         with settings(self.spark, {_DISCOVERY_TASKS: self.spark.sparkContext.defaultParallelism}):
-            rows = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
-        return rows.select(*schema.names).fillna({self.partition_by: ""})
+            return self.spark.read.load([f"{self.path}/{folder}" for folder in folders], **options)
 
-    def _widened(self, listing: _Listing, schema: StructType) -> StructType:
-        widened = StructType.fromJson({"fields": listing.fields})
-        for column in schema:
-            if column.name not in widened.names:
-                widened.add(column.name, column.dataType)
-            elif widened[column.name].dataType.simpleString() != column.dataType.simpleString():
-                raise ValueError(f"{self.path} holds {column.name} with another type")
-        return widened
+    def _columns(self) -> StructType:
+        saved = self._files.find("_columns/*.json")
+        if not saved:
+            return self._schema
+        return StructType.fromJson(json.loads(self._files.read_text(f"{self.path}/{saved[-1]}")))
 
-    def _commit(
-        self, schema: StructType, gone: Sequence[str] = (), added: Sequence[str] = (), batch: Batch | None = None
-    ) -> None:
-        """Apply a change to the latest listing, again if another writer publishes first."""
-        published = False
-        while not published:
-            listing = self._listing()
-            if listing.has(batch) or not set(gone) <= set(listing.folders):
-                raise ConflictError(self.path)
-            listing.version += 1
-            listing.fields = self._widened(listing, schema).jsonValue()["fields"]
-            listing.folders = sorted(set(listing.folders).difference(gone).union(added))
-            if gone:
-                listing.retired_at = self._still_on_disk(listing.retired_at)
-                listing.retire(gone)
-            if batch:
-                listing.last_batches[batch.writer] = batch.number
-            published = self._files.publish_text(self._listing_path(listing.version), json.dumps(asdict(listing)))
-        self._files.remove_if_own(self._listing_path(listing.version - _KEPT_LISTINGS))
-        if gone:
-            self._purge(listing)
+    def _markers(self) -> list[_Marker]:
+        names = (re.fullmatch(r"_markers/(\w+)\.(.*)\.(\d+)\.(\w+)", path) for path in self._files.find("_markers/*"))
+        return [_Marker(name[1], name[2], int(name[3]), name[4]) for name in names if name]
 
-    def _purge(self, listing: _Listing) -> None:
-        deadline = time.time() - self._grace.total_seconds()
-        due = [folder for folder, since in listing.retired_at.items() if since <= deadline]
-        n_left = sum(not self._files.remove_if_own(f"{self._data}/{folder}") for folder in due)
-        if n_left:
-            log.warning("%s: %d retired folders of earlier runs await deletion", self.path, n_left)
+    def _marker_path(self, marker: _Marker) -> str:
+        return f"{self.path}/_markers/{'.'.join(map(str, marker))}"
 
-    def _listing_path(self, version: int) -> str:
-        return f"{self.path}/_listings/{version:010d}.json"
+    def _replaced(self, markers: list[_Marker]) -> set[str]:
+        return {folder for marker in markers for folder in self._note(marker)["folders"]}
 
-    def _still_on_disk(self, retired_at: dict[str, float]) -> dict[str, float]:
-        return {folder: since for folder, since in retired_at.items() if self._files.exists(f"{self._data}/{folder}")}
+    def _note(self, marker: _Marker) -> dict:
+        """When a write replaced which folders. If its marker has just been removed, so have they."""
+        path = f"{self._marker_path(marker)}/replaced.json"
+        try:
+            if marker.state == _REPLACING:
+                return json.loads(self._files.read_text(path))
+        except Py4JJavaError:
+            if self._files.exists(path):
+                raise
+        return {"at": 0, "folders": []}
 
 
-def _write_of(folder: str) -> str:
-    return folder.partition("/")[0]
+def _last_batches(markers: list[_Marker]) -> dict[str, int]:
+    return dict(sorted((marker.writer, marker.number) for marker in markers if marker.writer and marker.state != _OPEN))
 
 
 def _partition_of(folder: str) -> str:
-    value = unquote(folder.rpartition("=")[2])
+    value = unquote(folder.partition("/")[0].partition("=")[2])
     return "" if value == _EMPTY_PARTITION else value
-
-
-def _in(folders: list[str], partitions: Collection[str]) -> list[str]:
-    wanted = set(partitions)
-    return [folder for folder in folders if _partition_of(folder) in wanted]

@@ -1,87 +1,100 @@
 """Live alerts on event-time windows: bursts, distributed floods and blocks behind failures.
 
-All of them report as soon as a line arrives and correct the report as more do; none waits for a
-window to close. ``lateness`` is only how long their state is kept, and so how far a timely line
-may trail the newest one. In the order of broker time, twice ``TIMELY`` would be enough; with
-``None``, state is kept for good and no order of arrival can lose a line.
+There is no watermark, so no line is too late and no wrong clock can silence an alert. Each
+micro-batch appends its *evidence* to a table that is partitioned by spans of event time, and the
+alerts of just the spans that it touches are worked out anew. An alert therefore shows as soon as
+its lines have arrived, in whatever order, and is corrected as more do.
 """
 
-from dataclasses import dataclass
+import math
+from abc import abstractmethod
+from dataclasses import dataclass, field
 from datetime import timedelta
-from math import gcd
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from logweir.functions.properties import is_denied, prop
-from logweir.functions.times import MINUTE, WEEK, floor_time, interval_text, micros
+from logweir.functions.times import MINUTE, floor_time, interval_text, micros, whole_spans
 from logweir.operators.firewall import requests
 from logweir.operators.parse import containing
-from logweir.operators.skew import thin_repeats
-from logweir.operators.threats import detect_bursts
 from logweir.schema import RECORD_KEY
-from logweir.sources.table import Batch
-from logweir.streaming.monitor import Monitor, day_part, timely_entries
-
-# Producers that were cut off hand their lines in days later, so state is kept as long as a broker
-# keeps records.
-LATENESS = WEEK
+from logweir.sources.table import Batch, ParquetTable
+from logweir.streaming.monitor import Monitor, timely_entries
+from logweir.workspace import cached
 
 
 @dataclass
-class _EventTimeMonitor(Monitor):
-    """A monitor whose state is bounded by a watermark on the lines' own time."""
+class _SpanAlerts(Monitor):
+    """Evidence and alerts are filed under the number of their ``span`` since the epoch."""
 
-    lateness: timedelta | None = LATENESS
+    span: timedelta = field(default=10 * MINUTE, kw_only=True)
 
-    def watermarked(self, rows: DataFrame) -> DataFrame:
-        """The rows under the watermark."""
-        return rows if self.lateness is None else rows.withWatermark("event_time", interval_text(self.lateness))
+    @property
+    def evidence(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.folder}/evidence", "part", "part string")
 
-    def each_once(self, rows: DataFrame) -> DataFrame:
-        """The rows under the watermark, each record once. A redelivery has the time of its original."""
-        if not self.redelivers:
-            return self.watermarked(rows)
-        return self.watermarked(thin_repeats(rows, RECORD_KEY)).dropDuplicates([*RECORD_KEY, "event_time"])
+    def update(self, rows: DataFrame, batch: Batch) -> None:
+        evidence, reach = self.evidence, self._reach()
+        with cached(self._condensed(rows)) as condensed:
+            arrived = evidence.partitions_of(condensed)
+            evidence.append(condensed, batch)
+        touched = {str(int(part) - offset) for part in arrived for offset in reach}
+        needed = {str(int(part) + offset) for part in touched for offset in reach}
+        if touched:
+            alerts = self._alerts(evidence.read(needed)).filter(F.col("part").isin(touched))
+            self.table.rewrite(touched, lambda _: alerts, batch)
 
+    def _part(self, time: str) -> Column:
+        return whole_spans(F.unix_micros(time), self.span).cast("string").alias("part")
 
-@dataclass
-class _WindowAlerts(_EventTimeMonitor):
-    """Alerts per window and destination whose counts only grow, so the greatest is the latest."""
+    def _reach(self) -> range:
+        """The spans whose evidence an alert may need, counted from its own."""
+        return range(1)
 
-    output_mode = "update"
+    @abstractmethod
+    def _condensed(self, lines: DataFrame) -> DataFrame:
+        """The evidence in a micro-batch, with its ``part``."""
 
-    def update(self, rows: DataFrame, batch: Batch) -> None:
-        keys = ["window_start", "dst_ip"]
-        latest = [F.max(name).alias(name) for name in rows.columns if name not in keys]
-        alerts = rows.select(day_part("window_start"), "*")
-        self.table.merge(alerts, lambda both: both.groupBy("part", *keys).agg(*latest), batch)
+    @abstractmethod
+    def _alerts(self, evidence: DataFrame) -> DataFrame:
+        """The alerts that some evidence gives, with their ``part``."""
 
 
 @dataclass
-class BurstAlerts(_WindowAlerts):
+class BurstAlerts(_SpanAlerts):
     """Destinations that get a burst of requests, as in a denial-of-service attack."""
 
     size: timedelta = 10 * MINUTE
     min_lines: int = 20
 
-    columns = (
-        "window_start timestamp, dst_ip string, window_end timestamp, n_lines bigint, n_denied bigint"
-    )
+    columns = "window_start timestamp, dst_ip string, window_end timestamp, n_lines bigint, n_denied bigint"
 
     def observe(self, records: DataFrame) -> DataFrame:
-        lines = requests(timely_entries(records, ("dstIp", "action")), *RECORD_KEY)
-        lines = lines.select(*RECORD_KEY, "event_time", "dst_ip", "denied").dropna()
-        return detect_bursts(self.each_once(lines), "dst_ip", self.size, self.min_lines)
+        lines = requests(timely_entries(containing(records, "dstIp="), ("dstIp", "action")), *RECORD_KEY)
+        window_start = floor_time(F.col("event_time"), self.size).alias("window_start")
+        return self.each_once(lines.select(*RECORD_KEY, window_start, "dst_ip", "denied").dropna())
+
+    def _condensed(self, lines: DataFrame) -> DataFrame:
+        return lines.groupBy(self._part("window_start"), "window_start", "dst_ip").agg(
+            F.count("*").alias("n_lines"), F.count_if("denied").alias("n_denied")
+        )
+
+    def _alerts(self, evidence: DataFrame) -> DataFrame:
+        return (
+            evidence.groupBy("part", "window_start", "dst_ip")
+            .agg(F.sum("n_lines").alias("n_lines"), F.sum("n_denied").alias("n_denied"))
+            .filter(F.col("n_lines") >= self.min_lines)
+            .withColumn("window_end", F.timestamp_micros(F.unix_micros("window_start") + micros(self.size)))
+        )
 
 
 @dataclass
-class FloodAlerts(_WindowAlerts):
+class FloodAlerts(_SpanAlerts):
     """Destinations that many different sources hit within a sliding window.
 
-    A stream cannot count distinct values exactly, and a set per window would be largest just in a
-    flood. So the first line of each source in a window is picked out, and those are counted.
+    Lines are counted per destination, source and *slot*, the longest stretch of time that no window
+    starts or ends in. Only these counts are expanded to the windows, and sources are counted exactly.
     """
 
     size: timedelta = 10 * MINUTE
@@ -91,39 +104,37 @@ class FloodAlerts(_WindowAlerts):
     columns = "window_start timestamp, dst_ip string, n_sources bigint, n_lines bigint"
 
     def observe(self, records: DataFrame) -> DataFrame:
-        lines = requests(timely_entries(records, ("srcip", "dstIp")), *RECORD_KEY)
-        lines = lines.select(*RECORD_KEY, "event_time", "src_ip", "dst_ip").dropna()
-        window = F.window("event_time", interval_text(self.size), interval_text(self.slide))
-        all_lines = self.each_once(lines).select(window, "dst_ip")
-        # Lines of one slot lie in the same windows, so a source's repeats in it can go early.
-        slot = floor_time(F.col("event_time"), timedelta(microseconds=gcd(micros(self.size), micros(self.slide))))
-        sightings = lines.select(slot.alias("event_time"), "dst_ip", "src_ip")
-        first_lines = (
-            self.watermarked(thin_repeats(sightings, sightings.columns))
-            .select(window, "dst_ip", "src_ip")
-            .dropDuplicates()
-        )
+        lines = requests(timely_entries(containing(records, "dstIp="), ("srcip", "dstIp")), *RECORD_KEY)
+        slot = floor_time(F.col("event_time"), timedelta(microseconds=math.gcd(micros(self.size), micros(self.slide))))
+        return self.each_once(lines.select(*RECORD_KEY, slot.alias("slot"), "src_ip", "dst_ip").dropna())
+
+    def _reach(self) -> range:
+        return range(math.ceil(self.size / self.span) + 1)
+
+    def _condensed(self, lines: DataFrame) -> DataFrame:
+        return lines.groupBy(self._part("slot"), "slot", "dst_ip", "src_ip").agg(F.count("*").alias("n_lines"))
+
+    def _alerts(self, evidence: DataFrame) -> DataFrame:
+        window = F.window("slot", interval_text(self.size), interval_text(self.slide))
         return (
-            first_lines.unionByName(all_lines, allowMissingColumns=True)
-            .groupBy("window", "dst_ip")
-            .agg(F.count("src_ip").alias("n_sources"), F.count_if(F.isnull("src_ip")).alias("n_lines"))
+            evidence.withColumn("window_start", window["start"])
+            .groupBy("window_start", "dst_ip")
+            .agg(F.count_distinct("src_ip").alias("n_sources"), F.sum("n_lines").alias("n_lines"))
             .filter(F.col("n_sources") >= self.min_sources)
-            .select(F.col("window.start").alias("window_start"), "dst_ip", "n_sources", "n_lines")
+            .select(self._part("window_start"), "*")
         )
 
 
 @dataclass
-class ExplainedFailures(_EventTimeMonitor):
+class ExplainedFailures(_SpanAlerts):
     """Connection errors of applications, each with the firewall blocks that explain it.
 
     A block explains a failure if it stopped the same sender on its way to the same server and
     port, at most ``within`` earlier. A failure shows at once as unexplained, until a block for it
-    arrives; an outer join would hold it back for the whole ``lateness``. The blocks of a link
-    under attack are split over ``salts`` keys, and each failure is looked up under all of them.
+    arrives. Each line is parsed once and kept once.
     """
 
     within: timedelta = MINUTE
-    salts: int = 8
 
     columns = (
         "partition_no bigint, offset_no bigint, block_partition bigint, block_offset bigint,"
@@ -131,52 +142,46 @@ class ExplainedFailures(_EventTimeMonitor):
     )
 
     def observe(self, records: DataFrame) -> DataFrame:
-        failures = self._failures(records)
-        blocked_at, failed_at = F.col("blocked_at"), F.col("event_time")
-        # The slot spreads a busy link over time; a block may lie in its failure's or the one before.
-        slots = F.array(floor_time(failed_at, self.within), floor_time(failed_at - self.within, self.within))
-        explained = (
-            self.each_once(failures)
-            .withColumn("slot", F.explode(slots))
-            .withColumn("salt", F.explode(F.lit(list(range(self.salts)))))
-            .join(self._blocks(records), ["source_ip", "dst_ip", "dst_port", "slot", "salt"])
-            .filter(blocked_at.between(failed_at - self.within, failed_at))
-        )
-        return (
-            explained.unionByName(failures, allowMissingColumns=True)
-            .withColumnRenamed("event_time", "failed_at")
-            .select(day_part("failed_at"), *StructType.fromDDL(self.columns).names)
-        )
+        keys = ("type", "action", "srcip", "dstIp", "dstPort")
+        failed = prop("type").eqNullSafe("connect")
+        entries = timely_entries(containing(records, '"connect"', '"Denied"'), keys).filter(failed | is_denied())
+        return self.each_once(requests(entries, *RECORD_KEY, "source_ip", failed.alias("failed")).drop("allowed"))
 
-    def update(self, rows: DataFrame, batch: Batch) -> None:
-        self.table.append(rows, batch)
-
-    def read(self) -> DataFrame:
-        rows = super().read()
-        explained = rows.filter(F.isnotnull("block_offset"))
-        failures = rows.filter(F.isnull("block_offset")).distinct()
-        failure = ["partition_no", "offset_no"]
-        return explained.unionByName(
-            failures.join(explained.select(*failure).distinct(), failure, "left_anti")
-        )
+    def _reach(self) -> range:
+        return range(-math.ceil(self.within / self.span), 1)
 
-    def _failures(self, records: DataFrame) -> DataFrame:
-        entries = timely_entries(containing(records, '"connect"'), ("type", "dstIp", "dstPort"))
-        failures = requests(entries.filter(prop("type") == "connect"), *RECORD_KEY, "source_ip")
-        return failures.select(*RECORD_KEY, "source_ip", "event_time", "dst_ip", "dst_port")
+    def _condensed(self, lines: DataFrame) -> DataFrame:
+        return lines.select(self._part("event_time"), "*").drop("topic")
 
-    def _blocks(self, records: DataFrame) -> DataFrame:
-        keys = ("action", "srcip", "dstIp", "dstPort")
-        entries = timely_entries(containing(records, '"Denied"'), keys).filter(is_denied())
-        blocks = requests(entries, *RECORD_KEY, F.col("source_ip").alias("firewall_ip")).dropna()
-        return self.each_once(blocks).select(
+    def _alerts(self, evidence: DataFrame) -> DataFrame:
+        # The slot spreads a busy link over time; a block may lie in its failure's or the one before.
+        time = F.unix_micros("event_time")
+        slot = whole_spans(time, self.within)
+        failures = evidence.filter("failed").select(
+            "part",
+            "partition_no",
+            "offset_no",
+            "source_ip",
+            F.col("event_time").alias("failed_at"),
+            "dst_ip",
+            "dst_port",
+            F.array(slot, slot - 1).alias("slot"),
+        )
+        blocks = evidence.filter("denied").select(
             F.col("partition_no").alias("block_partition"),
             F.col("offset_no").alias("block_offset"),
-            F.col("event_time").alias("blocked_at"),
-            floor_time(F.col("event_time"), self.within).alias("slot"),
-            F.pmod(F.hash(*RECORD_KEY), F.lit(self.salts)).alias("salt"),
+            F.col("source_ip").alias("firewall_ip"),
             F.col("src_ip").alias("source_ip"),
+            time.alias("blocked_at"),
             "dst_ip",
             "dst_port",
-            "firewall_ip",
+            slot.alias("slot"),
+        )
+        explained = (
+            failures.withColumn("slot", F.explode("slot"))
+            .join(blocks, ["source_ip", "dst_ip", "dst_port", "slot"])
+            .filter((F.unix_micros("failed_at") - F.col("blocked_at")).between(0, micros(self.within)))
         )
+        record = ["partition_no", "offset_no"]
+        unexplained = failures.join(explained.select(*record).distinct(), record, "left_anti")
+        return explained.drop("slot", "blocked_at").unionByName(unexplained.drop("slot"), True).drop("dst_port")

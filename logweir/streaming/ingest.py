@@ -15,15 +15,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.indices import DEFAULT_PREFIX, check_prefix
 from logweir.operators.documents import to_documents
-from logweir.operators.formats import REJECTED, parse_any_form
+from logweir.operators.formats import REJECTED, parse_all_formats, parse_any_form, reject_all_formats
 from logweir.operators.governance import drop_properties, filter_senders, minimize_message
 from logweir.operators.parse import decode_value, parse_logs, parse_records, reject_lines
-from logweir.operators.records import drop_redelivered
+from logweir.operators.records import REDELIVERY_HORIZON, drop_redelivered
 from logweir.schema import DEFAULT_TOPIC, RECORD_KEY
 from logweir.sources.broker import Broker, header_text, open_broker
-from logweir.sources.bulk import BulkClient, Post, http_post, parse_hosts
+from logweir.sources.bulk import BulkClient, HttpPost, Post, parse_hosts
 from logweir.sources.logfiles import read_lines
-from logweir.sources.search_cluster import export_bulk
+from logweir.sources.search_cluster import export_bulk, refused_documents
 from logweir.sources.store import LogStore, Quarantine, route_daily
 from logweir.sources.table import Batch, ParquetTable
 from logweir.streaming.runner import (
@@ -46,7 +46,8 @@ def ingest_stream(
 ) -> None:
     """Run the ingest to its end, restarting it up to three times; see ``start_ingest``.
 
-    ``source`` is a comma-separated list of Kafka servers, or a folder that stands in for them.
+    ``source`` is a comma-separated list of Kafka servers, or a folder that stands in for them. To
+    set a consumer group, a batch size or connector options, pass what ``open_broker`` makes of it.
     """
     require(source=source, store=store, progress=progress)
     broker, target = open_broker(source), LogStore(spark, store)
@@ -64,27 +65,36 @@ def start_ingest(
     quarantine: Quarantine | None = None,
     refine: Step | None = None,
     headers: Sequence[str] = (),
+    all_formats: bool = False,
+    year: int | None = None,
+    horizon: timedelta | None = REDELIVERY_HORIZON,
     interval: timedelta | None = None,
 ) -> StreamingQuery:
     """Start appending each record's entry to the index of the day on which the broker got it.
 
     With ``submit_time``, a new job skips each partition's backlog. ``refine`` changes the entries
     before they are stored, and the message ``headers`` named are stored beside them. Invalid
-    lines go to the ``quarantine`` if there is one.
+    lines go to the ``quarantine`` if there is one. With ``all_formats``, every line form and payload
+    syntax is read; see ``parse_all_formats``, also for ``year``. Redeliveries are recognised for
+    ``horizon`` after a record first arrived, or for good if that is ``None``.
     """
     check_prefix(prefix)
     records = broker.stream(store.spark, topic, submit_time, progress)
     records = records.withColumns({name: header_text(name) for name in headers}).drop("headers")
     if broker.redelivers:
-        records = drop_redelivered(records)
+        records = drop_redelivered(records, horizon)
 
     def entries(rows: DataFrame) -> DataFrame:
-        routed = route_daily(parse_records(rows), prefix, "broker_time")
+        parsed = parse_all_formats(rows, year) if all_formats else parse_records(rows)
+        routed = route_daily(parsed, prefix, "broker_time")
         return refine(routed) if refine else routed
 
+    def rejects(rows: DataFrame) -> DataFrame:
+        return reject_all_formats(rows, year) if all_formats else reject_lines(decode_value(rows))
+
     outputs: dict[ParquetTable, Step] = {store: entries}
     if quarantine:
-        outputs[quarantine] = lambda rows: reject_lines(decode_value(rows))
+        outputs[quarantine] = rejects
     return append_stream(records, outputs, progress, interval)
 
 
@@ -109,30 +119,34 @@ def ingest_to_search_cluster(
     *,
     topic: str = DEFAULT_TOPIC,
     submit_time: datetime | None = None,
-    post: Post = http_post,
+    quarantine: Quarantine | None = None,
+    horizon: timedelta | None = REDELIVERY_HORIZON,
+    post: Post | None = None,
     interval: timedelta | None = None,
 ) -> None:
     """Deliver each record's entry to a search cluster at ``scheme:host:port,...`` as a document.
 
     The document's id is ``topic:partition:offset``. A retried request or a replayed batch therefore
-    only overwrites the same documents.
+    only overwrites the same documents. One that the cluster finds faulty goes to the ``quarantine``,
+    by default the folder ``refused`` in ``progress``, and the job goes on.
     """
     require(source=source, hosts=hosts, user=user, password=password, progress=progress)
     check_prefix(prefix)
     if interval and interval > FLUSH_INTERVAL:
         raise ValueError(f"documents are sent at least every {FLUSH_INTERVAL}")
-    client = BulkClient(parse_hosts(hosts), user, password, post)
+    client = BulkClient(parse_hosts(hosts), user, password, post or HttpPost())
+    quarantine = quarantine or Quarantine(spark, f"{progress}/refused")
     broker = open_broker(source)
     records = broker.stream(spark, topic, submit_time, progress)
     if broker.redelivers:
-        records = drop_redelivered(records)
+        records = drop_redelivered(records, horizon)
     entries = route_daily(parse_records(records), prefix, "broker_time")
     documents = to_documents(entries).select(
         "index_name", F.concat_ws(":", *RECORD_KEY).alias("document_id"), "document"
     )
 
-    def deliver(batch_documents: DataFrame, _: Batch) -> None:
-        export_bulk(batch_documents, client).write.format("noop").mode("append").save()
+    def deliver(batch_documents: DataFrame, batch: Batch) -> None:
+        quarantine.append(refused_documents(export_bulk(batch_documents, client)), batch)
 
     run_with_restarts(lambda: start_stream(documents, deliver, progress, interval))
 
@@ -149,17 +163,17 @@ def backfill_files(
     """Load a folder of plain log files, filing each entry under the day of its event.
 
     The store remembers which files of the folder it has, so a repeated load adds only new files.
-    Invalid lines go to ``quarantine``, by default a folder of that name in the store.
+    Invalid lines go to ``quarantine``, by default the folder ``_quarantine`` in the store.
     """
     require(folder=folder, store=store)
     check_prefix(prefix)
     load_id = hashlib.sha256(f"{prefix} {folder.rstrip('/')}".encode()).hexdigest()
     outputs: dict[ParquetTable, Step] = {
         LogStore(spark, store): lambda lines: route_daily(parse_logs(lines), prefix),
-        Quarantine(spark, quarantine or f"{store}/quarantine"): reject_lines,
+        Quarantine(spark, quarantine or f"{store}/_quarantine"): reject_lines,
     }
     lines = read_lines(spark, folder, streaming=True)
-    run_with_restarts(lambda: append_stream(lines, outputs, f"{store}/loads/{load_id}", interval))
+    run_with_restarts(lambda: append_stream(lines, outputs, f"{store}/_loads/{load_id}", interval))
 
 
 def ingest_mixed_formats(

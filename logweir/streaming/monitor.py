@@ -12,15 +12,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.functions.times import MINUTE, micros, utc_day
 from logweir.operators.parse import parse_records
-from logweir.operators.records import drop_redelivered
+from logweir.operators.records import REDELIVERY_HORIZON, drop_redelivered
 from logweir.schema import RECORD_SCHEMA
-from logweir.sources.table import Batch, ParquetTable
+from logweir.sources.table import READ_GRACE, Batch, ParquetTable
 from logweir.streaming.runner import run_with_restarts, start_stream
 
 # A line whose own time is further than this from the broker's is old news or from a wrong clock.
 TIMELY = 10 * MINUTE
-# How long a reader of a live table may take before the files that it listed can be gone.
-READ_GRACE = 10 * MINUTE
 
 
 @dataclass
@@ -28,16 +26,17 @@ class Monitor(ABC):
     """A streaming job that keeps one table current. ``folder`` holds the table and the progress.
 
     The table is partitioned by the column ``part``, usually a day, so that a micro-batch rewrites
-    only what it touches. A replayed micro-batch changes nothing. For a broker that never
-    ``redelivers``, the job saves the state and the shuffle that finding redeliveries takes.
+    only what it touches. A replayed micro-batch changes nothing. A redelivery is recognised for
+    ``horizon`` after its record first arrived, or for good if that is ``None``. For a broker that
+    never ``redelivers``, the job saves the state and the shuffle that this takes.
     """
 
     spark: SparkSession
     folder: str
     redelivers: bool = field(default=True, kw_only=True)
+    horizon: timedelta | None = field(default=REDELIVERY_HORIZON, kw_only=True)
 
     columns: ClassVar[str]
-    output_mode: ClassVar[str] = "append"
 
     @property
     def table(self) -> ParquetTable:
@@ -45,8 +44,7 @@ class Monitor(ABC):
 
     def start(self, records: DataFrame, interval: timedelta | None = None) -> StreamingQuery:
         """Follow a stream of broker records; without an interval, only as far as it has got."""
-        progress = f"{self.folder}/progress"
-        return start_stream(self.observe(records), self.update, progress, interval, self.output_mode)
+        return start_stream(self.observe(records), self.update, f"{self.folder}/progress", interval)
 
     def run(self, records: DataFrame, interval: timedelta | None = None) -> None:
         """``start`` the job and wait for its end, restarting it when it fails."""
@@ -58,7 +56,7 @@ class Monitor(ABC):
 
     def each_once(self, rows: DataFrame) -> DataFrame:
         """The rows without those of redelivered records."""
-        return drop_redelivered(rows) if self.redelivers else rows
+        return drop_redelivered(rows, self.horizon) if self.redelivers else rows
 
     @abstractmethod
     def observe(self, records: DataFrame) -> DataFrame:

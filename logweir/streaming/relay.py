@@ -1,14 +1,20 @@
 """The producing side as a stream: passing lines on to the broker as they appear."""
 
+import logging
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from logweir.schema import DEFAULT_TOPIC
+from logweir.operators.records import drop_repeats
+from logweir.operators.render import flow_lines
+from logweir.schema import DEFAULT_TOPIC, FLOW_SCHEMA
 from logweir.sources.broker import DEFAULT_CLIENT_ID, Broker, publish_lines
+from logweir.sources.logfiles import file_stream
 from logweir.sources.table import Batch
 from logweir.streaming.runner import require, run_with_restarts, start_stream
 
+log = logging.getLogger(__name__)
+
 
 def relay_lines(
     lines: DataFrame,
@@ -20,11 +26,37 @@ def relay_lines(
 ) -> None:
     """Publish a stream of lines, such as a followed folder of log files or formatted records.
 
-    No line is lost. A batch that was cut short is published again in full, under new offsets.
+    No line is lost. A failed delivery is logged and its batch published again in full, so the part
+    that a broker had already taken is then there twice. The fourth failure ends the job.
     """
     require(target=target, progress=progress, topic=topic, client_id=client_id)
 
-    def publish(batch_lines: DataFrame, _: Batch) -> None:
-        publish_lines(batch_lines, target, topic, client_id)
+    def publish(batch_lines: DataFrame, batch: Batch) -> None:
+        try:
+            publish_lines(batch_lines, target, topic, client_id)
+        except Exception:
+            log.exception("batch %d was not delivered to topic %s", batch.number, topic)
+            raise
 
     run_with_restarts(lambda: start_stream(lines, publish, progress, interval))
+
+
+def publish_continuously(
+    spark: SparkSession,
+    source: str,
+    target: str | Broker,
+    progress: str,
+    topic: str = DEFAULT_TOPIC,
+    client_id: str = DEFAULT_CLIENT_ID,
+    *,
+    horizon: timedelta | None = None,
+    interval: timedelta | None = None,
+) -> None:
+    """Publish the connection records that arrive as Parquet files below ``source``, however late.
+
+    Each ``flow_id`` is published once. Ids are remembered for good, unless a ``horizon`` says how
+    long after its first arrival a record can come again.
+    """
+    require(source=source)
+    flows = file_stream(spark).schema(FLOW_SCHEMA).option("recursiveFileLookup", "true").parquet(source)
+    relay_lines(flow_lines(drop_repeats(flows, ["flow_id"], horizon)), target, progress, topic, client_id, interval)

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from logweir.sources.broker import FolderBroker
 from logweir.sources.files import Files
-from logweir.streaming.runner import late_rows
 from logweir.workspace import new_folder, settings
 
 # How often a job should look for the next delivery during a replay.
@@ -23,20 +22,17 @@ def replay(
     capture: DataFrame,
     start: Callable[[FolderBroker], StreamingQuery],
     deliveries: int,
-    by_time: str | None = None,
+    deal_by: Column | None = None,
 ) -> None:
     """Start a job on a new broker and let the unchanged records arrive there, one batch at a time.
 
-    With ``by_time`` the deliveries follow each other in that column. Otherwise the rows are dealt
-    out in turn, so that each delivery spans the whole capture and copies of a row come apart.
+    A row's delivery is ``deal_by`` modulo their number. By default the rows are dealt out in turn,
+    so that each delivery spans the whole capture and copies of a row come apart.
     """
     spark = capture.sparkSession
     folder = new_folder(spark, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    if by_time:
-        delivery = _time_slice(capture, by_time, deliveries)
-    else:
-        delivery = F.monotonically_increasing_id() % deliveries
+    delivery = F.pmod(F.monotonically_increasing_id() if deal_by is None else deal_by, F.lit(deliveries))
     n_tasks = _useful_tasks(capture)
     if n_tasks > capture.rdd.getNumPartitions():
         capture = capture.repartition(n_tasks)
@@ -45,7 +41,7 @@ def replay(
     files = Files(spark, folder)
     files.make_folder(inbox)
     with _at_most(spark, n_tasks):
-        query = start(FolderBroker(inbox, bounded_batches=False))
+        query = start(FolderBroker(inbox))
     try:
         for number in range(deliveries):
             if files.exists(f"{waiting}/delivery={number}"):
@@ -56,12 +52,10 @@ def replay(
 
 
 def await_delivery(query: StreamingQuery) -> None:
-    """Wait until a running query has taken in all that has arrived; raise if it ignored late rows."""
+    """Wait until a running query has taken in all that has arrived."""
     # The first wait may be ended by a look at the folder that began just before the delivery.
     query.processAllAvailable()
     query.processAllAvailable()
-    if any(map(late_rows, query.recentProgress)):
-        raise RuntimeError("the deliveries are further out of order than the job's lateness allows")
 
 
 def sized_for(capture: DataFrame) -> AbstractContextManager[None]:
@@ -83,10 +77,3 @@ def _useful_tasks(capture: DataFrame) -> int:
 def _at_most(spark: SparkSession, n_partitions: int) -> AbstractContextManager[None]:
     key = "spark.sql.shuffle.partitions"
     return settings(spark, {key: min(int(spark.conf.get(key)), n_partitions)})
-
-
-def _time_slice(capture: DataFrame, column: str, slices: int) -> Column:
-    time = F.unix_micros(column)
-    shares = [step / slices for step in range(1, slices + 1)]
-    ends = capture.agg(F.percentile_approx(time, shares, 100)).first()[0] or []
-    return sum(((time > end).cast("int") for end in ends[:-1]), F.lit(0))

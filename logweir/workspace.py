@@ -48,13 +48,13 @@ class Steps:
     """
 
     def __init__(self, spark: SparkSession):
-        self._stem = f"{new_folder(spark, 'steps')}/"
-        self._files = Files(spark, self._stem)
+        self._folder = new_folder(spark, "steps")
+        self._files = Files(spark, self._folder)
         self._latest = ""
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write ``rows`` and read them back. The result of the call before is gone afterwards."""
-        folder = self._files.new_path(self._stem)
+        folder = f"{self._folder}/{self._files.new_name()}"
         rows.write.parquet(folder)
         self._files.remove_if_own(self._latest)
         self._latest = folder

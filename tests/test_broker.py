@@ -1,14 +1,19 @@
 """Broker addresses, connector options and publishing. No Kafka runs here; its servers are made up."""
 
+import json
 from datetime import datetime
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from logweir.operators.render import format_flows
 from logweir.sources.broker import FolderBroker, KafkaBroker, from_kafka, open_broker, publish_lines
+from logweir.sources.datasets import read_table
 from logweir.sources.logfiles import read_lines
-from logweir.streaming.relay import relay_lines
-from tests.builders import NOON, frame, lines_of
-from tests.compare import rows_of, values_of
+from logweir.streaming import runner
+from logweir.streaming.relay import publish_continuously, relay_lines
+from tests.builders import NOON, deliver, frame, line, lines_of, record
+from tests.compare import physical_plan, rows_of, values_of
 
 
 def test_a_list_of_servers_is_kafka_and_anything_else_a_folder():
@@ -18,16 +23,40 @@ def test_a_list_of_servers_is_kafka_and_anything_else_a_folder():
         open_broker("")
 
 
-def test_kafka_reads_from_the_start_or_from_a_moment():
+def test_kafka_reads_from_the_start_or_from_a_moment(spark):
     broker = KafkaBroker("one:9092", {"maxOffsetsPerTrigger": "5"})
     expected = {"kafka.bootstrap.servers": "one:9092", "subscribe": "logs", "maxOffsetsPerTrigger": "5"}
-    assert broker.source_options("logs").items() >= (expected | {"startingOffsets": "earliest"}).items()
-    since = broker.source_options("logs", datetime(1970, 1, 2))
+    assert broker.source_options(spark, "logs").items() >= (expected | {"startingOffsets": "earliest"}).items()
+    since = broker.source_options(spark, "logs", datetime(1970, 1, 2))
     assert since["startingTimestamp"] == "86400000"
     assert since["startingOffsetsByTimestampStrategy"] == "latest"
     assert "startingOffsets" not in since
 
 
+def test_kafka_batches_are_bounded_and_split_by_default(spark):
+    options, n_cores = KafkaBroker("one:9092").source_options(spark, "logs"), spark.sparkContext.defaultParallelism
+    assert (options["maxOffsetsPerTrigger"], options["minPartitions"]) == (str(500_000 * n_cores), str(n_cores))
+
+
+def test_kafka_takes_a_group_partitions_and_connector_options_and_seeks(spark, monkeypatch):
+    broker = open_broker("one:9092", {"kafka.security.protocol": "SSL"}, "auditors", [0, 2], 1000)
+    options = broker.source_options(spark, "logs", starts={0: 7, 1: 9})
+    expected = {"kafka.security.protocol": "SSL", "kafka.group.id": "auditors", "maxOffsetsPerTrigger": "1000"}
+    assert options.items() >= expected.items() and "subscribe" not in options
+    assert json.loads(options["assign"]) == {"logs": [0, 2]}
+    assert json.loads(options["startingOffsets"]) == {"logs": {"0": 7, "2": -2}}
+    monkeypatch.setattr(KafkaBroker, "list_partitions", lambda *_: range(2))
+    whole_topic = KafkaBroker("one:9092").source_options(spark, "logs", starts={1: 9})
+    assert json.loads(whole_topic["startingOffsets"]) == {"logs": {"0": -2, "1": 9}}
+
+
+def test_a_folder_pushes_the_positions_down_to_its_scan(spark, tmp_path):
+    deliver(tmp_path, [record(offset + 10 * part, line(), partition=part) for offset in range(3) for part in range(2)])
+    records = FolderBroker(str(tmp_path)).read(spark, starts={0: 2})
+    assert values_of(records, "offset_no") == [2, 10, 11, 12]
+    assert "GreaterThanOrEqual(offset_no,2)" in physical_plan(records)
+
+
 def test_kafka_publishes_with_leader_acks_linger_and_snappy():
     assert KafkaBroker("one:9092").sink_options("relay-1") == {
         "kafka.bootstrap.servers": "one:9092",
@@ -66,3 +95,22 @@ def test_a_relay_publishes_each_new_file_once(spark, tmp_path):
         (logs / name).write_text(name)
         relay_lines(read_lines(spark, str(logs), streaming=True), broker, str(tmp_path / "progress"))
     assert values_of(broker.read(spark), "record_value") == [b"first", b"second"]
+
+
+def test_a_standing_producer_publishes_each_flow_once_and_reports_failures(spark, tmp_path, small_dir, monkeypatch, caplog):
+    def run():
+        flows.write.mode("append").parquet(str(tmp_path / "flows"))
+        publish_continuously(spark, str(tmp_path / "flows"), broker, str(tmp_path / "progress"))
+
+    def refuse(*_):
+        raise ConnectionError("no leader")
+
+    flows, broker = read_table(spark, small_dir, "traffic_flows"), FolderBroker(str(tmp_path / "broker"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="no leader"):
+        patch.setattr(runner, "sleep", lambda _: None)
+        patch.setattr(FolderBroker, "publish", refuse)
+        run()
+    assert "batch 0 was not delivered" in caplog.text
+    for _ in range(2):
+        run()
+        assert broker.read(spark).count() == format_flows(flows).count()

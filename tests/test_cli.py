@@ -1,10 +1,15 @@
 """The command line, from producer to retention."""
 
+import shutil
+from datetime import date, timedelta
+
 import pytest
 
-from logweir.cli import PASSWORD_VARIABLE, main
-from logweir.sources.store import LogStore
+from logweir.cli import PASSWORD_VARIABLE, SECRET_VARIABLE, main
+from logweir.sources.datasets import SCHEMAS
+from logweir.sources.store import LogStore, write_logs
 from logweir.streaming.totals import SenderStatus
+from tests.builders import entries_of, entry, frame
 from tests.compare import values_of
 
 
@@ -33,3 +38,37 @@ def test_missing_options_are_refused(spark, tmp_path, monkeypatch):
     command = f"ingest-to-search --source {tmp_path} --hosts http:one.invalid:1 --user u --progress {tmp_path}/p"
     with pytest.raises(ValueError, match="password"):
         main(command.split(), spark)
+
+
+def test_expiring_by_policy_fails_and_names_the_folders_that_it_may_not_delete(spark, tmp_path, capsys):
+    write_logs(entries_of(spark, [entry(1)]), str(tmp_path / "earlier"))
+    store = shutil.copytree(tmp_path / "earlier", tmp_path / "store")
+    frame(spark, [("short", "sys*", 1, 2)], SCHEMAS["index_policies"]).write.parquet(str(tmp_path / "policies"))
+    with pytest.raises(SystemExit, match="incomplete"):
+        main(f"expire --store {store} --policies {tmp_path}/policies --today 2024-03-03 --delete".split(), spark)
+    assert f"still on disk: {store}/index_name=syslog-2024-03-01/" in capsys.readouterr().out
+    assert LogStore(spark, str(store)).indices() == []
+
+
+def test_a_dry_run_lists_every_index(spark, tmp_path, monkeypatch, capsys):
+    indices = [(f"syslog-{date(2000, 1, 1) + timedelta(days)}", 1) for days in range(1500)]
+    monkeypatch.setattr(LogStore, "counts", lambda _, name: frame(spark, indices, f"index_name string, {name} bigint"))
+    main(["expire", "--store", str(tmp_path)], spark)
+    assert capsys.readouterr().out.count("syslog-") == 1500
+
+
+def test_a_standing_producer_a_group_and_a_pseudonymous_copy(spark, tmp_path, awkward_dir, monkeypatch):
+    def run(command):
+        main(command.replace("~", str(tmp_path)).split(), spark)
+
+    (tmp_path / "flows").mkdir()
+    shutil.copy(f"{awkward_dir}/traffic_flows.parquet", tmp_path / "flows")
+    run("publish-stream --flows ~/flows --target ~/broker --progress ~/sent --once")
+    run("ingest-in-group --source ~/broker --store ~/store --positions ~/positions --progress ~/read --job a --once")
+    monkeypatch.delenv(SECRET_VARIABLE, raising=False)
+    with pytest.raises(ValueError, match="secret"):
+        run("pseudonymize --store ~/store --copy ~/copy")
+    monkeypatch.setenv(SECRET_VARIABLE, "made up for the test")
+    run("pseudonymize --store ~/store --copy ~/copy")
+    original, copy = (values_of(LogStore(spark, f"{tmp_path}/{name}").read(), "source_ip") for name in ("store", "copy"))
+    assert len(copy) == len(original) > 0 and len(set(copy)) == len(set(original)) and not set(copy) & set(original)

@@ -2,17 +2,19 @@
 
 import gzip
 import os
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from logweir.sources.broker import FolderBroker
 from logweir.sources.logfiles import read_lines
+from logweir.sources.positions import Positions
 from logweir.sources.store import LogStore, Quarantine
 from logweir.streaming import ingest, runner
+from logweir.streaming.group import ingest_in_group
 from tests.builders import NOON, deliver, line, record
-from tests.compare import rows_of, values_of
+from tests.compare import plain, rows_of, values_of
 
 
 @pytest.fixture
@@ -95,7 +97,7 @@ def test_a_repeated_backfill_loads_only_new_files_however_old(spark, tmp_path):
     for _ in range(2):
         ingest.backfill_files(spark, str(logs), store)
     assert values_of(LogStore(spark, store).read(), "message") == [line(text) for text in ("a", "a", "b�", "c")]
-    held = rows_of(Quarantine(spark, f"{store}/quarantine").read().orderBy("file_name"))
+    held = rows_of(Quarantine(spark, f"{store}/_quarantine").read().orderBy("file_name"))
     assert held == [
         {"file_name": "a.log", "line_text": "junk", "reason": "bad_header"},
         {"file_name": "b.log.gz", "line_text": "", "reason": "blank"},
@@ -113,3 +115,51 @@ def test_mixed_files_are_loaded_once_across_restarts(spark, tmp_path):
     stored = sorted((row["line_form"], row["index_name"]) for row in rows_of(LogStore(spark, store).read()))
     assert stored == [("full", "syslog-undated"), ("old", "syslog-2024-02-05"), ("plain", "syslog-2024-03-01")]
     assert values_of(Quarantine(spark, quarantine).read(), "line_text") == ["junk"]
+
+
+def test_the_ingest_stays_in_the_jvm_and_a_batch_limit_only_defers(spark, tmp_path):
+    for offset in range(3):
+        deliver(tmp_path / "broker", [record(offset, line())])
+    broker, store = FolderBroker(str(tmp_path / "broker"), batch_records=1), LogStore(spark, str(tmp_path / "store"))
+    query = ingest.start_ingest(broker, store, str(tmp_path / "progress"))
+    query.awaitTermination()
+    assert [progress.numInputRows for progress in query.recentProgress] == [1, 1, 1]
+    assert values_of(store.read(), "offset_no") == [0, 1, 2]
+    plan = query._jsq.explainInternal(False)
+    assert "Deduplicate" in plan and "Arrow" not in plan and "Python" not in plan
+
+
+def test_all_forms_and_payloads_reach_one_store_and_the_rest_a_quarantine(spark, tmp_path):
+    lines = [
+        line("a=1 b=2 [b two] [c 3.5]"),
+        '10.0.0.1|<13>1 - h.example app - - [x k="v"] {"x.k": 7, "on": true, "no": null, "text": "[d 1]"}',
+        "10.0.0.1|<34>Dec 31 23:59:59 gw sshd: [k 5]",
+        "junk",
+    ]
+    deliver(tmp_path / "broker", [record(offset, text, datetime(2025, 1, 1)) for offset, text in enumerate(lines)])
+    quarantine = Quarantine(spark, str(tmp_path / "quarantine"))
+    rows = rows_of(run(spark, tmp_path, all_formats=True, quarantine=quarantine).orderBy("offset_no"))
+    assert [(row["line_form"], row["event_time"], plain(row["properties"])) for row in rows] == [
+        ("plain", NOON, {"a": 1, "b": "two", "c": 3.5}),
+        ("full", None, {"x.k": 7, "on": "true", "text": "[d 1]"}),
+        ("old", datetime(2024, 12, 31, 23, 59, 59), {"k": 5}),
+    ]
+    assert values_of(quarantine.read(), "record_value") == [b"junk"]
+
+
+def test_a_job_takes_over_from_one_that_was_lost_between_storing_and_committing(spark, tmp_path, monkeypatch):
+    def run_job(job, partitions):
+        ingest_in_group(spark, *folders, str(tmp_path / job), "auditors", job, partitions)
+
+    folders = [str(tmp_path / name) for name in ("broker", "store", "positions")]
+    deliver(tmp_path / "broker", [record(0, line()), record(10, line(), partition=1)])
+    run_job("one", [0])
+    with monkeypatch.context() as patch:
+        patch.setattr(Positions, "commit", lambda *_: None)
+        run_job("other", [1])
+    assert Positions(spark, folders[2]).offsets("auditors", "syslog") == {0: 1}
+    deliver(tmp_path / "broker", [record(0, line()), record(11, line(), partition=1), record(12, "junk", partition=1)])
+    run_job("one", [0, 1])
+    stored = {row["offset_no"]: row["stored_by"] for row in rows_of(LogStore(spark, folders[1]).read())}
+    assert stored == {0: "one", 10: "other", 11: "one"} and LogStore(spark, folders[1]).read().count() == 3
+    assert Positions(spark, folders[2]).offsets("auditors", "syslog") == {0: 1, 1: 13}

@@ -1,5 +1,6 @@
 """The learned models, tested on held-out or planted data. The planted messages are made up."""
 
+import json
 import math
 from collections import Counter, defaultdict
 from datetime import timedelta
@@ -36,6 +37,7 @@ def test_hostile_traffic_is_recognised_without_the_newer_verdicts(spark, medium_
     assert not verdicts
     area = fmean((bad > good) + (bad == good) / 2 for bad in by_verdict[True] for good in by_verdict[False])
     assert area >= 0.8
+    assert json.loads((tmp_path / "model" / "quality.json").read_text()).items() >= quality._asdict().items()
     assert quality == (len(by_verdict[True]), len(by_verdict[False]), pytest.approx(area, abs=0.01))
 
     earlier = labels.join(entries.filter(F.col("event_time") < instant(THIRD_WEEK)), "doc_id", "left_semi")
@@ -115,6 +117,21 @@ def test_planted_wordings_become_one_template_each(spark):
     }
 
 
+def test_free_text_is_mined_behind_brackets_and_in_every_line_form(spark):
+    payloads = ["[1.5] usb device attached", "[warn] disk 1 is full", "[job 7] backup done", '{"cut": off', '["a", "b"]']
+    messages = [*map(line, payloads), "10.0.0.1|<34>Feb 29 17:32:18 gw sshd: session closed"]
+    messages.append("10.0.0.1|<13>1 - h.example app - - - fan stopped")
+    entries = entries_of(spark, [entry(number, message=text) for number, text in enumerate(messages * 2)])
+    assert values_of(templates.mine_message_templates(entries), "template") == [
+        "<*> usb device attached",
+        "[warn] disk <*> is full",
+        "backup done",
+        "fan stopped",
+        "session closed",
+        '{"cut": off',
+    ]
+
+
 def test_a_few_templates_cover_all_free_text(spark, medium_dir):
     counts = values_of(learning.mine_message_templates(spark, medium_dir), "n_entries")
     assert sum(counts) == templates.with_wording(read_entries(spark, medium_dir)).count()

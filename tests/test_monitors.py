@@ -3,9 +3,9 @@
 import random
 from collections import Counter
 from datetime import timedelta
-from functools import partial
 
 import pytest
+from pyspark.sql import functions as F
 
 from logweir.plans import monitors_sql
 from logweir.plans.common_sql import SYSLOG_ENTRIES, text
@@ -15,7 +15,7 @@ from logweir.sources.datasets import read_syslog_records
 from logweir.streaming import runner
 from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts
 from logweir.streaming.monitor import FirstDeliveries
-from logweir.streaming.replay import REPLAY_INTERVAL, await_delivery, replay
+from logweir.streaming.replay import REPLAY_INTERVAL, replay
 from logweir.streaming.sessions import DeniedSessions
 from logweir.streaming.totals import HeavyDestinations, HourlyTotals, SenderStatus
 from logweir.workspace import settings
@@ -65,19 +65,23 @@ def folder(tmp_path):
     return str(tmp_path / "monitor")
 
 
-@pytest.mark.parametrize(
-    ("kind", "statement"),
-    [
-        (partial(BurstAlerts, lateness=None), monitors_sql.STREAM_DETECT_BURSTS),
-        (partial(FloodAlerts, lateness=None), monitors_sql.STREAM_FLOOD_SOURCES),
-        (partial(ExplainedFailures, lateness=None), monitors_sql.STREAM_FAILURES_WITH_BLOCKS),
-        (DeniedSessions, monitors_sql.STREAM_DENIED_SESSIONS),
-    ],
-    ids=["bursts", "floods", "failures", "sessions"],
-)
-def test_scattered_deliveries_give_the_same_result(spark, folder, awkward_dir, kind, statement):
-    monitor = kind(spark, folder)
-    replay(read_syslog_records(spark, awkward_dir), lambda one: monitor.start(one.stream(spark), REPLAY_INTERVAL), 3)
+ALERTS = {
+    "bursts": (BurstAlerts, monitors_sql.STREAM_DETECT_BURSTS),
+    "floods": (FloodAlerts, monitors_sql.STREAM_FLOOD_SOURCES),
+    "failures": (ExplainedFailures, monitors_sql.STREAM_FAILURES_WITH_BLOCKS),
+    "sessions": (DeniedSessions, monitors_sql.STREAM_DENIED_SESSIONS),
+}
+
+
+@pytest.mark.parametrize("order", ["by partition", "newest first"])
+@pytest.mark.parametrize("name", ALERTS)
+def test_with_default_settings_any_order_of_delivery_gives_the_same_result(spark, folder, awkward_dir, name, order):
+    kind, statement = ALERTS[name]
+    monitor, records = kind(spark, folder), read_syslog_records(spark, awkward_dir)
+    time = F.unix_micros("broker_time")
+    is_older = time <= records.agg(F.percentile_approx(time, 0.5)).first()[0]
+    deal_by = F.col("partition_no") if order == "by partition" else is_older.cast("int")
+    replay(records, lambda one: monitor.start(one.stream(spark), REPLAY_INTERVAL), 2, deal_by)
     assert_same(monitor.read(), run_sql(statement, awkward_dir))
 
 
@@ -93,32 +97,35 @@ def test_a_burst_is_reported_while_open_and_corrected_later(spark, feed, folder)
     assert feed(monitor, [denial(1, 599), denial(4, 1), denial(5, 601)], *columns) == [(NOON, 3), (at(600), 2)]
 
 
-@pytest.mark.parametrize(("lateness", "n_alerts"), [(None, 2), (timedelta(hours=1), 1)])
-def test_a_very_late_line_is_counted_or_reported_as_lost(spark, feed, folder, caplog, lateness, n_alerts):
-    monitor = BurstAlerts(spark, folder, lateness, min_lines=1, redelivers=False)
-    for offset, seconds in enumerate([0, 1, -(10**7)]):
-        alerts = feed(monitor, [denial(offset, seconds)], "window_start")
-    assert len(alerts) == n_alerts
-    assert ("beyond the allowed lateness" in caplog.text) == (lateness is not None)
+@pytest.mark.parametrize(("name", "n_rows"), [("bursts", 1), ("floods", 5), ("failures", 20)])
+def test_a_line_from_years_ahead_silences_nothing(spark, feed, folder, name, n_rows):
+    monitor = ALERTS[name][0](spark, folder)
+    assert feed(monitor, [denial(100, 7 * 366 * 86_400)], "dst_ip") == []
+    attack = [failure(50, 30), *(denial(offset, offset, source=f"10.0.0.{offset}") for offset in range(2, 22))]
+    attack += [denial(offset, 0) for offset in range(60, 80)]
+    assert len(feed(monitor, attack, "dst_ip")) == n_rows
 
 
 @pytest.mark.parametrize("kind", [BurstAlerts, FloodAlerts, ExplainedFailures])
-def test_every_operator_lets_go_of_state_behind_the_watermark(spark, tmp_path, folder, kind):
-    broker = tmp_path / "broker"
-    broker.mkdir()
-    with settings(spark, {"spark.sql.shuffle.partitions": 1}):
-        query = kind(spark, folder).start(FolderBroker(str(broker)).stream(spark), REPLAY_INTERVAL)
-    try:
-        for step in range(2):
-            deliver(broker, [denial(2 * step, step * 10**7), failure(2 * step + 1, step * 10**7)])
-            await_delivery(query)
-        before = [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
-        deliver(broker, [record(9, "junk")])
-        await_delivery(query)
-        assert [operator.numRowsTotal * 2 for operator in query.lastProgress.stateOperators] == before
-        assert all(before)
-    finally:
-        query.stop()
+def test_an_alert_keeps_no_state_and_rewrites_only_the_spans_that_it_touches(spark, tmp_path, folder, kind):
+    monitor, files = kind(spark, folder, redelivers=False), []
+    for day in range(2):
+        attack = [denial(day * 100 + number, day * 86_400, source=f"10.0.0.{number}") for number in range(20)]
+        deliver(tmp_path / "broker", [*attack, failure(day * 100 + 50, day * 86_400)])
+        query = monitor.start(FolderBroker(str(tmp_path / "broker")).stream(spark))
+        query.awaitTermination()
+        assert query.lastProgress.stateOperators == []
+        files.append(set(monitor.table.read().inputFiles()))
+    assert set() < files[0] < files[1]
+
+
+def test_a_redelivery_is_forgotten_only_after_the_chosen_horizon(spark, feed, folder):
+    brief = FirstDeliveries(spark, f"{folder}/brief", horizon=timedelta(milliseconds=1))
+    lasting = FirstDeliveries(spark, f"{folder}/lasting", horizon=None)
+    for offset in (0, 1, 2, 0):
+        seen = feed(brief, [denial(offset, 0)], "offset_no")
+    assert seen == [(0,), (0,), (1,), (2,)]
+    assert feed(lasting, [], "offset_no") == [(0,), (1,), (2,)]
 
 
 def test_a_flood_counts_each_source_once_per_window(spark, feed, folder):

@@ -1,5 +1,6 @@
 """The paths that only large or skewed data would take, forced on small data."""
 
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,13 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logweir import workspace
-from logweir.operators import sequences, skew
+from logweir.operators import governance, graph, sequences, skew
 from logweir.operators.components import connected_components
 from logweir.operators.records import offset_gaps
 from logweir.plans import broker_sql, dashboards, network, search
 from logweir.sources.datasets import read_table
 from logweir.workspace import broadcast_if_small, settings, shared_folder
-from tests.builders import frame
+from tests.builders import NOON, entries_of, entry, frame
 from tests.compare import assert_same, physical_plan, run_sql, values_of
 from tests.stated_jobs import JOBS
 
@@ -53,6 +54,8 @@ def skewed(spark):
         "role_views",
         "consumer_lag",
         "subject_report",
+        "erase_subjects",
+        "intrusion_spread",
         "remove_restart_duplicates",
         "remote_access_groups",
         "server_dependency_rank",
@@ -95,11 +98,31 @@ def test_a_salted_join_equals_a_plain_one_and_splits_the_hot_key(as_if_large, mo
     assert max(values_of(joined.groupBy(F.spark_partition_id()).count(), "count")) < 3000 / 4
 
 
-def test_thinning_keeps_every_key_and_few_copies(skewed):
-    thinned = skew.thin_repeats(skewed.coalesce(2), ["key"])
-    assert_same(thinned.select("key").distinct(), skewed.select("key").distinct())
-    assert max(values_of(thinned.groupBy("key").count(), "count")) <= 2
-    assert thinned.subtract(skewed).isEmpty()
+def largest_share(rows):
+    sizes = values_of(rows.groupBy(F.spark_partition_id()).count(), "count")
+    return max(sizes) / sum(sizes)
+
+
+def test_only_likely_names_are_shuffled_and_a_hot_name_is_split(spark, as_if_large):
+    entries = entries_of(spark, [entry(at, message=f"traffic of {'root' if at % 2 else f'u{at}'}") for at in range(400)])
+    requests = frame(spark, [("root",), ("u2",), ("nobody",)], "user_name string")
+    about = governance.entries_about(entries, requests)
+    assert values_of(about, "subject") == [*["root"] * 200, "u2"] and largest_share(about) < 1 / 3
+    words = entries.select(F.explode(F.split("message", " ")).alias("subject"))
+    assert governance.possibly_among(words, requests.toDF("subject")).count() == 201
+
+
+@pytest.mark.parametrize("job", [graph.intrusion_spread, lambda entries: graph.dependency_rank(entries, 2)])
+def test_the_links_of_a_scanning_source_are_spread_over_tasks(spark, as_if_large, monkeypatch, job):
+    def session(at):
+        ends = {"srcip": "10.0.0.1" if at % 2 else f"10.1.0.{at}", "dstIp": f"10.2.0.{at}"}
+        return entry(at, {"action": "Allowed", "dstPort": 22, **ends}, event_time=NOON + timedelta(seconds=at))
+
+    shares = []
+    monkeypatch.setattr(graph, "cached", lambda rows: shares.append(largest_share(rows)) or workspace.cached(rows))
+    alarm = entry(-1, {"type": "intrusion", "srcip": "10.0.0.1"})
+    assert job(entries_of(spark, [alarm, *map(session, range(400))])).count() in (201, 601)
+    assert max(shares) < 1 / 4
 
 
 def test_top_rows_are_cut_down_before_a_group_meets(spark, skewed, small_dir):

@@ -1,9 +1,11 @@
 """Documents and their delivery. Hosts and credentials are made up; nothing opens a connection."""
 
+import http.client
 import json
 import math
 from collections import Counter
 from datetime import timedelta
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PythonException
@@ -12,8 +14,9 @@ from logweir.operators.documents import MEMBER_NAMES
 from logweir.plans import ingest as ingest_plans
 from logweir.plans.common_sql import ENTRIES, SYSLOG_ENTRIES
 from logweir.plans.upkeep import export_documents
-from logweir.sources.bulk import BulkClient, DeliveryError, FolderCluster, parse_hosts
-from logweir.sources.search_cluster import export_bulk, read_accepted
+from logweir.sources.bulk import BulkClient, DeliveryError, FolderCluster, HttpPost, parse_hosts
+from logweir.sources.search_cluster import export_bulk, folder_cluster, read_accepted
+from logweir.sources.store import Quarantine
 from logweir.streaming.ingest import ingest_to_search_cluster
 from tests.builders import deliver, frame, line, record
 from tests.compare import rows_of, run_sql, values_of
@@ -78,10 +81,10 @@ def test_the_job_refuses_incomplete_settings(spark, tmp_path, wrong):
 
 def test_refusals_are_retried_on_the_next_host_with_growing_pauses():
     client, calls, pauses = scripted((503, b""), ConnectionError(), partly_refused(429), ACCEPTED)
-    assert client.send(["a\n", "b\n"])[1] == 4
+    assert client.send(["a\n", "b\n"]).n_attempts == 4
     assert pauses == [1, 2, 4]
     assert {url for url, _, _ in calls[:2]} == {f"{url}/_bulk" for url in URLS}
-    assert {body for _, _, body in calls} == {b"a\nb\n"}
+    assert [body for _, _, body in calls] == [*[b"a\nb\n"] * 3, b"b\n"]
     assert calls[0][1]["Authorization"].startswith("Basic ")
     assert "not-a-secret" not in repr(client)
 
@@ -93,18 +96,18 @@ def test_delivery_fails_when_five_retries_are_used_up():
     assert pauses == [1, 2, 4, 8, 16]
 
 
-@pytest.mark.parametrize("answer", [(401, b""), partly_refused(400)])
+@pytest.mark.parametrize("answer", [(401, b""), (400, b""), partly_refused(403)])
 def test_hopeless_requests_fail_at_once(answer):
     client, _, pauses = scripted(answer)
     with pytest.raises(DeliveryError, match="40"):
-        client.send(["a\n"])
+        client.send(["a\n", "b\n"])
     assert pauses == []
 
 
 def test_requests_hold_at_most_100_documents_and_a_failure_fails_the_job(spark, tmp_path):
     columns = "index_name string, document_id bigint, document string"
     documents = frame(spark, [("logs", number, "{}") for number in range(250)], columns).coalesce(1)
-    cluster = FolderCluster(str(tmp_path))
+    cluster = folder_cluster(spark, str(tmp_path))
     for _ in range(2):
         assert values_of(export_bulk(documents, BulkClient(URLS, "u", "p", cluster)), "n_documents") == [50, 100, 100]
     assert read_accepted(spark, cluster).count() == 250
@@ -112,8 +115,46 @@ def test_requests_hold_at_most_100_documents_and_a_failure_fails_the_job(spark,
         export_bulk(documents, BulkClient(URLS, "u", "p", lambda *_: (503, b""), lambda _: None)).collect()
 
 
+def test_a_faulty_document_is_quarantined_and_the_rest_arrive_once(spark, tmp_path):
+    cluster = folder_cluster(spark, str(tmp_path / "cluster"))
+
+    def refuse_text_ports(url, headers, body):
+        lines = body.splitlines(keepends=True)
+        actions = {action + document: b'"port":"' in document for action, document in zip(lines[::2], lines[1::2])}
+        cluster(url, headers, b"".join(action for action, is_faulty in actions.items() if not is_faulty))
+        outcomes = [{"status": 400, "error": "not a number"} if bad else {"status": 201} for bad in actions.values()]
+        return 200, json.dumps({"errors": True, "items": [{"index": outcome} for outcome in outcomes]}).encode()
+
+    deliver(tmp_path / "broker", [record(at, line('port="ssh"' if at == 7 else "port=22")) for at in range(150)])
+    source, progress = str(tmp_path / "broker"), str(tmp_path / "progress")
+    ingest_to_search_cluster(spark, source, "http:one.invalid:1", "u", "p", progress, post=refuse_text_ports)
+    assert values_of(spark.read.json(cluster.folder), "_id") == sorted(f"syslog:0:{at}" for at in range(150) if at != 7)
+    (held,) = rows_of(Quarantine(spark, f"{progress}/refused").read())
+    assert (held["index_name"], held["document_id"], held["error"]) == ("syslog-2024-03-01", "syslog:0:7", '"not a number"')
+    assert json.loads(held["document"])["properties"] == {"port": "ssh"}
+
+
+def test_a_connection_is_kept_per_host_and_replaced_when_it_breaks(monkeypatch):
+    connect, post = MagicMock(), HttpPost()
+    monkeypatch.setattr(http.client, "HTTPConnection", connect)
+    for url in URLS * 3:
+        post(f"{url}/_bulk", {}, b"")
+    assert [call.args for call in connect.call_args_list] == [("one.invalid:9200",), ("two.invalid:9200",)]
+    connect.return_value.request.side_effect = [http.client.BadStatusLine(""), None]
+    with pytest.raises(OSError):
+        post(f"{URLS[0]}/_bulk", {}, b"")
+    post(f"{URLS[0]}/_bulk", {}, b"")
+    assert connect.call_count == 3
+
+
+def test_a_stand_in_needs_a_qualified_folder(spark, tmp_path):
+    assert folder_cluster(spark, str(tmp_path)).folder == tmp_path.as_uri()
+    with pytest.raises(ValueError, match="scheme"):
+        FolderCluster(str(tmp_path))
+
+
 def test_a_restart_sends_only_new_records(spark, tmp_path):
-    cluster = FolderCluster(str(tmp_path / "cluster"))
+    cluster = folder_cluster(spark, str(tmp_path / "cluster"))
     for offset in range(2):
         deliver(tmp_path / "broker", [record(offset, line())])
         ingest_to_search_cluster(

@@ -1,6 +1,7 @@
 """The store: all-or-nothing changes, replays, pruning, and what may be deleted."""
 
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -87,24 +88,52 @@ def test_a_rewrite_of_rows_that_another_has_replaced_is_refused(spark, store):
     assert values_of(store.read(), "doc_id") == [1, 2, 3]
 
 
-def test_a_writer_that_loses_the_race_to_publish_tries_again(store, monkeypatch):
-    publish = Files.publish_text
+def test_writers_append_side_by_side_even_with_new_columns(spark, store):
+    def append(number):
+        store.append(entries_of(spark, [entry(number)]).withColumn(f"c{number}", F.lit(1)), Batch(str(number), 0))
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(append, range(4, 8)))
+    assert values_of(store.read(), "doc_id") == list(range(8))
+    assert sorted(store.read().columns[-4:]) == ["c4", "c5", "c6", "c7"]
+
+
+def test_a_write_that_stops_just_before_its_commit_stays_hidden(spark, store, monkeypatch):
+    move = Files.move
+
+    def stop_at_the_commit(files, source, target):
+        if "/done." in target:
+            raise InterruptedError
+        move(files, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Files, "move", stop_at_the_commit)
+        store.append(entries_of(spark, [entry(9)]), Batch("a", 0))
+    assert values_of(store.read(), "doc_id") == [0, 1, 2, 3]
+    store.append(entries_of(spark, [entry(9)]), Batch("a", 0))
+    assert values_of(store.read(), "doc_id") == [0, 1, 2, 3, 9]
+    assert len(store.unfinished_folders()) == 2
 
-    def after_a_rival(files, path, text):
-        monkeypatch.setattr(Files, "publish_text", publish)
-        store.drop(INDICES[:1])
-        return publish(files, path, text)
 
-    monkeypatch.setattr(Files, "publish_text", after_a_rival)
-    store.drop(INDICES[1:2])
-    assert values_of(store.read(), "doc_id") == [2, 3]
+def test_markers_do_not_pile_up_and_an_expired_batch_does_not_come_back(spark, store):
+    for number in range(4):
+        store.append(entries_of(spark, [entry(9)]), Batch("a", number))
+        store.drop(INDICES[:1])
+    store.append(entries_of(spark, [entry(9)]), Batch("a", 3))
+    assert len(list(Path(store.path, "_markers").iterdir())) == 1
+    assert store.indices() == sorted(INDICES[1:])
+    assert values_of(spark.read.parquet(store.path), "doc_id") == [1, 2, 3]
 
 
-def test_old_listings_do_not_pile_up(store):
-    for _ in range(30):
-        store.drop(["no such index"])
-    assert len(list(Path(store.path).rglob("*.json"))) == 20
-    assert store.indices() == sorted(INDICES)
+def test_an_append_lists_no_more_after_many_writes_than_after_one(spark, store, monkeypatch):
+    find, listed = Files.find, []
+    monkeypatch.setattr(Files, "find", lambda files, pattern: listed.extend(found := find(files, pattern)) or found)
+    store.append(entries_of(spark, [entry(8)]))
+    n_at_first = len(listed)
+    for number in range(20_000):
+        Path(store.path, f"index_name={INDICES[0]}", f"write={number}").mkdir()
+    store.append(entries_of(spark, [entry(9)]))
+    assert len(listed) == 2 * n_at_first
 
 
 def test_columns_can_be_added_but_not_retyped(spark, store):
@@ -128,9 +157,9 @@ def test_upsert_and_delete_rewrite_only_affected_indices(spark, store, monkeypat
 
 def test_dropping_removes_the_files_that_this_run_wrote(store):
     store.drop(INDICES[:1])
-    assert not list(Path(store.path).rglob(f"*={INDICES[0]}"))
+    assert not list(Path(store.path).glob(f"*={INDICES[0]}/*"))
     store.drop(INDICES[1:])
-    assert not list(Path(store.path, "data").iterdir())
+    assert not list(Path(store.path).rglob("*.parquet"))
     assert store.retired_folders() == store.unfinished_folders() == []
 
 
@@ -153,9 +182,17 @@ def test_files_of_an_earlier_run_are_only_retired(spark, store, tmp_path):
     assert list(Path(folder).glob("*.parquet"))
 
 
+def test_a_foreign_file_in_the_store_survives(store):
+    foreign = [Path(store.path, folder, "notes.txt") for folder in (".", f"index_name={INDICES[0]}", "_markers")]
+    for file in foreign:
+        file.write_text("not the store's")
+    store.drop(INDICES)
+    assert all(file.exists() for file in foreign) and store.indices() == []
+
+
 def test_nothing_outside_an_own_folder_can_be_removed(spark, tmp_path):
     files = Files(spark, str(tmp_path))
-    own = files.new_path(f"{tmp_path}/")
+    own = f"{tmp_path}/{files.new_name()}"
     files.make_folder(own)
     for path in (str(tmp_path), f"{own}/..", f"{own}/../..", f"{own}x", ""):
         assert not files.remove_if_own(path)

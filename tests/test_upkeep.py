@@ -1,5 +1,6 @@
 """Jobs that change a store can be repeated and stopped. The people named are made up."""
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -10,10 +11,12 @@ from logweir.operators import loading, upkeep
 from logweir.operators.parse import decode_value, reject_lines
 from logweir.plans.upkeep import compact_store
 from logweir.schema import COMMIT_SCHEMA, RECORD_SCHEMA
+from logweir.sources.broker import FolderBroker
 from logweir.sources.datasets import read_table
 from logweir.sources.files import Files
+from logweir.sources.positions import Positions
 from logweir.sources.store import LogStore, Quarantine, write_logs
-from tests.builders import NOON, entries_of, entry, frame, line, lines_of, record
+from tests.builders import NOON, deliver, entries_of, entry, frame, line, lines_of, record
 from tests.compare import assert_same, plain, rows_of, run_sql, values_of
 
 TODAY = date(2024, 3, 8)
@@ -91,6 +94,25 @@ def test_erased_entries_are_in_no_file(spark, store):
     assert_changes_nothing(store, lambda: upkeep.erase_subjects(store, requests))
 
 
+@pytest.mark.parametrize("job", ["erase", "expire"])
+def test_deleting_from_an_inherited_store_is_an_error_until_its_files_are_gone(spark, store, tmp_path, job):
+    inherited = LogStore(spark, str(shutil.copytree(store.path, tmp_path / "inherited")))
+
+    def run():
+        if job == "erase":
+            upkeep.erase_subjects(inherited, frame(spark, [("ann.lee",)], "user_name string"))
+        else:
+            upkeep.apply_retention(inherited, TODAY, dry_run=False)
+
+    for _ in range(2):
+        with pytest.raises(upkeep.DataRemainsError) as raised:
+            run()
+    for folder in raised.value.folders:
+        shutil.rmtree(folder)
+    run()
+    assert values_of(spark.read.parquet(inherited.path), "doc_id") == {"erase": [2, 4], "expire": [3, 4]}[job]
+
+
 def test_compaction_keeps_the_content_and_leaves_open_indices(spark, awkward_dir):
     report = compact_store(spark, awkward_dir).toArrow()
     content = """
@@ -116,10 +138,10 @@ def test_a_large_index_is_compacted_into_several_files(spark, empty_store):
 
 def test_a_batch_repeated_after_a_crash_doubles_nothing(spark, empty_store, tmp_path, monkeypatch):
     def run(n_records):
-        records = frame(spark, [record(offset, line()) for offset in range(n_records)], RECORD_SCHEMA)
-        return loading.ingest_batch(records, empty_store, positions, "nightly")
+        deliver(tmp_path / "broker", [record(offset, line()) for offset in range(n_records)])
+        return loading.ingest_batch(FolderBroker(str(tmp_path / "broker")), empty_store, positions, "nightly")
 
-    positions = loading.Positions(spark, str(tmp_path / "positions"))
+    positions = Positions(spark, str(tmp_path / "positions"))
     positions.append(frame(spark, [(group, "syslog", 0, 1, NOON) for group in ("nightly", "other")], COMMIT_SCHEMA))
     with monkeypatch.context() as patch, pytest.raises(Stop):
         patch.setattr(positions, "commit", stop)
