@@ -26,6 +26,8 @@ _N_GRAMS = 1 << _BITS
 _GRAMS_PER_LETTER = 3
 _MULTIPLIERS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], np.uint32)
 _CLUSTERING_STEPS = 6
+# One name or key can make up most of a short text, so at this many letters it gets half the benefit of the doubt.
+_DOUBTFUL_LETTERS = 100
 
 
 @dataclass(frozen=True)
@@ -50,14 +52,13 @@ class LanguageModel:
         languages = np.where(n_letters > 0, self.languages[cosines.argmax(axis=1)], UNDETERMINED)
         return languages, cosines.max(axis=1).clip(0, 1), n_letters
 
-    def usual_distances(self, languages: np.ndarray, n_letters: np.ndarray) -> np.ndarray:
-        """The median cosine distance of texts of these languages and lengths; short texts lie further out."""
-        distances = np.ones(len(languages))
+    def radii(self, languages: np.ndarray, n_letters: np.ndarray, tolerance: float) -> np.ndarray:
+        """The cosine distance up to which texts of these languages and lengths are accepted."""
+        usual = np.zeros(len(languages))
         for language in self.usual_cosines.keys() & set(languages):
-            lengths, cosines = self.usual_cosines[language].T
             own = languages == language
-            distances[own] = 1 - np.interp(n_letters[own], lengths, cosines)
-        return distances
+            usual[own] = np.interp(n_letters[own], *self.usual_cosines[language].T)
+        return 1 - (1 - tolerance) * usual * n_letters / (n_letters + _DOUBTFUL_LETTERS)
 
 
 def fit_languages(docs: DataFrame, centroids_per_language: int = 4, sample_size: int = 4000) -> LanguageModel:
@@ -88,18 +89,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, tolerance: float =
     """Add ``lang_pred``, its cosine ``score`` and ``rejected``, from the whole ``text`` alone.
 
     A text is rejected beyond a radius that lies ``tolerance`` of the way from the usual cosine
-    distance to the greatest, 1; it still names the nearest language. Null, empty and letterless
-    texts are ``und``, score 0 and are rejected. A model without languages answers ``und`` and
-    rejects no other text. Ties go to the first language by name. Every row is kept, repeated or
-    not, and columns of the three names are replaced.
+    distance to the greatest, 1, and further out for short texts; it still names the nearest
+    language. Null, empty and letterless texts are ``und``, score 0 and are rejected. A model without
+    languages, as an empty table gives, answers ``und`` and rejects no other text. Ties go to the first
+    language by name. Every row is kept, repeated or not, and columns of the three names are replaced.
     """
     shared = share(docs.sparkSession, model)
 
     def identified(texts: list[str]) -> tuple:
         languages, cosines, n_letters = shared.value.nearest(texts)
-        usual = shared.value.usual_distances(languages, n_letters)
-        radius = usual + tolerance * (1 - usual)
-        return languages, cosines, (n_letters == 0) | (1 - cosines > radius)
+        is_far = 1 - cosines > shared.value.radii(languages, n_letters, tolerance)
+        return languages, cosines, is_far | (n_letters == 0)
 
     return with_computed(docs, identified, "lang_pred string, score double, rejected boolean")
 

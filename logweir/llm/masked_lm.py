@@ -5,8 +5,8 @@ the sum of these log-probabilities. Words are what lies between white space, as
 frequent are tokens of their own. The others share tokens by hash, and each pays for its share of
 its token's count, so that gibberish does not pass as a likely unknown word.
 
-Training is data-parallel. In each round every task improves its own copy of the network on its
-texts, and the copies are averaged. The rounds of an epoch together cover all documents.
+Training is data-parallel. In each phase every task improves its own copy of the network on its
+texts, and the copies are averaged. The phases of an epoch together cover all documents.
 """
 
 from collections.abc import Iterator
@@ -25,8 +25,8 @@ from logweir.llm.window_network import N_PARAMETERS, N_TOKENS, PADDING, REACH, W
 _SLOT_BITS = 21
 _N_SLOTS = 1 << _SLOT_BITS
 _SHARED_TOKENS = 1024
-# The rounds' shares of the corpus. They start small, as copies that drift far apart average badly.
-_ROUND_SHARES = (1, 3, 12)
+# The phases' shares of the corpus. They start small, as copies that drift far apart average badly.
+_PHASE_SHARES = (1, 3, 12)
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,12 @@ def fit_masked_model(
     vocabulary, frequencies = _vocabulary_of(summed(docs, _count_words, _N_SLOTS))
     shared = share(docs.sparkSession, vocabulary)
     parameters = WindowNetwork.untrained(frequencies, seed).parameters
-    limits = np.cumsum([0, *_ROUND_SHARES]).tolist()
+    limits = np.cumsum([0, *_PHASE_SHARES]).tolist()
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64(whole_text(), F.lit(seed + epoch)), F.lit(limits[-1]))
         for first, end in zip(limits, limits[1:]):
             texts = docs.filter(lot.between(first, end - 1))
-            parameters = _train_round(texts, shared, parameters, mask_rate, learning_rate, (seed, epoch, first))
+            parameters = _train_phase(texts, shared, parameters, mask_rate, learning_rate, (seed, epoch, first))
     return MaskedModel(vocabulary, parameters)
 
 
@@ -119,7 +119,7 @@ def _vocabulary_of(counts: np.ndarray) -> tuple[Vocabulary, np.ndarray]:
     return Vocabulary(tokens.astype(np.uint16), np.log(smoothed / frequencies[tokens]).astype(np.float32)), frequencies
 
 
-def _train_round(
+def _train_phase(
     docs: DataFrame, vocabulary: Broadcast, parameters: np.ndarray, mask_rate: float, rate: float, seed: tuple
 ) -> np.ndarray:
     """The mean of what the tasks make of the parameters, each weighted by its number of examples."""

@@ -111,7 +111,8 @@ def search(index: PostingIndex | None, queries: DataFrame, k: int = 10, tile_row
     probe_tiles = _tiled(probes.join(cuts, "list_no"), "block", "n_blocks", "part", "n_parts")
     posting_tiles = _tiled(index.postings.join(cuts, "list_no"), "part", "n_parts", "block", "n_blocks")
     tile = ("list_no", "part", "block")
-    return _ranked(probe_tiles.groupBy(*tile).cogroup(posting_tiles.groupBy(*tile)).applyInArrow(scanned, _HIT_SCHEMA), k)
+    hits = probe_tiles.groupBy(*tile).cogroup(posting_tiles.groupBy(*tile)).applyInArrow(scanned, _HIT_SCHEMA)
+    return _ranked(hits, k)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -137,7 +138,9 @@ def _sample(vectors: DataFrame, n_rows: int, size: int) -> tuple[np.ndarray, np.
     return _unpack(vectors.filter(lot < luckiest + 2 * size).orderBy(lot, "vec_id").limit(size).toArrow())
 
 
-def _nearest(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int) -> pa.RecordBatch:
+def _nearest(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> pa.RecordBatch:
     """Each query's ``k`` nearest of the vectors. A matrix product finds the contenders, which are then measured."""
     ids, firsts = np.unique(ids, return_index=True)
     vectors, hits = vectors[firsts], [(query_ids[:0], ids[:0], np.empty(0))]

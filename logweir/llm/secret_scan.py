@@ -42,7 +42,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
 
 
 def redact_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, placeholder: str = PLACEHOLDER) -> DataFrame:
-    """Replace in ``text`` each stretch that spans of ``find_secrets`` cover. Other texts, null too, stay as they are."""
+    """Replace in ``text`` each stretch that spans of ``find_secrets`` cover.
+
+    Overlapping and adjoining spans become one placeholder. Other texts, null too, stay as they are.
+    """
 
     def redacted(text: Column) -> Column:
         spans = _spans(text, false_discovery_rate)
@@ -122,7 +125,9 @@ def _running(values: Column, size: Column, combine: Callable[[Column, Column], C
     """The running aggregate of a non-empty array, in passes that each look twice as far back."""
 
     def widened(so_far: Column, distance: Column) -> Column:
-        return F.transform(so_far, lambda own, at: F.when(at < distance, own).otherwise(combine(so_far[at - distance], own)))
+        return F.transform(
+            so_far, lambda own, at: F.when(at < distance, own).otherwise(combine(so_far[at - distance], own))
+        )
 
     passes = F.sequence(F.lit(0), F.ceil(F.log2(size)))
     return F.aggregate(F.transform(passes, lambda number: F.pow(2, number).cast("int")), values, widened)

@@ -126,7 +126,8 @@ def _checked_arguments(call: dict, tools: dict[str, dict]) -> tuple[object, list
         arguments = parse(call["arguments"] or "{}")
     except ValueError:
         return call["arguments"], [*problems, "malformed arguments"]
-    return arguments, problems or [f"invalid argument {broken}" for broken in violations(arguments, tools[call["name"]])]
+    broken = violations(arguments, tools.get(call["name"], True))
+    return arguments, [*problems, *(f"invalid argument {rule}" for rule in broken)]
 
 
 def _linked(events: DataFrame) -> DataFrame:

@@ -41,7 +41,8 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 
 def test_each_script_gets_a_centroid_and_a_strange_language_is_rejected(spark, languages):
-    texts = [*(prose(999, 80, style) for style in ("north", "south", "east")), "Ένα κείμενο " * 30, "Wyz quux jeh " * 30]
+    texts = [prose(999, 80, style) for style in ("north", "south", "east")]
+    texts += ["Ένα κείμενο " * 30, "Wyz quux jeh " * 30]
     rows = language.identify_languages(documents(spark, texts, ["mixed"] * 5), languages)
     assert by_id(rows, "lang_pred")[:3] == ["north", "mixed", "mixed"]
     assert min(by_id(rows, "score")[:3]) > 0.85
@@ -49,6 +50,11 @@ def test_each_script_gets_a_centroid_and_a_strange_language_is_rejected(spark, l
     assert set(languages.languages) == {"north", "mixed"}
 
 
+def test_a_short_text_is_not_rejected_for_one_strange_name(spark, languages):
+    rows = language.identify_languages(documents(spark, ["Vik, Wyzquux Jehpxew Qwyzzex."]), languages)
+    assert (by_id(rows, "lang_pred"), by_id(rows, "rejected")) == (["north"], [False])
+
+
 def test_texts_without_a_letter_are_undetermined(spark, languages):
     rows = language.identify_languages(odd_documents(spark, "score", "lang_pred", "rejected"), languages)
     predicted = by_id(rows, "lang_pred")

@@ -48,7 +48,8 @@ def test_a_window_hides_its_centre_and_ends_with_its_text():
 def test_held_out_text_is_predicted_from_both_sides(spark, model):
     words = phrases(-1).split()
     texts = [" ".join(words), " ".join(random.Random(0).sample(words, len(words))), "never seen before " * 40]
-    fluent, shuffled, unknown = by_id(masked_lm.score_pseudo_likelihood(documents(spark, texts), model), "pseudo_perplexity")
+    scored = masked_lm.score_pseudo_likelihood(documents(spark, texts), model)
+    fluent, shuffled, unknown = by_id(scored, "pseudo_perplexity")
     # From one side alone, every second word would be a guess among twenty.
     assert fluent < math.sqrt(20) / 2
     assert 40 < shuffled < unknown

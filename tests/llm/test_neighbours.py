@@ -30,7 +30,8 @@ def recall_of(rows, vectors, query_ids):
     for query_id in query_ids:
         distances = np.linalg.norm(vectors - vectors[query_id], axis=1)
         true = [other for other in np.argsort(distances, kind="stable") if other != query_id][:10]
-        found = sorted((row for row in rows if row["query_id"] == query_id), key=lambda row: (row["score"], row["vec_id"]))
+        found = [row for row in rows if row["query_id"] == query_id]
+        found.sort(key=lambda row: (row["score"], row["vec_id"]))
         assert [row["rank"] for row in found] == list(range(1, 11))
         assert [row["score"] for row in found] == pytest.approx([distances[row["vec_id"]] for row in found], rel=1e-12)
         n_right += len({row["vec_id"] for row in found} & set(true))
@@ -73,7 +74,8 @@ def test_a_third_of_copies_is_cut_into_tiles_and_ties_go_to_smaller_ids(spark):
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     good = [(0, [1.0, 0.0]), (1, [1.0, 2.0]), (2, [1.0, -2.0])]
     bad = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]]
-    table = frame(spark, [*good, *good, *enumerate(bad, 3), (None, [1.0, 0.0])], SCHEMA).withColumn("list_no", F.lit("x"))
+    table = frame(spark, [*good, *good, *enumerate(bad, 3), (None, [1.0, 0.0])], SCHEMA)
+    table = table.withColumns({name: F.lit("extra") for name in ("list_no", "score", "rank")})
     found = rows_of(neighbours.search(neighbours.build_index(table), table))
     assert sorted(tuple(row.values()) for row in found) == [
         (0, 1, 1, 2.0),

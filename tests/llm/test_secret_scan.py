@@ -51,7 +51,8 @@ def spans_in(spark, texts, *kinds):
 
 
 def test_patterns_match_like_plain_expressions_and_redaction_covers_all_spans(spark):
-    parts = ["token", "API_KEY", "paſsword", "=", ": ", '"', " ", "AKIA", "ABCDEF12", "0123abcd" * 2, "é🙂", "\n", "x"]
+    parts = ["token", "API_KEY", "paſsword", "=", ": ", '"', " "]
+    parts += ["AKIA", "ABCDEF12", "0123abcd" * 2, "é🙂", "\n", "x"]
     draw = random.Random(1)
     texts = ["".join(draw.choices([*parts, token(0)], k=draw.randint(0, 120))) for _ in range(300)]
     texts += ['token=token = "abcdefghi"', "secret=1234567", "AKIA" + "A" * 11, "f" * 31, f"é {'e' * 32} " * 3000]
