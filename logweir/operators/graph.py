@@ -62,7 +62,8 @@ def intrusion_spread(entries: DataFrame, ports: Sequence[int] = REMOTE_PORTS) ->
             is_no_news = (F.col("known") == F.col("address")) & (F.col("known_since") <= F.col("exposed_at"))
             hop += 1
             exposed = saved(reached.join(known, is_no_news, "left_anti"), hop)
-    return exposed.groupBy("address").agg(F.min("exposed_at").alias("exposed_at"), (F.min("hop") == 0).alias("has_alarm"))
+    has_alarm = (F.min("hop") == 0).alias("has_alarm")
+    return exposed.groupBy("address").agg(F.min("exposed_at").alias("exposed_at"), has_alarm)
 
 
 def dependency_rank(entries: DataFrame, iterations: int = 20) -> DataFrame:

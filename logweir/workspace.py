@@ -1,5 +1,6 @@
 """The cluster's shared folder, and the helpers that keep intermediate results in it."""
 
+import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -16,14 +17,17 @@ BROADCAST_LIMIT_BYTES = 32 * 1024 * 1024
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a temporary folder, which goes when
+    the process ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="logweir-")
+        temporary = tempfile.TemporaryDirectory(prefix="logweir-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        folder = temporary.name
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

@@ -97,7 +97,7 @@ def test_a_relay_publishes_each_new_file_once(spark, tmp_path):
     assert values_of(broker.read(spark), "record_value") == [b"first", b"second"]
 
 
-def test_a_standing_producer_publishes_each_flow_once_and_reports_failures(spark, tmp_path, small_dir, monkeypatch, caplog):
+def test_a_producer_publishes_each_flow_once_and_reports_failures(spark, tmp_path, small_dir, monkeypatch, caplog):
     def run():
         flows.write.mode("append").parquet(str(tmp_path / "flows"))
         publish_continuously(spark, str(tmp_path / "flows"), broker, str(tmp_path / "progress"))

@@ -70,5 +70,5 @@ def test_a_standing_producer_a_group_and_a_pseudonymous_copy(spark, tmp_path, aw
         run("pseudonymize --store ~/store --copy ~/copy")
     monkeypatch.setenv(SECRET_VARIABLE, "made up for the test")
     run("pseudonymize --store ~/store --copy ~/copy")
-    original, copy = (values_of(LogStore(spark, f"{tmp_path}/{name}").read(), "source_ip") for name in ("store", "copy"))
+    original, copy = (values_of(LogStore(spark, f"{tmp_path}/{one}").read(), "source_ip") for one in ("store", "copy"))
     assert len(copy) == len(original) > 0 and len(set(copy)) == len(set(original)) and not set(copy) & set(original)

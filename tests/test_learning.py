@@ -118,7 +118,8 @@ def test_planted_wordings_become_one_template_each(spark):
 
 
 def test_free_text_is_mined_behind_brackets_and_in_every_line_form(spark):
-    payloads = ["[1.5] usb device attached", "[warn] disk 1 is full", "[job 7] backup done", '{"cut": off', '["a", "b"]']
+    payloads = ["[1.5] usb device attached", "[warn] disk 1 is full", "[job 7] backup done"]
+    payloads += ['{"cut": off', '["a", "b"]']
     messages = [*map(line, payloads), "10.0.0.1|<34>Feb 29 17:32:18 gw sshd: session closed"]
     messages.append("10.0.0.1|<13>1 - h.example app - - - fan stopped")
     entries = entries_of(spark, [entry(number, message=text) for number, text in enumerate(messages * 2)])

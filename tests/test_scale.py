@@ -104,7 +104,8 @@ def largest_share(rows):
 
 
 def test_only_likely_names_are_shuffled_and_a_hot_name_is_split(spark, as_if_large):
-    entries = entries_of(spark, [entry(at, message=f"traffic of {'root' if at % 2 else f'u{at}'}") for at in range(400)])
+    names = ["root" if at % 2 else f"u{at}" for at in range(400)]
+    entries = entries_of(spark, [entry(at, message=f"traffic of {name}") for at, name in enumerate(names)])
     requests = frame(spark, [("root",), ("u2",), ("nobody",)], "user_name string")
     about = governance.entries_about(entries, requests)
     assert values_of(about, "subject") == [*["root"] * 200, "u2"] and largest_share(about) < 1 / 3

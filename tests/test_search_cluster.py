@@ -130,7 +130,8 @@ def test_a_faulty_document_is_quarantined_and_the_rest_arrive_once(spark, tmp_pa
     ingest_to_search_cluster(spark, source, "http:one.invalid:1", "u", "p", progress, post=refuse_text_ports)
     assert values_of(spark.read.json(cluster.folder), "_id") == sorted(f"syslog:0:{at}" for at in range(150) if at != 7)
     (held,) = rows_of(Quarantine(spark, f"{progress}/refused").read())
-    assert (held["index_name"], held["document_id"], held["error"]) == ("syslog-2024-03-01", "syslog:0:7", '"not a number"')
+    assert (held["index_name"], held["document_id"]) == ("syslog-2024-03-01", "syslog:0:7")
+    assert held["error"] == '"not a number"'
     assert json.loads(held["document"])["properties"] == {"port": "ssh"}
 
 

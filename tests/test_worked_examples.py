@@ -52,7 +52,8 @@ def test_aggregate_by_property(result):
 
 def test_field_catalog(result):
     entries = [*numbered({"n": 1, "N": "x"}, {"n": "1", "m": 2}, {}), entry(9, {"m": 3}, source_ip="10.0.0.2")]
-    assert result(dashboards.field_catalog, "prop_key n_entries n_numeric field_type n_senders", log_entries=entries) == [
+    columns = "prop_key n_entries n_numeric field_type n_senders"
+    assert result(dashboards.field_catalog, columns, log_entries=entries) == [
         ("N", 1, 0, "string", 1),
         ("m", 2, 2, "number", 2),
         ("n", 2, 1, "mixed", 1),
@@ -94,8 +95,10 @@ def test_search_ranked(result):
 
 
 def test_flatten_properties(result):
-    texts = ["1712165585007123457", "9223372036854775807.00", "9223372036854775808", "1712165585007123457.5", "1e3", ".0"]
-    entries = [entry(at) | {"properties": [("eventtime", {"text": one, "num": float(one)})]} for at, one in enumerate(texts)]
+    texts = ["1712165585007123457", "9223372036854775807.00", "9223372036854775808"]
+    texts += ["1712165585007123457.5", "1e3", ".0"]
+    values = [{"text": text, "num": float(text)} for text in texts]
+    entries = [entry(at) | {"properties": [("eventtime", value)]} for at, value in enumerate(values)]
     entries.append(entry(9, {"eventtime": "17"}))
     found = result(search.flatten_properties, "doc_id event_millis", log_entries=entries)
     assert [millis for _, millis in found] == [1712165585007123457, 2**63 - 1, None, None, 1000, 0, None]
@@ -133,7 +136,8 @@ def test_a_secret_longer_than_a_block_is_hashed_first(spark):
 
 def test_role_views(result):
     entries = [entry(0, {"user": "ann"}, index_name="a_1"), entry(1, index_name="ab1", facility="Ftp")]
-    grants = [("ops", "a*", None, None), ("ops", "a_*", None, True), ("ftp", "*", "Ftp", False), ("none", "A*", None, True)]
+    grants = [("ops", "a*", None, None), ("ops", "a_*", None, True)]
+    grants += [("ftp", "*", "Ftp", False), ("none", "A*", None, True)]
     columns = "role_name doc_id sees_personal source_ip user_name"
     assert result(governance.role_views, columns, log_entries=entries, access_grants=grants) == [
         ("ftp", 1, False, None, None),
@@ -169,17 +173,21 @@ def test_retention_by_policy(result):
 def test_ingest_governed(result):
     records = [record(at, line('User="ann" n=1', sender=f"10.0.0.{at}")) for at in (1, 1, 2, 3)]
     senders = [("10.0.0.1", None, True), ("10.0.0.2", None, None)]
-    stored = result(ingest.ingest_governed, "offset_no has_message properties_text", broker_records=records, senders=senders)
+    columns = "offset_no has_message properties_text"
+    stored = result(ingest.ingest_governed, columns, broker_records=records, senders=senders)
     assert stored == [(1, False, "n=1")]
 
 
 def test_intrusion_spread(result):
     def session(source, target, hours, port=22):
-        return entry(0, {"action": "Allowed", "srcip": source, "dstIp": target, "dstPort": port}, event_time=NOON + hours * HOUR)
+        properties = {"action": "Allowed", "srcip": source, "dstIp": target, "dstPort": port}
+        return entry(0, properties, event_time=NOON + hours * HOUR)
 
-    entries = [entry(0, {"type": "intrusion", "srcip": "a"}), entry(0, {"type": "intrusion", "srcip": "d"}, event_time=NOON + 9 * HOUR)]
+    entries = [entry(0, {"type": "intrusion", "srcip": "a"})]
+    entries += [entry(0, {"type": "intrusion", "srcip": "d"}, event_time=NOON + 9 * HOUR)]
     entries += [session("a", "early", -1), session("a", "web", 1, 80), session("a", "text", 1, "22")]
-    entries += [session("a", "b", 0), session("a", "c", 5), session("b", "c", 1), session("c", "d", 2), session("d", "a", 3)]
+    entries += [session("a", "b", 0), session("a", "c", 5), session("b", "c", 1)]
+    entries += [session("c", "d", 2), session("d", "a", 3)]
     assert result(network.intrusion_spread, "address exposed_at has_alarm", log_entries=entries) == [
         ("a", NOON, True),
         ("b", NOON, False),
@@ -193,9 +201,11 @@ def test_volume_anomalies(result):
         return [entry(0, source_ip=sender, event_time=NOON - hours_ago * HOUR)] * count
 
     logged = [*entries("new", 0, 5), *entries("few", 0, 4), *entries("forgotten", 169, 99), *entries("forgotten", 0, 5)]
-    logged += [*entries("usual", 168, 21), *entries("usual", 0, 6), *entries("louder", 168, 21), *entries("louder", 0, 7)]
+    logged += [*entries("usual", 168, 21), *entries("usual", 0, 6)]
+    logged += [*entries("louder", 168, 21), *entries("louder", 0, 7)]
     # One hour of 21 among 168 gives a mean of 1/8, a variance of 21/8 - 1/64, and a limit of 6.59.
-    assert result(dashboards.volume_anomalies, "source_ip n_entries baseline_mean baseline_sd", log_entries=logged) == [
+    columns = "source_ip n_entries baseline_mean baseline_sd"
+    assert result(dashboards.volume_anomalies, columns, log_entries=logged) == [
         ("forgotten", 5, 0, 0),
         ("louder", 7, 0.125, pytest.approx(math.sqrt(167) / 8)),
         ("new", 5, 0, 0),
@@ -217,7 +227,8 @@ def test_consumer_lag(result):
 def test_skipped_backlog(result):
     records = [record(0, "", NOON - SECOND), record(1, ""), record(1, ""), record(2, "", NOON - HOUR)]
     records.append(record(5, "", NOON - SECOND, partition=1))
-    assert result(broker.skipped_backlog, "partition_no n_taken n_skipped", broker_records=records) == [(0, 2, 1), (1, 0, 1)]
+    report = result(broker.skipped_backlog, "partition_no n_taken n_skipped", broker_records=records)
+    assert report == [(0, 2, 1), (1, 0, 1)]
 
 
 def test_zone_traffic_matrix(result):
@@ -238,6 +249,7 @@ def test_zone_traffic_matrix(result):
 
 @pytest.mark.parametrize("header", ["10.0.0.1|<13>1 - h.example app - - - ", "10.0.0.1|<34>Feb 29 17:32:18 gw sshd: "])
 def test_payload_syntaxes_are_read_in_full_and_old_lines(spark, header):
-    entries = entries_of(spark, [entry(0, message=header + '{"a": 1}'), entry(1, {"k": "old"}, message=header + "[k 5]")])
+    stored = [entry(0, message=header + '{"a": 1}'), entry(1, {"k": "old"}, message=header + "[k 5]")]
+    entries = entries_of(spark, stored)
     rows = rows_of(formats.parse_json_payload(formats.parse_bracket_payload(entries)).orderBy("doc_id"))
     assert [plain(row["properties"]) for row in rows] == [{"a": 1}, {"k": 5}]
