@@ -33,30 +33,30 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     overlap; they are ordered by start, then by kind as listed. Null and empty texts have none.
     Each document is judged on its own, and every row stays, repeated or not.
     """
-
-    def public(span: Column) -> Column:
-        return F.struct(*(span[name].alias(name) for name in ("kind", "start", "end")))
-
     spans = let(whole_text(), lambda text: _spans(text, false_discovery_rate))
-    return docs.withColumn("secrets", F.transform(spans, public))
+    return docs.withColumn("secrets", _only(spans, "kind", "start", "end"))
 
 
 def redact_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, placeholder: str = PLACEHOLDER) -> DataFrame:
     """Replace in ``text`` each stretch that spans of ``find_secrets`` cover.
 
-    Overlapping and adjoining spans become one placeholder. Other texts, null too, stay as they are.
+    Of an assignment only the value goes. Overlapping and adjoining stretches become one placeholder.
+    Texts without a secret, null too, stay as they are.
     """
 
     def redacted(text: Column) -> Column:
-        spans = _spans(text, false_discovery_rate)
-        return let(spans, lambda found: F.when(F.size(found) > 0, _replaced(text, found, placeholder)))
+        stretches = F.sort_array(_only(_spans(text, false_discovery_rate), "first_byte", "end_byte"))
+        return let(stretches, lambda found: F.when(F.size(found) > 0, _replaced(text, found, placeholder)))
 
     return docs.withColumn("text", F.coalesce(let(whole_text(), redacted), "text"))
 
 
 def _spans(text: Column, false_discovery_rate: float) -> Column:
-    def is_long_enough(match: Column) -> Column:
-        return F.length(F.regexp_extract(match["value"], _ASSIGNMENT, 2)) >= _SHORTEST_ASSIGNED
+    """The spans in order, each also with the bytes from ``first_byte`` to ``end_byte`` that are to be hidden."""
+
+    def hiding_the_value(match: Column) -> Column:
+        value = F.regexp_extract(match["value"], _ASSIGNMENT, 2)
+        return match.withField("first_byte", match["end_byte"] - F.length(value))
 
     def labelled(matches: Column, order: Column) -> Column:
         kind = F.lit(list(KINDS))[order].alias("kind")
@@ -66,8 +66,9 @@ def _spans(text: Column, false_discovery_rate: float) -> Column:
             lambda match: F.struct(match["start"].alias("start"), order, kind, *(match[x].alias(x) for x in rest)),
         )
 
+    assignments = F.transform(_matches(text, _ASSIGNMENT), hiding_the_value)
     by_kind = F.array(
-        F.filter(_matches(text, _ASSIGNMENT), is_long_enough),
+        F.filter(assignments, lambda match: match["end_byte"] - match["first_byte"] >= _SHORTEST_ASSIGNED),
         _matches(text, _ACCESS_KEY),
         _matches(text, _HEX_KEY),
         let(_matches(text, _LONG_TOKEN), lambda tokens: _random_among(tokens, false_discovery_rate)),
@@ -75,6 +76,10 @@ def _spans(text: Column, false_discovery_rate: float) -> Column:
     return F.sort_array(F.flatten(F.transform(by_kind, labelled)))
 
 
+def _only(spans: Column, *fields: str) -> Column:
+    return F.transform(spans, lambda span: F.struct(*(span[name].alias(name) for name in fields)))
+
+
 def _random_among(tokens: Column, false_discovery_rate: float) -> Column:
     def discovered(evidences: Column) -> Column:
         threshold = discovery_threshold(evidences, false_discovery_rate)

@@ -59,7 +59,9 @@ def test_patterns_match_like_plain_expressions_and_redaction_covers_all_spans(sp
     assert spans_in(spark, texts, *secret_scan.PATTERN_KINDS) == list(map(plain_spans, texts))
     expected = []
     for text, spans in zip(texts, spans_in(spark, texts, *secret_scan.KINDS)):
-        hidden = {at for _, start, end in spans for at in range(start, end)}
+        stretches = [re.compile(ASSIGNMENT).match(text, start).span(2) for kind, start, _ in spans if kind == "assign"]
+        stretches += [(start, end) for kind, start, end in spans if kind != "assign"]
+        hidden = {at for stretch in stretches for at in range(*stretch)}
         expected.append(re.sub("\0+", "<>", "".join("\0" if at in hidden else one for at, one in enumerate(text))))
     assert by_id(secret_scan.redact_secrets(documents(spark, texts), placeholder="<>"), "text") == expected
 
