@@ -21,10 +21,9 @@ from logweir.llm.centroid_graph import CentroidGraph, squared_distances
 from logweir.llm.tasks import share
 from logweir.workspace import materialize
 
-MAX_LISTS = 4096
 MIN_LISTS = 4
 
-_SAMPLED_PER_LIST = 64
+_FEWEST_SAMPLED_PER_LIST, _SAMPLED_PER_LIST = 16, 64
 _CALIBRATION_QUERIES = 200
 _QUERIES_AT_ONCE = 128
 _HIT_SCHEMA = "query_id bigint, vec_id bigint, score double"
@@ -54,10 +53,10 @@ def build_index(
 ) -> PostingIndex | None:
     """Index every usable ``vec_id`` and ``embedding``, to find ``target_recall`` of the ``k`` nearest.
 
-    There are as many lists as the square root of the rows, up to ``MAX_LISTS``; their centroids
-    are fitted on at most ``sample_size`` vectors. Rows without an id take no part, nor do vectors
-    that are null or zero, hold a null or non-finite number, or differ from the most common length.
-    Other columns are ignored. Without any usable vector there is no index.
+    The centroids are fitted on at most ``sample_size`` vectors. There are as many lists as the
+    square root of the rows, up to a sixteenth of that size. Rows without an id take no part, nor do
+    vectors that are null or zero, hold a null or non-finite number, or differ from the most common
+    length. Other columns are ignored. Without any usable vector there is no index.
     """
     usable = _usable(vectors)
     usual = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -65,7 +64,7 @@ def build_index(
         return None
     dimension, n_rows = usual
     usable = usable.filter(F.size("embedding") == dimension)
-    n_lists = min(math.isqrt(n_rows), MAX_LISTS)
+    n_lists = min(math.isqrt(n_rows), math.ceil(sample_size / _FEWEST_SAMPLED_PER_LIST))
     ids, sample = _sample(usable, n_rows, min(n_lists * _SAMPLED_PER_LIST, sample_size))
     graph = CentroidGraph.fit(sample, min(n_lists, len(sample)))
     shared = share(vectors.sparkSession, graph)
@@ -105,7 +104,7 @@ def search(index: PostingIndex | None, queries: DataFrame, k: int = 10, tile_row
         return pa.table(_nearest(*_unpack(probes), *_unpack(postings), k))
 
     probes = materialize(queries.mapInArrow(routed, _with_list_no(queries)))
-    # One row per list, of which there are at most MAX_LISTS.
+    # One row per list, whose number the size of the sample bounds.
     cuts = _n_cuts(probes, tile_rows, "n_blocks").join(_n_cuts(index.postings, tile_rows, "n_parts"), "list_no")
     cuts = F.broadcast(materialize(cuts))
     probe_tiles = _tiled(probes.join(cuts, "list_no"), "block", "n_blocks", "part", "n_parts")

@@ -24,7 +24,7 @@ SLICE_BYTES = 1 << 18
 
 _BATCH_LIMIT, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
 _BYTES_PER_ROW = 64
-_SUM_BLOCK = 4096
+_N_BLOCKS = 512
 
 
 class _ByValue:
@@ -99,8 +99,9 @@ def _bound_batches(spark: SparkSession) -> None:
 
 
 def _to_blocks(vector: np.ndarray) -> pa.RecordBatch:
-    starts = [start for start in range(0, len(vector), _SUM_BLOCK) if vector[start : start + _SUM_BLOCK].any()]
-    blocks = [vector[start : start + _SUM_BLOCK].tobytes() for start in starts]
+    size = len(vector) // _N_BLOCKS + 1
+    starts = [start for start in range(0, len(vector), size) if vector[start : start + size].any()]
+    blocks = [vector[start : start + size].tobytes() for start in starts]
     return pa.record_batch({"start": pa.array(starts, pa.int64()), "block": pa.array(blocks, pa.binary())})
 
 
@@ -108,5 +109,6 @@ def _from_blocks(batches: Iterator[pa.RecordBatch], size: int) -> np.ndarray:
     vector = np.zeros(size)
     for batch in batches:
         for start, block in zip(batch["start"].to_pylist(), batch["block"]):
-            vector[start : start + _SUM_BLOCK] += np.frombuffer(block.as_buffer())
+            values = np.frombuffer(block.as_buffer())
+            vector[start : start + len(values)] += values
     return vector
