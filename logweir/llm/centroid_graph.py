@@ -31,6 +31,14 @@ class CentroidGraph:
                 links[target].add(source)
         return cls(centroids, [np.array(sorted(targets)) for targets in links])
 
+    def boundary_ratio(self, sample: np.ndarray, replicas: int, mean_copies: float) -> float:
+        """The ratio at which ``assign`` stores the sample's vectors ``mean_copies`` times on average.
+
+        No fixed ratio would do: in many dimensions, nearly every vector is almost as near to a second centroid.
+        """
+        distances = nearest_rows(sample, self.centroids, replicas)[1].clip(1e-30)
+        return float(np.quantile(distances / distances[:, :1], min(mean_copies / distances.shape[1], 1)))
+
     def assign(self, vectors: np.ndarray, replicas: int, boundary_ratio: float) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a vector's position and a list that it goes into.
 

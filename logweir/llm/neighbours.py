@@ -48,15 +48,18 @@ def build_index(
     k: int = 10,
     target_recall: float = 0.98,
     replicas: int = 4,
-    boundary_ratio: float = 1.1,
+    mean_copies: float = 1.3,
     sample_size: int = 65_536,
 ) -> PostingIndex | None:
     """Index every usable ``vec_id`` and ``embedding``, to find ``target_recall`` of the ``k`` nearest.
 
     The centroids are fitted on at most ``sample_size`` vectors. There are as many lists as the
-    square root of the rows, up to a sixteenth of that size. Rows without an id take no part, nor do
-    vectors that are null or zero, hold a null or non-finite number, or differ from the most common
-    length. Other columns are ignored. Without any usable vector there is no index.
+    square root of the rows, up to a sixteenth of that size. The vectors nearest to a boundary go
+    into up to ``replicas`` lists, so that there are about ``mean_copies`` of each.
+
+    Rows without an id take no part, nor do vectors that are null or zero, hold a null or non-finite
+    number, or differ from the most common length. Other columns are ignored. Without any usable
+    vector there is no index.
     """
     usable = _usable(vectors)
     usual = usable.groupBy(F.size("embedding").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -67,7 +70,7 @@ def build_index(
     n_lists = min(math.isqrt(n_rows), math.ceil(sample_size / _FEWEST_SAMPLED_PER_LIST))
     ids, sample = _sample(usable, n_rows, min(n_lists * _SAMPLED_PER_LIST, sample_size))
     graph = CentroidGraph.fit(sample, min(n_lists, len(sample)))
-    shared = share(vectors.sparkSession, graph)
+    shared, boundary_ratio = share(vectors.sparkSession, graph), graph.boundary_ratio(sample, replicas, mean_copies)
 
     def filed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

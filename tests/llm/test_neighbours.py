@@ -54,6 +54,7 @@ def test_clustered_vectors_are_found_in_a_few_lists(spark):
     index = neighbours.build_index(table)
     copies = values_of(index.postings.groupBy("vec_id").count(), "count")
     assert (len(copies), copies[0]) == (4000, 1) and 1 < copies[-1] <= 4
+    assert np.mean(copies) == pytest.approx(1.3, abs=0.05)
     n_read = [len(index.graph.select(query, index.ratio, neighbours.MIN_LISTS)) for query in vectors[::20]]
     assert np.mean(n_read) < len(index.graph.centroids) / 4
     found = neighbours.search(index, table.filter("vec_id % 20 = 0"))
