@@ -18,6 +18,7 @@ class Merges:
         self._pairs = pd.Index(_pair_keys(rules[:, 0], rules[:, 1]))
         if not self._pairs.is_unique:
             raise ValueError("a pair is merged twice")
+        self._rank_of = {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
         self._merged = rules[:, 2].astype(np.int32)
 
     def apply(self, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -83,8 +84,8 @@ class Merges:
             before[after[at]] = at
             for first, second in ((before[at], at), (at, after[at])):
                 left, right = ids[first], ids[second]
-                if left is not None and right is not None and (key := left << 32 | right) in self._pairs:
-                    heapq.heappush(heap, (self._pairs.get_loc(key), first, left, right))
+                if left is not None and right is not None and (key := left << 32 | right) in self._rank_of:
+                    heapq.heappush(heap, (self._rank_of[key], first, left, right))
         return [one for one in ids if one is not None]
 
 
