@@ -15,6 +15,7 @@ import json
 import re
 import time
 from collections.abc import Callable, Collection
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import timedelta
 from typing import NamedTuple
@@ -33,6 +34,7 @@ READ_GRACE = timedelta(minutes=10)
 
 _OPEN, _REPLACING, _DONE = "open", "replacing", "done"
 _EMPTY_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PARALLEL_MOVES = 8
 _DISCOVERY_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
@@ -130,8 +132,8 @@ class ParquetTable:
     def retired_folders(self) -> list[str]:
         """Folders that are no longer part of the table but still exist.
 
-        A change removes the replaced folders that this process wrote. Those of earlier runs are
-        only hidden, and wait here for the owner of the storage to delete them.
+        Each change removes the replaced folders that its process wrote, whoever replaced them. Those
+        of runs that have ended are only hidden, and wait for the owner of the storage to delete them.
         """
         replaced = self._replaced(self._markers())
         on_disk = self._on_disk(set(map(_partition_of, replaced)))
@@ -152,11 +154,7 @@ class ParquetTable:
         draft = self._marker_path(marker)
         self._files.make_folder(draft)
         if rows is not None:
-            self.ensure_columns(rows.schema)
-            rows.write.partitionBy(self.partition_by).parquet(f"{draft}/rows")
-            for directory in Files(self.spark, f"{draft}/rows").find("*=*"):
-                self._files.make_folder(f"{self.path}/{directory}")
-                self._files.move(f"{draft}/rows/{directory}", f"{self.path}/{directory}/write={marker.write}")
+            self._write(rows, f"{draft}/rows", marker.write)
         if replaced:
             if not set(replaced) <= set(self._folders(set(map(_partition_of, replaced)))):
                 raise ConflictError(self.path)
@@ -164,6 +162,18 @@ class ParquetTable:
         self._files.move(draft, self._marker_path(marker._replace(state=_REPLACING if replaced else _DONE)))
         self._tidy()
 
+    def _write(self, rows: DataFrame, draft: str, write: str) -> None:
+        """Jobs that write to one path share Spark's temporary folder there, so each writes apart and moves in."""
+
+        def move_in(directory: str) -> None:
+            self._files.make_folder(f"{self.path}/{directory}")
+            self._files.move(f"{draft}/{directory}", f"{self.path}/{directory}/write={write}")
+
+        self.ensure_columns(rows.schema)
+        rows.write.partitionBy(self.partition_by).parquet(draft)
+        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+            list(pool.map(move_in, Files(self.spark, draft).find("*=*")))
+
     def _tidy(self) -> None:
         """Remove this run's replaced folders once they are due, and put away markers that no longer hide any."""
         markers = [marker for marker in self._markers() if marker.state != _OPEN]

@@ -182,6 +182,15 @@ def test_files_of_an_earlier_run_are_only_retired(spark, store, tmp_path):
     assert list(Path(folder).glob("*.parquet"))
 
 
+def test_a_running_writer_removes_its_folders_that_another_process_has_dropped(spark, store, monkeypatch):
+    with monkeypatch.context() as other_process:
+        other_process.setattr("logweir.sources.files._RUN_KEY", b"another run")
+        store.drop(INDICES[:2])
+    assert len(store.retired_folders()) == 2
+    store.append(entries_of(spark, [entry(9)]))
+    assert values_of(spark.read.parquet(store.path), "doc_id") == [2, 3, 9]
+
+
 def test_a_foreign_file_in_the_store_survives(store):
     foreign = [Path(store.path, folder, "notes.txt") for folder in (".", f"index_name={INDICES[0]}", "_markers")]
     for file in foreign:
