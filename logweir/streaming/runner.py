@@ -31,6 +31,12 @@ STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
+# On a mounted disk, Spark's default manager forks several processes for each file of saved progress.
+MOUNTED_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -54,7 +60,9 @@ def start_stream(
         write(batch_rows, Batch(json.loads(metadata)["id"], number))
 
     trigger = {"processingTime": interval_text(interval)} if interval else {"availableNow": True}
-    unset = {key: value for key, value in STREAM_DEFAULTS.items() if not spark.conf.get(key, None)}
+    is_mounted = Files(spark, progress).qualified(progress).startswith("file:")
+    defaults = STREAM_DEFAULTS | (MOUNTED_DISK_DEFAULTS if is_mounted else {})
+    unset = {key: value for key, value in defaults.items() if not spark.conf.get(key, None)}
     with settings(spark, unset):
         return (
             rows.writeStream.foreachBatch(write_batch)
