@@ -3,7 +3,8 @@
 Every word in turn is hidden and predicted from the two words on either side, and a text's score is
 the sum of these log-probabilities. Words are what lies between white space, as written. The most
 frequent are tokens of their own. The others share tokens by hash, and each pays for its share of
-its token's count, so that gibberish does not pass as a likely unknown word.
+its token's count, so that gibberish does not pass as a likely unknown word. Only words of one *shape*
+share a token, so the network sees even of the rarest whether it has a capital or ends a sentence.
 
 Training is data-parallel. In each phase every task improves its own copy of the network on its
 texts, and the copies are averaged. The phases of an epoch together cover all documents.
@@ -24,7 +25,11 @@ from logweir.llm.window_network import N_PARAMETERS, N_TOKENS, PADDING, REACH, W
 
 _SLOT_BITS = 21
 _N_SLOTS = 1 << _SLOT_BITS
-_SHARED_TOKENS = 1024
+_SHARED_TOKENS = 256
+_OTHER, _CAPITAL, _STOP, _SPACE = 0, 1, 2, 4
+_N_SHAPES = 4
+# The marks that end a sentence.
+_STOPS = ".!?…。！？؟।"
 # The phases' shares of the corpus. They start small, as copies that drift far apart average badly.
 _PHASE_SHARES = (1, 3, 12)
 
@@ -53,9 +58,9 @@ def fit_masked_model(
     As in any data-parallel training, the weights depend on how the rows are partitioned. A corpus
     without words gives a model to which all words are equally likely.
     """
-    vocabulary, frequencies = _vocabulary_of(summed(docs, _count_words, _N_SLOTS))
+    vocabulary, frequencies, shapes = _vocabulary_of(summed(docs, _count_words, _N_SLOTS))
     shared = share(docs.sparkSession, vocabulary)
-    parameters = WindowNetwork.untrained(frequencies, seed).parameters
+    parameters = WindowNetwork.untrained(frequencies, shapes, seed).parameters
     limits = np.cumsum([0, *_PHASE_SHARES]).tolist()
     for epoch in range(epochs):
         lot = F.pmod(F.xxhash64(whole_text(), F.lit(seed + epoch)), F.lit(limits[-1]))
@@ -96,9 +101,19 @@ def windows_around(tokens: np.ndarray, bounds: np.ndarray, hidden: np.ndarray) -
 
 
 def _slots_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, a hash whose lowest bits are its shape; and the bounds of the texts."""
     codes, bounds = code_points(texts)
-    words = words_of(codes, bounds, ~translate(codes, lambda found: map(str.isspace, found), bool))
-    return (words.hashes >> (64 - _SLOT_BITS)).astype(np.int64), words.bounds
+    kinds = translate(codes, lambda found: map(_kind_of, found), np.uint8)
+    words = words_of(codes, bounds, kinds != _SPACE)
+    # Shouting and piled marks get no shape, or the network would learn them as just another style.
+    opens = (kinds[words.starts] == _CAPITAL) & (kinds[words.starts + 1] != _CAPITAL)
+    closes = (kinds[words.ends - 1] == _STOP) & (kinds[words.ends - 2] == _OTHER)
+    shapes = opens * _CAPITAL + closes * _STOP
+    return (words.hashes >> (64 - _SLOT_BITS)).astype(np.int64) & -_N_SHAPES | shapes, words.bounds
+
+
+def _kind_of(character: str) -> int:
+    return _SPACE * character.isspace() + _CAPITAL * character.isupper() + _STOP * (character in _STOPS)
 
 
 def _count_words(parts: Iterator[list[str]]) -> np.ndarray:
@@ -108,15 +123,20 @@ def _count_words(parts: Iterator[list[str]]) -> np.ndarray:
     return counts
 
 
-def _vocabulary_of(counts: np.ndarray) -> tuple[Vocabulary, np.ndarray]:
-    """The vocabulary and each token's frequency. Unseen words together weigh as much as those seen once."""
+def _vocabulary_of(counts: np.ndarray) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+    """The vocabulary, and each token's frequency and shape. Tokens are numbered by shape, then by frequency.
+
+    Unseen words together weigh as much as those seen once.
+    """
     n_own = N_TOKENS - _SHARED_TOKENS
     tokens = n_own + np.arange(_N_SLOTS) % _SHARED_TOKENS
-    frequent = np.sort(np.argpartition(-counts, n_own)[:n_own])
-    tokens[frequent[np.argsort(-counts[frequent], kind="stable")]] = np.arange(n_own)
+    tokens[np.sort(np.argpartition(-counts, n_own)[:n_own])] = np.arange(n_own)
     smoothed = counts + max((counts == 1).sum(), 1) / _N_SLOTS
-    frequencies = np.bincount(tokens, smoothed)
-    return Vocabulary(tokens.astype(np.uint16), np.log(smoothed / frequencies[tokens]).astype(np.float32)), frequencies
+    frequencies, shapes = np.bincount(tokens, smoothed), np.empty(N_TOKENS, np.int64)
+    shapes[tokens] = np.arange(_N_SLOTS) % _N_SHAPES
+    order = np.lexsort((-frequencies, shapes))
+    log_shares = np.log(smoothed / frequencies[tokens]).astype(np.float32)
+    return Vocabulary(order.argsort().astype(np.uint16)[tokens], log_shares), frequencies[order], shapes[order]
 
 
 def _train_phase(

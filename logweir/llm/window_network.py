@@ -2,6 +2,7 @@
 
 The embeddings of the window feed one hidden layer. A softmax over 4,096 tokens would cost more than
 all the rest, so a token is predicted in two steps of 64 choices: its group, then its place in it.
+A group is a run of consecutive tokens, so tokens that behave alike should be numbered side by side.
 """
 
 import math
@@ -42,13 +43,17 @@ class WindowNetwork:
         self._layers = _layers_of(self.parameters)
 
     @classmethod
-    def untrained(cls, frequencies: np.ndarray, seed: int) -> "WindowNetwork":
-        """A network that predicts each token by its positive frequency, whatever its neighbours."""
+    def untrained(cls, frequencies: np.ndarray, kinds: np.ndarray, seed: int) -> "WindowNetwork":
+        """A network that predicts each token by its positive frequency, whatever its neighbours.
+
+        Tokens with the same number in ``kinds`` start with similar embeddings, so rare ones learn from the others.
+        """
         network, random = cls(np.zeros(N_PARAMETERS)), np.random.default_rng(seed)
         layers = network._layers
         for name, scale in (("embeddings", 0.1), ("hidden", 0.2), ("group_embeddings", 0.5)):
             layers[name][:] = random.normal(0, scale, _SHAPES[name])
-        by_group = frequencies.reshape(N_GROUPS, N_GROUPS).T
+        layers["embeddings"][:PADDING] += random.normal(0, 0.3, (kinds.max() + 1, _EMBEDDING))[kinds]
+        by_group = frequencies.reshape(N_GROUPS, N_GROUPS)
         layers["group_bias"][:] = np.log(by_group.sum(axis=1) / by_group.sum())
         layers["place_bias"][:] = np.log(by_group / by_group.sum(axis=1, keepdims=True))
         return network
@@ -74,7 +79,7 @@ class WindowNetwork:
             slopes[name][:] = state.T @ error
             errors.append(error)
             pulls.append(error @ layers[name].T * (1 - state**2))
-        in_group = np.eye(N_GROUPS, dtype=np.float32)[tokens % N_GROUPS].T
+        in_group = np.eye(N_GROUPS, dtype=np.float32)[tokens // N_GROUPS].T
         pull = pulls[0] + pulls[1]
         slopes["group_bias"][:], slopes["place_bias"][:] = errors[0].sum(axis=0), in_group @ errors[1]
         slopes["group_embeddings"][:] = in_group @ pulls[1]
@@ -103,7 +108,7 @@ class WindowNetwork:
     def _forward(self, windows: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
         """The inputs, and for both steps the hidden state, the odds of each choice and the right choice."""
         layers = self._layers
-        places, groups = np.divmod(tokens, N_GROUPS)
+        groups, places = np.divmod(tokens, N_GROUPS)
         inputs = layers["embeddings"].take(windows, axis=0).reshape(len(windows), -1)
         context = inputs @ layers["hidden"] + layers["hidden_bias"]
         before, after = np.tanh(context), np.tanh(context + layers["group_embeddings"].take(groups, axis=0))

@@ -9,7 +9,7 @@ import pytest
 from logweir.llm import jobs, masked_lm
 from logweir.llm.window_network import N_PARAMETERS, N_TOKENS, PADDING, WindowNetwork
 from tests.compare import rows_of
-from tests.llm.corpora import by_id, documents, odd_documents
+from tests.llm.corpora import by_id, documents, odd_documents, prose
 
 
 def phrases(seed, n_phrases=60):
@@ -55,6 +55,15 @@ def test_held_out_text_is_predicted_from_both_sides(spark, model):
     assert 40 < shuffled < unknown
 
 
+def test_sentences_of_rare_words_are_likelier_than_the_same_words_shuffled(spark):
+    corpus = documents(spark, [prose(seed, 200, style) for seed in range(400) for style in ("north", "south", "east")])
+    held_out = [prose(-seed, 60, "east").split() for seed in range(1001, 1051)]
+    texts = [" ".join(order) for words in held_out for order in (words, random.Random(0).sample(words, len(words)))]
+    scored = masked_lm.score_pseudo_likelihood(documents(spark, texts), masked_lm.fit_masked_model(corpus.coalesce(2)))
+    as_written, shuffled = np.reshape(by_id(scored, "pseudo_perplexity"), (-1, 2)).T
+    assert (1.5 * as_written < shuffled).all()
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     docs = odd_documents(spark, "n_words", "pseudo_log_likelihood", "pseudo_perplexity")
     rows = sorted(rows_of(masked_lm.score_pseudo_likelihood(docs, model).drop("text")), key=lambda row: row["doc_id"])
