@@ -4,7 +4,8 @@ Every vector is filed under its nearest centroid, and one near a boundary under
 finds its nearest centroids in an in-memory graph, and reads the lists of those that are at most a
 certain ratio further away than the very nearest. That ratio is not guessed: it is measured against
 brute force when the index is built. Long lists and crowds of queries are cut into tiles, so no task
-holds more than a tile, and nothing is left out.
+holds more than a tile, and nothing is left out. A crowd of equal vectors is not compared with itself:
+ties go to smaller ids, so its first few members answer for all of it.
 """
 
 import math
@@ -19,7 +20,8 @@ from pyspark.sql import functions as F
 
 from logweir.llm.centroid_graph import CentroidGraph, squared_distances
 from logweir.llm.tasks import share
-from logweir.workspace import materialize
+from logweir.operators.sequences import first_rows_per_group
+from logweir.workspace import broadcast_if_small, materialize
 
 MIN_LISTS = 4
 
@@ -107,16 +109,32 @@ def search(index: PostingIndex | None, queries: DataFrame, k: int = 10, tile_row
         return pa.table(_nearest(*_unpack(probes), *_unpack(postings), k))
 
     probes = materialize(queries.mapInArrow(routed, _with_list_no(queries)))
+    postings = contending(index.postings, k)
     # One row per list, whose number the size of the sample bounds.
-    cuts = _n_cuts(probes, tile_rows, "n_blocks").join(_n_cuts(index.postings, tile_rows, "n_parts"), "list_no")
+    cuts = _n_cuts(probes, tile_rows, "n_blocks").join(_n_cuts(postings, tile_rows, "n_parts"), "list_no")
     cuts = F.broadcast(materialize(cuts))
     probe_tiles = _tiled(probes.join(cuts, "list_no"), "block", "n_blocks", "part", "n_parts")
-    posting_tiles = _tiled(index.postings.join(cuts, "list_no"), "part", "n_parts", "block", "n_blocks")
+    posting_tiles = _tiled(postings.join(cuts, "list_no"), "part", "n_parts", "block", "n_blocks")
     tile = ("list_no", "part", "block")
     hits = probe_tiles.groupBy(*tile).cogroup(posting_tiles.groupBy(*tile)).applyInArrow(scanned, _HIT_SCHEMA)
     return _ranked(hits, k)
 
 
+def contending(postings: DataFrame, k: int) -> DataFrame:
+    """The postings that can be among the ``k`` nearest of any query.
+
+    Of equal vectors in a list these are the ``k + 1`` with the smallest ids, as one may be the query itself.
+    """
+    crowd = ["list_no", "digest"]
+    keyed = postings.withColumn("digest", F.xxhash64("embedding"))
+    crowds = broadcast_if_small(keyed.groupBy(*crowd).count().filter(F.col("count") > k + 1))
+    if crowds.isEmpty():
+        return postings
+    copies = keyed.join(crowds, crowd, "left_semi").distinct()
+    firsts = materialize(first_rows_per_group(copies, [*crowd, "embedding"], ["vec_id"], k + 1, "place"))
+    return keyed.join(crowds, crowd, "left_anti").unionByName(firsts.drop("place")).drop("digest")
+
+
 def _usable(rows: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.isnotnull(value) & (F.abs(value) < math.inf))
     is_usable = F.isnotnull("vec_id") & is_finite & F.exists("embedding", lambda value: value != 0)

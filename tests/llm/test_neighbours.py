@@ -72,6 +72,19 @@ def test_a_third_of_copies_is_cut_into_tiles_and_ties_go_to_smaller_ids(spark):
     assert_same(tiled, neighbours.search(index, queries))
 
 
+def test_only_the_first_of_a_crowd_of_copies_are_scanned_and_the_answers_stay(spark, monkeypatch):
+    vectors = clustered(900)
+    vectors[::3] = vectors[0]
+    table = table_of(spark, vectors)
+    index, queries = neighbours.build_index(table.union(table.filter("vec_id < 9"))), table.filter("vec_id % 4 = 0")
+    assert index.postings.select("vec_id").distinct().count() == 900
+    scanned = set(values_of(neighbours.contending(index.postings, 10), "vec_id"))
+    assert set(range(900)) - scanned == set(range(33, 900, 3))
+    found = neighbours.search(index, queries).toArrow()
+    monkeypatch.setattr(neighbours, "contending", lambda postings, _: postings)
+    assert_same(found, neighbours.search(index, queries, tile_rows=64))
+
+
 def test_unusable_vectors_take_no_part_and_repeated_rows_count_once(spark):
     good = [(0, [1.0, 0.0]), (1, [1.0, 2.0]), (2, [1.0, -2.0])]
     bad = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0]]
