@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logweir.llm.arrays import SparseRows, code_points, count_features, reduce_each, translate
 from logweir.llm.corpus import whole_text
-from logweir.llm.sampling import collect_features, stratified_keys, text_key
+from logweir.llm.sampling import SAMPLE_FEATURES, collect_features, stratified_keys, text_key
 from logweir.llm.tasks import share, summed, with_computed
 
 UNDETERMINED = "und"
@@ -61,19 +61,21 @@ class LanguageModel:
         return 1 - (1 - tolerance) * usual * n_letters / (n_letters + _DOUBTFUL_LETTERS)
 
 
-def fit_languages(docs: DataFrame, centroids_per_language: int = 4, sample_size: int = 4000) -> LanguageModel:
+def fit_languages(
+    docs: DataFrame, centroids_per_language: int = 4, sample_size: int = 4000, sample_features: int = SAMPLE_FEATURES
+) -> LanguageModel:
     """Learn the languages of the rows that have a ``lang`` and a letter in their ``text``.
 
     Document frequencies and usual distances cover all those rows. The centroids are clustered from
-    at most ``sample_size`` distinct texts, drawn evenly from the languages. More than
-    ``MAX_LANGUAGES`` labels are refused; with none, the model knows no language.
+    at most ``sample_size`` distinct texts with ``sample_features`` features in all, drawn evenly from
+    the languages. More than ``MAX_LANGUAGES`` labels are refused; with none, the model knows no language.
     """
     labelled = docs.filter(F.isnotnull("lang") & whole_text().rlike(r"\p{L}")).select("lang", "text")
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"there are more than {MAX_LANGUAGES} languages")
     idf = _inverse_frequencies(labelled)
     keys = stratified_keys(labelled.select(text_key(), F.col("lang").alias("stratum")), sample_size)
-    labels, counts = collect_features(labelled, keys, _count_grams)
+    labels, counts = collect_features(labelled, keys, _count_grams, sample_features)
     labels, vectors = np.array(labels, object), _tf_idf(counts, idf)
     found = [
         (language, centroid)

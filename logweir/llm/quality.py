@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from logweir.llm.arrays import SparseRows
 from logweir.llm.labellers import ABSTAIN, BAD, FEATURE_BITS, GOOD, LABELLERS, hashed_features, votes_on
-from logweir.llm.sampling import collect_features, stratified_keys, text_key
+from logweir.llm.sampling import SAMPLE_FEATURES, collect_features, stratified_keys, text_key
 from logweir.llm.tasks import share, with_computed
 from logweir.workspace import materialize
 
@@ -62,12 +62,13 @@ def fit_label_model(patterns: np.ndarray, counts: np.ndarray) -> LabelModel:
     return model
 
 
-def fit_quality(docs: DataFrame, sample_size: int = 6000) -> QualityModel:
+def fit_quality(docs: DataFrame, sample_size: int = 6000, sample_features: int = SAMPLE_FEATURES) -> QualityModel:
     """Learn from the ``text`` of the documents which of them are good.
 
     The label model is estimated from the votes on all texts, copies counting once; only the counts
     of the vote patterns are collected, of which the labellers allow a few thousand. The scorer is
-    fitted on at most ``sample_size`` texts, drawn evenly from these patterns.
+    fitted on at most ``sample_size`` texts with ``sample_features`` features in all, drawn evenly
+    from these patterns.
     """
 
     def packed_votes(texts: list[str]) -> list:
@@ -77,7 +78,7 @@ def fit_quality(docs: DataFrame, sample_size: int = 6000) -> QualityModel:
     voted = materialize(voted.distinct())
     patterns = voted.groupBy("stratum").count().toArrow().sort_by("stratum")
     labels = fit_label_model(_unpacked(patterns["stratum"].to_pylist()), patterns["count"].to_numpy())
-    votes, features = collect_features(docs, stratified_keys(voted, sample_size), hashed_features)
+    votes, features = collect_features(docs, stratified_keys(voted, sample_size), hashed_features, sample_features)
     return QualityModel(*_fit_scorer(features, labels.posterior(_unpacked(votes))), labels)
 
 

@@ -4,12 +4,16 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logweir.llm.arrays import SparseRows, bounds_of
 from logweir.llm.corpus import whole_text
 from logweir.llm.tasks import with_computed
+from logweir.workspace import materialize
+
+# A feature of a text takes 8 bytes, so a sample holds at most 128 MiB however long its texts are.
+SAMPLE_FEATURES = 1 << 24
 
 _LOTS = 1 << 52
 
@@ -23,7 +27,8 @@ def stratified_keys(keyed: DataFrame, size: int) -> DataFrame:
     """At most ``size`` of the distinct rows of ``text_key`` and ``stratum``, about as many from each stratum.
 
     What a small stratum cannot supply comes from the others. The draw depends on the texts alone,
-    and a text's copies count once. The caller must have bounded the number of strata.
+    and a text's copies count once. ``turn`` orders the draw, so any beginning of it is just as even.
+    The caller must have bounded the number of strata.
     """
     keyed = keyed.distinct()
     sizes = keyed.groupBy("stratum").agg(F.count("*").alias("n_texts"))
@@ -33,14 +38,17 @@ def stratified_keys(keyed: DataFrame, size: int) -> DataFrame:
         .filter(turn < 2 * size)
         .orderBy(turn, "text_key", "stratum")
         .limit(size)
-        .select("text_key", "stratum")
+        .select("text_key", "stratum", turn.alias("turn"))
     )
 
 
 def collect_features(
-    docs: DataFrame, keys: DataFrame, features_of: Callable[[list[str]], SparseRows]
+    docs: DataFrame, keys: DataFrame, features_of: Callable[[list[str]], SparseRows], max_features: int
 ) -> tuple[list, SparseRows]:
-    """The stratum and the features of each text that ``stratified_keys`` drew, in a fixed order."""
+    """The stratum and the features of each text that ``stratified_keys`` drew, in a fixed order.
+
+    Texts are described whole. The draw ends early where their features would exceed ``max_features``.
+    """
 
     def as_lists(texts: list[str]) -> list[pa.Array]:
         features = features_of(texts)
@@ -48,6 +56,11 @@ def collect_features(
 
     texts = docs.select(text_key(), whole_text().alias("text")).join(F.broadcast(keys), "text_key").distinct()
     described = with_computed(texts, as_lists, "columns array<int>, values array<float>").drop("text")
+    described = materialize(described)
+    # This window and its broadcast have one short row per drawn text.
+    n_so_far = F.sum(F.size("columns")).over(Window.orderBy("turn", "text_key", "stratum")).alias("n_so_far")
+    affordable = described.select("text_key", "stratum", n_so_far).filter(F.col("n_so_far") <= max_features)
+    described = described.join(F.broadcast(affordable), ["text_key", "stratum"], "left_semi")
     sample = described.toArrow().sort_by([("text_key", "ascending"), ("stratum", "ascending")])
     columns, values = (sample[name].combine_chunks() for name in ("columns", "values"))
     bounds = bounds_of(np.asarray(columns.value_lengths()))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logweir.llm import jobs, labellers, language, quality
-from logweir.llm.sampling import stratified_keys
+from logweir.llm.sampling import SAMPLE_FEATURES, collect_features, stratified_keys
 from tests.compare import rows_of, values_of
 from tests.llm.corpora import by_id, documents, odd_documents, prose
 
@@ -50,6 +50,13 @@ def test_each_script_gets_a_centroid_and_a_strange_language_is_rejected(spark, l
     assert set(languages.languages) == {"north", "mixed"}
 
 
+def test_the_documents_of_a_language_that_was_never_learned_are_rejected(spark, medium_dir):
+    docs, is_strange = spark.read.parquet(f"{medium_dir}/documents.parquet"), F.col("lang") == "de"
+    identified = language.identify_languages(docs, language.fit_languages(docs.filter(~is_strange)))
+    assert np.mean(values_of(identified.filter(is_strange), "rejected")) >= 0.9
+    assert np.mean(values_of(identified.filter(~is_strange), "rejected")) <= 0.02
+
+
 def test_a_short_text_is_not_rejected_for_one_strange_name(spark, languages):
     rows = language.identify_languages(documents(spark, ["Vik, Wyzquux Jehpxew Qwyzzex."]), languages)
     assert (by_id(rows, "lang_pred"), by_id(rows, "rejected")) == (["north"], [False])
@@ -121,3 +128,13 @@ def test_a_sample_is_bounded_even_and_counts_copies_once(spark):
     sample = stratified_keys(keyed, 100)
     assert values_of(sample.groupBy("stratum").count(), "count") == [10, 90]
     assert values_of(stratified_keys(keyed.repartition(3), 100), "text_key") == values_of(sample.distinct(), "text_key")
+
+
+def test_a_sample_of_long_texts_ends_at_its_budget_of_features(spark):
+    docs = documents(spark, [prose(seed, 2000) for seed in range(60)], ["a", "b"] * 30)
+    keys = stratified_keys(docs.select(F.xxhash64("text").alias("text_key"), F.col("lang").alias("stratum")), 50)
+    _, all_features = collect_features(docs, keys, labellers.hashed_features, SAMPLE_FEATURES)
+    strata, features = collect_features(docs, keys, labellers.hashed_features, 15_000)
+    sizes = np.diff(all_features.bounds)
+    assert all_features.n_rows == 50 and set(strata) == {"a", "b"}
+    assert 15_000 - sizes.max() < len(features.columns) <= 15_000 and set(np.diff(features.bounds)) <= set(sizes)
