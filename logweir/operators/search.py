@@ -1,6 +1,6 @@
 """Finding entries: by field, by time and by the words of their message."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 from operator import add, and_, or_
@@ -12,7 +12,7 @@ from logweir.functions.evaluation import once
 from logweir.functions.indices import index_day
 from logweir.functions.pairs import NUMBER
 from logweir.functions.properties import field
-from logweir.functions.times import in_period, instant, utc_day
+from logweir.functions.times import MINUTE, floor_time, in_period, instant, utc_day
 from logweir.functions.tokens import phrase_positions, term_count, tokens
 from logweir.operators.sequences import first_rows, with_position
 
@@ -121,10 +121,26 @@ def latest_entries(entries: DataFrame, n: int, name: str = "entry_no") -> DataFr
     return first_rows(entries.filter(F.isnotnull("event_time")), newest_first, n, name)
 
 
-def first_page(hits: DataFrame, size: int) -> DataFrame:
-    """The newest hits of a search by ``hit_no``, each with ``n_hits``, the number of all hits."""
-    total = hits.agg(F.count("*")).scalar()
-    return latest_entries(hits, size, "hit_no").withColumn("n_hits", total)
+def first_page(entries: DataFrame, find: Callable[[DataFrame], DataFrame], size: int) -> DataFrame:
+    """The newest entries that the filter ``find`` keeps, by ``hit_no``, each with ``n_hits``, the number of all hits.
+
+    One pass counts the hits per minute. The page is then fetched from just the minutes that it
+    spans, so the scan skips all older row groups. Hits without a time count, but are on no page.
+    """
+    counts = (
+        find(entries)
+        .select(F.unix_micros(floor_time(F.col("event_time"), MINUTE)).alias("minute"))
+        .rollup("minute")
+        .agg(F.count("*").alias("n_hits"), F.grouping("minute").alias("is_total"))
+        .orderBy(F.desc("is_total"), F.desc("minute"))
+        .take(size + 1)
+    )
+    n_hits, n_newer, start = sum(row.n_hits for row in counts if row.is_total), 0, 0
+    for row in counts:
+        if row.minute is not None and n_newer < size:
+            n_newer, start = n_newer + row.n_hits, row.minute
+    newest = find(entries.filter(F.col("event_time") >= F.timestamp_micros(F.lit(start))))
+    return latest_entries(newest, size, "hit_no").withColumn("n_hits", F.lit(n_hits).cast("bigint"))
 
 
 def surrounding_entries(entries: DataFrame, is_anchor: Column, reach: int) -> DataFrame:

@@ -87,7 +87,7 @@ def search_page(spark: SparkSession, data_dir: str) -> DataFrame:
         search.filter_time(read_entries(spark, data_dir), THIRD_WEEK, NOW),
         [matches_pattern(F.col("index_name"), F.lit(DEFAULT_PATTERN)), ~search.equals("severity", "Debug")],
     )
-    return search.first_page(search.search_text(entries, ["denied"]), PAGE_SIZE).select(
+    return search.first_page(entries, lambda rows: search.search_text(rows, ["denied"]), PAGE_SIZE).select(
         "doc_id", "hit_no", "event_time", "host_name", "message", "n_hits"
     )
 

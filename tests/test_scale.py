@@ -12,6 +12,7 @@ from logweir import workspace
 from logweir.operators import governance, graph, sequences, skew
 from logweir.operators.components import connected_components
 from logweir.operators.records import offset_gaps
+from logweir.operators.search import first_page, search_text
 from logweir.plans import broker_sql, dashboards, network, search
 from logweir.sources.datasets import read_table
 from logweir.workspace import broadcast_if_small, settings, shared_folder
@@ -164,6 +165,18 @@ def test_filters_and_columns_reach_the_scan(spark, small_dir):
     assert "StringStartsWith(index_name,syslog)" in page and "TakeOrderedAndProject" in page
 
 
+@pytest.mark.parametrize(("size", "page"), [(1, [0]), (2, [0, 1]), (3, [0, 1, 2]), (9, [0, 1, 2, 3, 4])])
+def test_a_page_is_fetched_from_its_own_minutes_and_counts_all_hits(spark, tmp_path, size, page):
+    times = [*(NOON - timedelta(seconds=age) for age in (0, 1, 1, 61, 2 * 10**9)), None]
+    hits = [entry(number, message="Denied", event_time=time) for number, time in enumerate(times)]
+    entries_of(spark, [*hits, entry(9, message="undenied")]).write.parquet(str(tmp_path / "entries"))
+    entries = spark.read.parquet(str(tmp_path / "entries"))
+    found = first_page(entries, lambda rows: search_text(rows, ["denied"]), size)
+    assert (values_of(found, "doc_id"), set(values_of(found, "n_hits"))) == (page, {6})
+    assert "GreaterThanOrEqual(event_time" in physical_plan(found)
+    assert first_page(entries, lambda rows: search_text(rows, ["absent"]), size).isEmpty()
+
+
 def test_a_local_session_gets_a_folder_only_if_it_names_none():
     chosen = []
     context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
