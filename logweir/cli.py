@@ -22,7 +22,7 @@ from logweir.sources.broker import DEFAULT_CLIENT_ID, Broker, open_broker, publi
 from logweir.sources.positions import Positions
 from logweir.sources.store import LogStore, Quarantine, write_logs
 from logweir.streaming import group, ingest, relay
-from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts
+from logweir.streaming.alerts import BurstAlerts, ExplainedFailures, FloodAlerts, SpanAlerts
 from logweir.streaming.runner import FLUSH_INTERVAL
 from logweir.streaming.sessions import DeniedSessions
 from logweir.streaming.totals import HeavyDestinations, HourlyTotals, SenderStatus
@@ -113,8 +113,11 @@ def _ingest_in_group(spark: SparkSession, args: Arguments) -> None:
 
 def _monitor(spark: SparkSession, args: Arguments) -> None:
     """Keep a table of alerts or totals current."""
-    broker = _source(args)
-    monitor = MONITORS[args.kind](spark, args.folder, redelivers=broker.redelivers, horizon=args.horizon_days)
+    broker, kind = _source(args), MONITORS[args.kind]
+    retention = {} if args.keep_days is None else {"keep": args.keep_days}
+    if retention and not issubclass(kind, SpanAlerts):
+        raise SystemExit("--keep-days applies only to bursts, floods and failures")
+    monitor = kind(spark, args.folder, redelivers=broker.redelivers, horizon=args.horizon_days, **retention)
     monitor.run(broker.stream(spark, args.topic), _interval(args))
 
 
@@ -193,7 +196,7 @@ def _moment(text: str) -> datetime:
     return datetime.now(timezone.utc) if text == "now" else datetime.fromisoformat(text)
 
 
-def _horizon(days: str) -> timedelta | None:
+def _duration(days: str) -> timedelta | None:
     return None if days == "forever" else timedelta(days=float(days))
 
 
@@ -215,10 +218,11 @@ def _parser() -> argparse.ArgumentParser:
         "batch-records": {"type": int, "help": "records per batch; the rest wait for the next"},
         "connector-options": {"type": _json_file, "help": "JSON file of Kafka options, such as security settings"},
         "horizon-days": {
-            "type": _horizon,
+            "type": _duration,
             "default": REDELIVERY_HORIZON,
             "help": "how long redeliveries are recognised, or 'forever'",
         },
+        "keep-days": {"type": _duration, "help": "how long alerts and their evidence are kept; by default forever"},
         "all-formats": {"action": "store_true", "help": "also read RFC 5424 and 3164 lines, JSON and bracket items"},
         "year": {"type": int, "help": "of RFC 3164 lines; by default that of their arrival"},
         "copy": {"required": True, "help": f"folder of the new store; the secret is read from {SECRET_VARIABLE}"},
@@ -258,7 +262,7 @@ def _parser() -> argparse.ArgumentParser:
     command("ingest-to-search", _ingest_to_search, f"{ingesting} hosts user")
     command("ingest-batch", _ingest_batch, f"{reading} store positions prefix")
     command("ingest-in-group", _ingest_in_group, f"{following} job store positions progress prefix")
-    command("monitor", _monitor, f"{following} kind folder horizon-days")
+    command("monitor", _monitor, f"{following} kind folder horizon-days keep-days")
     command("backfill", _backfill, "folder store prefix")
     command("publish", _publish, "flows target topic client-id connector-options")
     command("publish-stream", _publish_stream, "flows target progress topic client-id connector-options once")

@@ -9,13 +9,13 @@ its lines have arrived, in whatever order, and is corrected as more do.
 import math
 from abc import abstractmethod
 from dataclasses import dataclass, field
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logweir.functions.properties import is_denied, prop
-from logweir.functions.times import MINUTE, floor_time, interval_text, micros, whole_spans
+from logweir.functions.times import DAY, MINUTE, floor_time, interval_text, micros, whole_spans
 from logweir.operators.firewall import requests
 from logweir.operators.parse import containing
 from logweir.schema import RECORD_KEY
@@ -25,26 +25,52 @@ from logweir.workspace import cached
 
 
 @dataclass
-class _SpanAlerts(Monitor):
-    """Evidence and alerts are filed under the number of their ``span`` since the epoch."""
+class SpanAlerts(Monitor):
+    """Evidence and alerts are filed under the number of their ``span`` since the epoch.
+
+    Both stay for good unless ``keep`` is given. A UTC day then expires once it ended that long ago
+    by this machine's clock, which no line can move, and lines that still arrive for it raise nothing.
+    The alerts that stay are the same as without ``keep``.
+    """
 
     span: timedelta = field(default=10 * MINUTE, kw_only=True)
+    keep: timedelta | None = field(default=None, kw_only=True)
+    _first_kept: float = field(default=-math.inf, init=False, repr=False)
+
+    def __post_init__(self) -> None:
+        if self.keep is not None and self.keep <= timedelta(0):
+            raise ValueError("alerts must be kept for some time")
 
     @property
     def evidence(self) -> ParquetTable:
         return ParquetTable(self.spark, f"{self.folder}/evidence", "part", "part string")
 
     def update(self, rows: DataFrame, batch: Batch) -> None:
+        self._expire()
         evidence, reach = self.evidence, self._reach()
-        with cached(self._condensed(rows)) as condensed:
+        is_needed = F.col("part").cast("bigint") >= self._first_kept + reach.start
+        with cached(self._condensed(rows).filter(is_needed)) as condensed:
             arrived = evidence.partitions_of(condensed)
             evidence.append(condensed, batch)
-        touched = {str(int(part) - offset) for part in arrived for offset in reach}
+        reached = {int(part) - offset for part in arrived for offset in reach}
+        touched = {str(number) for number in reached if number >= self._first_kept}
         needed = {str(int(part) + offset) for part in touched for offset in reach}
         if touched:
             alerts = self._alerts(evidence.read(needed)).filter(F.col("part").isin(touched))
             self.table.rewrite(touched, lambda _: alerts, batch)
 
+    def _expire(self) -> None:
+        """Drop what is past ``keep``. The tables are listed only at the start and when another day is due."""
+        if self.keep is None:
+            return
+        now = timedelta(seconds=datetime.now(timezone.utc).timestamp())
+        first_kept = (now - self.keep) // DAY * DAY // self.span
+        if first_kept > self._first_kept:
+            for table, first in ((self.table, first_kept), (self.evidence, first_kept + self._reach().start)):
+                if expired := {part for part in table.partitions() if int(part) < first}:
+                    table.drop(expired)
+            self._first_kept = first_kept
+
     def _part(self, time: str) -> Column:
         return whole_spans(F.unix_micros(time), self.span).cast("string").alias("part")
 
@@ -62,7 +88,7 @@ class _SpanAlerts(Monitor):
 
 
 @dataclass
-class BurstAlerts(_SpanAlerts):
+class BurstAlerts(SpanAlerts):
     """Destinations that get a burst of requests, as in a denial-of-service attack."""
 
     size: timedelta = 10 * MINUTE
@@ -90,7 +116,7 @@ class BurstAlerts(_SpanAlerts):
 
 
 @dataclass
-class FloodAlerts(_SpanAlerts):
+class FloodAlerts(SpanAlerts):
     """Destinations that many different sources hit within a sliding window.
 
     Lines are counted per destination, source and *slot*, the longest stretch of time that no window
@@ -126,7 +152,7 @@ class FloodAlerts(_SpanAlerts):
 
 
 @dataclass
-class ExplainedFailures(_SpanAlerts):
+class ExplainedFailures(SpanAlerts):
     """Connection errors of applications, each with the firewall blocks that explain it.
 
     A block explains a failure if it stopped the same sender on its way to the same server and

@@ -40,6 +40,11 @@ def test_missing_options_are_refused(spark, tmp_path, monkeypatch):
         main(command.split(), spark)
 
 
+def test_only_alerts_take_a_retention(spark, tmp_path):
+    with pytest.raises(SystemExit, match="keep-days"):
+        main(f"monitor --kind senders --source {tmp_path} --folder {tmp_path}/senders --keep-days 7".split(), spark)
+
+
 def test_expiring_by_policy_fails_and_names_the_folders_that_it_may_not_delete(spark, tmp_path, capsys):
     write_logs(entries_of(spark, [entry(1)]), str(tmp_path / "earlier"))
     store = shutil.copytree(tmp_path / "earlier", tmp_path / "store")

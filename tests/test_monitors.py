@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,6 +120,35 @@ def test_an_alert_keeps_no_state_and_rewrites_only_the_spans_that_it_touches(spa
     assert set() < files[0] < files[1]
 
 
+def age_of(seconds):
+    return datetime.now(timezone.utc) - at(seconds).replace(tzinfo=timezone.utc)
+
+
+@pytest.mark.parametrize(
+    ("kind", "threshold", "n_alerts"), [(BurstAlerts, {"min_lines": 1}, 1), (FloodAlerts, {"min_sources": 1}, 5)]
+)
+def test_an_expired_day_leaves_no_evidence_and_does_not_come_back(spark, feed, folder, kind, threshold, n_alerts):
+    monitor = kind(spark, folder, keep=age_of(0), **threshold)
+    both_days = feed(monitor, [denial(0, 0), denial(1, 86_400)], "window_start")
+    assert len(both_days) == 2 * n_alerts
+    monitor.keep = age_of(86_400)
+    assert feed(monitor, [denial(2, 0)], "window_start") == both_days[n_alerts:]
+    assert len(list(Path(folder).glob("evidence/part=*/write=*"))) == 1
+
+
+def test_a_block_of_an_expired_day_still_explains_a_failure_after_midnight(spark, feed, folder):
+    monitor, midnight = ExplainedFailures(spark, folder, keep=age_of(0)), 43_200
+    columns = ("offset_no", "block_offset")
+    assert feed(monitor, [denial(0, midnight - 20), failure(1, midnight - 1)], *columns) == [(1, 0)]
+    monitor.keep = age_of(86_400)
+    assert feed(monitor, [failure(2, midnight), failure(3, midnight - 2)], *columns) == [(2, 0)]
+
+
+def test_alerts_cannot_expire_as_soon_as_their_day_ends(spark, folder):
+    with pytest.raises(ValueError, match="kept"):
+        BurstAlerts(spark, folder, keep=timedelta(0))
+
+
 def test_a_redelivery_is_forgotten_only_after_the_chosen_horizon(spark, feed, folder):
     brief = FirstDeliveries(spark, f"{folder}/brief", horizon=timedelta(milliseconds=1))
     lasting = FirstDeliveries(spark, f"{folder}/lasting", horizon=None)
