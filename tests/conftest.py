@@ -23,6 +23,8 @@ def spark():
         # On a local disk these spare streams a forked process for every file that they save.
         .config("spark.sql.streaming.checkpointFileManagerClass", PLAIN_FILE_MANAGER)
         .config("spark.sql.streaming.checkpoint.fileChecksum.enabled", "false")
+        # The tests of recovery lose shuffle output far more often than a cluster would.
+        .config("spark.stage.maxConsecutiveAttempts", "100")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
