@@ -5,6 +5,7 @@ import math
 import operator
 import re
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 _TYPES = {
     "null": (type(None),),
@@ -26,9 +27,14 @@ _LIMITS = {
     "pattern": ("string", lambda value, limit: re.search(limit, value)),
     "minItems": ("array", lambda value, limit: len(value) >= limit),
     "maxItems": ("array", lambda value, limit: len(value) <= limit),
+    "uniqueItems": ("array", lambda value, wanted: not wanted or len(set(map(canonical, value))) == len(value)),
 }
-_STRUCTURE = ("type", "enum", "anyOf", "items", "properties", "required", "additionalProperties")
-_ANNOTATIONS = ("$schema", "title", "description", "default", "examples", "format")
+_WITH_ONE_SCHEMA = ("items", "additionalProperties", "not")
+_WITH_SCHEMAS = ("prefixItems", "allOf", "anyOf", "oneOf")
+_DEFINITIONS = ("$defs", "definitions")
+_STRUCTURE = ("type", "enum", "const", "properties", "required", "$ref")
+_ANNOTATIONS = ("$schema", "$comment", "title", "description", "default", "examples", "format", "deprecated")
+_KEYWORDS = {*_LIMITS, *_WITH_ONE_SCHEMA, *_WITH_SCHEMAS, *_DEFINITIONS, *_STRUCTURE, *_ANNOTATIONS}
 
 
 def parse(text: str) -> object:
@@ -46,35 +52,47 @@ def canonical(value: object) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
-def check_schema(schema: dict | bool) -> None:
-    """Refuse a schema with a keyword that ``violations`` would silently skip."""
-    if isinstance(schema, bool):
-        return
-    if unknown := schema.keys() - {*_LIMITS, *_STRUCTURE, *_ANNOTATIONS}:
-        raise ValueError(f"unsupported schema keywords: {sorted(unknown)}")
-    inner = [schema[keyword] for keyword in ("items", "additionalProperties") if keyword in schema]
-    for part in (*inner, *schema.get("anyOf", ()), *schema.get("properties", {}).values()):
-        check_schema(part)
+def check_schema(schema: dict | bool) -> dict | bool:
+    """The schema as ``violations`` takes it, with its references written out and its numbers as ``parse`` has them.
+
+    What could not be checked is refused: unknown keywords and types, and remote or recursive references.
+    """
+    if isinstance(schema := parse(json.dumps(schema)), bool):
+        return schema
+    named = {f"#/{section}/{name}": part for section in _DEFINITIONS for name, part in schema.get(section, {}).items()}
+    return _written_out(schema, named)
 
 
 def violations(value: object, schema: dict | bool, path: str = "$") -> Iterator[str]:
-    """The path and the keyword of each rule of a JSON schema that a parsed value breaks."""
+    """The path and the keyword of each rule of a checked JSON schema that a parsed value breaks."""
+
+    def fits(option: dict | bool) -> bool:
+        return not any(violations(value, option))
+
     if isinstance(schema, bool):
         yield from () if schema else (f"{path} not allowed",)
         return
-    types = schema.get("type", list(_TYPES))
-    if not any(type(value) in _TYPES[name] for name in ([types] if isinstance(types, str) else types)):
+    if not any(type(value) in _TYPES[name] for name in _types_of(schema)):
         yield f"{path} type"
     if "enum" in schema and canonical(value) not in map(canonical, schema["enum"]):
         yield f"{path} enum"
-    if "anyOf" in schema and all(any(violations(value, option)) for option in schema["anyOf"]):
+    if "const" in schema and canonical(value) != canonical(schema["const"]):
+        yield f"{path} const"
+    if "anyOf" in schema and not any(map(fits, schema["anyOf"])):
         yield f"{path} anyOf"
+    if "oneOf" in schema and sum(map(fits, schema["oneOf"])) != 1:
+        yield f"{path} oneOf"
+    if "not" in schema and fits(schema["not"]):
+        yield f"{path} not"
+    for part in schema.get("allOf", ()):
+        yield from violations(value, part, path)
     for keyword, (name, holds) in _LIMITS.items():
         if keyword in schema and type(value) in _TYPES[name] and not holds(value, schema[keyword]):
             yield f"{path} {keyword}"
     if isinstance(value, list):
-        for place, item in enumerate(value):
-            yield from violations(item, schema.get("items", True), f"{path}[{place}]")
+        rules = chain(schema.get("prefixItems", ()), repeat(schema.get("items", True)))
+        for place, (item, rule) in enumerate(zip(value, rules)):
+            yield from violations(item, rule, f"{path}[{place}]")
     if isinstance(value, dict):
         yield from (f"{path}.{name} required" for name in schema.get("required", ()) if name not in value)
         for name in sorted(value):
@@ -82,6 +100,30 @@ def violations(value: object, schema: dict | bool, path: str = "$") -> Iterator[
             yield from violations(value[name], rule, f"{path}.{name}")
 
 
+def _written_out(schema: dict | bool, named: dict[str, dict | bool]) -> dict | bool:
+    if isinstance(schema, bool):
+        return schema
+    if unknown := (schema.keys() - _KEYWORDS) | (set(_types_of(schema)) - _TYPES.keys()):
+        raise ValueError(f"unsupported schema keywords or types: {sorted(unknown)}")
+    plain = {keyword: rule for keyword, rule in schema.items() if keyword not in ("$ref", *_DEFINITIONS)}
+    for keyword in schema.keys() & _WITH_ONE_SCHEMA:
+        plain[keyword] = _written_out(schema[keyword], named)
+    for keyword in schema.keys() & _WITH_SCHEMAS:
+        plain[keyword] = [_written_out(part, named) for part in schema[keyword]]
+    plain["properties"] = {name: _written_out(part, named) for name, part in schema.get("properties", {}).items()}
+    if "$ref" in schema:
+        others = dict(named)
+        if (target := others.pop(schema["$ref"], None)) is None:
+            raise ValueError(f"unknown or recursive schema reference: {schema['$ref']}")
+        plain["allOf"] = [*plain.get("allOf", ()), _written_out(target, others)]
+    return plain
+
+
+def _types_of(schema: dict) -> list[str]:
+    types = schema.get("type", list(_TYPES))
+    return [types] if isinstance(types, str) else types
+
+
 def _members(pairs: list[tuple[str, object]]) -> dict:
     members = dict(pairs)
     if len(members) < len(pairs):

@@ -13,7 +13,7 @@ import heapq
 from collections.abc import Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
@@ -38,11 +38,11 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, dict], part_ro
 
     A null text is null content, and rows without ``conv_id`` form one conversation. Null turns come
     last, and messages of one turn are ordered by a hash of their content. Repeated rows count once.
-    If calls share an id, the first one gets the results. Other columns are ignored.
+    If calls share an id, the first one gets the results. Ill-formed bytes in any field of a message
+    become U+FFFD. Other columns are ignored.
     """
-    for schema in tools.values():
-        check_schema(schema)
-    lines = _linked(save_table(_events(messages, dict(tools))))
+    schemas = {name: check_schema(schema) for name, schema in tools.items()}
+    lines = _linked(save_table(_events(messages, schemas)))
     ordered = F.array_sort(F.collect_set(F.struct("order", "kind", "problems", "json")))
     spoken = F.array_compact("lines.json")
     return (
@@ -87,7 +87,8 @@ def _events(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     def events_of(rows: pa.Array) -> pa.Array:
         return pa.array([list(_message_events(row, tools)) for row in rows.to_pylist()], to_arrow_type(result_type))
 
-    content = F.struct("role", F.make_valid_utf8("text").alias("text"), "tool_calls", "tool_call_id")
+    role, text, answered = (F.make_valid_utf8(name).alias(name) for name in ("role", "text", "tool_call_id"))
+    content = F.struct(role, text, F.transform("tool_calls", _well_formed).alias("tool_calls"), answered)
     # Inside a struct, null ids are equal to each other.
     conversation = F.struct("conv_id").alias("conversation")
     events = messages.select(conversation, "turn", F.xxhash64(content).alias("tie"), F.inline(events_of(content)))
@@ -95,6 +96,12 @@ def _events(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     return events.select("conversation", place.alias("place"), "kind", "call_id", "needs", "problems", "json")
 
 
+def _well_formed(call: Column) -> Column:
+    texts = (F.make_valid_utf8(call[name]).alias(name) for name in ("id", "name", "arguments"))
+    depends_on = F.transform(call["depends_on"], lambda call_id: F.make_valid_utf8(call_id))
+    return F.when(F.isnotnull(call), F.struct(*texts, depends_on.alias("depends_on")))
+
+
 def _message_events(message: dict, tools: dict[str, dict]) -> Iterator[dict]:
     role, text, answered = message["role"], message["text"], message["tool_call_id"]
     listed = filter(None, message["tool_calls"] or ())

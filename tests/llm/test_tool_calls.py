@@ -150,3 +150,58 @@ def test_violations_name_path_and_rule(value, schema, broken):
 def test_a_schema_that_cannot_be_checked_is_refused():
     with pytest.raises(ValueError, match="multipleOf"):
         json_values.check_schema({"properties": {"n": {"multipleOf": 2}}})
+
+
+@pytest.mark.parametrize(
+    ("value", "schema", "broken"),
+    [
+        (1, {"enum": [1.0, 2.5]}, []),
+        (True, {"const": 1}, ["$ const"]),
+        (None, {"const": None}, []),
+        (3, {"oneOf": [{"type": "integer"}, {"minimum": 2}]}, ["$ oneOf"]),
+        (1, {"oneOf": [{"type": "integer"}, {"minimum": 2}]}, []),
+        (1, {"allOf": [{"type": "string"}, {"minimum": 2}]}, ["$ type", "$ minimum"]),
+        ("a", {"not": {"type": "string"}}, ["$ not"]),
+        ([1, True], {"uniqueItems": True}, []),
+        ([{"a": 1}, {"a": 1}], {"uniqueItems": True}, ["$ uniqueItems"]),
+        ([1, 2, 3], {"prefixItems": [True, {"type": "string"}], "items": False}, ["$[1] type", "$[2] not allowed"]),
+    ],
+)
+def test_combined_rules_constants_and_tuples(value, schema, broken):
+    assert list(json_values.violations(value, json_values.check_schema(schema))) == broken
+
+
+@pytest.mark.parametrize(
+    ("schema", "reason"),
+    [
+        ({"items": {"type": "float"}}, "float"),
+        ({"$ref": "#/$defs/missing"}, "missing"),
+        ({"$ref": "#/$defs/tree", "$defs": {"tree": {"items": {"$ref": "#/$defs/tree"}}}}, "tree"),
+    ],
+)
+def test_unknown_types_and_references_are_refused_before_any_row_is_read(schema, reason):
+    with pytest.raises(ValueError, match=reason):
+        json_values.check_schema(schema)
+
+
+def test_arguments_are_checked_through_references(spark):
+    point = {"$ref": "#/$defs/point"}
+    tools = {"move": {"properties": {"from": point, "to": point}, "$defs": {"point": {"required": ["x"]}}}}
+    messages = [calls(1, call("a", name="move", arguments='{"from":{"x":1},"to":{}}')), result(2, "a")]
+    [row] = rows_of(format_conversations(frame(spark, messages, SCHEMA), tools))
+    assert row["problems"] == ["a: invalid argument $.to.x required"]
+
+
+def test_ill_formed_bytes_in_any_field_become_replacement_characters(spark):
+    # The corrupted bytes are made up for the test.
+    broken = F.lit(b"a\xff").cast("string")
+    fields = [broken.alias(name) for name in ("id", "name", "arguments")]
+    made = F.array(F.lit(None), F.struct(*fields, F.array(F.concat(broken, broken)).alias("depends_on")))
+    is_call = F.col("turn") == 1
+    messages = frame(spark, [says(1, None), says(2, "ok")], SCHEMA).withColumns(
+        {"role": broken, "tool_calls": F.when(is_call, made), "tool_call_id": F.when(~is_call, broken)}
+    )
+    [row] = rows_of(format_conversations(messages, TOOLS))
+    assert outline(row) == ["a�", "=a�"]
+    flaws = ["malformed arguments", "no earlier call a�a�", "unknown tool"]
+    assert sorted(row["problems"]) == [f"a�: {flaw}" for flaw in flaws]
