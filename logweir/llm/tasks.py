@@ -74,6 +74,18 @@ def with_computed(
     return rows.withColumns({name: result[name] for name in result_type.names})
 
 
+def from_texts(
+    docs: DataFrame, compute: Callable[[Iterator[list[str]]], Iterator[pa.RecordBatch]], schema: str
+) -> DataFrame:
+    """The rows of ``schema`` that ``compute`` makes of each partition's texts."""
+
+    def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from compute(part for batch in batches for part in slices(batch.column(0)))
+
+    _bound_batches(docs.sparkSession)
+    return docs.select(whole_text()).mapInArrow(computed, schema)
+
+
 def summed(docs: DataFrame, tally: Callable[[Iterator[list[str]]], np.ndarray], size: int) -> np.ndarray:
     """The sum of the vectors of ``size`` numbers that ``tally`` makes of each partition's texts.
 
