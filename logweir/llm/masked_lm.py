@@ -5,6 +5,7 @@ the sum of these log-probabilities. Words are what lies between white space, as
 frequent are tokens of their own. The others share tokens by hash, and each pays for its share of
 its token's count, so that gibberish does not pass as a likely unknown word. Only words of one *shape*
 share a token, so the network sees even of the rarest whether it has a capital or ends a sentence.
+Every word has a count of its own, in a table that is joined to the rarer words of the scored texts.
 
 Training is data-parallel. In each phase every task improves its own copy of the network on its
 texts, and the copies are averaged. The phases of an epoch together cover all documents.
@@ -14,6 +15,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +25,13 @@ from logweir.llm.arrays import code_points, owners, reduce_each, translate, word
 from logweir.llm.corpus import whole_text
 from logweir.llm.tasks import share, summed, with_computed
 from logweir.llm.window_network import N_PARAMETERS, N_TOKENS, PADDING, REACH, WindowNetwork
+from logweir.llm.word_counts import count_words
+from logweir.workspace import save_table
 
-_SLOT_BITS = 21
-_N_SLOTS = 1 << _SLOT_BITS
+# The weight of unseen words is spread over this many more of them than there are seen ones.
+_UNSEEN_WORDS = 1 << 21
+# Logarithms are added as whole multiples of this, which gives the same sum in any order.
+_LOG_UNIT = 2.0**-24
 _SHARED_TOKENS = 256
 _OTHER, _CAPITAL, _STOP, _SPACE = 0, 1, 2, 4
 _N_SHAPES = 4
@@ -36,18 +43,31 @@ _PHASE_SHARES = (1, 3, 12)
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """By word hash, the word's token and the logarithm of its share of that token; 12 MiB."""
+    """The sorted hashes of the words with a token of their own, and what else tasks need to know of the tokens.
 
+    ``tokens`` lists those of ``own_words`` and then the shared ones. ``log_shares`` has, in the same
+    order, 0 or the logarithm of the share of an unseen word, which counts as ``unseen_count``.
+    """
+
+    own_words: np.ndarray
     tokens: np.ndarray
     log_shares: np.ndarray
+    unseen_count: float
+
+    def places(self, words: np.ndarray) -> np.ndarray:
+        """Where each word's token is listed."""
+        n_own = len(self.own_words)
+        own = pc.index_in(words, pa.array(self.own_words)).fill_null(-1).to_numpy()
+        return np.where(own >= 0, own, n_own + words % (N_TOKENS - n_own))
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A vocabulary and the network that predicts its tokens."""
+    """A vocabulary, the network that predicts its tokens, and a table with the ``count`` of each ``word``."""
 
     vocabulary: Vocabulary
     parameters: np.ndarray
+    counts: DataFrame
 
 
 def fit_masked_model(
@@ -58,7 +78,8 @@ def fit_masked_model(
     As in any data-parallel training, the weights depend on how the rows are partitioned. A corpus
     without words gives a model to which all words are equally likely.
     """
-    vocabulary, frequencies, shapes = _vocabulary_of(summed(docs, _count_words, _N_SLOTS))
+    counts = count_words(docs, lambda texts: _hashes_of(texts)[0])
+    vocabulary, frequencies, shapes = _vocabulary_of(counts)
     shared = share(docs.sparkSession, vocabulary)
     parameters = WindowNetwork.untrained(frequencies, shapes, seed).parameters
     limits = np.cumsum([0, *_PHASE_SHARES]).tolist()
@@ -67,7 +88,7 @@ def fit_masked_model(
         for first, end in zip(limits, limits[1:]):
             texts = docs.filter(lot.between(first, end - 1))
             parameters = _train_phase(texts, shared, parameters, mask_rate, learning_rate, (seed, epoch, first))
-    return MaskedModel(vocabulary, parameters)
+    return MaskedModel(vocabulary, parameters, counts)
 
 
 def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -77,17 +98,33 @@ def score_pseudo_likelihood(docs: DataFrame, model: MaskedModel) -> DataFrame:
     texts have no words, a log-likelihood of 0 and a null perplexity. Equal texts score alike up to
     rounding. Every row stays, repeated or not, and columns of the three names are replaced.
     """
-    shared = share(docs.sparkSession, model)
+    shared = share(docs.sparkSession, (model.vocabulary, model.parameters))
 
     def scored(texts: list[str]) -> tuple:
-        vocabulary, network = shared.value.vocabulary, WindowNetwork(shared.value.parameters)
-        slots, bounds = _slots_of(texts)
-        tokens = vocabulary.tokens[slots].astype(np.int64)
+        vocabulary, parameters = shared.value
+        words, bounds = _hashes_of(texts)
+        places = vocabulary.places(words)
+        tokens = vocabulary.tokens[places]
         windows = windows_around(tokens, bounds, np.arange(len(tokens)))
-        per_word = network.log_probabilities(windows, tokens) + vocabulary.log_shares[slots]
-        return np.diff(bounds), reduce_each(np.add, per_word, bounds)
-
-    scores = with_computed(docs, scored, "n_words bigint, pseudo_log_likelihood double")
+        per_word = WindowNetwork(parameters).log_probabilities(windows, tokens) + vocabulary.log_shares[places]
+        rare = np.flatnonzero(places >= len(vocabulary.own_words))
+        rare_words = pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), words[rare])
+        return np.diff(bounds), reduce_each(np.add, per_word, bounds), rare_words
+
+    # Words that share a token are scored as if unseen, and then gain by their counts.
+    rows = docs.select(F.struct("*").alias("row"), whole_text().alias("text"))
+    rows = with_computed(rows, scored, "n_words bigint, if_unseen double, rare_words array<bigint>", F.col("text"))
+    rows = save_table(rows.drop("text").withColumn("row_id", F.monotonically_increasing_id()))
+    gain = F.rint(F.log(F.col("count") / model.vocabulary.unseen_count) / _LOG_UNIT).cast("bigint")
+    gains = (
+        rows.select("row_id", F.explode("rare_words").alias("word"))
+        .join(model.counts.select("word", gain.alias("gain")), "word")
+        .groupBy("row_id")
+        .agg((F.sum("gain") * _LOG_UNIT).alias("gain"))
+    )
+    added = {"n_words": F.col("n_words"), "pseudo_log_likelihood": F.col("if_unseen") + F.zeroifnull("gain")}
+    columns = {name: F.col("row")[name] for name in docs.columns} | added
+    scores = rows.join(gains, "row_id", "left").select(*(value.alias(name) for name, value in columns.items()))
     return scores.withColumn("pseudo_perplexity", F.exp(-F.try_divide("pseudo_log_likelihood", "n_words")))
 
 
@@ -100,8 +137,8 @@ def windows_around(tokens: np.ndarray, bounds: np.ndarray, hidden: np.ndarray) -
     return np.column_stack([padded[centres + step] for step in range(-REACH, REACH + 1) if step])
 
 
-def _slots_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """For each word, a hash whose lowest bits are its shape; and the bounds of the texts."""
+def _hashes_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """For each word, a 64-bit hash whose lowest bits are its shape; and the bounds of the texts."""
     codes, bounds = code_points(texts)
     kinds = translate(codes, lambda found: map(_kind_of, found), np.uint8)
     words = words_of(codes, bounds, kinds != _SPACE)
@@ -109,34 +146,35 @@ def _slots_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     opens = (kinds[words.starts] == _CAPITAL) & (kinds[words.starts + 1] != _CAPITAL)
     closes = (kinds[words.ends - 1] == _STOP) & (kinds[words.ends - 2] == _OTHER)
     shapes = opens * _CAPITAL + closes * _STOP
-    return (words.hashes >> (64 - _SLOT_BITS)).astype(np.int64) & -_N_SHAPES | shapes, words.bounds
+    return words.hashes.view(np.int64) & -_N_SHAPES | shapes, words.bounds
 
 
 def _kind_of(character: str) -> int:
     return _SPACE * character.isspace() + _CAPITAL * character.isupper() + _STOP * (character in _STOPS)
 
 
-def _count_words(parts: Iterator[list[str]]) -> np.ndarray:
-    counts = np.zeros(_N_SLOTS)
-    for texts in parts:
-        np.add.at(counts, _slots_of(texts)[0], 1.0)
-    return counts
-
-
-def _vocabulary_of(counts: np.ndarray) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
+def _vocabulary_of(counts: DataFrame) -> tuple[Vocabulary, np.ndarray, np.ndarray]:
     """The vocabulary, and each token's frequency and shape. Tokens are numbered by shape, then by frequency.
 
     Unseen words together weigh as much as those seen once.
     """
-    n_own = N_TOKENS - _SHARED_TOKENS
-    tokens = n_own + np.arange(_N_SLOTS) % _SHARED_TOKENS
-    tokens[np.sort(np.argpartition(-counts, n_own)[:n_own])] = np.arange(n_own)
-    smoothed = counts + max((counts == 1).sum(), 1) / _N_SLOTS
-    frequencies, shapes = np.bincount(tokens, smoothed), np.empty(N_TOKENS, np.int64)
-    shapes[tokens] = np.arange(_N_SLOTS) % _N_SHAPES
+    commonest = counts.orderBy(F.desc("count"), "word").limit(N_TOKENS - _SHARED_TOKENS).collect()
+    # With a multiple of the number of shapes left to share, the words of a token all have one shape.
+    n_own = len(commonest) // _N_SHAPES * _N_SHAPES
+    n_shared = N_TOKENS - n_own
+    own_words, own_counts = np.array(sorted(commonest[:n_own]), np.int64).reshape(-1, 2).T.copy()
+    totals = np.zeros((n_shared, 3))
+    by_token = counts.groupBy(F.pmod("word", F.lit(n_shared)))
+    for place, *sums in by_token.agg(F.sum("count"), F.count("*"), F.count_if(F.col("count") == 1)).collect():
+        totals[place] = sums
+    _, n_seen, n_seen_once = totals.sum(axis=0).tolist()
+    unseen_weight = max(n_seen_once, 1)
+    unseen_count = unseen_weight / (n_seen + _UNSEEN_WORDS)
+    shared_counts = totals[:, 0] - np.bincount(own_words % n_shared, own_counts, n_shared) + unseen_weight / n_shared
+    frequencies, shapes = np.append(own_counts, shared_counts), np.append(own_words, np.arange(n_shared)) % _N_SHAPES
     order = np.lexsort((-frequencies, shapes))
-    log_shares = np.log(smoothed / frequencies[tokens]).astype(np.float32)
-    return Vocabulary(order.argsort().astype(np.uint16)[tokens], log_shares), frequencies[order], shapes[order]
+    log_shares = np.append(np.zeros(n_own), np.log(unseen_count / shared_counts))
+    return Vocabulary(own_words, order.argsort(), log_shares, unseen_count), frequencies[order], shapes[order]
 
 
 def _train_phase(
@@ -147,8 +185,8 @@ def _train_phase(
     def examples(parts: Iterator[list[str]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         random = np.random.default_rng(seed)
         for texts in parts:
-            slots, bounds = _slots_of(texts)
-            tokens = vocabulary.value.tokens[slots].astype(np.int64)
+            words, bounds = _hashes_of(texts)
+            tokens = vocabulary.value.tokens[vocabulary.value.places(words)]
             hidden = random.permutation(np.flatnonzero(random.random(len(tokens)) < mask_rate))
             yield windows_around(tokens, bounds, hidden), tokens[hidden]
 

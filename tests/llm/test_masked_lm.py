@@ -64,6 +64,17 @@ def test_sentences_of_rare_words_are_likelier_than_the_same_words_shuffled(spark
     assert (1.5 * as_written < shuffled).all()
 
 
+def test_every_word_of_a_large_vocabulary_is_scored_by_its_own_count(spark):
+    texts = [" ".join(f"w{doc}x{word}" for word in range(2000)) for doc in range(100)]
+    untrained = masked_lm.fit_masked_model(documents(spark, texts + texts[:10]), epochs=0)
+    unseen = [f"unseen{number}" for number in range(100)]
+    scored = masked_lm.score_pseudo_likelihood(documents(spark, [texts[0], texts[-1], *unseen]), untrained)
+    twice, once, *never = by_id(scored, "pseudo_perplexity")
+    total = 220_000 + 180_000
+    assert [twice, once] == pytest.approx([total / 2, total], rel=1e-4)
+    assert never == pytest.approx([never[0]] * 100, rel=1e-4) and never[0] > once
+
+
 def test_odd_rows_are_scored_whole(spark, model):
     docs = odd_documents(spark, "n_words", "pseudo_log_likelihood", "pseudo_perplexity")
     rows = sorted(rows_of(masked_lm.score_pseudo_likelihood(docs, model).drop("text")), key=lambda row: row["doc_id"])
