@@ -5,18 +5,16 @@ and no pair is left out, so the work grows with the square of the corpus. Every
 bounded work, however common a term is.
 """
 
-from collections.abc import Iterable, Iterator
-from typing import NamedTuple
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from logweir.llm.arrays import SparseRows, bounds_of, owners, ranges
-from logweir.llm.bm25 import K1, B, terms_of
-from logweir.llm.tasks import slices, with_computed
-from logweir.llm.word_counts import count_words
+from logweir.llm.arrays import SparseRows, owners, ranges
+from logweir.llm.bm25 import TermStatistics, idf_by_shard, postings_of
+from logweir.llm.tasks import slices
 from logweir.workspace import materialize
 
 # A term that more than one in this many pairs of texts share is cheaper in a matrix product.
@@ -36,64 +34,6 @@ _Index = dict[str, np.ndarray]
 _Links = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-class TermStatistics(NamedTuple):
-    """The mean number of words per document, and a table with the ``idf`` of each ``term``."""
-
-    mean_length: float
-    idf: DataFrame
-
-
-class Postings(NamedTuple):
-    """For each term, the texts that hold it, with its weight in each as a query and its impact as an answer."""
-
-    n_docs: int
-    terms: np.ndarray
-    bounds: np.ndarray
-    docs: np.ndarray
-    weights: np.ndarray
-    impacts: np.ndarray
-
-
-def term_statistics(docs: DataFrame) -> TermStatistics:
-    """Count over every word of every ``text``; each term has a count of its own."""
-    lengths = with_computed(docs, lambda texts: [np.diff(terms_of(texts).bounds)], "n_words bigint")
-    n_docs, mean_length = lengths.agg(F.count("*"), F.avg("n_words")).first()
-    frequencies = count_words(docs, lambda texts: _occurrences([texts])[0])
-    idf = F.log1p((n_docs - F.col("count") + 0.5) / (F.col("count") + 0.5)).cast("float")
-    return TermStatistics(mean_length or 0.0, frequencies.select(F.col("word").alias("term"), idf.alias("idf")))
-
-
-def idf_by_shard(texts: DataFrame, idf: DataFrame) -> DataFrame:
-    """The ``term`` and ``idf`` of the distinct words in each ``shard`` of texts that are not null."""
-
-    def distinct_terms(shard: pa.Table) -> pa.Table:
-        terms = pa.chunked_array([terms_of(part).hashes.view(np.int64) for part in slices(shard["text"])]).unique()
-        return pa.table({"shard": pa.repeat(shard["shard"][0], len(terms)), "term": terms})
-
-    return texts.groupBy("shard").applyInArrow(distinct_terms, "shard bigint, term bigint").join(idf, "term")
-
-
-def postings_of(parts: Iterable[list[str]], mean_length: float, idf: pa.Table) -> Postings:
-    """Index the texts, numbered in the order given. ``idf`` must have all their terms."""
-    terms, docs, counts, lengths = _occurrences(parts)
-    terms, list_lengths = np.unique(terms, return_counts=True)
-    idf = idf.sort_by("term")
-    rarities = idf["idf"].to_numpy()[np.searchsorted(idf["term"].to_numpy(), terms)]
-    damping = K1 * (1 - B + B * lengths / max(mean_length, 1))
-    impacts = (rarities.repeat(list_lengths) * counts * (K1 + 1) / (counts + damping[docs])).astype(np.float32)
-    weights = (counts * (K1 + 1) / (counts + K1)).astype(np.float32)
-    return Postings(len(lengths), terms, bounds_of(list_lengths), docs, weights, impacts)
-
-
-def _occurrences(parts: Iterable[list[str]]) -> tuple[np.ndarray, ...]:
-    """The term, text and count of each distinct pair of the two, by term; and the lengths of the texts."""
-    words = [(found.hashes.view(np.int64), np.diff(found.bounds)) for found in map(terms_of, parts)]
-    hashes, lengths = map(np.concatenate, zip(*words))
-    terms, numbers = np.unique(hashes, return_inverse=True)
-    pairs, counts = np.unique(numbers << 32 | owners(bounds_of(lengths)), return_counts=True)
-    return terms[pairs >> 32], pairs & 0xFFFFFFFF, counts, lengths
-
-
 def best_neighbours(texts: DataFrame, statistics: TermStatistics, k: int) -> DataFrame:
     """For each ``doc_id``, the ``neighbour_id``, ``score`` and ``rank`` of the ``k`` best other texts in any ``shard``.
 
