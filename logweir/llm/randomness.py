@@ -19,14 +19,16 @@ from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import let
 
-# Alphabets from the smallest, each with the assumed rate at which one more character tells against
-# ordinary text. The rate is low where words are written in the very same letters.
+# Alphabets from the smallest, each with the rate at which one more character tells against ordinary
+# text. For a single case it is the greatest at which long words have a mean e-value of at most 1.
+# Card numbers and 64-bit ids are as random as keys, so the decimal rate just spares 19 digits, as
+# that of letters just spares camel-case names. The other rates are assumed.
 ENCODINGS = {
-    "decimal": (digits, 0.12),
+    "decimal": (digits, 0.157),
     "hex": (digits + "abcdef", 0.3),
     "upper hex": (digits + "ABCDEF", 0.3),
-    "lower case": (ascii_lowercase, 0.04),
-    "upper case": (ascii_uppercase, 0.04),
+    "lower case": (ascii_lowercase, 0.12),
+    "upper case": (ascii_uppercase, 0.12),
     "base32": (ascii_uppercase + "234567", 0.2),
     "base36": (digits + ascii_lowercase, 0.18),
     "upper base36": (digits + ascii_uppercase, 0.2),

@@ -21,7 +21,7 @@ _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*
 _SHORTEST_ASSIGNED = 8
 _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
 _HEX_KEY = "[0-9a-f]{32,}"
-_LONG_TOKEN = "[A-Za-z0-9+/_-]{20,}"
+_LONG_TOKEN = "[A-Za-z0-9+/_-]{16,}"
 
 
 def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFrame:

@@ -92,6 +92,14 @@ def test_random_keys_without_any_marker_are_found(spark, encoding):
     assert found.count([("random", 4, 44)]) >= 190
 
 
+@pytest.mark.parametrize(
+    ("encoding", "length"), [("lower case", 40), ("upper case", 40), ("decimal", 24), ("hex", 16), ("base62", 16)]
+)
+def test_most_keys_that_are_short_or_of_a_plain_alphabet_are_found(spark, encoding, length):
+    found = spans_in(spark, [token(seed, encoding, length) for seed in range(200)], "random")
+    assert found.count([("random", 0, length)]) > 100
+
+
 def test_long_words_paths_and_identifiers_are_left_alone(spark):
     assert spans_in(spark, ORDINARY, *secret_scan.KINDS) == [[]] * len(ORDINARY)
 
