@@ -5,8 +5,8 @@ a result, the ``tool_call_id`` that it answers. A call has an ``id``, a ``name``
 as JSON text, and the ids of the calls whose results it ``depends_on``.
 
 In the output each call is a message of its own and is directly followed by its result, however late
-that was logged. The calls of one turn are sorted topologically, so a call comes after the results
-that it needs. No flaw drops a message; each is reported as a problem.
+that was logged. The calls of one turn are sorted topologically over all its rows, so a call comes
+after the results that it needs. No flaw drops a message; each is reported as a problem.
 """
 
 import heapq
@@ -25,7 +25,12 @@ from logweir.workspace import broadcast_if_small, save_table
 
 CALLS_TYPE = "array<struct<id string, name string, arguments string, depends_on array<string>>>"
 
-_EVENT_SCHEMA = "step int, kind string, call_id string, needs array<string>, problems array<string>, json string"
+_EVENT_SCHEMA = (
+    "step int, kind string, call_id string, needs array<string>, own_needs array<string>, "
+    "problems array<string>, json string"
+)
+_MOVE_SCHEMA = "tie bigint, step int, new_tie bigint, new_step int, delay int, is_held_up boolean"
+_CYCLE = "dependency cycle"
 _CALL_KEY = ["conversation", "call_id"]
 
 
@@ -37,12 +42,13 @@ def format_conversations(messages: DataFrame, tools: Mapping[str, dict], part_ro
     consecutive parts, from 0, so that no task has to hold it whole.
 
     A null text is null content, and rows without ``conv_id`` form one conversation. Null turns come
-    last, and messages of one turn are ordered by a hash of their content. Repeated rows count once.
+    last, and messages of one turn are ordered by a hash of their content, except that a call waits
+    for those that it depends on. Repeated rows count once.
     If calls share an id, the first one gets the results. Ill-formed bytes in any field of a message
     become U+FFFD. Other columns are ignored.
     """
     schemas = {name: check_schema(schema) for name, schema in tools.items()}
-    lines = _linked(save_table(_events(messages, schemas)))
+    lines = _linked(_sorted_across_rows(save_table(_events(messages, schemas))))
     ordered = F.array_sort(F.collect_set(F.struct("order", "kind", "problems", "json")))
     spoken = F.array_compact("lines.json")
     return (
@@ -92,8 +98,56 @@ def _events(messages: DataFrame, tools: dict[str, dict]) -> DataFrame:
     # Inside a struct, null ids are equal to each other.
     conversation = F.struct("conv_id").alias("conversation")
     events = messages.select(conversation, "turn", F.xxhash64(content).alias("tie"), F.inline(events_of(content)))
-    place = F.struct(F.isnull("turn").alias("is_last"), "turn", "tie", "step")
-    return events.select("conversation", place.alias("place"), "kind", "call_id", "needs", "problems", "json")
+    place = F.struct(F.isnull("turn").alias("is_last"), "turn", "tie", "step", F.lit(0).alias("delay"))
+    return events.withColumn("place", place).drop("turn", "tie", "step")
+
+
+def _sorted_across_rows(events: DataFrame) -> DataFrame:
+    """Move calls behind those that they need from other rows of their turn. A task holds only a turn's ids."""
+    result_type = ArrayType(StructType.fromDDL(_MOVE_SCHEMA))
+
+    @F.arrow_udf(result_type)
+    def moves_of(turns: pa.Array) -> pa.Array:
+        return pa.array([list(_moves(calls)) for calls in turns.to_pylist()], to_arrow_type(result_type))
+
+    turn = F.struct("conversation", "place.turn").alias("turn")
+    call = F.struct("place.tie", "place.step", "call_id", "needs", "own_needs")
+    turns = events.filter(F.col("kind") == "call").groupBy(turn).agg(F.sort_array(F.collect_set(call)).alias("calls"))
+    has_several_rows = F.array_min("calls.tie") != F.array_max("calls.tie")
+    tangled = turns.filter(has_several_rows & (F.size(F.flatten("calls.needs")) > 0))
+    moves = tangled.select("turn", F.explode(moves_of("calls")).alias("move"))
+    moves = broadcast_if_small(moves.select(F.struct("turn", "move.tie", "move.step").alias("logged"), "move"))
+    if moves.isEmpty():
+        return events
+    moved = F.col("place")
+    for field, source in (("tie", "move.new_tie"), ("step", "move.new_step"), ("delay", "move.delay")):
+        moved = moved.withField(field, F.col(source))
+    with_cycle = F.array_union("problems", F.lit([_CYCLE]))
+    changes = {
+        "place": F.when(F.isnotnull("move"), moved).otherwise(F.col("place")),
+        "problems": F.when(F.col("move.is_held_up"), with_cycle).otherwise(F.col("problems")),
+    }
+    keyed = events.withColumn("logged", F.struct(turn, "place.tie", "place.step"))
+    calls = keyed.filter(F.col("kind") == "call").join(moves, "logged", "left").withColumns(changes)
+    return calls.select(*events.columns).unionByName(events.filter(F.col("kind") != "call"))
+
+
+def _moves(calls: list[dict]) -> Iterator[dict]:
+    """For each call of a turn that has to wait, the call that it goes behind and its ``delay`` after that one."""
+    graph = [{"id": call["call_id"], "depends_on": {*call["needs"], *call["own_needs"]}} for call in calls]
+    ordered, held_up = topological_order(graph)
+    latest = -1
+    for delay, position in enumerate(ordered + held_up, 1):
+        latest, is_held_up = max(latest, position), delay > len(ordered)
+        if position < latest or is_held_up:
+            yield {
+                "tie": calls[position]["tie"],
+                "step": calls[position]["step"],
+                "new_tie": calls[latest]["tie"],
+                "new_step": calls[latest]["step"],
+                "delay": delay,
+                "is_held_up": is_held_up,
+            }
 
 
 def _well_formed(call: Column) -> Column:
@@ -121,7 +175,8 @@ def _message_events(message: dict, tools: dict[str, dict]) -> Iterator[dict]:
             "kind": "call",
             "call_id": call["id"],
             "needs": sorted(call["depends_on"] - own_ids),
-            "problems": problems + ["dependency cycle"] * (step > len(ordered)),
+            "own_needs": sorted(call["depends_on"] & own_ids),
+            "problems": problems + [_CYCLE] * (step > len(ordered)),
             "json": canonical({"role": role, "content": None, "tool_calls": [body]}),
         }
 
@@ -163,8 +218,10 @@ def _linked(events: DataFrame) -> DataFrame:
     subject = F.coalesce(F.when(is_need, F.col("needed_by")).otherwise(F.col("call_id")), F.lit("(no id)"))
     problems = F.array_compact(F.array_append(F.coalesce("problems", F.array()), flaw))
     anchor = F.coalesce(F.when(is_result, first_call), place)
+    # Within a turn only a cycle leaves a needed call behind, and that is reported as such.
+    is_in_later_turn = (first_call > place) & ~first_call["turn"].eqNullSafe(place["turn"])
     return (
-        joined.filter(~is_need | F.isnull(first_call) | (first_call > place))
+        joined.filter(~is_need | F.isnull(first_call) | is_in_later_turn)
         .unionByName(events.filter(F.col("kind") == "plain"), allowMissingColumns=True)
         .select(
             "conversation",

@@ -76,6 +76,18 @@ def test_calls_follow_what_they_need_and_late_results_follow_their_calls(spark):
     assert rows[2, 0]["problems"] == ["sum: result without call"]
 
 
+def test_calls_in_separate_rows_of_a_turn_are_sorted_and_their_cycles_found(spark):
+    chain = [calls(None, call("c0")), *(calls(None, call(f"c{at + 1}", f"c{at}")) for at in range(7))]
+    woven = [calls(0, call("z", "y"), call("x"), call("end", "z"), conv_id=2), calls(0, call("y", "x"), conv_id=2)]
+    cycle = [calls(0, call(*ids), conv_id=None) for ids in ("ab", "ba", "c")]
+    results = [result(9, f"c{at}") for at in range(8)] + [result(1, call_id, conv_id=None) for call_id in "abc"]
+    rows = formatted(spark, [*chain, *chain[:3], *woven, *cycle, *results])
+    order = [name for at in range(8) for name in (f"c{at}", f"=c{at}")]
+    assert (outline(rows[1, 0]), rows[1, 0]["problems"]) == (order, [])
+    assert outline(rows[2, 0]) == ["x", "y", "z", "end"]
+    assert sorted(rows[None, 0]["problems"]) == ["a: dependency cycle", "b: dependency cycle"]
+
+
 def test_every_flaw_is_reported_and_drops_no_message(spark):
     messages = [
         calls(0, call("a", name="nope"), call("b", arguments='{"n":'), call("c", arguments='{"n":true,"m":1}')),
