@@ -11,7 +11,7 @@ in a ``DataRemainsError`` that names them.
 from datetime import date
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from logweir.functions.evaluation import once
@@ -33,6 +33,9 @@ from logweir.workspace import materialize
 RETENTION_DAYS = 7
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
+# Small indices share a task of compaction until they add up to this part of one file's target size.
+_SHARED_TASK = 1 / 8
+
 
 class DataRemainsError(RuntimeError):
     """Entries have left the store, but ``folders`` that may hold them are still on disk."""
@@ -97,31 +100,33 @@ def index_usage(store: LogStore) -> DataFrame:
 def compact(store: LogStore, today: date, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     """Rewrite the indices of days before ``today`` into as few files as the target size allows.
 
-    Indices that are still open, or already that compact, are not touched. The result tells for
-    every index whether it is ``closed``, and its ``files_before``.
+    Indices that are still open, or already that compact, are not touched. A task rewrites about
+    ``target_bytes`` at most, however large the store is. The result tells for every index whether
+    it is ``closed``, and its ``files_before``.
     """
     plan = index_usage(store).select(
         "index_name",
         F.coalesce(index_day(F.col("index_name")) < F.lit(today), F.lit(False)).alias("closed"),
         F.col("n_files").alias("files_before"),
+        "n_bytes",
         F.ceil(F.col("n_bytes") / target_bytes).alias("n_shards"),
     )
-    fragmented = plan.filter(F.col("closed") & (F.col("files_before") > F.col("n_shards")))
-    shards = dict(fragmented.select("index_name", "n_shards").collect())
+    fragmented = plan.filter(F.col("closed") & (F.col("files_before") > F.col("n_shards"))).collect()
 
     def regroup(entries: DataFrame) -> DataFrame:
         content = F.xxhash64(*(name for name in entries.columns if name != "properties"))
+        task = F.col("first_task") + F.pmod(content, "n_shards")
         return (
-            entries.join(fragmented, "index_name")
-            .repartition(n_tasks, "index_name", F.pmod(content, "n_shards"))
+            entries.join(F.broadcast(store.spark.createDataFrame(tasks)), "index_name")
+            .repartitionById(n_tasks, task.cast("int"))
             .select(*entries.columns)
         )
 
-    if shards:
-        n_large = sum(n_shards for n_shards in shards.values() if n_shards > 1)
-        n_tasks = n_large + min(len(shards), store.spark.sparkContext.defaultParallelism)
-        store.rewrite(shards, regroup)
-    return plan.drop("n_shards")
+    if fragmented:
+        bytes_per_core = sum(index.n_bytes for index in fragmented) / store.spark.sparkContext.defaultParallelism
+        tasks, n_tasks = _deal_out(fragmented, min(bytes_per_core, target_bytes * _SHARED_TASK))
+        store.rewrite({index.index_name for index in fragmented}, regroup)
+    return plan.drop("n_bytes", "n_shards")
 
 
 def reindex_by_event_day(store: LogStore) -> DataFrame:
@@ -199,6 +204,21 @@ def erase_subjects(store: LogStore, requests: DataFrame) -> DataFrame:
     return doomed.groupBy("index_name").agg(F.count("*").alias("n_erased"))
 
 
+def _deal_out(indices: list[Row], task_bytes: float) -> tuple[pa.Table, int]:
+    """The ``first_task`` of each index, whose ``n_shards`` take one task each, and the number of tasks.
+
+    Indices share a task only while they fit ``task_bytes`` together, which must be less than a shard.
+    """
+    dealt, n_tasks, room = [], 0, 0.0
+    for index in sorted(indices, key=lambda index: (-index.n_bytes, index.index_name)):
+        if index.n_bytes > room:
+            n_tasks, room = n_tasks + index.n_shards, task_bytes
+        room -= index.n_bytes
+        first_task = n_tasks - index.n_shards
+        dealt.append({"index_name": index.index_name, "n_shards": index.n_shards, "first_task": first_task})
+    return pa.Table.from_pylist(dealt), n_tasks
+
+
 def _expire(store: LogStore, report: DataFrame, dry_run: bool) -> DataFrame:
     if dry_run:
         return report

@@ -1,6 +1,8 @@
 """Jobs that change a store can be repeated and stopped. The people named are made up."""
 
+import re
 import shutil
+from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
 
@@ -136,6 +138,22 @@ def test_a_large_index_is_compacted_into_several_files(spark, empty_store):
     assert values_of(empty_store.read(), "doc_id") == list(range(600))
 
 
+def test_no_task_of_a_compaction_rewrites_more_than_the_target_size(spark, empty_store):
+    names = [f"site{number}-2024-03-01" for number in range(3 * spark.sparkContext.defaultParallelism)]
+    for half in range(2):
+        entries = [entry(2 * number + half, index_name=name) for number, name in enumerate(names)]
+        empty_store.append(entries_of(spark, entries))
+    sizes = {name: n_bytes for name, (_, n_bytes) in empty_store.usage().items()}
+    target_bytes, by_task = 2 * max(sizes.values()), Counter()
+    upkeep.compact(empty_store, TODAY, target_bytes)
+    files = [re.search(r"index_name=([^/]+)/.*/part-(\d+)", path).groups() for path in empty_store.read().inputFiles()]
+    for name, task in files:
+        by_task[task] += sizes[name]
+    assert max(by_task.values()) <= target_bytes
+    assert sorted(name for name, _ in files) == sorted(names)
+    assert values_of(empty_store.read(), "doc_id") == list(range(2 * len(names)))
+
+
 def test_a_batch_repeated_after_a_crash_doubles_nothing(spark, empty_store, tmp_path, monkeypatch):
     def run(n_records):
         deliver(tmp_path / "broker", [record(offset, line()) for offset in range(n_records)])
