@@ -8,7 +8,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-from logweir.llm.arrays import ranges
+from logweir.llm.arrays import ranges, united
 
 LANES = 64
 
@@ -24,11 +24,7 @@ def near_groups(fingerprints: np.ndarray, first_rivals: np.ndarray, radius: int)
     """
     roots = np.arange(len(fingerprints))
     for probes, matches in near_pairs(fingerprints, first_rivals, radius):
-        while (apart := roots[probes] != roots[matches]).any():
-            probes, matches = roots[probes[apart]], roots[matches[apart]]
-            np.minimum.at(roots, np.maximum(probes, matches), np.minimum(probes, matches))
-            while not np.array_equal(higher := roots[roots], roots):
-                roots = higher
+        roots = united(roots, probes, matches)
     return roots
 
 
